@@ -178,14 +178,12 @@ class Table:
         Stored rows are sifted by a hash first, so only those that may be repeats are shuffled.
         """
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.spec.schema)
-        digest = F.expr(f"xxhash64({', '.join(self.columns)}) AS _digest")
         with Scratch(self.spark) as scratch:
             rows, found = scratch.keep_measured(
                 rows.selectExpr(*typed), periods=F.collect_set(self.period())
             )
-            stored = self.read_for_update(found["periods"]).select("*", digest)
-            suspects = stored.join(rows.select(digest).distinct(), "_digest", "left_semi")
-            self.append(absent_from(rows.distinct(), suspects, self.columns))
+            stored = self.read_for_update(found["periods"])
+            self.append(absent_from(rows.distinct(), stored, self.columns))
 
     def clear(self) -> None:
         """Leave the table without rows."""
