@@ -26,16 +26,19 @@ def find_runs(
     pieces = points.selectExpr(
         *keys, value, f"{time} AS run_start", f"{time} AS run_end", "1L AS run_points"
     )
+    continues = f"run_start - _previous_end <= {max_step} AND {value} <=> _previous_value"
     if block is None:
-        return _join_pieces(pieces, keys, value, max_step).drop("_outermost")
+        return _join_pieces(pieces, keys, value, continues).drop("_outermost")
     pieces = pieces.withColumn("_block", F.floor(F.col("run_start") / block))
-    local = _join_pieces(pieces, ["_block", *keys], value, max_step).drop("_block")
-    stitched = _join_pieces(local.where("_outermost"), keys, value, max_step)
-    return local.where("NOT _outermost").unionByName(stitched).drop("_outermost")
+    local = _join_pieces(pieces, ["_block", *keys], value, continues)
+    # The first and last run of one block meet here without the runs that lie between them.
+    across_border = f"{continues} AND _previous_end < _block * {block}"
+    stitched = _join_pieces(local.where("_outermost"), keys, value, across_border)
+    return local.where("NOT _outermost").drop("_block").unionByName(stitched).drop("_outermost")
 
 
-def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str, max_step: int) -> DataFrame:
-    """Fuse each piece with the one before if it continues it; flag each group's outermost runs."""
+def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str, continues: str) -> DataFrame:
+    """Fuse each piece with the one before if it `continues` it; flag each group's outer runs."""
     in_order = Window.partitionBy(*keys).orderBy("run_start")
     neighbours = pieces.withColumns(
         {
@@ -44,7 +47,6 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], value: str, max_step: i
             "_next_start": F.lead("run_start").over(in_order),
         }
     )
-    continues = f"run_start - _previous_end <= {max_step} AND {value} <=> _previous_value"
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         neighbours.withColumn("_run", F.expr(f"sum(if({continues}, 0, 1))").over(so_far))
