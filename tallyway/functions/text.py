@@ -22,20 +22,7 @@ def strict_cast(text: str, sql_type: str, pattern: str | None = None) -> Column:
     Spark's own cast also takes padded text, exponents and partial dates.
     """
     pattern = pattern or PATTERN_OF_TYPE[sql_type]
-    return F.expr(rf"CASE WHEN {text} RLIKE r'^{pattern}\z' THEN try_cast({text} AS {sql_type}) END")
-
-
-def nth_field(text: str, separator: str, index: int) -> Column:
-    """Field `index`, from 0, of `text` split at every `separator`; null if there are fewer.
-
-    Only the wanted field is built, which is much cheaper than splitting the whole text.
-    """
-    before = f"substring_index({text}, '{separator}', {index})"
-    through = f"substring_index({text}, '{separator}', {index + 1})"
-    return F.expr(
-        f"CASE WHEN {index} = 0 OR octet_length({before}) < octet_length({text})"
-        f" THEN substring_index({through}, '{separator}', -1) END"
-    )
+    return F.expr(rf"if({text} RLIKE r'^{pattern}\z', try_cast({text} AS {sql_type}), NULL)")
 
 
 def day_first_date(text: str) -> Column:
@@ -53,6 +40,14 @@ def seconds_of_day(text: str) -> Column:
     )
 
 
-def trim_controls(text: Column) -> Column:
-    """`text` without the characters up to U+0020 at its ends: tabs go, no-break spaces stay."""
-    return F.regexp_replace(text, r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z", "")
+def trim_controls(text: str) -> Column:
+    """`text` without the characters up to U+0020 at its ends: tabs go, no-break spaces stay.
+
+    Nearly all padding is spaces, so the pattern runs only where a plain trim was not enough.
+    """
+    plain = f"trim({text})"
+    padding = r"^[\x00-\x20]++|(?<![\x00-\x20])[\x00-\x20]++\z"
+    return F.expr(
+        f"CASE WHEN {plain} > ' ' AND substr({plain}, -1) > ' ' THEN {plain}"
+        f" ELSE regexp_replace({plain}, r'{padding}', '') END"
+    )

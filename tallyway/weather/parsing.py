@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyway.functions.clock import DAY
-from tallyway.functions.text import day_first_date, nth_field, seconds_of_day, trim_controls
+from tallyway.functions.text import day_first_date, seconds_of_day, trim_controls
 from tallyway.operators.reshape import with_columns_once
 from tallyway.schemas import fields
 from tallyway.sources.catalog import TableSpec
@@ -39,20 +39,16 @@ END"""
 
 def read_lines(lines: DataFrame) -> DataFrame:
     """Every line with the report it holds, or with the `reason` why it holds none."""
-    tokens = lines.withColumns(
-        {
-            "_date_text": nth_field("value", " ", DATE_TOKEN),
-            "_clock_text": nth_field("value", " ", TIME_TOKEN),
-        }
-    )
+    tokens = lines.selectExpr("value", f"split(value, ' ', {TIME_TOKEN + 2}) AS _tokens")
+    colon_fields = f"split(value, ':', {DESCRIPTION_FIELD + 2})"
     parts = with_columns_once(
         tokens,
         {
-            "ons": nth_field("value", " ", AUTHORITY_TOKEN),
-            "description": F.trim(nth_field("value", ":", DESCRIPTION_FIELD)),
-            "_time_text": F.col("_clock_text"),
-            "_date": day_first_date("_date_text"),
-            "_seconds": seconds_of_day("_clock_text"),
+            "ons": F.expr(f"get(_tokens, {AUTHORITY_TOKEN})"),
+            "description": F.expr(f"trim(get({colon_fields}, {DESCRIPTION_FIELD}))"),
+            "_time_text": F.expr(f"get(_tokens, {TIME_TOKEN})"),
+            "_date": day_first_date(f"get(_tokens, {DATE_TOKEN})"),
+            "_seconds": seconds_of_day(f"get(_tokens, {TIME_TOKEN})"),
         },
     )
     return parts.selectExpr(
@@ -81,7 +77,8 @@ def dimension_description() -> Column:
     Colons at the very end do not count. This differs from a report's description where that holds
     a colon or is padded with tabs; see `description_conflicts`.
     """
-    return trim_controls(F.expr("substring_index(trim(TRAILING ':' FROM value), ':', -1)"))
+    line = "if(endswith(value, ':'), trim(TRAILING ':' FROM value), value)"
+    return trim_controls(f"substring_index({line}, ':', -1)")
 
 
 def distinct_descriptions(lines: DataFrame) -> DataFrame:
