@@ -3,15 +3,28 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.operators.joins import absent_from, present_in
+from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import COUNT_COLUMNS, OBSERVATION
 
 
 def one_row_per_observation(counts: DataFrame) -> DataFrame:
     """The row with the largest motor total of each observation, with its `copies` and `versions`.
 
-    Ties go to the smallest row in column order, nulls last. Both steps are aggregates that combine
-    before the shuffle, so neither a much-copied row nor a much-recounted hour fills a task.
+    Ties go to the smallest row in column order, nulls last. Most observations are delivered once.
+    A pass over the four key columns finds the others, and only their rows are compared in full.
     """
+    repeated = Scratch.until_exit(counts.sparkSession).keep(
+        counts.groupBy(*OBSERVATION).count().where("count > 1").drop("count")
+    )
+    lone = absent_from(counts, repeated, OBSERVATION)
+    return lone.selectExpr(*COUNT_COLUMNS, "1L AS copies", "1L AS versions").unionByName(
+        _best_rows(present_in(counts, repeated, OBSERVATION))
+    )
+
+
+def _best_rows(counts: DataFrame) -> DataFrame:
+    """Both steps combine before their shuffle, so no much-copied row or hour fills a task."""
     values = [name for name in COUNT_COLUMNS if name not in OBSERVATION]
     preference = [
         "all_motor_vehicles IS NULL",
