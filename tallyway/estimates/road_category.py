@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from tallyway.flows.hourly import DAYTIME
-from tallyway.operators.ranking import first_per_group, top_per_group
+from tallyway.operators.ranking import first_per_group
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import VEHICLE_COLUMNS, fields
 from tallyway.sources.constants import constant_rows
 
 FOLDS = 10
-# Each fold teaches its most common categories, far more than there are once misspellings are
-# discounted. This bounds the size of the models; every point is predicted all the same.
-CATEGORIES_PER_FOLD = 32
+# A category that fewer than one in this many points of a fold carry is taken for a misspelling and
+# not learned from that fold. This also bounds the models' size. Its points are still predicted.
+RAREST_CATEGORY = 200
 
 # Features are logarithms in thousandths. The ridge keeps a constant feature from breaking the fit.
 UNIT = 1000
@@ -78,9 +78,9 @@ def _moments(points: DataFrame) -> dict[tuple[int, str], np.ndarray]:
         .groupBy("fold", "road_category")
         .agg(F.expr(f"array({products}) AS products"))
     )
-    by_size = [F.col("products")[0].desc(), "road_category"]
+    sums = sums.selectExpr("*", "sum(products[0]) OVER (PARTITION BY fold) AS fold_points")
     moments = {}
-    for row in top_per_group(sums, ["fold"], by_size, CATEGORIES_PER_FOLD).collect():
+    for row in sums.where(f"products[0] * {RAREST_CATEGORY} >= fold_points").collect():
         matrix = np.zeros((size, size))
         matrix[upper] = matrix.T[upper] = row.products
         moments[row.fold, row.road_category] = matrix

@@ -12,25 +12,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tallyway.functions.clock import count_time
-from tallyway.operators.joins import join_null_safe, present_in
+from tallyway.operators.joins import join_null_safe
 from tallyway.operators.ranking import first_per_group
 from tallyway.operators.reshape import unpivot_measures
 from tallyway.plans import dimensions
 from tallyway.plans.star import LABELLED_FACT_COLUMNS
+from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, SITE, VEHICLE_COLUMNS, fields
 from tallyway.sources.catalog import TableSpec
 from tallyway.weather.matching import TOLERANCE, nearest_report
 from tallyway.weather.parsing import REPORT_COLUMNS, distinct_descriptions, parse_reports
 
+# These facts use all reports, also those that the weather dimension lacks, so they hold the text.
 F_RIDES_PER_OBSERVATION = TableSpec(
     "f_rides_per_observation",
     StructType(
         fields(LongType(), "count_point_id")
         + fields(StringType(), "direction_of_travel", AUTHORITY)
         + fields(IntegerType(), "vehicle_count")
-        + fields(LongType(), "d_time_id")
-        + fields(StringType(), "description", *ROAD_COLUMNS)
-        + fields(LongType(), "d_vehicle_type_id")
+        + fields(StringType(), "description")
+        + fields(LongType(), "d_time_id", "d_road_id", "d_vehicle_type_id")
     ),
     time_column="d_time_id",
 )
@@ -38,6 +39,9 @@ F_RIDES_PER_OBSERVATION = TableSpec(
 # What a count brings to its facts, in the order in which these columns break ties.
 COUNT_VALUES = (AUTHORITY, "direction_of_travel", *VEHICLE_COLUMNS)
 
+# All that the dimensions and the facts take from a count row.
+LOADED_COLUMNS = ("year", "count_date", "hour", *ROAD_COLUMNS, *COUNT_VALUES)
+
 
 @dataclass(frozen=True)
 class FactRules:
@@ -71,8 +75,13 @@ def keyed_reports(lines: DataFrame, weather: DataFrame) -> DataFrame:
 
 
 def loadable_reports(lines: DataFrame) -> DataFrame:
-    """The reports that `keyed_reports` would keep, for use without a stored dimension."""
-    return present_in(parse_reports(lines), distinct_descriptions(lines), ["description"])
+    """The reports that `keyed_reports` would keep, for use without a stored dimension.
+
+    The descriptions are stored first. Knowing their size, Spark need not shuffle all reports on a
+    column in which a dozen values hold nearly all rows.
+    """
+    descriptions = Scratch.until_exit(lines.sparkSession).keep(distinct_descriptions(lines))
+    return parse_reports(lines).join(descriptions, "description", "left_semi")
 
 
 def best_per_road_hour(
@@ -118,10 +127,16 @@ def per_vehicle_type(wide: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     return unpivot_measures(wide, ids).join(F.broadcast(at_most_eleven), "vehicle_type")
 
 
-def named_facts(counts: DataFrame, lines: DataFrame, rules: FactRules = FactRules()) -> DataFrame:
-    """What `Star.named_facts` gives after a load, straight from the inputs and storing nothing."""
-    wide = road_hours(eligible_counts(counts, rules), loadable_reports(lines), rules)
-    facts = per_vehicle_type(wide, dimensions.vehicle_types(counts.sparkSession))
+def labelled_road_hours(
+    counts: DataFrame, lines: DataFrame, rules: FactRules = FactRules()
+) -> DataFrame:
+    """The road hours that a load would choose, with text in place of ids, without any tables."""
+    return road_hours(eligible_counts(counts, rules), loadable_reports(lines), rules)
+
+
+def named_facts(labelled: DataFrame) -> DataFrame:
+    """From `labelled_road_hours`, the rows that `Star.named_facts` gives after a load."""
+    facts = per_vehicle_type(labelled, dimensions.vehicle_types(labelled.sparkSession))
     return facts.select(*LABELLED_FACT_COLUMNS, "vehicle_type")
 
 

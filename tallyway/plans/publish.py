@@ -8,6 +8,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tallyway.functions.clock import utc_date
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, fields
+from tallyway.sources.catalog import ORC_OPTIONS
 
 PUBLISHED_FACTS = StructType(
     fields(StringType(), "direction_of_travel", AUTHORITY)
@@ -32,8 +33,8 @@ class Publication:
         rows = named_facts.withColumn("year", F.year(utc_date("d_time_id")))
         if year is not None:
             rows = rows.where(F.col("year") == year)
-        writer = rows.select(*PUBLISHED_FACTS.names).write.partitionBy("year")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").orc(self.folder)
+        writer = rows.select(*PUBLISHED_FACTS.names).write.partitionBy("year").mode("overwrite")
+        writer.options(partitionOverwriteMode="dynamic", **ORC_OPTIONS).orc(self.folder)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(PUBLISHED_FACTS).orc(self.folder)

@@ -23,6 +23,7 @@ from tallyway.plans.star import (
     D_TIME,
     D_WEATHER,
     F_RIDES,
+    LABELLED_FACT_COLUMNS,
     LOAD_LOG,
     STAR_TABLES,
     Star,
@@ -33,7 +34,6 @@ from tallyway.sources.archive import Archive
 from tallyway.sources.catalog import TableSpec
 from tallyway.sources.constants import constant_rows
 from tallyway.sources.input_folder import write_input_folder
-from tallyway.weather.parsing import parse_reports
 
 
 class LoadStopped(Exception):
@@ -71,7 +71,8 @@ def load_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild and load all six tables from the files, and report what each holds."""
     archive, star = _empty_star(spark, sf_dir)
     with Scratch(spark) as scratch:
-        StarLoad(star, write_input_folder(spark, archive, scratch.path("input"))).run_all()
+        folder = write_input_folder(spark, archive.on_all_cores(), scratch.path("input"))
+        StarLoad(star, folder).run_all()
     return audit.table_summary(star)
 
 
@@ -117,12 +118,10 @@ def rides_facts_with_minor_roads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rides_facts_per_observation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load facts for every count point, direction and hour, with or without weather."""
-    archive = Archive(spark, sf_dir)
-    table = archive.temporary_database().table(facts.F_RIDES_PER_OBSERVATION)
-    wide = facts.observation_hours(archive.counts(), parse_reports(archive.weather_lines()))
-    rows = facts.per_vehicle_type(table.arrange(wide), dimensions.vehicle_types(spark))
-    table.append(rows, arranged=True)
-    return table.read()
+    archive, star = _empty_star(spark, sf_dir)
+    stored = StarLoad(star, archive).load_observations().read()
+    on_roads = stored.join(star.roads.read(), "d_road_id")
+    return on_roads.select("count_point_id", *LABELLED_FACT_COLUMNS)
 
 
 def reconcile_fact_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,9 +187,10 @@ def count_point_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def publish_facts_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the labelled facts by year, replace the latest year, and summarise the folder."""
-    archive = Archive(spark, sf_dir)
-    named_facts = facts.named_facts(archive.counts(), archive.weather_lines())
-    publication = Publication(spark, Scratch.until_exit(spark).path("published"))
+    archive, scratch = Archive(spark, sf_dir), Scratch.until_exit(spark)
+    road_hours = scratch.keep(facts.labelled_road_hours(archive.counts(), archive.weather_lines()))
+    named_facts = facts.named_facts(road_hours)
+    publication = Publication(spark, scratch.path("published"))
     publication.publish(named_facts)
     publication.publish(named_facts, publication.latest_year())
     return publication.monthly_summary()
@@ -207,6 +207,6 @@ def _load_from_files(
     """Lay the archive out as the files of a delivery and load `tables` from those."""
     archive, star = _empty_star(spark, sf_dir)
     with Scratch(spark) as scratch:
-        folder = write_input_folder(spark, archive, scratch.path("input"), inputs)
+        folder = write_input_folder(spark, archive.on_all_cores(), scratch.path("input"), inputs)
         StarLoad(star, folder).run(*tables)
     return star

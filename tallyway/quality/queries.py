@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.quality import count_files, duplicates, profiling, sampling, validation
-from tallyway.runtime.parallel import spread
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import OBSERVATION
 from tallyway.sources import file_lines
@@ -23,13 +22,13 @@ def ingest_count_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quarantine_count_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every line of the raw count files that cannot be loaded, with its place and reason."""
-    archive = Archive(spark, sf_dir)
+    archive = Archive(spark, sf_dir).on_all_cores()
     return count_files.quarantine(archive.temporary_database(), archive.count_file_lines()).read()
 
 
 def infer_count_file_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column has in each raw count file, and whether it has drifted."""
-    return count_files.infer_types(Archive(spark, sf_dir).count_file_lines())
+    return count_files.infer_types(Archive(spark, sf_dir).on_all_cores().count_file_lines())
 
 
 def validate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +46,7 @@ def deduplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_count_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, distinct values, the heaviest value and the range of each count column."""
-    return profiling.profile_columns(spread(Archive(spark, sf_dir).counts(), *OBSERVATION))
+    return profiling.profile_columns(Archive(spark, sf_dir).on_all_cores().counts())
 
 
 def sample_surveys_for_audit(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.plans.dimensions import region_authorities
-from tallyway.plans.facts import named_facts
+from tallyway.plans.facts import labelled_road_hours, named_facts
 from tallyway.reports import count_reports, coverage, star_reports
 from tallyway.sources.archive import Archive
 
@@ -73,7 +73,7 @@ def approx_survey_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive = Archive(spark, sf_dir)
-    return named_facts(archive.counts(), archive.weather_lines())
+    return named_facts(labelled_road_hours(archive.counts(), archive.weather_lines()))
 
 
 def _geography(spark: SparkSession, sf_dir: str) -> DataFrame:

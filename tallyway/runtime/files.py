@@ -21,8 +21,8 @@ class ClusterPath:
         return ClusterPath(self._spark, f"{self.uri}/{name}")
 
     @property
-    def name(self) -> str:
-        return self.uri.rpartition("/")[2]
+    def parent(self) -> ClusterPath:
+        return ClusterPath(self._spark, self.uri.rpartition("/")[0])
 
     def exists(self) -> bool:
         return self._fs.exists(self._path)
@@ -37,6 +37,10 @@ class ClusterPath:
         uris = sorted(status.getPath().toString() for status in found)
         return [ClusterPath(self._spark, uri) for uri in uris]
 
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry of this folder matches the pattern."""
+        return bool(self._fs.globStatus((self / pattern)._path))
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -49,8 +53,7 @@ class ClusterPath:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        folder = self.uri.rpartition("/")[0]
-        draft = ClusterPath(self._spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+        draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(draft._path, False)
         try:
             stream.write(text.encode())

@@ -1,34 +1,20 @@
-"""Keeping all cores busy."""
+"""Running independent Spark actions side by side."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-SMALL_INPUT_BYTES = 256 * 2**20
-
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit independent Spark actions side by side and return their results in order.
+    """Submit the actions at once and return their results in order.
 
     All actions end before the first failure is raised, so none is left writing.
     """
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Deal a small input out to all cores, by a hash of `columns`, ahead of costly row work.
-
-    A small Parquet file is a row group or two and would keep as many cores busy. An input beyond
-    `SMALL_INPUT_BYTES` has splits enough and is returned as it is, without a shuffle.
-    """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(size) > SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)

@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shuffled counts compress tenfold, so even a small partition is worth a core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Rows reach a write gathered by period, which makes sorting them by period needless.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

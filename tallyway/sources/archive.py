@@ -1,15 +1,29 @@
 """Deliveries kept as Parquet: one `<table>.parquet` file or folder per table."""
 
-from dataclasses import dataclass
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tallyway import schemas
 from tallyway.runtime.files import ClusterPath
 from tallyway.sources.catalog import Database
 from tallyway.sources.periods import Period
 
+ARCHIVE_TABLES = {
+    "traffic_counts": schemas.COUNTS,
+    "weather_lines": schemas.WEATHER_LINES,
+    "local_authorities": schemas.AUTHORITIES,
+    "traffic_regions": schemas.REGIONS,
+    "count_file_lines": schemas.FILE_LINES,
+    "count_revisions": schemas.REVISIONS,
+    "late_weather_lines": schemas.WEATHER_LINES,
+}
+
+# Below this size a Parquet file is a row group or two, and keeps only as many cores busy.
+SMALL_TABLE_BYTES = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -17,35 +31,48 @@ class Archive:
 
     spark: SparkSession
     folder: str
+    spread_small_tables: bool = False
 
     def counts(self) -> DataFrame:
-        return self._read("traffic_counts", schemas.COUNTS)
+        return self._read("traffic_counts", spread_by="count_date")
 
     def weather_lines(self) -> DataFrame:
-        return self._read("weather_lines", schemas.WEATHER_LINES)
+        return self._read("weather_lines")
 
     def authorities(self) -> DataFrame:
-        return self._read("local_authorities", schemas.AUTHORITIES)
+        return self._read("local_authorities")
 
     def regions(self) -> DataFrame:
-        return self._read("traffic_regions", schemas.REGIONS)
+        return self._read("traffic_regions")
 
     def count_file_lines(self) -> DataFrame:
-        return self._read("count_file_lines", schemas.FILE_LINES)
+        return self._read("count_file_lines", spread_by="line_no")
 
     def revisions(self) -> DataFrame:
-        return self._read("count_revisions", schemas.REVISIONS)
+        return self._read("count_revisions")
 
     def late_weather_lines(self) -> DataFrame:
-        return self._read("late_weather_lines", schemas.WEATHER_LINES)
+        return self._read("late_weather_lines")
+
+    def on_all_cores(self) -> Archive:
+        """This archive for jobs that work on whole count rows: small tables are dealt out first.
+
+        Larger tables have splits enough and are not shuffled.
+        """
+        return replace(self, spread_small_tables=True)
 
     def temporary_database(self) -> Database:
         """An empty database for results from this archive, partitioned to suit its size."""
-        size = ClusterPath(self.spark, self.folder).size()
+        counts = self._path("traffic_counts")
+        size = counts.size() if counts.exists() else 0
         return Database.temporary(self.spark, Period.suited_to(size))
 
-    def _path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+    def _path(self, table: str) -> ClusterPath:
+        return ClusterPath(self.spark, f"{self.folder}/{table}.parquet")
 
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(table))
+    def _read(self, table: str, spread_by: str | None = None) -> DataFrame:
+        path = self._path(table)
+        rows = self.spark.read.schema(ARCHIVE_TABLES[table]).parquet(path.uri)
+        if self.spread_small_tables and spread_by and path.size() < SMALL_TABLE_BYTES:
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_by)
+        return rows

@@ -23,6 +23,13 @@ from tallyway.sources.periods import PERIOD, Period
 
 DELETE = "_delete"
 
+# Periods are hashed into this many buckets, so that few share one. Adaptive execution then joins
+# the small buckets and splits the large ones.
+PERIOD_BUCKETS = 1021
+
+# ORC builds its dictionaries a fifth faster with a hash table than with its default tree.
+ORC_OPTIONS = {"orc.dictionary.implementation": "hash"}
+
 _PENDING = "pending.json"
 _APPLIED = "applied.json"
 
@@ -114,9 +121,10 @@ class Table:
             mark.write_text("")
         self._folder.make_folder()
         partitioning = f"PARTITIONED BY ({PERIOD} BIGINT)" if self.spec.time_column else ""
+        options = ", ".join(f"'{key}' = '{value}'" for key, value in ORC_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()})"
-            f" USING ORC {partitioning} LOCATION :location",
+            f" USING ORC OPTIONS ({options}) {partitioning} LOCATION :location",
             {"location": self._folder.uri},
         )
         if adopted and partitioning:
@@ -143,22 +151,21 @@ class Table:
 
     def period(self, time: str | None = None) -> Column:
         """The period of a row's time column, or of `time`; 0 in an unpartitioned table."""
-        column = self.spec.time_column
-        if column is None:
-            return F.lit(0)
-        time = time or column
-        in_seconds = self.spec.schema[column].dataType == LongType()
-        return self._period.number(utc_date(time) if in_seconds else F.expr(f"CAST({time} AS DATE)"))
+        return self._period.number(self._date(time)) if self.spec.time_column else F.lit(0)
 
     def periods_of(self, rows: DataFrame) -> set[int]:
         """The periods in which the rows fall. The calendar bounds their number."""
         return set(rows.agg(F.collect_set(self.period())).first()[0])
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather rows by period into tasks of even size, so that a write makes few, full files."""
+        """Gather rows by period into tasks of even size, so that a write makes few, full files.
+
+        A year is gathered by quarter, as a few years would leave most cores idle.
+        """
         if not self.spec.time_column:
             return rows
-        return rows.withColumn(PERIOD, self.period()).hint("rebalance", PERIOD).drop(PERIOD)
+        keys = {PERIOD: self.period(), "_quarter": F.quarter(self._date())}
+        return rows.withColumns(keys).hint("rebalance", PERIOD_BUCKETS, *keys).drop(*keys)
 
     def append(self, rows: DataFrame, arranged: bool = False, **metrics: Column) -> dict[str, Any]:
         """Add rows, and return the aggregates `metrics` over them.
@@ -175,72 +182,112 @@ class Table:
     def append_unseen(self, rows: DataFrame) -> None:
         """Append one copy of each row that the table does not hold yet; safe to repeat.
 
-        Stored rows are sifted by a hash first, so only those that may be repeats are shuffled.
+        Stored rows are sifted by a hash first, so only those that may be repeats are compared.
         """
+        self._recover()
         typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.spec.schema)
+        rows = rows.selectExpr(*typed)
+        if self.is_blank():
+            self.append(rows.distinct())
+            return
+        row_hash = F.expr(f"xxhash64({', '.join(self.columns)})")
         with Scratch(self.spark) as scratch:
             rows, found = scratch.keep_measured(
-                rows.selectExpr(*typed), periods=F.collect_set(self.period())
+                rows.withColumn("_hash", row_hash), periods=F.collect_set(self.period())
             )
-            stored = self.read_for_update(found["periods"])
-            self.append(absent_from(rows.distinct(), stored, self.columns))
+            stored = self.read(found["periods"]).withColumn("_hash", row_hash)
+            suspects = stored.join(rows.select("_hash"), "_hash", "left_semi").drop("_hash")
+            copies = rows.unionByName(suspects, allowMissingColumns=True).groupBy(*self.columns)
+            self.append(copies.agg(F.expr("every(_hash IS NOT NULL) AS _unseen")).where("_unseen"))
+
+    def is_blank(self) -> bool:
+        """Whether the table has no files. One that has files may still be without rows."""
+        return not self._folder.holds("[^_.]*")
 
     def clear(self) -> None:
         """Leave the table without rows."""
         self._recover()
-        if self._folder.size() > 0:
+        if not self.is_blank():
             self._overwrite(self._in_table_order(self._no_rows()), "static")
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share `keys` with a change by the changes themselves.
 
         A change whose optional `_delete` column is true only removes. Nulls in keys equal each
-        other. A period is rewritten only if it loses rows; elsewhere the changes are appended.
-        Repeating a merge, whether it finished or not, leaves what one merge leaves.
+        other. Repeating a merge, whether it finished or not, leaves what one merge leaves.
         """
         if self.spec.time_column not in (None, *keys):
             raise ValueError(f"the keys of {self.name} must include {self.spec.time_column}")
         self._recover()
-        if DELETE not in changes.columns:
-            changes = changes.withColumn(DELETE, F.lit(False))
+        stays = f"NOT {DELETE}" if DELETE in changes.columns else "true"
+        if self.is_blank():
+            self.append(changes.where(stays))
+            return
         with Scratch(self.spark) as scratch:
             changes, found = scratch.keep_measured(changes, periods=F.collect_set(self.period()))
-            touched = set(found["periods"])
-            stored = self.read(touched)
-            losing = self.periods_of(present_in(stored, changes, keys)) if touched else set()
-            additions = changes.where(f"NOT {DELETE}").select(*self.columns)
-            in_losing = self.period().isin(list(losing))
-            if losing:
-                survivors = absent_from(self.read(losing), changes, keys)
-                self._rewrite(survivors.unionByName(additions.where(in_losing)), losing)
-            if touched - losing:
-                self.append(additions.where(~in_losing))
-
-    def _rewrite(self, rows: DataFrame, periods: Collection[int]) -> None:
+            self.exchange(changes.select(*keys), changes.where(stays), found["periods"])
+
+    def exchange(
+        self,
+        outgoing: DataFrame,
+        incoming: DataFrame,
+        periods: Collection[int],
+        arranged: bool = False,
+    ) -> None:
+        """Remove the stored rows that equal one of `outgoing` in its columns, and add `incoming`.
+
+        Both must lie within `periods` and must not be computed from this table. A period is
+        rewritten only if it loses rows; elsewhere the incoming rows are appended.
+        """
+        self._recover()
+        keys, losing = outgoing.columns, set()
+        if periods and not self.is_blank():
+            losing = self.periods_of(present_in(self.read(periods), outgoing, keys))
+        incoming, in_losing = incoming.selectExpr(*self.columns), self.period().isin(list(losing))
+        if losing:
+            survivors = absent_from(self.read(losing), outgoing, keys)
+            self.rewrite(survivors.unionByName(incoming.where(in_losing)), losing)
+        if set(periods) - losing:
+            self.append(incoming.where(~in_losing), arranged)
+
+    def rewrite(self, rows: DataFrame, periods: Collection[int]) -> None:
         """Make `rows`, which may be computed from the table, the whole content of `periods`.
 
         Spark's overwrite can be cut off between removing old files and moving new ones in. So the
-        rows are staged first, and a note beside them lets a later run repeat the overwrite.
+        rows are staged first, and a note beside them lets a later run repeat the overwrite. The
+        note lists the periods that end up without rows, as an overwrite would pass those by.
         """
+        self._recover()
         staging = OwnFolder(self.spark, self._journal.uri, "rewrite")
-        rows.write.parquet((staging / "rows").uri)
-        (staging / _PENDING).write_text(json.dumps(sorted(periods)))
+        found = measure_while(
+            lambda staged: staged.write.parquet((staging / "rows").uri),
+            rows.selectExpr(*self.columns),
+            {"periods": F.collect_set(self.period())},
+        )
+        if strays := set(found["periods"]) - set(periods):
+            staging.remove()
+            raise ValueError(f"rows for {self.name} lie in other periods: {sorted(strays)}")
+        (staging / _PENDING).write_text(json.dumps(sorted(set(periods) - set(found["periods"]))))
         self._apply(staging)
         staging.remove()
 
+    def compact(self, periods: Collection[int] | None = None) -> None:
+        """Rewrite some or all periods as few, full files, after many small appends."""
+        rows = self.read_for_update(periods)
+        self.rewrite(rows, self.periods_of(rows))
+
     def _recover(self) -> None:
-        for staging in self._journal.glob("rewrite-*"):
-            if (staging / _PENDING).exists():
-                self._apply(staging)
+        for note in self._journal.glob(f"rewrite-*/{_PENDING}"):
+            self._apply(note.parent)
 
     def _apply(self, staging: ClusterPath) -> None:
         rows = self.spark.read.schema(self.spec.schema).parquet((staging / "rows").uri)
         self._overwrite(self._in_table_order(self.arrange(rows)), "dynamic")
+        note = staging / _PENDING
         if self.spec.time_column:
-            periods = set(json.loads((staging / _PENDING).read_text()))
-            for emptied in periods - self.periods_of(rows):
+            for emptied in json.loads(note.read_text()):
                 self._overwrite(self._no_rows(), "static", f"PARTITION ({PERIOD} = {emptied})")
-        (staging / _PENDING).move_to(staging / _APPLIED)
+        note.move_to(staging / _APPLIED)
 
     def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
         self.spark.sql(
@@ -249,6 +296,11 @@ class Table:
             rows=rows,
         )
 
+    def _date(self, time: str | None = None) -> Column:
+        column = self.spec.schema[self.spec.time_column]
+        time = time or column.name
+        return utc_date(time) if column.dataType == LongType() else F.expr(f"CAST({time} AS DATE)")
+
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         ordered = rows.selectExpr(*self.columns)
         return ordered.withColumn(PERIOD, self.period()) if self.spec.time_column else ordered

@@ -13,15 +13,22 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyway import schemas
 from tallyway.runtime.metrics import measure_while
-from tallyway.runtime.parallel import run_together, spread
+from tallyway.runtime.parallel import run_together
 
 # The names under which the files are delivered. Each may also be a folder of part files.
 COUNT_FILES = "mainData*.csv"
 AUTHORITY_FILES = "authorities*.csv"
 REGION_FILES = "regions*.csv"
+REVISION_FILES = "revisions*.csv"
 WEATHER_FILE = "weather.txt"
 
-INPUT_KINDS = ("counts", "weather_lines", "authorities", "regions")
+# What a full load reads, by the name of the method that reads it.
+INPUT_KINDS = {
+    "counts": COUNT_FILES,
+    "weather_lines": WEATHER_FILE,
+    "authorities": AUTHORITY_FILES,
+    "regions": REGION_FILES,
+}
 
 _CSV_DIALECT = {
     "header": True,
@@ -73,6 +80,9 @@ class InputFolder:
     def regions(self) -> DataFrame:
         return self._read_csv(REGION_FILES, schemas.REGIONS)
 
+    def revisions(self) -> DataFrame:
+        return self._read_csv(REVISION_FILES, schemas.REVISIONS)
+
     def _read_csv(self, pattern: str, schema: StructType) -> DataFrame:
         path = f"{self.folder}/{pattern}"
         options = csv_read_options(self.multiline)
@@ -103,10 +113,10 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> bool:
     text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     text = f"concat_ws('', {', '.join(text_columns)})"
     broken = F.expr(rf"count_if(contains({text}, '\n') OR contains({text}, '\r'))")
-    options = _CSV_DIALECT | {
-        "maxRecordsPerFile": rows_per_file,
-        "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    }
+    # A cast keeps the microseconds, which the writer's own timestamp format cuts off.
+    timestamps = [name for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"]
+    rows = rows.withColumns({name: F.col(name).cast("string") for name in timestamps})
+    options = _CSV_DIALECT | {"maxRecordsPerFile": rows_per_file}
     found = measure_while(
         lambda written: written.write.options(**options).csv(path), rows, {"broken": broken}
     )
@@ -114,21 +124,16 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> bool:
 
 
 def write_input_folder(
-    spark: SparkSession, source: Inputs, folder: str, kinds: Collection[str] = INPUT_KINDS
+    spark: SparkSession, source: Inputs, folder: str, kinds: Collection[str] = tuple(INPUT_KINDS)
 ) -> InputFolder:
     """Lay the named inputs of `source` out as a delivery, for instance to reload an archive."""
 
     def write(kind: str) -> bool:
-        if kind == "weather_lines":
-            source.weather_lines().write.text(f"{folder}/{WEATHER_FILE}")
-            return False
-        if kind == "counts":
-            rows, pattern = spread(source.counts(), *schemas.OBSERVATION), COUNT_FILES
-        elif kind == "authorities":
-            rows, pattern = source.authorities(), AUTHORITY_FILES
-        else:
-            rows, pattern = source.regions(), REGION_FILES
-        return write_csv(rows, f"{folder}/{pattern.replace('*', '')}")
+        rows, path = getattr(source, kind)(), f"{folder}/{INPUT_KINDS[kind].replace('*', '')}"
+        if path.endswith(".csv"):
+            return write_csv(rows, path)
+        rows.write.text(path)
+        return False
 
     if unknown := set(kinds) - set(INPUT_KINDS):
         raise ValueError(f"unknown inputs: {sorted(unknown)}")

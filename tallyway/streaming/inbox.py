@@ -7,10 +7,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyway.schemas import COUNTS, REVISIONS
-from tallyway.sources.input_folder import COUNT_FILES, csv_read_options
+from tallyway.sources.input_folder import COUNT_FILES, REVISION_FILES, csv_read_options
 
 WEATHER_FILES = "weather*.txt"
-REVISION_FILES = "revisions*.csv"
 
 
 @dataclass(frozen=True)

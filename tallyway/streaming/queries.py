@@ -6,6 +6,7 @@ instalments, and returns the table that the job has kept.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyway.plans.facts import LOADED_COLUMNS
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.star import Star
 from tallyway.runtime.scratch import Scratch
@@ -34,7 +35,7 @@ def stream_rides_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive, sink = _archive_and_sink(spark, sf_dir)
     update = StarUpdate.prepare(Star(sink.database), archive.weather_lines())
     with Scratch(spark) as scratch:
-        feed = Feed.as_parquet(scratch, archive.counts())
+        feed = Feed.as_parquet(scratch, archive.counts().select(*LOADED_COLUMNS))
         replay(lambda: counts.maintain_facts(sink, feed.stream, update), feed)
     return update.star.labelled()
 
