@@ -15,17 +15,7 @@ from tallyway.functions.measures import row_sum, usable
 from tallyway.operators.joins import join_null_safe
 from tallyway.operators.reshape import with_columns_once
 from tallyway.runtime.scratch import Scratch
-from tallyway.schemas import (
-    HGV_COLUMNS,
-    MOTOR_COLUMNS,
-    OBSERVATION,
-    SITE,
-    TOTAL_COLUMNS,
-    VEHICLE_COLUMNS,
-)
-
-# Each total with the counts that it adds up, the narrower one first.
-SUMMANDS = {"all_hgvs": HGV_COLUMNS, "all_motor_vehicles": MOTOR_COLUMNS}
+from tallyway.schemas import OBSERVATION, SITE, SUMMANDS, TOTAL_COLUMNS, VEHICLE_COLUMNS
 
 _LARGEST_COUNT = 2**31 - 1
 _IS_COMPLETE = f"({' AND '.join(f'{name} >= 0' for name in VEHICLE_COLUMNS)}) IS TRUE"

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType
 from tallyway.functions.clock import count_time, utc_date
 from tallyway.operators.joins import join_null_safe
 from tallyway.operators.reshape import unpivot_measures
-from tallyway.plans import audit, dimensions, facts, history, revisions
+from tallyway.plans import audit, daily, dimensions, facts, history, revisions
 from tallyway.plans.facts import FactRules
 from tallyway.plans.incremental import Added, StarUpdate
 from tallyway.plans.load import FACT_DIMENSIONS, TABLE_BY_TABLE, StarLoad
@@ -180,11 +180,24 @@ def refresh_facts_after_revisions(spark: SparkSession, sf_dir: str) -> DataFrame
     return star.labelled(update.apply_revisions(archive.counts(), archive.revisions()))
 
 
+def revision_impact_by_authority(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many observations the revisions correct, add and withdraw, by how much and how late."""
+    archive = Archive(spark, sf_dir)
+    return revisions.revision_impact(archive.counts(), archive.revisions())
+
+
 def count_point_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which authority and road segment each count point belonged to, from when to when."""
     return history.point_versions(Archive(spark, sf_dir).counts())
 
 
+def load_daily_rides(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the facts and store their totals per day, authority and vehicle type."""
+    archive, star = _empty_star(spark, sf_dir)
+    StarLoad(star, archive).run(*FACT_DIMENSIONS, F_RIDES)
+    return daily.refresh_daily_rides(star).read()
+
+
 def publish_facts_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the labelled facts by year, replace the latest year, and summarise the folder."""
     archive, scratch = Archive(spark, sf_dir), Scratch.until_exit(spark)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tallyway.operators.joins import absent_from
+from tallyway.operators.joins import absent_from, join_null_safe, present_in
 from tallyway.operators.ranking import first_per_group
-from tallyway.schemas import COUNT_COLUMNS, COUNTS, OBSERVATION, fields
+from tallyway.schemas import AUTHORITY, COUNT_COLUMNS, COUNTS, OBSERVATION, fields
 from tallyway.sources.catalog import DELETE, Table, TableSpec
 
 STORED_COUNTS = TableSpec(
@@ -34,5 +34,36 @@ def store_counts(table: Table, counts: DataFrame) -> None:
 
 
 def merge_revisions(table: Table, revisions: DataFrame) -> None:
-    """Apply `revised_counts` to a stored table, rewriting only the periods that lose rows."""
+    """Apply `revised_counts` to a stored table, rewriting only the periods that lose rows.
+
+    The given revisions override whatever is stored, so give all of an observation's together.
+    """
     table.merge(winning_revisions(revisions).withColumnRenamed("withdrawn", DELETE), OBSERVATION)
+
+
+def revision_impact(counts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """What the winning revisions do to the counts, by the authority and year that they name.
+
+    Observations are `corrected`, `added` or `withdrawn`; withdrawing an unknown one is `void`. The
+    vehicles are motor totals without null and negative ones. The delay runs from the day of the
+    count to the day on which its winning revision was received.
+    """
+    vehicles = "greatest(all_motor_vehicles, 0)"
+    replaced = (
+        present_in(counts, revisions, OBSERVATION)
+        .groupBy(*OBSERVATION)
+        .agg(F.expr(f"sum({vehicles}) AS replaced"))
+    )
+    return (
+        join_null_safe(winning_revisions(revisions), replaced, OBSERVATION, "left")
+        .groupBy(AUTHORITY, F.year("count_date").alias("year"))
+        .agg(
+            F.expr("count_if(NOT withdrawn AND replaced IS NOT NULL) AS corrected"),
+            F.expr("count_if(NOT withdrawn AND replaced IS NULL) AS added"),
+            F.expr("count_if(withdrawn AND replaced IS NOT NULL) AS withdrawn"),
+            F.expr("count_if(withdrawn AND replaced IS NULL) AS void"),
+            F.expr("sum(coalesce(replaced, 0)) AS vehicles_removed"),
+            F.expr(f"sum(if(withdrawn, 0, {vehicles})) AS vehicles_added"),
+            F.expr("avg(datediff(received_at, count_date)) AS mean_delay_days"),
+        )
+    )

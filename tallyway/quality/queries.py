@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyway.quality import count_files, duplicates, profiling, sampling, validation
+from tallyway.quality import (
+    count_files,
+    duplicates,
+    profiling,
+    repairs,
+    sampling,
+    schedule,
+    validation,
+)
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import OBSERVATION
 from tallyway.sources import file_lines
@@ -39,6 +47,11 @@ def validate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return quarantined.read().selectExpr(*OBSERVATION, "explode(rules) AS rule")
 
 
+def standardise_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All count rows with tidy codes, times, lengths and totals, and the repairs that each took."""
+    return repairs.standardise(Archive(spark, sf_dir).on_all_cores().counts())
+
+
 def deduplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per observation, with how many rows and differing versions were delivered."""
     return duplicates.one_row_per_observation(Archive(spark, sf_dir).counts())
@@ -52,3 +65,8 @@ def profile_count_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sample_surveys_for_audit(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
     """A repeatable random tenth of each authority's survey days."""
     return sampling.audit_sample(Archive(spark, sf_dir).counts(), seed=seed)
+
+
+def overdue_count_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The count points that are due for a new count, for planning the next survey season."""
+    return schedule.overdue_points(Archive(spark, sf_dir).counts())

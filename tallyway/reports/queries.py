@@ -38,6 +38,11 @@ def vehicle_mix_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star_reports.vehicle_mix(_facts(spark, sf_dir), _geography(spark, sf_dir))
 
 
+def pavement_wear_by_road(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The load that buses and lorries put on each road segment, for planning resurfacing."""
+    return star_reports.pavement_wear(_facts(spark, sf_dir))
+
+
 def vehicle_km_by_authority(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distance driven by all motor vehicles and by heavy goods vehicles in the counted hours."""
     return count_reports.vehicle_km(Archive(spark, sf_dir).counts())

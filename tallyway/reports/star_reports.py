@@ -8,6 +8,8 @@ the dimensions would count a fact twice wherever they repeat a key.
 Each report first sums the facts to its finest grain; subtotals, shares and ranks work on that.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,17 @@ from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, VEHICLE_COLUMNS
 
 TOTALS = ("fact_rows", "vehicle_total")
 
+# Typical wear of one vehicle in standard axles of 80 kN. Lighter vehicles cause next to none.
+WEAR_FACTORS = {
+    "buses_and_coaches": 2.6,
+    "hgvs_2_rigid_axle": 0.4,
+    "hgvs_3_rigid_axle": 2.3,
+    "hgvs_4_or_more_rigid_axle": 3.0,
+    "hgvs_3_or_4_articulated_axle": 1.7,
+    "hgvs_5_articulated_axle": 2.9,
+    "hgvs_6_articulated_axle": 3.7,
+}
+
 
 def by_vehicle_type(facts: DataFrame) -> DataFrame:
     """Per authority and year, the road hours and one column of traffic per vehicle type."""
@@ -95,6 +108,28 @@ def vehicle_mix(facts: DataFrame, geography: DataFrame) -> DataFrame:
     )
 
 
+def pavement_wear(facts: DataFrame, factors: Mapping[str, float] = WEAR_FACTORS) -> DataFrame:
+    """Per road segment and year, the heavy vehicles and their standard axles in a mean hour.
+
+    Each vehicle type is averaged over the hours in which it has a count, so a missing count does
+    not pass for zero. `hours_counted` is the most that any type has.
+    """
+    factor = F.coalesce(
+        *(F.when(F.col("vehicle_type") == name, wear) for name, wear in factors.items())
+    )
+    heavy = facts.where(F.col("vehicle_type").isin(list(factors)))
+    per_hour = F.col("vehicle_total") / F.col("fact_rows")
+    return (
+        _totals(heavy, *ROAD_COLUMNS, _year(), "vehicle_type")
+        .groupBy(*ROAD_COLUMNS, "year")
+        .agg(
+            F.max("fact_rows").alias("hours_counted"),
+            F.sum(per_hour).alias("heavy_vehicles_per_hour"),
+            F.sum(per_hour * factor).alias("standard_axles_per_hour"),
+        )
+    )
+
+
 def _year() -> Column:
     return F.year(utc_date("d_time_id")).alias("year")
 

@@ -42,7 +42,10 @@ VEHICLE_COLUMNS = (
 )
 MOTOR_COLUMNS = tuple(name for name in VEHICLE_COLUMNS if name != "pedal_cycles")
 HGV_COLUMNS = tuple(name for name in VEHICLE_COLUMNS if name.startswith("hgvs_"))
-TOTAL_COLUMNS = ("all_hgvs", "all_motor_vehicles")
+
+# Each delivered total with the counts that it adds up, the narrower one first.
+SUMMANDS = {"all_hgvs": HGV_COLUMNS, "all_motor_vehicles": MOTOR_COLUMNS}
+TOTAL_COLUMNS = tuple(SUMMANDS)
 
 # One direction of one count point, and one counted hour there.
 SITE = ("count_point_id", "direction_of_travel")

@@ -13,6 +13,7 @@ from tallyway.runtime.files import ClusterPath
 from tallyway.runtime.scratch import Scratch
 from tallyway.sources.input_folder import COUNT_FILES, write_csv
 from tallyway.streaming.inbox import Inbox
+from tallyway.streaming.sink import await_all
 
 INSTALMENTS = 3
 
@@ -55,16 +56,6 @@ def replay(start: Callable[[], Sequence[StreamingQuery]], *feeds: Feed) -> None:
         await_all(start())
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for the queries to end. If one fails, the others are stopped."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def _folders(scratch: Scratch) -> tuple[ClusterPath, ClusterPath]:
     held, inbox = (ClusterPath(scratch.spark, scratch.path(label)) for label in ("held", "inbox"))
     inbox.make_folder()

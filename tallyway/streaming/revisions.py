@@ -53,14 +53,20 @@ class MonthlyTotals:
     sink: Sink
 
     def open(self, counts: DataFrame) -> None:
-        """Store the counts that the revisions refer to, and their totals. Do this once."""
+        """Store the counts that the revisions refer to, and their totals, unless that is done."""
+        opened = self.sink.database.folder / f"_checkpoints/{OPENING_COUNTS.name}"
+        if opened.exists():
+            return
         opening, totals = self._table(OPENING_COUNTS), self._table(MONTHLY_TOTALS)
+        opening.clear()
+        totals.clear()
         first_totals = _summed(_contributions(counts, sign=1, revised=False))
         run_together(
             opening.spark,
             lambda: opening.append(counts.select(*_COUNTED)),
             lambda: totals.append(first_totals.withColumn("batch_id", F.lit(_OPENING_BATCH))),
         )
+        opened.write_text("")
 
     def follow(self, revisions: DataFrame) -> list[StreamingQuery]:
         """Apply a stream of revisions, in whatever order they come."""

@@ -1,6 +1,6 @@
 """Running a stream into the tables of a database."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,3 +34,13 @@ class Sink:
     ) -> StreamingQuery:
         """Call `handle` with each batch and its id; of an aggregate, with the changed groups."""
         return self.writer(rows, name).outputMode("update").foreachBatch(handle).start()
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for the queries to end. If one fails, the others are stopped."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

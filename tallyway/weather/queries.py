@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.sources.archive import Archive
-from tallyway.weather import effects, matching, parsing, timeline
+from tallyway.weather import borrowing, effects, matching, parsing, timeline
 
 
 def parse_weather_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -56,6 +56,12 @@ def weather_outages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return timeline.outages(*_counts_and_reports(spark, sf_dir))
 
 
+def borrow_regional_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For the counted hours without weather, the nearest report from elsewhere in their region."""
+    authorities = Archive(spark, sf_dir).authorities()
+    return borrowing.borrowed_matches(*_counts_and_reports(spark, sf_dir), authorities)
+
+
 def weather_effect_on_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each kind of weather raises or lowers each vehicle type against its usual level."""
     return effects.weather_effects(*_counts_and_reports(spark, sf_dir))
