@@ -21,6 +21,10 @@ def is_defined(name: str) -> bool:
 
 
 def definition(name: str) -> str:
-    """The SQL of `name`, with each `{{other}}` in it replaced by that definition as a subquery."""
-    text = _files()[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda include: f"(\n{definition(include[1])})", text)
+    """The complete SQL of `name`."""
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """`sql` with each `{{name}}` in it replaced by that definition as a subquery."""
+    return _INCLUDE.sub(lambda include: f"(\n{definition(include[1])})", sql)
