@@ -23,10 +23,13 @@ def join_null_safe(
 
 
 def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in `others`."""
+    """The rows whose keys occur in `others`.
+
+    Only the side of `rows` can be split, so pass `others` distinct if a key may be hot there too.
+    """
     return join_null_safe(rows, others.select(*keys), keys, "left_semi")
 
 
 def absent_from(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `others`."""
+    """The rows whose keys do not occur in `others`; see `present_in`."""
     return join_null_safe(rows, others.select(*keys), keys, "left_anti")

@@ -21,9 +21,8 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
     return first_per_group(revisions, OBSERVATION, [F.desc("received_at"), F.desc("revision_id")])
 
 
-def revised_counts(counts: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The counts with all rows of each revised observation replaced by its winner, or withdrawn."""
-    winners = winning_revisions(revisions)
+def revised_counts(counts: DataFrame, winners: DataFrame) -> DataFrame:
+    """The counts with all rows of an observation replaced or withdrawn by its winning revision."""
     untouched = absent_from(counts.select(*COUNT_COLUMNS), winners, OBSERVATION)
     return untouched.unionByName(winners.where("NOT withdrawn").select(*COUNT_COLUMNS))
 
@@ -49,13 +48,14 @@ def revision_impact(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     count to the day on which its winning revision was received.
     """
     vehicles = "greatest(all_motor_vehicles, 0)"
+    winners = winning_revisions(revisions)
     replaced = (
-        present_in(counts, revisions, OBSERVATION)
+        present_in(counts, winners, OBSERVATION)
         .groupBy(*OBSERVATION)
         .agg(F.expr(f"sum({vehicles}) AS replaced"))
     )
     return (
-        join_null_safe(winning_revisions(revisions), replaced, OBSERVATION, "left")
+        join_null_safe(winners, replaced, OBSERVATION, "left")
         .groupBy(AUTHORITY, F.year("count_date").alias("year"))
         .agg(
             F.expr("count_if(NOT withdrawn AND replaced IS NOT NULL) AS corrected"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyway import schemas
 from tallyway.runtime.files import ClusterPath
@@ -34,7 +35,7 @@ class Archive:
     spread_small_tables: bool = False
 
     def counts(self) -> DataFrame:
-        return self._read("traffic_counts", spread_by="count_date")
+        return self._read("traffic_counts", self.spread_small_tables)
 
     def weather_lines(self) -> DataFrame:
         return self._read("weather_lines")
@@ -46,7 +47,7 @@ class Archive:
         return self._read("traffic_regions")
 
     def count_file_lines(self) -> DataFrame:
-        return self._read("count_file_lines", spread_by="line_no")
+        return self._read("count_file_lines", self.spread_small_tables)
 
     def revisions(self) -> DataFrame:
         return self._read("count_revisions")
@@ -70,9 +71,11 @@ class Archive:
     def _path(self, table: str) -> ClusterPath:
         return ClusterPath(self.spark, f"{self.folder}/{table}.parquet")
 
-    def _read(self, table: str, spread_by: str | None = None) -> DataFrame:
+    def _read(self, table: str, spread: bool = False) -> DataFrame:
         path = self._path(table)
         rows = self.spark.read.schema(ARCHIVE_TABLES[table]).parquet(path.uri)
-        if self.spread_small_tables and spread_by and path.size() < SMALL_TABLE_BYTES:
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, spread_by)
+        if spread and path.size() < SMALL_TABLE_BYTES:
+            # Stretches of neighbouring rows are even whatever the keys, and the same in any retry.
+            stretch = F.expr("_metadata.row_index DIV 128")
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, stretch)
         return rows

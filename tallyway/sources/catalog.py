@@ -196,7 +196,8 @@ class Table:
                 rows.withColumn("_hash", row_hash), periods=F.collect_set(self.period())
             )
             stored = self.read(found["periods"]).withColumn("_hash", row_hash)
-            suspects = stored.join(rows.select("_hash"), "_hash", "left_semi").drop("_hash")
+            hashes = rows.select("_hash").distinct()
+            suspects = stored.join(hashes, "_hash", "left_semi").drop("_hash")
             copies = rows.unionByName(suspects, allowMissingColumns=True).groupBy(*self.columns)
             self.append(copies.agg(F.expr("every(_hash IS NOT NULL) AS _unseen")).where("_unseen"))
 

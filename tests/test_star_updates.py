@@ -2,7 +2,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyway.plans import facts, revisions
+from tallyway.plans import facts
 from tallyway.plans.daily import refresh_daily_rides
 from tallyway.plans.incremental import Added, StarUpdate
 from tallyway.plans.publish import Publication
@@ -61,7 +61,8 @@ def test_revisions_leave_the_facts_of_a_full_rebuild(spark, star, update):
     changes = update.apply_revisions(original, revised)
 
     assert bag(changes, "change") == {("updated",): 11, ("deleted",): 11, ("inserted",): 11}
-    assert bag(star.named_facts()) == rebuilt(spark, revisions.revised_counts(original, revised))
+    remaining = [COUNTS[1], count(count_date=LATER, road_name="X9")]
+    assert bag(star.named_facts()) == rebuilt(spark, counts(spark, remaining))
     assert update.apply_revisions(original, revised).isEmpty()
 
 
