@@ -1,6 +1,7 @@
 """Load, update and query a warehouse of road-traffic counts and weather reports."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name}\n    {inspect.getdoc(query).splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tallyway").setLevel(logging.INFO)
     spark = session_builder(f"tallyway {args.command}", args.hive).getOrCreate()
     result = _run(spark, args)
     if isinstance(result, str):
@@ -76,11 +79,11 @@ def build_parser() -> ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose, parents=options)
 
     command("create", "drop the star's six tables and create them empty", warehouse)
-    load = command("load", "rebuild and fill the star, or append to some tables", warehouse, delivery)
+    load = command("load", "rebuild the star, or append to some tables", warehouse, delivery)
     load.add_argument("--tables", nargs="+", default=(), choices=[t.name for t in STAR_TABLES])
     command("resume", "finish a full load that was stopped", warehouse, delivery)
     command("deliver", "add a further delivery of counts to the star", warehouse, delivery)
-    command("revise", "apply revisions*.csv and list the changed facts", warehouse, delivery, output)
+    command("revise", "apply revisions and list the changed facts", warehouse, delivery, output)
     command("ingest", "store the good lines of raw count files", warehouse, delivery)
     command("validate", "sort the counts into clean and quarantined ones", warehouse, delivery)
     stream = command("stream", "keep a table current while files land", warehouse, delivery)

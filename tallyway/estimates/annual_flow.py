@@ -36,7 +36,7 @@ _REGION = "region_ons_code"
 
 
 def annual_daily_flows(counts: DataFrame, authorities: DataFrame) -> DataFrame:
-    """The `annual_daily_flow` of every point and vehicle type in each year in which any was counted.
+    """The `annual_daily_flow` of every point and vehicle type in each year that has any counts.
 
     `days_counted` is the most days that one direction was counted that year. `method` is `counted`,
     `grown` if a direction had to be carried over from another year, or `typical` (step 5).
@@ -69,7 +69,7 @@ def annual_daily_flows(counts: DataFrame, authorities: DataFrame) -> DataFrame:
         _TYPE,
         "coalesce(flow, regional, national, 0) AS annual_daily_flow",
         "coalesce(days_counted, 0) AS days_counted",
-        "CASE WHEN flow IS NULL THEN 'typical' WHEN grown THEN 'grown' ELSE 'counted' END AS method",
+        "if(flow IS NULL, 'typical', if(grown, 'grown', 'counted')) AS method",
     )
 
 

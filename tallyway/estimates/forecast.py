@@ -67,9 +67,9 @@ def _with_logarithms(flows: DataFrame, first_day: date) -> DataFrame:
     The site's level is taken in the daytime, so that sites counted around the clock compare.
     """
     known = F.expr(f"CAST(log1p(flow) * {UNIT} AS BIGINT)")
-    daytime = f"if(hour BETWEEN {DAYTIME[0]} AND {DAYTIME[-1]}, known, NULL)"
+    daytime = F.when(F.col("hour").between(DAYTIME[0], DAYTIME[-1]), F.col("known"))
     site = Window.partitionBy(*SITE)
-    usual = F.try_divide(F.expr(f"sum({daytime})").over(site), F.expr(f"count({daytime})").over(site))
+    usual = F.try_divide(F.sum(daytime).over(site), F.count(daytime).over(site))
     return flows.withColumn("known", F.when(F.col("count_day") < first_day, known)).withColumn(
         "lift", F.col("known") - usual.cast("long")
     )
@@ -101,7 +101,9 @@ def _slot_levels(slots: DataFrame, overall: float) -> DataFrame:
     keys: list[str] = []
     levels = None
     for column, prior_flows in LEVELS.items():
-        groups = slots.groupBy(*keys, column).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        groups = slots.groupBy(*keys, column).agg(
+            F.sum("n").alias("n"), F.sum("total").alias("total")
+        )
         if levels is None:
             groups = groups.withColumn("level", F.lit(overall))
         else:

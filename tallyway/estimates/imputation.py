@@ -27,8 +27,8 @@ def complete_counts(counts: DataFrame) -> DataFrame:
     `imputed` lists the vehicle columns that were estimated, separated by commas, or is null.
     """
     rows = counts.select(*OBSERVATION, *VEHICLE_COLUMNS, *TOTAL_COLUMNS)
-    incomplete = _with_usual_counts(rows.where(f"NOT {_IS_COMPLETE}"), rows)
-    completed = rows.where(_IS_COMPLETE).unionByName(_estimated(incomplete), allowMissingColumns=True)
+    estimated = _estimated(_with_usual_counts(rows.where(f"NOT {_IS_COMPLETE}"), rows))
+    completed = rows.where(_IS_COMPLETE).unionByName(estimated, allowMissingColumns=True)
     return completed.withColumns(
         {total: F.coalesce(usable(total), row_sum(parts)) for total, parts in SUMMANDS.items()}
     )
@@ -56,36 +56,34 @@ def _with_usual_counts(rows: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(*SITE)
         .agg(F.expr(f"array({levels}) AS levels"))
     )
+    usual = (f"network[{i}] * levels[{i}] AS {name}" for i, name in enumerate(VEHICLE_COLUMNS))
     return (
         join_null_safe(rows, sites, SITE)
         .withColumn("hour_class", hour_class)
         .join(one_per_hour, "hour_class")
-        .withColumn("usual", F.expr("zip_with(network, levels, (mean, level) -> mean * level)"))
+        .withColumn("usual", F.expr(f"struct({', '.join(usual)})"))
     )
 
 
 def _estimated(rows: DataFrame) -> DataFrame:
     """Fill the gaps of rows that carry their `usual` counts."""
-    known = F.array(*(usable(name) for name in VEHICLE_COLUMNS))
-    busyness = (
-        f"(1 + {_total('filled')})"
-        f" / (1 + {_total('zip_with(filled, usual, (n, u) -> nvl2(n, u, 0))')})"
+    gaps = ", ".join(f"nvl2({name}, NULL, '{name}')" for name in VEHICLE_COLUMNS)
+    expected = " + ".join(f"nvl2({name}, usual.{name}, 0)" for name in VEHICLE_COLUMNS)
+    rows = with_columns_once(
+        rows.withColumns({name: usable(name).cast("double") for name in VEHICLE_COLUMNS}),
+        {
+            "imputed": F.expr(f"concat_ws(',', {gaps})"),
+            "busyness": F.expr(f"(1 + {_known_sum(VEHICLE_COLUMNS)}) / (1 + {expected})"),
+        },
     )
-    rows = rows.withColumn("filled", known).withColumn("busyness", F.expr(busyness))
-    rows = with_columns_once(rows, {"guesses": F.expr("transform(usual, u -> u * busyness)")})
     for total, parts in SUMMANDS.items():
         rows = _sharing_remainder(rows, total, parts)
 
-    names = ", ".join(f"if({name} >= 0, NULL, '{name}')" for name in VEHICLE_COLUMNS)
-    return rows.selectExpr(
-        *OBSERVATION,
-        *(
-            f"CAST(least(coalesce(filled[{i}], rint(guesses[{i}])), {_LARGEST_COUNT}) AS INT) {name}"
-            for i, name in enumerate(VEHICLE_COLUMNS)
-        ),
-        *TOTAL_COLUMNS,
-        f"concat_ws(',', {names}) AS imputed",
-    )
+    def filled(name: str) -> str:
+        value = f"coalesce({name}, rint(usual.{name} * busyness))"
+        return f"CAST(least({value}, {_LARGEST_COUNT}) AS INT) AS {name}"
+
+    return rows.selectExpr(*OBSERVATION, *map(filled, VEHICLE_COLUMNS), *TOTAL_COLUMNS, "imputed")
 
 
 def _sharing_remainder(rows: DataFrame, total: str, parts: Sequence[str]) -> DataFrame:
@@ -93,24 +91,25 @@ def _sharing_remainder(rows: DataFrame, total: str, parts: Sequence[str]) -> Dat
 
     The running sum of the shares is rounded rather than each share, so that they add up exactly.
     """
-    is_part = f"i IN {tuple(VEHICLE_COLUMNS.index(name) for name in parts)}"
+    weights = ["0D", *(f"nvl2({name}, 0, usual.{name} + 1E-6)" for name in parts)]
+    running = ", ".join(" + ".join(weights[: end + 1]) for end in range(len(weights)))
     rows = with_columns_once(
         rows,
         {
-            "remainder": F.expr(f"{total} - {_total(f'filter(filled, (n, i) -> {is_part})')}"),
-            "weights": F.expr(
-                f"transform(filled, (n, i) -> if(n IS NULL AND {is_part}, guesses[i] + 1E-6, 0))"
-            ),
+            "remainder": F.expr(f"{total} - {_known_sum(parts)}"),
+            "running": F.expr(f"array({running})"),
         },
     )
-    through, before = (
-        f"rint(remainder * {_total(f'slice(weights, 1, {end})')} / {_total('weights')})"
-        for end in ("i + 1", "i")
-    )
-    shared = f"if(remainder >= 0 AND weights[i] > 0, {through} - {before}, n)"
-    filled = F.expr(f"transform(filled, (n, i) -> {shared})")
-    return rows.withColumn("filled", filled).drop("remainder", "weights")
+
+    def handed_out(to_first: int) -> str:
+        return f"rint(remainder * try_divide(running[{to_first}], running[{len(parts)}]))"
+
+    shares = {
+        name: F.expr(f"nvl({name}, if(remainder < 0, NULL, {handed_out(i + 1)} - {handed_out(i)}))")
+        for i, name in enumerate(parts)
+    }
+    return rows.withColumns(shares).drop("remainder", "running")
 
 
-def _total(array: str) -> str:
-    return f"aggregate({array}, 0D, (total, term) -> total + coalesce(term, 0))"
+def _known_sum(columns: Sequence[str]) -> str:
+    return f"({' + '.join(f'nvl({name}, 0)' for name in columns)})"

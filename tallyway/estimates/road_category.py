@@ -37,13 +37,16 @@ _MODELS = StructType(fields(LongType(), "fold") + fields(ArrayType(_SCORE), "mod
 def predict_categories(counts: DataFrame) -> DataFrame:
     """Per count point, its most frequent `road_category` and the `predicted_category`."""
     spark = counts.sparkSession
-    points = Scratch.until_exit(spark).keep(_points(counts))
-    moments = _moments(points)
+    points, found = Scratch.until_exit(spark).keep_measured(
+        _points(counts), labelled=F.count("road_category")
+    )
+    moments = _moments(points, least_points=found["labelled"] / FOLDS / RAREST_CATEGORY)
     models = [(fold, _discriminant(moments, fold)) for fold in range(FOLDS)]
     one_per_fold = constant_rows(spark, models, _MODELS)
 
     score = " + ".join(f"c.weights[{i}] * features[{i}]" for i in range(len(VEHICLE_COLUMNS) + 1))
-    predicted = F.expr(f"array_max(transform(model, c -> struct({score}, c.category AS name))).name")
+    scores = f"transform(model, c -> struct({score}, c.category AS name))"
+    predicted = F.expr(f"array_max({scores}).name")
     if not all(model for _, model in models):
         predicted = F.coalesce(predicted, _category_of_another_point(points))
     return points.join(F.broadcast(one_per_fold), "fold").select(
@@ -68,7 +71,7 @@ def _points(counts: DataFrame) -> DataFrame:
     )
 
 
-def _moments(points: DataFrame) -> dict[tuple[int, str], np.ndarray]:
+def _moments(points: DataFrame, least_points: float) -> dict[tuple[int, str], np.ndarray]:
     """Per fold and category, the sum of the outer products of its points' features."""
     size = len(VEHICLE_COLUMNS) + 1
     upper = np.triu_indices(size)
@@ -76,11 +79,10 @@ def _moments(points: DataFrame) -> dict[tuple[int, str], np.ndarray]:
     sums = (
         points.dropna(subset="road_category")
         .groupBy("fold", "road_category")
-        .agg(F.expr(f"array({products}) AS products"))
+        .agg(F.count("*").alias("points"), F.expr(f"array({products}) AS products"))
     )
-    sums = sums.selectExpr("*", "sum(products[0]) OVER (PARTITION BY fold) AS fold_points")
     moments = {}
-    for row in sums.where(f"products[0] * {RAREST_CATEGORY} >= fold_points").collect():
+    for row in sums.where(F.col("points") >= least_points).collect():
         matrix = np.zeros((size, size))
         matrix[upper] = matrix.T[upper] = row.products
         moments[row.fold, row.road_category] = matrix

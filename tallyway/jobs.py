@@ -61,7 +61,7 @@ class FolderJobs:
             self._full_load().run_all()
 
     def resume(self) -> list[str]:
-        """Finish a full load that was stopped, and return the names of the tables that it filled."""
+        """Finish a full load that was stopped, and return the names of the tables it filled."""
         return self._full_load().resume()
 
     def deliver(self) -> Added:

@@ -1,11 +1,15 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.operators.joins import join_null_safe
 from tallyway.runtime.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 
 def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
     """For each `node` of the edges, its `component` (the smallest node in it) and `component_size`.
@@ -22,6 +26,7 @@ def connected_components(scratch: Scratch, edges: DataFrame) -> DataFrame:
         leaders = _leaders(edges, seed=len(steps))
         steps.append(leaders)
         edges, found = scratch.keep_measured(_contracted(edges, leaders), edges=F.count("*"))
+        logger.info("%d edges are left after %d steps", found["edges"], len(steps))
         if not found["edges"]:
             break
 

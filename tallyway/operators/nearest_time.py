@@ -22,6 +22,7 @@ class NearestInTime:
     Both sides are first reduced to one row per key and time, with a map-side combine. They are
     then merged into one timeline per key and block of time, where each row looks one event back
     and one ahead. A task's share is thus bounded by the clock, however hot a key or an instant.
+    Set `unique_events` if the events are reduced already.
     """
 
     key: str
@@ -30,6 +31,7 @@ class NearestInTime:
     event_time: str
     tolerance: int
     past_only: bool = False
+    unique_events: bool = False
 
     def __post_init__(self) -> None:
         if self.tolerance < 1:
@@ -75,7 +77,9 @@ class NearestInTime:
         on = [self.event_time, self.event_key]
         reach = self.tolerance - 1
         first, last = (f"floor(({self.event_time} {sign} {reach}) / {width})" for sign in "-+")
-        return first_per_group(events.dropna(subset=on), on, columns).selectExpr(
+        events = events.dropna(subset=on)
+        winners = events if self.unique_events else first_per_group(events, on, columns)
+        return winners.selectExpr(
             f"{self.event_key} AS {self.key}",
             f"{self.event_time} AS _at",
             f"explode(sequence({first}, {last})) AS _block",

@@ -1,5 +1,6 @@
 """PageRank of an undirected graph, to a guaranteed relative error."""
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyway.operators.joins import join_null_safe
 from tallyway.runtime.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 STEPS_PER_CHECKPOINT = 8
 
 
@@ -45,6 +48,7 @@ def pagerank(
         state, found = scratch.keep_measured(stepped, worst=F.expr("max(abs(plain - previous))"))
         scratch.release(superseded)
         residual = found["worst"] or 0.0
+        logger.info("PageRank is within %.2g of its solution", residual)
     # Every step keeps the sum of y as it was at the start, which is that of the solution.
     return state.select("node", "degree", (F.col("plain") / counted["total"]).alias("score"))
 

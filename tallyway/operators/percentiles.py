@@ -20,7 +20,8 @@ def exact_percentiles(
     are counted into a histogram, and the wanted positions are looked up in its running total.
     """
     histogram = rows.where(f"{value} IS NOT NULL").groupBy(*keys, value).count()
-    placed = with_positions(histogram, keys, F.shiftright(value, SLICE_BITS), [value], F.col("count"))
+    slice_of = F.shiftright(value, SLICE_BITS)
+    placed = with_positions(histogram, keys, slice_of, [value], F.col("count"))
 
     def percentile(fraction: float) -> str:
         position = f"{fraction}D * (group_weight - 1)"

@@ -1,6 +1,7 @@
 """Distances from a set of sources in a graph with long paths."""
 
 import heapq
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyway.runtime.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 _NO_BLOCK = -1
 
 
@@ -46,6 +49,7 @@ def distances_from(
             _exchange(best, blocks, members), improved=F.count("improved_by")
         )
         scratch.release(superseded)
+        logger.info("%d distances improved", found["improved"])
         if not found["improved"]:
             return best.drop("improved_by")
 

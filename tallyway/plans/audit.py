@@ -80,7 +80,7 @@ def count_fates(counts: DataFrame, lines: DataFrame) -> DataFrame:
     hours = timed.groupBy(AUTHORITY, "count_time").agg(
         F.expr("count(*) AS count_rows"), F.expr(f"count_if({has_road}) AS on_roads")
     )
-    hours = nearest_report().match(hours, loadable_reports(lines))
+    hours = nearest_report(standing=True).match(hours, loadable_reports(lines))
 
     matched = timed.where(has_road).join(
         hours.where("weather_time IS NOT NULL"), [AUTHORITY, "count_time"]

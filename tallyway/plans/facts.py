@@ -20,7 +20,7 @@ from tallyway.plans.star import LABELLED_FACT_COLUMNS
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, SITE, VEHICLE_COLUMNS, fields
 from tallyway.sources.catalog import TableSpec
-from tallyway.weather.matching import TOLERANCE, nearest_report
+from tallyway.weather.matching import TOLERANCE, nearest_report, standing_reports
 from tallyway.weather.parsing import REPORT_COLUMNS, distinct_descriptions, parse_reports
 
 # These facts use all reports, also those that the weather dimension lacks, so they hold the text.
@@ -70,8 +70,9 @@ def with_road_ids(rows: DataFrame, roads: DataFrame) -> DataFrame:
 
 
 def keyed_reports(lines: DataFrame, weather: DataFrame) -> DataFrame:
-    """The reports whose description is in the weather dimension, with its id."""
-    return parse_reports(lines).join(weather, "description").select(*REPORT_COLUMNS, "d_weather_id")
+    """The standing ones of the reports whose description is in the dimension, with its id."""
+    known = parse_reports(lines).join(weather, "description")
+    return standing_reports(known.select(*REPORT_COLUMNS, "d_weather_id"))
 
 
 def loadable_reports(lines: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def loadable_reports(lines: DataFrame) -> DataFrame:
     column in which a dozen values hold nearly all rows.
     """
     descriptions = Scratch.until_exit(lines.sparkSession).keep(distinct_descriptions(lines))
-    return parse_reports(lines).join(descriptions, "description", "left_semi")
+    return standing_reports(parse_reports(lines).join(descriptions, "description", "left_semi"))
 
 
 def best_per_road_hour(
@@ -102,8 +103,11 @@ def road_hours(
     road: Sequence[str] = ROAD_COLUMNS,
     tie_break: Sequence[str] = COUNT_VALUES,
 ) -> DataFrame:
-    """One wide row per `d_time_id` and road, from the eligible counts that find weather."""
-    matched = nearest_report(rules.tolerance).join(eligible, reports, "inner")
+    """One wide row per `d_time_id` and road, from the eligible counts that find weather.
+
+    `reports` are standing ones, as `keyed_reports` and `loadable_reports` give them.
+    """
+    matched = nearest_report(rules.tolerance, standing=True).join(eligible, reports, "inner")
     best = best_per_road_hour(matched, road, tie_break)
     return best.drop("weather_time").withColumnRenamed("count_time", "d_time_id")
 

@@ -33,7 +33,6 @@ from tallyway.schemas import OBSERVATION, ROAD_COLUMNS, VEHICLE_COLUMNS, fields
 from tallyway.sources.archive import Archive
 from tallyway.sources.catalog import TableSpec
 from tallyway.sources.constants import constant_rows
-from tallyway.sources.input_folder import write_input_folder
 
 
 class LoadStopped(Exception):
@@ -71,8 +70,7 @@ def load_star_schema(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild and load all six tables from the files, and report what each holds."""
     archive, star = _empty_star(spark, sf_dir)
     with Scratch(spark) as scratch:
-        folder = write_input_folder(spark, archive.on_all_cores(), scratch.path("input"))
-        StarLoad(star, folder).run_all()
+        StarLoad(star, archive.lay_out(scratch.path("input"))).run_all()
     return audit.table_summary(star)
 
 
@@ -220,6 +218,5 @@ def _load_from_files(
     """Lay the archive out as the files of a delivery and load `tables` from those."""
     archive, star = _empty_star(spark, sf_dir)
     with Scratch(spark) as scratch:
-        folder = write_input_folder(spark, archive.on_all_cores(), scratch.path("input"), inputs)
-        StarLoad(star, folder).run(*tables)
+        StarLoad(star, archive.lay_out(scratch.path("input"), inputs)).run(*tables)
     return star

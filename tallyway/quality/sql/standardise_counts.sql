@@ -54,9 +54,10 @@ SELECT
     nullif(concat_ws(
         ',',
         CASE WHEN [direction_of_travel, local_authoirty_ons_code, road_category, road_type]
-            IS DISTINCT FROM
-            [was.direction_of_travel, was.local_authoirty_ons_code, was.road_category, was.road_type]
-            THEN 'codes' END,
+            IS DISTINCT FROM [
+                was.direction_of_travel, was.local_authoirty_ons_code,
+                was.road_category, was.road_type
+            ] THEN 'codes' END,
         CASE WHEN [road_name, start_junction_road_name, end_junction_road_name] IS DISTINCT FROM
             [was.road_name, was.start_junction_road_name, was.end_junction_road_name]
             THEN 'names' END,

@@ -136,7 +136,9 @@ def _year() -> Column:
 
 def _totals(facts: DataFrame, *grain: Column | str) -> DataFrame:
     counted = facts.where("vehicle_count >= 0").groupBy(*grain)
-    return counted.agg(F.expr("count(*) AS fact_rows"), F.expr("sum(vehicle_count) AS vehicle_total"))
+    return counted.agg(
+        F.count("*").alias("fact_rows"), F.sum("vehicle_count").alias("vehicle_total")
+    )
 
 
 def _summed_totals() -> list[Column]:

@@ -1,5 +1,7 @@
 """Column names and types of the delivered data."""
 
+from collections.abc import Collection
+
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -57,6 +59,12 @@ def fields(data_type: DataType, *names: str) -> list[StructField]:
     return [StructField(name, data_type) for name in names]
 
 
+def require_columns(schema: StructType, found: Collection[str], source: str) -> None:
+    """Fail if `source`, which has the columns `found`, lacks any of the schema's."""
+    if missing := [name for name in schema.names if name not in found]:
+        raise ValueError(f"{source} lacks the columns {', '.join(missing)}")
+
+
 COUNTS = StructType(
     fields(LongType(), "count_point_id")
     + fields(StringType(), "direction_of_travel")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyway import schemas
 from tallyway.runtime.files import ClusterPath
 from tallyway.sources.catalog import Database
+from tallyway.sources.input_folder import INPUT_KINDS, InputFolder, write_input_folder
 from tallyway.sources.periods import Period
 
 ARCHIVE_TABLES = {
@@ -33,6 +35,7 @@ class Archive:
     spark: SparkSession
     folder: str
     spread_small_tables: bool = False
+    check_columns: bool = False
 
     def counts(self) -> DataFrame:
         return self._read("traffic_counts", self.spread_small_tables)
@@ -62,6 +65,14 @@ class Archive:
         """
         return replace(self, spread_small_tables=True)
 
+    def lay_out(self, folder: str, kinds: Collection[str] = tuple(INPUT_KINDS)) -> InputFolder:
+        """Write the named inputs as the files of a delivery.
+
+        A table that lacks a column fails, since the files would pass that off as all null.
+        """
+        source = replace(self.on_all_cores(), check_columns=True)
+        return write_input_folder(self.spark, source, folder, kinds)
+
     def temporary_database(self) -> Database:
         """An empty database for results from this archive, partitioned to suit its size."""
         counts = self._path("traffic_counts")
@@ -72,8 +83,10 @@ class Archive:
         return ClusterPath(self.spark, f"{self.folder}/{table}.parquet")
 
     def _read(self, table: str, spread: bool = False) -> DataFrame:
-        path = self._path(table)
-        rows = self.spark.read.schema(ARCHIVE_TABLES[table]).parquet(path.uri)
+        path, schema = self._path(table), ARCHIVE_TABLES[table]
+        if self.check_columns:
+            schemas.require_columns(schema, self.spark.read.parquet(path.uri).columns, path.uri)
+        rows = self.spark.read.schema(schema).parquet(path.uri)
         if spread and path.size() < SMALL_TABLE_BYTES:
             # Stretches of neighbouring rows are even whatever the keys, and the same in any retry.
             stretch = F.expr("_metadata.row_index DIV 128")

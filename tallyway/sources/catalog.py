@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 import json
+import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from tallyway.runtime.scratch import Scratch
 from tallyway.sources.constants import constant_rows
 from tallyway.sources.periods import PERIOD, Period
 
+logger = logging.getLogger(__name__)
+
 DELETE = "_delete"
 
 # Periods are hashed into this many buckets, so that few share one. Adaptive execution then joins
@@ -145,9 +148,12 @@ class Table:
         return rows.drop(PERIOD)
 
     def read_for_update(self, periods: Collection[int] | None = None) -> DataFrame:
-        """Like `read`, for the writing job: a merge that was cut short is completed first."""
+        """Like `read`, for the writing job: a merge that was cut short is completed first.
+
+        A blank table is made known to the planner as empty, which removes the joins against it.
+        """
         self._recover()
-        return self.read(periods)
+        return self.read().limit(0) if self.is_blank() else self.read(periods)
 
     def period(self, time: str | None = None) -> Column:
         """The period of a row's time column, or of `time`; 0 in an unpartitioned table."""
@@ -238,11 +244,13 @@ class Table:
         """Remove the stored rows that equal one of `outgoing` in its columns, and add `incoming`.
 
         Both must lie within `periods` and must not be computed from this table. A period is
-        rewritten only if it loses rows; elsewhere the incoming rows are appended.
+        rewritten only if it loses rows; elsewhere the incoming rows are appended. A table without
+        periods is rewritten whole.
         """
         self._recover()
-        keys, losing = outgoing.columns, set()
-        if periods and not self.is_blank():
+        keys = outgoing.columns
+        losing = set() if self.is_blank() else set(periods)
+        if losing and self.spec.time_column:
             losing = self.periods_of(present_in(self.read(periods), outgoing, keys))
         incoming, in_losing = incoming.selectExpr(*self.columns), self.period().isin(list(losing))
         if losing:
@@ -259,6 +267,7 @@ class Table:
         note lists the periods that end up without rows, as an overwrite would pass those by.
         """
         self._recover()
+        logger.info("rewriting %d periods of %s", len(periods), self.name)
         staging = OwnFolder(self.spark, self._journal.uri, "rewrite")
         found = measure_while(
             lambda staged: staged.write.parquet((staging / "rows").uri),
@@ -279,6 +288,7 @@ class Table:
 
     def _recover(self) -> None:
         for note in self._journal.glob(f"rewrite-*/{_PENDING}"):
+            logger.warning("completing a rewrite of %s that was cut off", self.name)
             self._apply(note.parent)
 
     def _apply(self, staging: ClusterPath) -> None:

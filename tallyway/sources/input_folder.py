@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,7 +69,7 @@ class InputFolder:
     multiline: bool = False
 
     def counts(self) -> DataFrame:
-        return self._read_csv(COUNT_FILES, schemas.COUNTS)
+        return self._counts
 
     def weather_lines(self) -> DataFrame:
         return self.spark.read.text(f"{self.folder}/{WEATHER_FILE}")
@@ -83,13 +83,17 @@ class InputFolder:
     def revisions(self) -> DataFrame:
         return self._read_csv(REVISION_FILES, schemas.REVISIONS)
 
+    @cached_property
+    def _counts(self) -> DataFrame:
+        """Listed once, so that the facts see the same files as the dimensions before them."""
+        return self._read_csv(COUNT_FILES, schemas.COUNTS)
+
     def _read_csv(self, pattern: str, schema: StructType) -> DataFrame:
         path = f"{self.folder}/{pattern}"
         options = csv_read_options(self.multiline)
         header = self.spark.read.options(**options).csv(path).columns
         found = {name.lower(): name for name in header}
-        if missing := [name for name in schema.names if name not in found]:
-            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        schemas.require_columns(schema, found, path)
 
         types = {found[field.name]: field.dataType for field in schema}
         in_file_order = StructType(

@@ -65,9 +65,8 @@ def maintain_matches(sink: Sink, counts: DataFrame, lines: DataFrame) -> list[St
     """
     matches, reports = sink.database.table(WEATHER_MATCHES), sink.database.table(DISTINCT_REPORTS)
     news = counted_hours(counts).unionByName(parse_reports(lines), allowMissingColumns=True)
-    return [
-        sink.for_each_batch(news, matches.spec.name, lambda rows, _: _revise(matches, reports, rows))
-    ]
+    name = matches.spec.name
+    return [sink.for_each_batch(news, name, lambda rows, _: _revise(matches, reports, rows))]
 
 
 def _revise(matches: Table, reports: Table, batch: DataFrame) -> None:

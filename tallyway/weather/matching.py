@@ -8,6 +8,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyway.functions.clock import DAY, HOUR, count_time
 from tallyway.operators.nearest_time import NearestInTime
+from tallyway.operators.ranking import first_per_group
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import AUTHORITY, SITE, fields
 from tallyway.sources.catalog import Table, TableSpec
@@ -30,9 +31,16 @@ WEATHER_MATCHES = TableSpec(
 )
 
 
-def nearest_report(tolerance: int = TOLERANCE, past_only: bool = False) -> NearestInTime:
-    """The join of rows with an authority and a `count_time` to parsed reports."""
-    return NearestInTime(AUTHORITY, "count_time", "ons", "weather_time", tolerance, past_only)
+def standing_reports(reports: DataFrame) -> DataFrame:
+    """One report per authority and minute: of several, the smallest description stands."""
+    return first_per_group(reports, ["weather_time", "ons"], ["description"])
+
+
+def nearest_report(
+    tolerance: int = TOLERANCE, past_only: bool = False, standing: bool = False
+) -> NearestInTime:
+    """The join of rows with an authority and a `count_time` to parsed or to `standing` reports."""
+    return NearestInTime(*COUNTED_HOUR, "ons", "weather_time", tolerance, past_only, standing)
 
 
 def counted_hours(counts: DataFrame) -> DataFrame:

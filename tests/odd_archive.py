@@ -21,7 +21,7 @@ from tallyway.sources.archive import ARCHIVE_TABLES
 from tests.rows import arrow_table, count, csv_line, report, revision
 
 # U+FFFD sorts before U+1F6A7 by code point, but after it in UTF-16.
-TEXTS = [None, "", " ", "x1", "X1 ", "é", "é", "�", "\U0001f6a7", "null", "#1", "\\N"]
+TEXTS = [None, "", " ", "x1", "X1 ", "é", "e\u0301", "\ufffd", "\U0001f6a7", "null", "#1", "\\N"]
 TEXTS += ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\ttab", "w" * 5000]
 
 # Turns of the year, clock changes on both sides of the Atlantic, a leap day and the epoch.
@@ -42,8 +42,8 @@ ROADS = [
     ("S2", "MB", "Minor", "S1", None),
     ("Unnumbered", "MU", "Minor", None, None),
 ]
-DESCRIPTIONS = ["Rain", "Rain", "Rain", "Dry", "Dry", "rain", "Fog", "", " Dry  ", "Dry\t", "Hail\t"]
-DESCRIPTIONS += [" Fog", "Fog: thick", "Sleet: Rain", "Snow::", "�", "\U0001f6a7", "a,\"b"]
+DESCRIPTIONS = ["Rain"] * 3 + ["Dry"] * 2 + ["rain", "Fog", "", " Dry  ", "Dry\t", "Hail\t"]
+DESCRIPTIONS += ["\u00a0Fog", "Fog: thick", "Sleet: Rain", "Snow::", "\ufffd", "\U0001f6a7", 'a,"b']
 
 ODD_VALUES = {
     "direction_of_travel": [None, "", "n", "N ", "E"],
@@ -66,11 +66,11 @@ BROKEN_LINES += [
         ("Z1", "29/02/2021", "00:10", " : Dry"),
         ("Z1", "1/1/2022", "00:10", " : Dry"),
         ("Z1", "01/13/2022", "00:10", " : Dry"),
-        ("Z1", "٠١/01/2022", "00:10", " : Dry"),
+        ("Z1", "\u0660\u0661/01/2022", "00:10", " : Dry"),
         ("Z1", "01/01/2022", "24:00", " : Dry"),
         ("Z1", "01/01/2022", "8:05", " : Dry"),
         ("Z1", "01/01/2022", "08:05", ": Dry"),
-        ("Z1", "01/01/2022", "08:05 ", " : Dry"),
+        ("Z1", "01/01/2022", "08:05\u2028", " : Dry"),
         ("Z1", "01/01/2022", "08:05", ""),
         ("Z1", "01/01/2022", "08:05", " without another colon"),
         ("Z:1", "01/01/2022", "08:05", ""),
@@ -115,7 +115,9 @@ def write_archive(folder: Path, tables: dict[str, list]) -> None:
 
 
 def _spoilt(draw: random.Random, row: dict, chance: float) -> dict:
-    return row | {name: draw.choice(odd) for name, odd in ODD_VALUES.items() if draw.random() < chance}
+    return row | {
+        name: draw.choice(odd) for name, odd in ODD_VALUES.items() if draw.random() < chance
+    }
 
 
 def _counts(draw: random.Random) -> list[dict]:

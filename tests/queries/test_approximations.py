@@ -48,5 +48,6 @@ def test_sample_is_a_tenth_of_each_authority_rounded_up(outcome):
     outcome.assert_none("FROM result EXCEPT ALL FROM {{survey_days}}")
     outcome.assert_same(
         "SELECT local_authoirty_ons_code, count(*) AS n FROM result GROUP BY ALL",
-        "SELECT local_authoirty_ons_code, (count(*) + 9) // 10 AS n FROM {{survey_days}} GROUP BY 1",
+        "SELECT local_authoirty_ons_code, (count(*) + 9) // 10 AS n"
+        " FROM {{survey_days}} GROUP BY ALL",
     )

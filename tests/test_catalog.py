@@ -11,12 +11,15 @@ from tallyway.sources.catalog import DELETE, Database, TableSpec
 from tallyway.sources.periods import Period
 from tests.rows import bag, frame
 
-SCHEMA = StructType(fields(DateType(), "day") + fields(StringType(), "k") + fields(IntegerType(), "v"))
+SCHEMA = StructType(
+    fields(DateType(), "day") + fields(StringType(), "k") + fields(IntegerType(), "v")
+)
 NOTES = TableSpec("notes", SCHEMA, time_column="day")
 KEYS = ["day", "k"]
 
 JAN, FEB, MAR, APR = (date(2023, month, 1) for month in range(1, 5))
-STORED = [(JAN, "a", 1), (JAN, "a", 2), (JAN, None, 3), (FEB, "a", 4), (MAR, "a", 5), (None, "a", 6)]
+STORED = [(JAN, "a", 1), (JAN, "a", 2), (JAN, None, 3)]
+STORED += [(FEB, "a", 4), (MAR, "a", 5), (None, "a", 6)]
 CHANGES = [(JAN, "a", 7, False), (FEB, "a", 0, True), (APR, "b", 8, False), (None, "a", 9, False)]
 MERGED = Counter([(JAN, "a", 7), (JAN, None, 3), (MAR, "a", 5), (APR, "b", 8), (None, "a", 9)])
 

@@ -93,7 +93,8 @@ def test_hidden_counts_are_imputed_better_than_by_the_site_mean(sample):
 def test_annual_flows_expand_part_days_and_grow_into_uncounted_years(spark):
     def day(point, year, cars, hours):
         site = count(count_point_id=point, count_date=datetime(year, 5, {2021: 4, 2022: 3}[year]))
-        return [site | {"hour": h, "cars_and_taxis": cars * (3 if 7 <= h < 19 else 1)} for h in hours]
+        flows = {hour: 3 * cars if 7 <= hour < 19 else cars for hour in hours}
+        return [site | {"hour": hour, "cars_and_taxis": flow} for hour, flow in flows.items()]
 
     rows = day(1, 2021, 1000, range(24)) + day(1, 2022, 1100, range(24))
     rows += day(2, 2021, 500, range(7, 19))

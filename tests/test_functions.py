@@ -48,7 +48,10 @@ def test_calendar_parts_are_utc_and_weeks_start_on_sunday(spark):
         ("double", {"-1.50": -1.5, "2": 2.0}, [".5", "2.", "1,5", "NaN", "1e2", "2d"]),
         (
             "timestamp_ntz",
-            {"2020-02-29": datetime(2020, 2, 29), "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30)},
+            {
+                "2020-02-29": datetime(2020, 2, 29),
+                "2021-03-14 02:30:00": datetime(2021, 3, 14, 2, 30),
+            },
             ["2021-02-29", "2021-3-4", "2021", "2021-03-14 24:00:00", "2021-03-14T02:30:00"],
         ),
     ],
@@ -81,6 +84,10 @@ def test_csv_fields_refuse_broken_quoting_and_take_long_lines(spark):
 
 
 def test_content_key_can_be_worked_out_elsewhere(spark):
-    encodings = {("P12", None): "v3:P12|n", ("n", ""): "v1:n|v0:", ("\U0001f6a7|", "é"): "v2:\U0001f6a7||v1:é"}
+    encodings = {
+        ("P12", None): "v3:P12|n",
+        ("n", ""): "v1:n|v0:",
+        ("\U0001f6a7|", "é"): "v2:\U0001f6a7||v1:é",
+    }
     expected = [int(hashlib.md5(code.encode()).hexdigest()[:15], 16) for code in encodings.values()]
     assert evaluate(spark, content_key("a", "b"), encodings, "a string, b string") == expected

@@ -1,11 +1,14 @@
 from collections import Counter
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tallyway.quality import count_files
 from tallyway.schemas import COUNT_COLUMNS, FILE_LINES
 from tallyway.sources import file_lines
+from tallyway.sources.archive import Archive
 from tallyway.sources.input_folder import COUNT_FILES, InputFolder, write_input_folder
 from tests.odd_archive import BROKEN_LINES, TEXTS
 from tests.rows import DAY, Delivery, bag, count, csv_line, csv_text, frame
@@ -40,6 +43,12 @@ def test_a_missing_column_fails_the_read(spark, tmp_path):
         InputFolder(spark, str(tmp_path)).regions()
 
 
+def test_an_archive_that_lacks_a_column_is_not_laid_out(spark, tmp_path):
+    pq.write_table(pa.table({"region_id": ["1"]}), tmp_path / "traffic_regions.parquet")
+    with pytest.raises(ValueError, match="lacks the columns region_name, region_ons_code"):
+        Archive(spark, str(tmp_path)).lay_out(str(tmp_path / "input"), ["regions"])
+
+
 def test_a_file_with_another_header_is_not_misread(spark, tmp_path):
     (tmp_path / "regions1.csv").write_text("region_id,region_name,region_ons_code\n1,North,R1\n")
     (tmp_path / "regions2.csv").write_text("region_name,region_id,region_ons_code\nEast,2,R2\n")

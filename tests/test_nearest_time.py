@@ -37,7 +37,8 @@ def test_join_equals_trying_all_events(spark, tolerance, past_only):
         (draw.choice(["a", "a", "b", None]), draw.choice(times), draw.choice("xyz"))
         for _ in range(300)
     ]
-    joined = nearest(tolerance, past_only).join(frame(spark, rows, ROWS), frame(spark, events, EVENTS))
+    join = nearest(tolerance, past_only).join
+    joined = join(frame(spark, rows, ROWS), frame(spark, events, EVENTS))
     assert bag(joined) == by_trying_all_events(rows, events, tolerance, past_only)
 
 

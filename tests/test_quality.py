@@ -18,7 +18,7 @@ def test_rows_are_clean_or_quarantined_whole_with_all_their_rules(spark, databas
 
 def test_the_fullest_recount_wins_and_deduplicating_again_keeps_it(spark):
     fullest = count(all_motor_vehicles=70, road_name="X2")
-    rows = [count(), count(), fullest | {"road_name": None}, fullest, count(all_motor_vehicles=None)]
+    rows = [count()] * 2 + [fullest | {"road_name": None}, fullest, count(all_motor_vehicles=None)]
     once = one_row_per_observation(Delivery(spark, rows).counts())
     assert bag(once) == {(*fullest.values(), 5, 4): 1}
     assert bag(one_row_per_observation(once)) == {(*fullest.values(), 1, 1): 1}

@@ -44,6 +44,7 @@ def hot_counts(spark):
         {
             "count_point_id": F.xxhash64("id"),
             "count_date": F.lit(EIGHT.date()).cast("timestamp_ntz"),
+            "road_name": F.expr("concat('X', id % 3)"),
             "hour": F.expr("CAST(if(id % 3 = 0, 8, id) AS INT)"),
         }
     )

@@ -7,7 +7,7 @@ from tallyway.plans import audit, dimensions, facts
 from tallyway.plans.dimensions import Keys
 from tallyway.plans.facts import FactRules
 from tallyway.plans.load import FACT_DIMENSIONS, TABLE_BY_TABLE, StarLoad
-from tallyway.plans.star import D_ROAD, D_TIME, F_RIDES, LABELLED_FACT_COLUMNS
+from tallyway.plans.star import D_TIME, F_RIDES, LABELLED_FACT_COLUMNS
 from tallyway.schemas import AUTHORITY
 from tests.rows import EIGHT, Delivery, bag, count, epoch, report
 
@@ -30,7 +30,8 @@ def test_a_count_becomes_eleven_facts_and_a_reload_changes_nothing(spark, star):
     for _ in range(2):
         load.run_all()
         assert bag(star.labelled(), *LABELLED_FACT_COLUMNS) == {
-            ("N", "Z1", n if n > 1 else None, epoch(EIGHT), "Rain", *road, n): 1 for n in range(1, 12)
+            ("N", "Z1", n if n > 1 else None, epoch(EIGHT), "Rain", *road, n): 1
+            for n in range(1, 12)
         }
         assert bag(star.times.read()) == {(epoch(EIGHT), 2021, 6, 15, 8, 2): 1}
         assert bag(star.geography.read()) == {("1", "North", "R1", "Z1", "1", "Ashmere"): 1}
@@ -52,7 +53,8 @@ def test_one_count_survives_per_road_and_hour(spark):
         count("Z2", lgvs=3),
     ]
     lines = [report(EIGHT - HOUR), report(EIGHT + MINUTE, authority="Z2")]
-    assert chosen(spark, counts, lines, AUTHORITY, "direction_of_travel", "lgvs") == [("Z2", "N", 3)]
+    survivors = chosen(spark, counts, lines, AUTHORITY, "direction_of_travel", "lgvs")
+    assert survivors == [("Z2", "N", 3)]
 
 
 def test_roads_without_junctions_are_loaded_only_on_request(spark):

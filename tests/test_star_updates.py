@@ -56,7 +56,8 @@ def test_revisions_leave_the_facts_of_a_full_rebuild(spark, star, update):
     withdrawal = revision(1, received_day=2, withdrawn=True)
     superseded = revision(2, received_day=1, lgvs=0)
     moved = revision(3, count_date=LATER, road_name="X9")
-    original, revised = counts(spark, COUNTS), frame(spark, [withdrawal, superseded, moved], REVISIONS)
+    original = counts(spark, COUNTS)
+    revised = frame(spark, [withdrawal, superseded, moved], REVISIONS)
 
     changes = update.apply_revisions(original, revised)
 

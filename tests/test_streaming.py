@@ -63,7 +63,10 @@ def test_a_later_count_that_ranks_higher_replaces_all_eleven_facts(spark, star,
         lambda: counts.maintain_facts(sink, inbox.counts(), update),
         {
             "mainData1.csv": [count(direction_of_travel="S"), count(hour=9)],
-            "mainData2.csv": [count(direction_of_travel="E"), count(hour=9, direction_of_travel="W")],
+            "mainData2.csv": [
+                count(direction_of_travel="E"),
+                count(hour=9, direction_of_travel="W"),
+            ],
         },
     )
     assert bag(star.labelled(), "d_time_id", "direction_of_travel") == {
@@ -117,9 +120,11 @@ def test_an_older_report_is_counted_but_replaces_nothing(spark, sink, inbox, fee
 
 
 def test_a_superseded_revision_never_undoes_a_withdrawal(spark, sink, inbox, feed):
+    opening = [count(), count(), count("Z2", hour=9), count("Z3", hour=10)]
+
     def start():
         totals = MonthlyTotals(sink)
-        totals.open(Delivery(spark, [count(), count(), count("Z2", hour=9), count("Z3", hour=10)]).counts())
+        totals.open(Delivery(spark, opening).counts())
         return totals.follow(inbox.revisions())
 
     feed(

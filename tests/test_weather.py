@@ -45,8 +45,11 @@ def test_late_reports_correct_the_stored_matches_once(spark, database):
     matches = database.table(matching.WEATHER_MATCHES)
     matching.store_matches(matches, counts, reports(*early))
 
-    changed = bag(matching.rematch(matches, late), "count_rows", "old_description", "new_description")
+    changed = matching.rematch(matches, late)
 
-    assert changed == {(2, "Rain", "Snow"): 1, (1, None, "Fog"): 1}
+    assert bag(changed, "count_rows", "old_description", "new_description") == {
+        (2, "Rain", "Snow"): 1,
+        (1, None, "Fog"): 1,
+    }
     assert bag(matches.read(), "description") == {("Snow",): 1, ("Rain",): 1, ("Fog",): 1}
     assert matching.rematch(matches, late).isEmpty()
