@@ -21,5 +21,8 @@ def sequence_key(after: Column) -> Column:
     """An id above `after` (null for none yet) that differs between rows and needs no sort.
 
     The ids depend on how the rows are partitioned, so they must be stored before they are used.
+    The partition goes into the low 24 bits. Spark's own id has it in the high ones, so that a
+    stream adding a few rows from many partitions would run out of ids within weeks.
     """
-    return F.coalesce(after, F.lit(0)) + 1 + F.monotonically_increasing_id()
+    place_in_partition = F.monotonically_increasing_id() % 2**33
+    return F.coalesce(after, F.lit(0)) + 1 + place_in_partition * 2**24 + F.spark_partition_id()

@@ -1,4 +1,4 @@
-"""Joins in which nulls equal each other."""
+"""Lookup joins, and joins in which nulls equal each other."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def look_up(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to narrow `entries` that are unique by `keys` but too many to broadcast.
+
+    Each task hashes its share of the entries, so the rows are not sorted and a hot key's rows can
+    be split. Left to itself, Spark overrates the size of derived entries, and broadcasts the rows
+    instead whenever their compressed files look small.
+    """
+    return rows.join(entries.hint("shuffle_hash"), list(keys), how)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

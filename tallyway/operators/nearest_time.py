@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyway.operators.joins import look_up
 from tallyway.operators.ranking import first_per_group
 
 # The width of a time block in tolerances. One event in eight lies near a border and is copied.
@@ -42,7 +43,7 @@ class NearestInTime:
         on = [self.key, self.time]
         moments = rows.select(*on).dropna().distinct()
         matches = self.match(moments, events).where(f"{self.event_time} IS NOT NULL")
-        return rows.join(matches, on, how).select(*rows.columns, *self._event_columns(events))
+        return look_up(rows, matches, on, how).select(*rows.columns, *self._event_columns(events))
 
     def match(self, moments: DataFrame, events: DataFrame) -> DataFrame:
         """A left `join` for rows that are unique by key and time, which saves a shuffle."""

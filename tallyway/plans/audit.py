@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyway.functions.clock import count_time
+from tallyway.operators.joins import look_up
 from tallyway.plans.facts import best_per_road_hour, loadable_reports
 from tallyway.plans.star import D_REGION_AUTHORITY, DIMENSIONS, F_RIDES, ROAD_HOUR, Star
+from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, fields
 from tallyway.sources.catalog import TableSpec
 from tallyway.sources.constants import constant_rows
-from tallyway.weather.matching import nearest_report
+from tallyway.weather.matching import COUNTED_HOUR, nearest_report
 
 _stack = partial(reduce, lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True))
 
@@ -77,14 +79,14 @@ def count_fates(counts: DataFrame, lines: DataFrame) -> DataFrame:
     """
     has_road = " AND ".join(f"{name} IS NOT NULL" for name in ROAD_COLUMNS)
     timed = counts.select(AUTHORITY, count_time().alias("count_time"), *ROAD_COLUMNS)
-    hours = timed.groupBy(AUTHORITY, "count_time").agg(
+    hours = timed.groupBy(*COUNTED_HOUR).agg(
         F.expr("count(*) AS count_rows"), F.expr(f"count_if({has_road}) AS on_roads")
     )
-    hours = nearest_report(standing=True).match(hours, loadable_reports(lines))
-
-    matched = timed.where(has_road).join(
-        hours.where("weather_time IS NOT NULL"), [AUTHORITY, "count_time"]
+    hours = Scratch.until_exit(counts.sparkSession).keep(
+        nearest_report(standing=True).match(hours, loadable_reports(lines))
     )
+
+    matched = look_up(timed.where(has_road), hours.where("weather_time IS NOT NULL"), COUNTED_HOUR)
     winners = best_per_road_hour(matched, ROAD_COLUMNS, [AUTHORITY])
     losses = hours.selectExpr(
         AUTHORITY,

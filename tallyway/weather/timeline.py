@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.clock import DAY, count_time, day_number
+from tallyway.operators.joins import look_up
 from tallyway.operators.runs import find_runs
 from tallyway.schemas import AUTHORITY
-from tallyway.weather.matching import counted_hours
+from tallyway.weather.matching import counted_hours, standing_reports
 
 # Windows run over blocks of this many days, so that no authority's whole history meets in a task.
 BLOCK_DAYS = 32
@@ -17,7 +18,7 @@ def spells(reports: DataFrame) -> DataFrame:
 
     Of several reports for the same minute, the smallest description stands.
     """
-    minutes = reports.groupBy("weather_time", "ons").agg(F.min("description").alias("description"))
+    minutes = standing_reports(reports)
     runs = find_runs(minutes, ["ons"], "weather_time", "description", DAY - 1, BLOCK_DAYS * DAY)
     return runs.selectExpr(
         "ons",
@@ -53,7 +54,7 @@ def outages(counts: DataFrame, reports: DataFrame) -> DataFrame:
         }
     ).where("earliest IS NULL")
     return (
-        timed.join(silent_days, ["ons", "day"])
+        look_up(timed, silent_days, ["ons", "day"])
         .where(f"time - last_before >= {DAY} AND first_after - time >= {DAY}")
         .groupBy("ons", "last_before", "first_after")
         .agg(

@@ -22,7 +22,8 @@ from tests.rows import arrow_table, count, csv_line, report, revision
 
 # U+FFFD sorts before U+1F6A7 by code point, but after it in UTF-16.
 TEXTS = [None, "", " ", "x1", "X1 ", "é", "e\u0301", "\ufffd", "\U0001f6a7", "null", "#1", "\\N"]
-TEXTS += ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", "\ttab", "w" * 5000]
+TEXTS += ["a,b", 'say "hi"', '"', "back\\", '\\"', "\ttab", "w" * 5000]
+TEXTS_WITH_BREAKS = ["two\nlines", "cr\r\nlf", "cr\ronly", "\r"]
 
 # Turns of the year, clock changes on both sides of the Atlantic, a leap day and the epoch.
 DAYS = [
@@ -51,7 +52,7 @@ ODD_VALUES = {
     "count_date": [None, DAYS[7].replace(hour=5), DAYS[8] + timedelta(seconds=1861.000007)],
     "hour": [None, -1, 24, 25, -30, 1000],
     AUTHORITY: [None, "", "z1", "Z9", *CODES],
-    **dict.fromkeys(ROAD_COLUMNS, TEXTS),
+    **dict.fromkeys(ROAD_COLUMNS, TEXTS + TEXTS_WITH_BREAKS),
     **dict.fromkeys(("easting", "northing"), [None, "n/a", "-5", "007", "999999999", "1234567890"]),
     "link_length_km": [None, "n/a", "1,5", "0", "2.", " 3", "1e2", "0.25"],
     **dict.fromkeys((*VEHICLE_COLUMNS, *TOTAL_COLUMNS), [None, -1, 0, 2**31 - 1, -(2**31)]),
@@ -192,7 +193,8 @@ def _file_lines(draw: random.Random, counts: list[dict]) -> list[tuple]:
     rows = []
     for name in ["mainData.csv", "mainData 2+%é.csv", "maindata3.csv", "mainData4.csv.bak", "7"]:
         lines = [csv_line(row.values()) for row in draw.sample(counts, 150)]
-        lines = [line for line in lines if "\n" not in line] + (broken if "2" in name else [])
+        lines = [line for line in lines if "\n" not in line and "\r" not in line]
+        lines += broken if "2" in name else []
         draw.shuffle(lines)
         rows += [(name, number, line) for number, line in enumerate([header, *lines], 1)]
     rows += [("mainData_headless.csv", 2, sound), ("mainData_header_only.csv", 1, sound)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyway.functions import clock, text
 from tallyway.functions.csv_fields import csv_fields
-from tallyway.functions.keys import content_key
+from tallyway.functions.keys import content_key, sequence_key
 from tests.rows import csv_line, epoch, frame
 
 
@@ -91,3 +91,9 @@ def test_content_key_can_be_worked_out_elsewhere(spark):
     }
     expected = [int(hashlib.md5(code.encode()).hexdigest()[:15], 16) for code in encodings.values()]
     assert evaluate(spark, content_key("a", "b"), encodings, "a string, b string") == expected
+
+
+def test_sequence_keys_differ_across_partitions_and_grow_slowly(spark):
+    keyed = spark.range(200, numPartitions=20).select(sequence_key(F.lit(7)))
+    ids = [row[0] for row in keyed.collect()]
+    assert len(set(ids)) == 200 and 7 < min(ids) and max(ids) < 2**28

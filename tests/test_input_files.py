@@ -10,13 +10,13 @@ from tallyway.schemas import COUNT_COLUMNS, FILE_LINES
 from tallyway.sources import file_lines
 from tallyway.sources.archive import Archive
 from tallyway.sources.input_folder import COUNT_FILES, InputFolder, write_input_folder
-from tests.odd_archive import BROKEN_LINES, TEXTS
+from tests.odd_archive import BROKEN_LINES, TEXTS, TEXTS_WITH_BREAKS
 from tests.rows import DAY, Delivery, bag, count, csv_line, csv_text, frame
 
 
 @pytest.mark.parametrize("line_breaks", [False, True])
 def test_laid_out_files_read_back_unchanged(spark, tmp_path, line_breaks):
-    texts = [text for text in [*TEXTS, "nul\0", "\ufeff"] if line_breaks or "\n" not in str(text)]
+    texts = [*TEXTS, "nul\0", "\ufeff"] + (TEXTS_WITH_BREAKS if line_breaks else [])
     moments = [None, datetime(1, 1, 1), datetime(2021, 3, 14, 2, 30, 0, 7), datetime(9999, 12, 31)]
     rows = [count(road_name=text) for text in texts] + [count(count_date=at) for at in moments]
     delivery = Delivery(spark, [*rows, dict.fromkeys(COUNT_COLUMNS)], BROKEN_LINES)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyway.plans import facts
 from tallyway.queries import archive_queries
+from tallyway.sources.archive import Archive
 from tallyway.weather.matching import weather_per_count
 from tallyway.weather.parsing import parse_reports
 from tests.rows import EIGHT, Delivery, count, report
@@ -36,7 +37,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def hot_counts(spark):
-    """Counts of which a third share one authority, road and hour."""
+    """Counts of which a third share one authority and hour."""
     sound = spark.range(ROWS, numPartitions=16).withColumns(
         {name: F.lit(value) for name, value in count().items()}
     )
@@ -44,7 +45,6 @@ def hot_counts(spark):
         {
             "count_point_id": F.xxhash64("id"),
             "count_date": F.lit(EIGHT.date()).cast("timestamp_ntz"),
-            "road_name": F.expr("concat('X', id % 3)"),
             "hour": F.expr("CAST(if(id % 3 = 0, 8, id) AS INT)"),
         }
     )
@@ -59,11 +59,17 @@ def test_a_hot_hour_is_matched_to_its_weather_in_many_tasks(spark, configure, ho
     assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 10
 
 
-def test_rivals_for_a_road_hour_are_pruned_before_their_shuffle(spark, hot_counts, plan_of):
-    plan = plan_of(facts.labelled_road_hours(hot_counts, Delivery(spark).weather_lines()))
+def test_rivals_for_a_road_hour_are_pruned_before_their_shuffle(spark, data_dir, plan_of):
+    archive = Archive(spark, str(data_dir / "sf0.001"))
+    plan = plan_of(facts.labelled_road_hours(archive.counts(), archive.weather_lines()))
     assert re.search(r"Arguments: \[count_time\S*, road_name.*row_number\(\), 1, Partial", plan)
 
 
+@pytest.mark.parametrize("name", ["weather_effect_on_traffic", "weather_outages"])
+def test_counts_are_not_broadcast_however_small_their_files(spark, data_dir, plan_of, name):
+    assert "Broadcast" not in plan_of(archive_queries()[name](spark, str(data_dir / "sf0.001")))
+
+
 @pytest.mark.parametrize(
     "name",
     [
