@@ -92,6 +92,14 @@ def test_resuming_keeps_finished_tables_and_redoes_the_interrupted_one(spark, st
     assert bag(usage, "orphan_facts", "repeated_keys", "joined_rows") == {(0, 0, 11): 5}
 
 
+def test_resuming_never_clears_rows_that_no_full_load_wrote(spark, star):
+    load = StarLoad(star, Delivery(spark))
+    load.run(D_TIME)
+    with pytest.raises(RuntimeError, match="no full load to resume"):
+        load.resume()
+    assert star.times.read().count() == 1
+
+
 def test_pairs_that_name_the_same_instant_each_keep_their_time_row(spark, star):
     counts = [count(hour=25), count(hour=25, year=1999), count(hour=1, count_date=EIGHT + DAY)]
     StarLoad(star, Delivery(spark, [*counts, count(hour=None)])).run(D_TIME)
