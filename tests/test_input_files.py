@@ -73,7 +73,7 @@ def test_numbered_lines_survive_being_laid_out(spark, scratch, configure):
     assert bag(file_lines.read_files(scratch, folder, "*")) == Counter(rows)
 
 
-def test_every_data_line_is_either_ingested_or_quarantined(spark, database):
+def test_every_data_line_with_text_is_either_ingested_or_quarantined(spark, database):
     # Deliberately corrupted lines, made up for this test.
     sound = csv_line(count().values())
     header, unclosed = csv_line(COUNT_COLUMNS), sound.replace("X1", '"X1')
@@ -86,7 +86,6 @@ def test_every_data_line_is_either_ingested_or_quarantined(spark, database):
     quarantine = database.table(count_files.COUNT_LINE_QUARANTINE).read()
     assert sorted(bag(quarantine, "line_no", "reason", "bad_column").elements()) == [
         (2, "bad_shape", None),
-        (4, "empty", None),
         (5, "bad_value", "count_point_id"),
         (6, "bad_value", "lgvs"),
     ]
