@@ -1,10 +1,13 @@
-"""Lookup joins, and joins in which nulls equal each other."""
+"""Lookup joins, joins on hot keys, and joins in which nulls equal each other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most tasks over which `join_spread` deals the rows of one key.
+SALTS = 256
+
 
 def look_up(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -34,6 +37,25 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_spread(
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Like `join_null_safe`, where one key may hold a large share of the rows.
+
+    The rows of a key are salted by their `spread_by` columns. An entry is copied only to the salts
+    that occur with its key, so rare keys cost nothing and hot ones need not be known beforehand.
+    The keys of `rows` are read twice; pass stored rows.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    wanted = salted.select(*keys, "_salt").distinct()
+    copies = join_null_safe(wanted, entries, keys)
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`.
 
