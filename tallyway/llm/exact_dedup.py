@@ -35,6 +35,9 @@ REMEMBERED_BYTES = 32 * 2**20
 
 _LABELS = "doc_id long, row long, variant long, content binary"
 
+# The partition that gets it, with the partition that sent it and the content.
+_Message = tuple[int, tuple[int, bytes]]
+
 
 @dataclass(frozen=True)
 class _Outbox:
@@ -76,7 +79,7 @@ def mark_copies(
     outboxes = rows.mapPartitions(partial(_post, bits=bits, owners=owners))
     outboxes.persist(StorageLevel.DISK_ONLY)
     try:
-        labelled = rows.zip(_exchange(outboxes, owners)).mapPartitionsWithIndex(_label_suspects)
+        labelled = _zip(rows, _exchange(outboxes, owners)).mapPartitionsWithIndex(_label_suspects)
         schema = StructType([frame.schema["own"], *StructType.fromDDL(_LABELS)])
         labelled = keep_result(spark.createDataFrame(labelled, schema, verifySchema=False))
     finally:
@@ -94,26 +97,37 @@ def _post(rows: Iterable[Row], bits: int, owners: int) -> Iterator[_Outbox]:
 
 def _exchange(outboxes: RDD, owners: int) -> RDD:
     """One element per row: a partition's suspect fingerprints for its first row, else None."""
+    senders = outboxes.getNumPartitions()
 
-    def send(sender: int, own: Iterable[_Outbox]) -> Iterator[tuple[int, tuple[int, bytes]]]:
+    def send(sender: int, own: Iterable[_Outbox]) -> Iterator[_Message]:
         return ((owner, (sender, coded)) for box in own for owner, coded in box.messages.items())
 
-    def read_answers(outbox: _Outbox, answers: list[tuple[int, bytes]]) -> Iterator[set | None]:
-        suspects = set(outbox.repeated.tolist())
-        for owner, bitmap in answers:
-            sent = golomb.decode(outbox.messages[owner])
-            flags = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(sent))
-            suspects.update(sent[flags.view(bool)].tolist())
-        return islice(chain([suspects], repeat(None)), outbox.rows)
+    def gather(sender: int, answers: Iterable[_Message]) -> list[dict[int, bytes]]:
+        return [dict(answer for _, answer in answers)] if sender < senders else []
 
     received = outboxes.mapPartitionsWithIndex(send).partitionBy(owners, int)
-    answers = received.mapPartitions(_answer).partitionBy(outboxes.getNumPartitions(), int)
-    return outboxes.zip(answers.values().glom()).flatMap(lambda pair: read_answers(*pair))
+    answers = received.mapPartitions(_answer).partitionBy(senders, int)
+    inboxes = answers.mapPartitionsWithIndex(gather)
+    return _zip(outboxes, inboxes).flatMap(lambda boxes: _read_answers(*boxes))
+
+
+def _zip(senders: RDD, delivered: RDD) -> RDD:
+    """Pair the senders' elements with what a shuffle delivered, which may have spare partitions."""
+    if spare := delivered.getNumPartitions() - senders.getNumPartitions():
+        senders = senders.union(senders.context.parallelize([], spare))
+    return senders.zip(delivered)
+
+
+def _read_answers(outbox: _Outbox, bitmaps: dict[int, bytes]) -> Iterator[set | None]:
+    suspects = set(outbox.repeated.tolist())
+    for owner, bitmap in bitmaps.items():
+        sent = golomb.decode(outbox.messages[owner])
+        flags = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(sent))
+        suspects.update(sent[flags.view(bool)].tolist())
+    return islice(chain([suspects], repeat(None)), outbox.rows)
 
 
-def _answer(
-    messages: Iterable[tuple[int, tuple[int, bytes]]],
-) -> Iterator[tuple[int, tuple[int, bytes]]]:
+def _answer(messages: Iterable[_Message]) -> Iterator[_Message]:
     """A bitmap for every sender of which some fingerprint came from elsewhere too."""
     received = [(owner, sender, golomb.decode(coded)) for owner, (sender, coded) in messages]
     if not received:
