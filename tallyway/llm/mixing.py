@@ -117,7 +117,8 @@ def _inclusion_by_size(sizes: DataFrame, targets: DataFrame, exponent: float) ->
     source = Window.partitionBy("source")
     up_to_here = source.orderBy(measure, "size")
     certain = F.col("source_size") - F.sum("words").over(up_to_here)
-    scale = F.try_divide(F.col("wanted") - certain, F.sum(F.col("words") * measure).over(up_to_here))
+    measured = F.sum(F.col("words") * measure).over(up_to_here)
+    scale = F.try_divide(F.col("wanted") - certain, measured)
     best_scale = F.coalesce(F.max("scale").over(source), F.lit(0.0))
     return (
         join_null_safe(histogram, targets, ["source"])

@@ -164,12 +164,13 @@ def _postings(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     )
     with_a_smaller = f"(size * {percent} + 99) DIV 100"
     with_a_larger = f"(2 * size * {percent} + {99 + percent}) DIV {100 + percent}"
+    rarest = f"slice(shared, 1, int(size(shared) - {with_a_smaller} + 1))"
     listed = sharing.selectExpr(
         "doc_id",
         "size",
         f"size(shared) * {100 + percent}L DIV {percent} - size AS reach",
         f"size(shared) - {with_a_larger} AS last_probed",
-        f"posexplode(slice(shared, 1, int(size(shared) - {with_a_smaller} + 1))) (place, signature)",
+        f"posexplode({rarest}) AS (place, signature)",
     ).withColumn("below", F.explode(F.lit([0, 1])))
     partition = length_partition(F.col("size"), percent) - F.col("below")
     return listed.select(
