@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # The most tasks over which `join_spread` deals the rows of one key.
 SALTS = 256
 
+# The number of keys that `join_skewed` keeps out of its shuffle.
+HOT_KEYS = 1024
+
 
 def look_up(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -56,6 +59,26 @@ def join_spread(
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_skewed(
+    rows: DataFrame,
+    entries: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Like `join_null_safe`, where a few keys hold most rows and `entries` are unique by key.
+
+    The entries of the commonest keys are broadcast, so their rows are never shuffled, even if they
+    are all alike. Any other key holds less than one in `HOT_KEYS` of the rows. `rows` are read
+    twice, and once more unless the `count` of each key is given; pass stored rows.
+    """
+    counts = rows.groupBy(*keys).count() if counts is None else counts
+    hot = F.broadcast(counts.orderBy(F.desc("count"), *keys).limit(HOT_KEYS).select(*keys))
+    hot_entries = F.broadcast(present_in(entries, hot, keys))
+    head = join_null_safe(present_in(rows, hot, keys), hot_entries, keys, how)
+    return head.unionByName(join_null_safe(absent_from(rows, hot, keys), entries, keys, how))
+
+
 def present_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in `others`.
 
