@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.frames import keep_result, workspace
 from tallyway.llm.linking import linked_groups
-from tallyway.operators.joins import join_null_safe
+from tallyway.operators.joins import join_skewed, join_spread
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -122,24 +122,26 @@ def _chains(words: Column, rule: SpotRule) -> Column:
     anchors, skipped = sorted(rule.anchors), sorted(rule.anchors | rule.function_words)
     places = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(skipped), at)))
 
+    def chain_from(source: Column, start: Column) -> list[Column]:
+        # Inside a lambda, `slice` copies its whole array, which is quadratic in a long text.
+        return [F.get(source, start + step) for step in range(rule.chain_length)]
+
     def from_anchors(content: Column) -> Column:
         # A skipped word has as many content words before it as its place exceeds its number.
-        def chain(place: Column, number: Column) -> Column:
-            following = F.slice(content, place - number + 1, rule.chain_length)
-            return F.when(words[place].isin(anchors), F.xxhash64(words[place], following))
+        def signature(place: Column, number: Column) -> Column:
+            chain = chain_from(content, place - number)
+            return F.when(words[place].isin(anchors), F.xxhash64(words[place], *chain))
 
-        return F.array_compact(F.transform(places, chain))
+        return F.array_compact(F.transform(places, signature))
 
     anchored = _once(F.filter(words, lambda word: ~word.isin(skipped)), from_anchors)
-    everywhere = F.transform(
-        words, lambda _, place: F.xxhash64(F.slice(words, place + 1, rule.chain_length))
-    )
+    everywhere = F.transform(words, lambda _, place: F.xxhash64(*chain_from(words, place)))
     return _once(anchored, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
 
 
 def _shared_signatures(sets: DataFrame) -> DataFrame:
     spots = sets.select(F.explode("signatures").alias("signature"))
-    return spots.groupBy("signature").agg(F.count("*").alias("users")).where("users > 1")
+    return spots.groupBy("signature").count().where("count > 1")
 
 
 def _postings(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
@@ -155,9 +157,9 @@ def _postings(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
         F.size("signatures").cast("long").alias("size"),
         F.explode("signatures").alias("signature"),
     )
-    by_rarity = F.sort_array(F.collect_set(F.struct("users", "signature")))
+    by_rarity = F.sort_array(F.collect_set(F.struct("count", "signature")))
     sharing = (
-        join_null_safe(spots, shared, ["signature"])
+        join_skewed(spots, shared, ["signature"], counts=shared)
         .groupBy("doc_id", "variant", "size")
         .agg(by_rarity["signature"].alias("shared"))
         .where(f"100 * size(shared) >= {percent} * size")
@@ -184,8 +186,11 @@ def _postings(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    both = pairs.join(sets.toDF("left_id", "left"), "left_id").join(
-        sets.toDF("right_id", "right"), "right_id"
+    """A hub is in very many pairs, so its set is fetched by salted joins."""
+    left, right = (
+        join_spread(pairs, sets.toDF(f"{side}_id", side), [f"{side}_id"], pairs.columns)
+        for side in ("left", "right")
     )
+    both = left.join(right, pairs.columns)
     alike = likeness(F.col("left"), F.col("right"), percent) >= percent / 100
     return both.where(alike).select(*pairs.columns)
