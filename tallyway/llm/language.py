@@ -1,7 +1,7 @@
 """Language identification by sparse multinomial logistic regression on character n-grams.
 
 Texts become unit TF-IDF vectors of hashed n-grams. The weights are learned by FTRL-Proximal
-(McMahan et al., 2013), whose elastic-net penalty leaves most of them at exactly zero. In every
+(McMahan et al., 2013), whose elastic-net penalty sets the useless ones to exactly zero. In every
 epoch several tasks each learn from a shard of the examples, and their states are averaged.
 """
 

@@ -38,7 +38,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 2048) -
     rows, found = Scratch.until_exit(pieces.sparkSession).keep_measured(
         stow(pieces, OUTPUTS, **keys), pieces=F.count("*")
     )
-    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(parts_for(found["pieces"], pieces_per_pool)))
+    pool = F.pmod(F.xxhash64(*keys), F.lit(parts_for(found["pieces"], pieces_per_pool)))
     schema = f"{rows.select('own').schema.toDDL()}, sequence_id long, offset long"
     work = partial(_pack_pool, capacity=capacity)
     return unstow(map_groups(rows.withColumn("pool", pool), "pool", work, schema), OUTPUTS)
