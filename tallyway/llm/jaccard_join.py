@@ -22,17 +22,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.arrays import offsets_of
+from tallyway.llm.arrays import offsets_of, to_lists
 from tallyway.llm.frames import id_and_text, keep_result, parts_for, workspace
-from tallyway.llm.linking import linked_groups
+from tallyway.llm.linking import Linker
+from tallyway.llm.rarity_index import rarity_postings
 from tallyway.llm.segment_index import allocated_postings
 from tallyway.llm.shingles import ShingleRule, profiles, shared_counts
-from tallyway.llm.tasks import Columns, map_group_pairs
+from tallyway.llm.tasks import Columns, map_chunks, map_group_pairs
 from tallyway.operators.joins import join_spread
 from tallyway.runtime.scratch import Scratch
 
 # The number of shingles that one task indexes at a time.
 BLOCK_SHINGLES = 2**19
+FEWEST_BLOCKS = 12
+
+# A list with more pairs across groups than this is split, instead of having them all compared.
+CROWDED_PAIRS = 64
 
 
 def jaccard_components(
@@ -63,10 +68,11 @@ def jaccard_components(
             )
             shingles = found["shingles"]
 
-        blocks = _Blocks(texts, rule, parts_for(shingles, block_shingles))
-        postings = scratch.keep(allocated_postings(blocks.dealt(), rule, shingles))
-        groups = linked_groups(scratch, postings, blocks.verify)
-        return keep_result(_label_copies(sets, groups))
+        blocks = _Blocks(texts, rule, parts_for(shingles, block_shingles, FEWEST_BLOCKS))
+        linker = Linker(scratch, blocks.verify)
+        lists = linker.try_hubs(scratch.keep(allocated_postings(blocks.dealt(), rule, shingles)))
+        linker.try_all(_split_crowds(scratch, linker, lists, blocks))
+        return keep_result(_label_copies(sets, linker.groups))
 
 
 def _with_representatives(sets: DataFrame) -> DataFrame:
@@ -86,6 +92,20 @@ def _suspects(sets: DataFrame, counts: DataFrame, rule: ShingleRule) -> DataFram
     )
 
 
+def _split_crowds(scratch: Scratch, linker: Linker, lists: DataFrame, blocks: _Blocks) -> DataFrame:
+    """The open lists, with the crowded ones replaced by lists of their members' rarest shingles.
+
+    Among thousands of variants of one text, those that just miss the threshold still agree with
+    most others in some segment. Their own edits tell them apart, and no link is lost by that.
+    """
+    crowded = F.col("meetings") > CROWDED_PAIRS
+    if lists.where(crowded).isEmpty():
+        return lists
+    sets = scratch.keep(blocks.sets_of(lists.where(crowded).select("doc_id").distinct()))
+    postings = scratch.keep(rarity_postings(scratch, sets, blocks.rule.percent))
+    return lists.where(~crowded).unionByName(linker.try_hubs(postings))
+
+
 def _label_copies(sets: DataFrame, groups: DataFrame) -> DataFrame:
     groups = groups.withColumnRenamed("doc_id", "representative")
     component = F.coalesce("component_id", "representative", "doc_id")
@@ -107,6 +127,10 @@ class _Blocks:
     def dealt(self) -> DataFrame:
         return self.texts.select(self._block("doc_id").alias("block"), "doc_id", "shared", "text")
 
+    def sets_of(self, ids: DataFrame) -> DataFrame:
+        work = partial(_shingle_lists, rule=self.rule)
+        return map_chunks(self.texts.join(ids, "doc_id"), work, "doc_id long, members array<long>")
+
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that are linked. A text is sent once to each pair of blocks that needs it."""
         ends = self._block("left_id"), self._block("right_id")
@@ -120,6 +144,11 @@ class _Blocks:
         return F.pmod(F.xxhash64(doc_id), F.lit(self.count))
 
 
+def _shingle_lists(docs: pa.RecordBatch, rule: ShingleRule) -> Columns:
+    sizes, shingles = rule.sets(docs["text"])
+    return docs["doc_id"], to_lists(sizes, shingles.view(np.int64))
+
+
 def _linked_pairs(pairs: pa.Table, docs: pa.Table, rule: ShingleRule) -> Columns:
     sizes, shingles = rule.sets(docs["text"])
     sets: dict[int, list[np.ndarray]] = {}

@@ -4,12 +4,17 @@ A group of n near copies holds n squared links, but n - 1 of them prove that it
 each document is first compared with a few hubs of its lists. Only pairs that then still lie in
 different groups are compared exhaustively; no link between two groups can be missed.
 
+An index consists of postings: a list's `key`, and a document's `doc_id`, `size` and `reach`, which
+is the largest size of a partner that has to be found in this list. A posting is `indexed` in the
+list, `probes` it, or both. Of two linked documents, the smaller by size and id must probe a list in
+which the other is indexed. Their `sketch` bits may differ in no more places than the sum of their
+`leeway`, which rules out most near misses before their contents are fetched.
+
 Everything here is DataFrame code.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -20,122 +25,103 @@ from tallyway.operators.joins import join_null_safe, join_spread
 from tallyway.operators.ranking import top_per_group
 from tallyway.runtime.scratch import Scratch
 
-logger = logging.getLogger(__name__)
-
 HUBS_PER_DOCUMENT = 3
 
-
-def linked_groups(
-    scratch: Scratch, postings: DataFrame, verify: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The `doc_id` and `component_id` (its smallest id) of every document that has a link.
-
-    `postings` are stored rows of a list's `key` and a document's `doc_id`, `size` and `reach`, the
-    largest size that a partner of it can have. A row is `indexed` in the list, `probes` it, or
-    both. Of two linked documents, the smaller by size and id must probe a list in which the other
-    is indexed. `verify` keeps those pairs of `left_id` and `right_id` that are linked.
-    """
-    lists, found = scratch.keep_measured(_with_hubs(postings, _centrality()), size=F.count("*"))
-    affordable, open_pairs = found["size"] / 8, float("inf")
-    tried = links = lists.selectExpr("doc_id AS left_id", "hub AS right_id").limit(0)
-    attempt = 0
-    while True:
-        pairs = scratch.keep(_spokes(lists, tried))
-        tried, links = tried.union(pairs), links.union(scratch.keep(verify(pairs)))
-        groups = _groups(scratch, links)
-        before, (lists, open_pairs) = open_pairs, _open_lists(scratch, lists, groups)
-        logger.info("lists hold %d pairs across groups after %d attempts", open_pairs, attempt + 1)
-        if open_pairs <= affordable or open_pairs > 0.75 * before:
-            break
-        attempt += 1
-        lists = _with_hubs(lists, F.xxhash64("doc_id", F.lit(attempt)))
-
-    if not open_pairs:
-        return groups
-    rest = scratch.keep(_pairs_across_groups(lists).join(tried, tried.columns, "left_anti"))
-    further, found = scratch.keep_measured(verify(rest), links=F.count("*"))
-    return _groups(scratch, links.union(further)) if found["links"] else groups
-
-
-def _centrality() -> Column:
-    """Highest for the documents with the least content of their own, such as an original."""
-    return F.expr("shiftleft(reach * 1000000 DIV size, 32) + hash(doc_id)")
-
-
-def _with_hubs(lists: DataFrame, rank: Column) -> DataFrame:
-    """The rows of the lists that are probed, each with its list's highest-ranked prober."""
-    if "component_id" not in lists.columns:
-        lists = lists.withColumn("component_id", F.col("doc_id"))
-    hub, its_group = F.max_by("doc_id", rank), F.max_by("component_id", rank)
-    hubs = lists.where("probes").groupBy("key").agg(hub.alias("hub"), its_group.alias("hub_group"))
-    return join_spread(lists, hubs, ["key"], ["doc_id"])
-
-
-def _spokes(lists: DataFrame, tried: DataFrame) -> DataFrame:
-    """Pair each document with the untried hubs of other groups that it meets in most lists."""
-    meetings = (
-        lists.where("component_id != hub_group")
-        .groupBy("doc_id", "hub")
-        .count()
-        .select("*", *_ordered_pair("doc_id", "hub"))
-        .join(tried, tried.columns, "left_anti")
-    )
-    best = top_per_group(meetings, ["doc_id"], [F.desc("count"), "hub"], HUBS_PER_DOCUMENT)
-    return best.select(*tried.columns).distinct()
+_PAIR = ["left_id", "right_id"]
 
 
-def _groups(scratch: Scratch, links: DataFrame) -> DataFrame:
-    edges = links.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (node, neighbour)")
-    components = connected_components(scratch, edges)
-    return scratch.keep(components.selectExpr("node AS doc_id", "component AS component_id"))
+class Linker:
+    """Gathers links. `verify` keeps those stored pairs of `left_id` and `right_id` that are one.
 
+    `groups` has the `doc_id` and the `component_id`, the smallest id, of every linked document.
+    """
 
-def _open_lists(scratch: Scratch, lists: DataFrame, groups: DataFrame) -> tuple[DataFrame, float]:
-    """The lists in which a prober still meets another group, and the number of such meetings."""
-    labelled = scratch.keep(
-        lists.drop("hub", "hub_group", "component_id")
-        .join(groups, "doc_id", "left")
-        .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    )
-    by_group = labelled.groupBy("key", "component_id").agg(
-        F.count_if("probes").cast("double").alias("probers"), F.count_if("indexed").alias("entries")
-    )
-    meetings = F.expr("sum(probers) * sum(entries) - sum(probers * entries) AS meetings")
-    still_open, found = scratch.keep_measured(
-        by_group.groupBy("key").agg(meetings).where("meetings > 0"), meetings=F.sum("meetings")
-    )
-    if not found["meetings"]:
-        return labelled.limit(0), 0
-    remaining = join_spread(labelled, still_open.select("key"), ["key"], ["doc_id"])
-    return scratch.keep(remaining), found["meetings"]
+    def __init__(self, scratch: Scratch, verify: Callable[[DataFrame], DataFrame]):
+        self._scratch, self._verify = scratch, verify
+        nothing = scratch.spark.range(0).select("id", "id").limit(0)
+        self._tried = self._links = nothing.toDF(*_PAIR)
+        self.groups = nothing.toDF("doc_id", "component_id")
+
+    def try_hubs(self, postings: DataFrame) -> DataFrame:
+        """Compare every document with the hubs that it meets in most lists.
+
+        Returns the postings of the lists that are still open, each with its `component_id` and
+        with its list's number of `meetings` between a prober and an entry of another group.
+        """
+        # The document with the least content of its own, such as an original, is nearest to most.
+        centrality = F.expr("shiftleft(reach * 1000000 DIV size, 32) + hash(doc_id)")
+        hub = F.max_by("doc_id", centrality).alias("hub")
+        hubs = postings.where("probes").groupBy("key").agg(hub)
+        lists = self._scratch.keep(join_spread(postings, hubs, ["key"], ["doc_id"]))
+        met = lists.where("doc_id != hub").groupBy("doc_id", "hub").count()
+        best = top_per_group(met, ["doc_id"], [F.desc("count"), "hub"], HUBS_PER_DOCUMENT)
+        self._compare(best.select(*_ordered_pair("doc_id", "hub")))
+        return self._open_lists(lists.drop("hub"))
+
+    def try_all(self, open_lists: DataFrame) -> None:
+        """Compare all pairs across groups in lists that `try_hubs` left open."""
+        if not open_lists.isEmpty():
+            self._compare(_pairs_across_groups(open_lists))
+
+    def _compare(self, pairs: DataFrame) -> None:
+        pairs = self._scratch.keep(pairs.distinct().join(self._tried, _PAIR, "left_anti"))
+        links, found = self._scratch.keep_measured(self._verify(pairs), links=F.count("*"))
+        self._tried, self._links = self._tried.union(pairs), self._links.union(links)
+        if found["links"]:
+            both_ways = "stack(2, left_id, right_id, right_id, left_id) AS (node, neighbour)"
+            components = connected_components(self._scratch, self._links.selectExpr(both_ways))
+            named = components.selectExpr("node AS doc_id", "component AS component_id")
+            self.groups = self._scratch.keep(named)
+
+    def _open_lists(self, lists: DataFrame) -> DataFrame:
+        labelled = self._scratch.keep(
+            lists.join(self.groups, "doc_id", "left").withColumn(
+                "component_id", F.coalesce("component_id", "doc_id")
+            )
+        )
+        by_group = labelled.groupBy("key", "component_id").agg(
+            F.count_if("probes").cast("double").alias("probers"),
+            F.count_if("indexed").alias("entries"),
+        )
+        meetings = F.expr("sum(probers) * sum(entries) - sum(probers * entries) AS meetings")
+        still_open = by_group.groupBy("key").agg(meetings).where("meetings > 0")
+        return self._scratch.keep(join_spread(labelled, still_open, ["key"], ["doc_id"]))
 
 
 def _pairs_across_groups(lists: DataFrame) -> DataFrame:
     """Every pair of a prober and a larger entry of another group that lie within each one's reach.
 
-    A prober first meets the other groups of its list, so it never meets its own group's members.
+    An entry meets first the sizes of its list's probers, then their groups, and only then the
+    probers themselves. So it never goes through its own group, nor through sizes out of reach.
     """
+    probers = lists.where("probes")
     entries = lists.where("indexed").selectExpr(
         "key",
         "component_id AS other_group",
         "doc_id AS other_id",
         "size AS other_size",
         "reach AS other_reach",
+        "sketch AS other_sketch",
+        "leeway AS other_leeway",
+    )
+    groups = probers.groupBy("key", "size", "component_id").agg(F.max("reach").alias("farthest"))
+    sizes = groups.groupBy("key", "size").agg(
+        F.expr("max(farthest) AS farthest"),
+        F.expr("if(count(*) = 1, max(component_id), NULL) AS only_group"),
     )
-    extents = entries.groupBy("key", "other_group").agg(
-        F.min("other_size").alias("smallest"),
-        F.max("other_size").alias("largest"),
-        F.max("other_reach").alias("farthest"),
+    at_sizes = (
+        join_null_safe(entries, sizes, ["key"])
+        .where("size <= least(other_size, other_reach) AND other_size <= farthest")
+        .where("NOT other_group <=> only_group")
     )
-    visits = join_spread(lists.where("probes"), extents, ["key"], ["doc_id"]).where(
-        "component_id != other_group AND smallest <= reach AND size <= least(largest, farthest)"
+    at_groups = join_null_safe(at_sizes.drop("farthest"), groups, ["key", "size"]).where(
+        "component_id != other_group AND other_size <= farthest"
     )
     return (
-        join_null_safe(visits, entries, ["key", "other_group"])
-        .where("size < other_size OR size = other_size AND doc_id < other_id")
-        .where("other_size <= reach AND size <= other_reach")
+        join_null_safe(at_groups, probers, ["key", "size", "component_id"])
+        .where("other_size <= reach AND (size < other_size OR doc_id < other_id)")
+        .where("bit_count(sketch ^ other_sketch) <= leeway + other_leeway")
         .select(*_ordered_pair("doc_id", "other_id"))
-        .distinct()
     )
 
 

@@ -40,10 +40,11 @@ _POSTINGS = "key long, doc_id long, size long, reach long, indexed boolean, prob
 
 
 def allocated_postings(docs: DataFrame, rule: ShingleRule, total_shingles: int | None) -> DataFrame:
-    """The postings for `linked_groups`, without the lists in which nobody can meet.
+    """The postings for a `Linker`, without the lists in which nobody can meet.
 
     `docs` has `doc_id`, `text`, an upper bound on its `shared` shingles, and a `block` of bounded
     size. Each block reports how often it has a key, and learns the lengths of the whole lists.
+    The sketches are all alike, as 64 bits say little about hundreds of shingles.
     """
     count = parts_for(total_shingles, RANGE_HASHES // 2, FEWEST_RANGES)
     tallies = map_groups(
@@ -55,7 +56,8 @@ def allocated_postings(docs: DataFrame, rule: ShingleRule, total_shingles: int |
     lengths = map_groups(
         tallies, "range", _list_lengths, "block long, keys array<long>, lengths array<long>"
     )
-    return map_group_pairs(docs, lengths, "block", partial(_postings, rule=rule), _POSTINGS)
+    postings = map_group_pairs(docs, lengths, "block", partial(_postings, rule=rule), _POSTINGS)
+    return postings.selectExpr("*", "0L AS sketch", "0D AS leeway")
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.frames import keep_result, workspace
-from tallyway.llm.linking import linked_groups
-from tallyway.operators.joins import join_skewed, join_spread
+from tallyway.llm.linking import Linker
+from tallyway.llm.rarity_index import rarity_postings
+from tallyway.operators.joins import join_spread
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -106,10 +107,12 @@ def match_signatures(signed: DataFrame, percent: int = 75) -> DataFrame:
         raise ValueError("the likeness must be 1 to 100 percent")
     sets = signed.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "signatures")
     with workspace(signed.sparkSession) as scratch:
-        postings = scratch.keep(_postings(sets, scratch.keep(_shared_signatures(sets)), percent))
+        postings = rarity_postings(scratch, sets.toDF("doc_id", "members"), percent)
+        postings = scratch.keep(_in_length_partitions(postings, percent))
         indexed = scratch.keep(sets.join(postings.select("doc_id").distinct(), "doc_id"))
-        groups = linked_groups(scratch, postings, lambda pairs: _alike(pairs, indexed, percent))
-        matched = sets.select("doc_id").distinct().join(groups, "doc_id", "left")
+        linker = Linker(scratch, lambda pairs: _alike(pairs, indexed, percent))
+        linker.try_all(linker.try_hubs(postings))
+        matched = sets.select("doc_id").distinct().join(linker.groups, "doc_id", "left")
         return keep_result(matched.selectExpr("doc_id", "coalesce(component_id, doc_id) match_id"))
 
 
@@ -139,49 +142,15 @@ def _chains(words: Column, rule: SpotRule) -> Column:
     return _once(anchored, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
 
 
-def _shared_signatures(sets: DataFrame) -> DataFrame:
-    spots = sets.select(F.explode("signatures").alias("signature"))
-    return spots.groupBy("signature").count().where("count > 1")
-
-
-def _postings(sets: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """List each set under its rarest signatures, in its length partition and the one below.
-
-    Two sets with an overlap of n share one of their signatures before the last n - 1, in any fixed
-    order. The signatures that a set alone has come first and need no list, and they bound the size
-    of its partners.
-    """
-    spots = sets.select(
-        "doc_id",
-        F.xxhash64("signatures").alias("variant"),
-        F.size("signatures").cast("long").alias("size"),
-        F.explode("signatures").alias("signature"),
-    )
-    by_rarity = F.sort_array(F.collect_set(F.struct("count", "signature")))
-    sharing = (
-        join_skewed(spots, shared, ["signature"], counts=shared)
-        .groupBy("doc_id", "variant", "size")
-        .agg(by_rarity["signature"].alias("shared"))
-        .where(f"100 * size(shared) >= {percent} * size")
-    )
-    with_a_smaller = f"(size * {percent} + 99) DIV 100"
-    with_a_larger = f"(2 * size * {percent} + {99 + percent}) DIV {100 + percent}"
-    rarest = f"slice(shared, 1, int(size(shared) - {with_a_smaller} + 1))"
-    listed = sharing.selectExpr(
-        "doc_id",
-        "size",
-        f"size(shared) * {100 + percent}L DIV {percent} - size AS reach",
-        f"size(shared) - {with_a_larger} AS last_probed",
-        f"posexplode({rarest}) AS (place, signature)",
-    ).withColumn("below", F.explode(F.lit([0, 1])))
+def _in_length_partitions(postings: DataFrame, percent: int) -> DataFrame:
+    """Split the lists by set length. A set probes its own partition and is also found one below."""
+    listed = postings.withColumn("below", F.explode(F.lit([0, 1])))
     partition = length_partition(F.col("size"), percent) - F.col("below")
-    return listed.select(
-        F.xxhash64(partition, "signature").alias("key"),
-        "doc_id",
-        "size",
-        "reach",
-        F.lit(True).alias("indexed"),
-        F.expr("below = 0 AND place <= last_probed").alias("probes"),
+    return (
+        listed.where(partition <= length_partition(F.col("reach"), percent))
+        .withColumn("key", F.xxhash64(partition, "key"))
+        .withColumn("probes", F.expr("probes AND below = 0"))
+        .drop("below")
     )
 
 
