@@ -43,20 +43,24 @@ class Linker:
         self.groups = nothing.toDF("doc_id", "component_id")
 
     def try_hubs(self, postings: DataFrame) -> DataFrame:
-        """Compare every document with the hubs that it meets in most lists.
+        """Compare every document with the hubs of other groups that it meets in most lists.
 
         Returns the postings of the lists that are still open, each with its `component_id` and
         with its list's number of `meetings` between a prober and an entry of another group.
         """
         # The document with the least content of its own, such as an original, is nearest to most.
         centrality = F.expr("shiftleft(reach * 1000000 DIV size, 32) + hash(doc_id)")
-        hub = F.max_by("doc_id", centrality).alias("hub")
-        hubs = postings.where("probes").groupBy("key").agg(hub)
+        postings = self._labelled(postings)
+        probed = postings.where("probes").groupBy("key")
+        hubs = probed.agg(
+            F.max_by("doc_id", centrality).alias("hub"),
+            F.max_by("component_id", centrality).alias("hub_group"),
+        )
         lists = self._scratch.keep(join_spread(postings, hubs, ["key"], ["doc_id"]))
-        met = lists.where("doc_id != hub").groupBy("doc_id", "hub").count()
+        met = lists.where("component_id != hub_group").groupBy("doc_id", "hub").count()
         best = top_per_group(met, ["doc_id"], [F.desc("count"), "hub"], HUBS_PER_DOCUMENT)
         self._compare(best.select(*_ordered_pair("doc_id", "hub")))
-        return self._open_lists(lists.drop("hub"))
+        return self._open_lists(lists.drop("hub", "hub_group", "component_id"))
 
     def try_all(self, open_lists: DataFrame) -> None:
         """Compare all pairs across groups in lists that `try_hubs` left open."""
@@ -73,12 +77,12 @@ class Linker:
             named = components.selectExpr("node AS doc_id", "component AS component_id")
             self.groups = self._scratch.keep(named)
 
+    def _labelled(self, postings: DataFrame) -> DataFrame:
+        grouped = postings.join(self.groups, "doc_id", "left")
+        return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+
     def _open_lists(self, lists: DataFrame) -> DataFrame:
-        labelled = self._scratch.keep(
-            lists.join(self.groups, "doc_id", "left").withColumn(
-                "component_id", F.coalesce("component_id", "doc_id")
-            )
-        )
+        labelled = self._scratch.keep(self._labelled(lists))
         by_group = labelled.groupBy("key", "component_id").agg(
             F.count_if("probes").cast("double").alias("probers"),
             F.count_if("indexed").alias("entries"),
