@@ -15,6 +15,7 @@ from tallyway.llm.frames import stow, unstow
 from tallyway.llm.jaccard_join import jaccard_components
 from tallyway.llm.mixing import repeat_documents
 from tallyway.llm.toxicity import score_toxicity
+from tallyway.operators.joins import look_up
 from tallyway.runtime.scratch import Scratch
 
 
@@ -39,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows without an id or without words are in no group, and stay.
     """
     followers = jaccard_components(docs).where("doc_id != component_id").select("doc_id")
-    return unstow(_stowed(docs).join(followers, "doc_id", "left_anti"), ())
+    return unstow(look_up(_stowed(docs), followers, ["doc_id"], "left_anti"), ())
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

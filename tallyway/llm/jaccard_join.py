@@ -29,7 +29,7 @@ from tallyway.llm.rarity_index import rarity_postings
 from tallyway.llm.segment_index import allocated_postings
 from tallyway.llm.shingles import ShingleRule, profiles, shared_counts
 from tallyway.llm.tasks import Columns, map_chunks, map_group_pairs
-from tallyway.operators.joins import join_spread
+from tallyway.operators.joins import join_spread, look_up
 from tallyway.runtime.scratch import Scratch
 
 # The number of shingles that one task indexes at a time.
@@ -63,9 +63,8 @@ def jaccard_components(
         texts, shingles = named, found["shingles"]
         for _ in range(2):
             suspects = scratch.keep(_suspects(distinct, shared_counts(texts, rule, shingles), rule))
-            texts, found = scratch.keep_measured(
-                texts.select("doc_id", "text").join(suspects, "doc_id"), shingles=F.sum("size")
-            )
+            texts = look_up(texts.select("doc_id", "text"), suspects, ["doc_id"])
+            texts, found = scratch.keep_measured(texts, shingles=F.sum("size"))
             shingles = found["shingles"]
 
         blocks = _Blocks(texts, rule, parts_for(shingles, block_shingles, FEWEST_BLOCKS))
