@@ -56,7 +56,11 @@ def _gains(
     in_column = _x_log_x(table + preceding[:, None]) - now
     in_both = _x_log_x(diagonal + following + preceding + repeats) - now.diagonal()
     cells = in_row.sum(axis=1) + in_column.sum(axis=0) - (in_row + in_column).diagonal() + in_both
-    margins = ((table.sum(axis=1), following.sum()), (table.sum(axis=0), preceding.sum()))
+    # A class keeps its bigrams with the unit in its totals, wherever the unit goes.
+    margins = (
+        (table.sum(axis=1) + preceding, following.sum()),
+        (table.sum(axis=0) + following, preceding.sum()),
+    )
     return cells - sum(_x_log_x(old + new + repeats) - _x_log_x(old) for old, new in margins)
 
 
