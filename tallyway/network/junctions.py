@@ -1,14 +1,17 @@
 """Junctions as a graph whose links are the counted stretches of road."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.functions.measures import link_length_km
+from tallyway.functions.measures import grid_metres, link_length_km
 from tallyway.operators.shortest_paths import distances_from
 from tallyway.runtime.scratch import Scratch
 
 MOTORWAY = "TM"
 
+# The bits of a position in metres that name its cell.
+_CELL_BITS = range(10, 24)
+
 _ENDS = {"a": "start_junction_road_name", "b": "end_junction_road_name"}
 
 
@@ -30,14 +33,15 @@ def motorway_distances(counts: DataFrame) -> DataFrame:
 
 
 def _links(counts: DataFrame) -> DataFrame:
-    """One row per road and pair of ends. A road's links share a locality, as they form a chain."""
+    """One row per road and pair of ends. Links are local by their grid cell, then road."""
     names = ["road_name", *_ENDS.values()]
     links = (
-        counts.select(*names, "road_category", "link_length_km")
+        counts.select(*names, "road_category", "link_length_km", "easting", "northing")
         .dropna(subset=names)
         .groupBy(*names)
         .agg(
             F.min(link_length_km()).alias("length"),
+            *(F.min(grid_metres(name)).alias(name) for name in ("easting", "northing")),
             F.bool_or((F.col("road_category") == MOTORWAY) & link_length_km().isNotNull()).alias(
                 "motorway"
             ),
@@ -51,4 +55,15 @@ def _links(counts: DataFrame) -> DataFrame:
             f"struct({first} AS name_a, {second} AS name_b) AS {end}_names",
             f"concat(length({first}), ':', {first}, {second}) AS {end}",
         )
-    return links.withColumnRenamed("road_name", "locality").drop(*_ENDS.values())
+    locality = F.struct(_grid_cell().alias("cell"), "road_name")
+    return links.withColumn("locality", locality).drop(*names, "easting", "northing")
+
+
+def _grid_cell() -> Column:
+    """The number of a cell of about a kilometre on a Z curve, along which neighbours stay close."""
+    interleaved = (
+        f"shiftleft(bigint(getbit({axis}, {bit})), {2 * bit + shift})"
+        for bit in _CELL_BITS
+        for shift, axis in enumerate(("easting", "northing"))
+    )
+    return F.expr(" + ".join(interleaved))

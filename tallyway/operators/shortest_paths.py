@@ -1,36 +1,58 @@
 """Distances from a set of sources in a graph with long paths."""
 
-import heapq
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.runtime.scratch import Scratch
 
 logger = logging.getLogger(__name__)
 
-_NO_BLOCK = -1
-
 
 def distances_from(
     scratch: Scratch, links: DataFrame, sources: DataFrame, links_per_block: int = 500_000
 ) -> DataFrame:
-    """The least `distance` from any source to each `node` that can be reached.
+    """The least `distance` from any source to each linked `node` that can be reached.
 
-    `links` has the text columns `a` and `b`, a non-negative `length` that holds both ways, and a
+    `links` has the ends `a` and `b`, a non-negative `length` that holds both ways, and a
     `locality` under which links that are close together should sort close together. It is read
     several times, so it should be stored. `sources` has a column `node`.
 
     Relaxing one link per Spark job would take as many jobs as the longest path has links. So the
-    links are cut into blocks of bounded size, a task carries the distances through its whole block
-    at once, and the blocks exchange what improved at the nodes they share until nothing does.
-    Locality only decides how many exchanges that takes.
+    links are cut into blocks of bounded size, and a task carries the distances offered to its block
+    as far as they improve on what the block knows. Only improvements are written, and offered to
+    the other blocks of their nodes. Locality only decides how many exchanges that takes.
     """
+    members, blocks = _numbered_blocks(scratch, links, links_per_block)
+    borders = members.where("blocks > 1").select("block", "id")
+    offers = members.join(sources.distinct(), "node").selectExpr("block", "id", "0D AS distance")
+    found = offers.limit(0)
+    while True:
+        improved, seen = scratch.keep_measured(_search(blocks, found, offers), size=F.count("*"))
+        logger.info("%d distances improved", seen["size"])
+        if not seen["size"]:
+            break
+        found = found.unionByName(improved)
+        offers = (
+            improved.groupBy("id")
+            .agg(F.min("distance").alias("distance"), F.min_by("block", "distance").alias("finder"))
+            .join(borders, "id")
+            .where("block != finder")
+            .drop("finder")
+        )
+    named = found.join(members, ["block", "id"])
+    return named.groupBy("node").agg(F.min("distance").alias("distance"))
+
+
+def _numbered_blocks(
+    scratch: Scratch, links: DataFrame, links_per_block: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each block's nodes with their integer ids, and its links between those ids."""
     parallelism = scratch.spark.sparkContext.defaultParallelism
     block_count = max(parallelism, math.ceil(links.count() / links_per_block))
     blocks = scratch.keep(
@@ -38,71 +60,56 @@ def distances_from(
             F.spark_partition_id().alias("block"), "a", "b", "length"
         )
     )
-    members = scratch.keep(blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct())
-
-    best = scratch.keep(
-        sources.distinct().selectExpr("node", "0D AS distance", f"{_NO_BLOCK} AS improved_by")
+    ends = blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct()
+    ends = scratch.keep(ends.withColumn("id", F.monotonically_increasing_id()))
+    of_node = Window.partitionBy("node")
+    members = scratch.keep(
+        ends.withColumns({"id": F.min("id").over(of_node), "blocks": F.count("*").over(of_node)})
     )
-    while True:
-        superseded = best
-        best, found = scratch.keep_measured(
-            _exchange(best, blocks, members), improved=F.count("improved_by")
-        )
-        scratch.release(superseded)
-        logger.info("%d distances improved", found["improved"])
-        if not found["improved"]:
-            return best.drop("improved_by")
-
-
-def _exchange(best: DataFrame, blocks: DataFrame, members: DataFrame) -> DataFrame:
-    """Enter the newly improved distances into the other blocks of their nodes and spread them."""
-    entries = (
-        members.join(best.where("improved_by IS NOT NULL"), "node")
-        .where("block != improved_by")
-        .selectExpr("block", "CAST(NULL AS STRING) AS a", "node AS b", "distance AS length")
-    )
-    reached = (
-        blocks.join(entries.select("block").distinct(), "block", "left_semi")
-        .unionByName(entries)
-        .groupBy("block")
-        .applyInArrow(_block_search(), "node string, distance double, improved_by int")
-    )
-    known = best.withColumn("improved_by", F.lit(None).cast("int"))
-    # Null sorts first, so a distance that is merely found again does not count as improved.
+    for end in ("a", "b"):
+        ids = members.selectExpr("block", f"node AS {end}", "id")
+        blocks = blocks.join(ids, ["block", end]).drop(end).withColumnRenamed("id", end)
+    return members, scratch.keep(blocks)
+
+
+def _search(blocks: DataFrame, found: DataFrame, offers: DataFrame) -> DataFrame:
+    """The distances that the offers improve in their blocks. Other blocks are not shuffled."""
+    entered = offers.select("block").distinct()
+    known = found.join(entered, "block", "left_semi").withColumn("offered", F.lit(False))
+    distances = known.unionByName(offers.withColumn("offered", F.lit(True)))
     return (
-        known.unionByName(reached)
-        .groupBy("node")
-        .agg(F.min(F.struct("distance", "improved_by")).alias("best"))
-        .select("node", "best.*")
+        blocks.join(entered, "block", "left_semi")
+        .groupBy("block")
+        .cogroup(distances.groupBy("block"))
+        .applyInArrow(_block_search(), "block int, id long, distance double")
     )
 
 
-def _block_search() -> Callable[[pa.Table], pa.Table]:
-    """Dijkstra's search in one block, from the rows without an `a`, which enter it at `b`.
+def _block_search() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Relaxes all links around the nodes that just improved at once, until none does.
 
     As a closure it is shipped by value, so executors do not need this package installed.
     """
 
-    def search(block: pa.Table) -> pa.Table:
-        queue, neighbours, settled = [], defaultdict(list), {}
-        for a, b, length in zip(*(block[name].to_pylist() for name in ("a", "b", "length"))):
-            if a is None:
-                heapq.heappush(queue, (length, b))
-            else:
-                neighbours[a].append((length, b))
-                neighbours[b].append((length, a))
-        while queue:
-            distance, node = heapq.heappop(queue)
-            if node not in settled:
-                settled[node] = distance
-                for length, other in neighbours[node]:
-                    heapq.heappush(queue, (distance + length, other))
-        return pa.table(
-            {
-                "node": pa.array(settled.keys(), pa.string()),
-                "distance": pa.array(settled.values(), pa.float64()),
-                "improved_by": pa.repeat(block["block"][0], len(settled)),
-            }
-        )
+    def search(links: pa.Table, distances: pa.Table) -> pa.Table:
+        ids, tails = np.unique(np.append(links["a"], links["b"]), return_inverse=True)
+        by_tail, degrees = np.argsort(tails), np.bincount(tails)
+        heads, lengths = np.roll(tails, len(links))[by_tail], np.tile(links["length"], 2)[by_tail]
+        firsts = np.cumsum(degrees) - degrees
+
+        nodes, reached = ids.searchsorted(distances["id"]), distances["distance"].to_numpy()
+        offered, known = distances["offered"].to_numpy(), np.full(len(ids), np.inf)
+        np.minimum.at(known, nodes[~offered], reached[~offered])
+        best = known.copy()
+        while (shorter := reached < best[nodes]).any():
+            np.minimum.at(best, nodes[shorter], reached[shorter])
+            frontier = np.unique(nodes[shorter])
+            fans = degrees[frontier]
+            out = np.arange(fans.sum()) + np.repeat(firsts[frontier] - np.cumsum(fans) + fans, fans)
+            nodes, reached = heads[out], np.repeat(best[frontier], fans) + lengths[out]
+
+        improved = np.flatnonzero(best < known)
+        block = pa.repeat(links["block"][0], len(improved))
+        return pa.table({"block": block, "id": ids[improved], "distance": best[improved]})
 
     return search

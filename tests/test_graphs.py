@@ -4,11 +4,12 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyway.operators.components import connected_components
 from tallyway.operators.pagerank import pagerank
-from tallyway.operators.shortest_paths import distances_from
+from tallyway.operators.shortest_paths import _block_search, distances_from
 from tests.rows import bag, frame
 
 CHAIN = [f"c{number:03}" for number in range(150)]
@@ -55,3 +56,10 @@ def test_shortest_path_may_be_the_one_with_most_links_and_cross_all_blocks(spark
         links_per_block=2,
     )
     assert dict(found.collect()) == {node: km for km, node in enumerate(nodes)} | {"twin": 11}
+
+
+def test_a_block_emits_only_the_distances_that_it_improves():
+    links = pa.table({"block": [7] * 3, "a": [1, 2, 3], "b": [2, 3, 4], "length": [1.0] * 3})
+    distances = {"id": [1, 2, 3, 4, 4, 1], "distance": [0, 1, 2, 3, 0.5, 9]}
+    improved = _block_search()(links, pa.table(distances | {"offered": [False] * 4 + [True] * 2}))
+    assert improved.to_pydict() == {"block": [7, 7], "id": [3, 4], "distance": [1.5, 0.5]}
