@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.flows.hourly import DAYTIME, SITE_DAY, SLOT, hourly_flows
-from tallyway.operators.joins import join_null_safe, look_up
+from tallyway.operators.joins import join_null_safe
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import SITE
 
@@ -54,7 +54,7 @@ def predict_flows(counts: DataFrame, first_day: date) -> DataFrame:
         level=F.expr("coalesce(try_divide(sum(total), sum(n)), 0)"),
     )
     predicted = f"greatest(expm1((level + calendar) / {UNIT}), 0) AS predicted_flow"
-    later = look_up(flows.where("known IS NULL"), _slot_levels(slots, overall["level"]), SLOT)
+    later = flows.where("known IS NULL").join(_slot_levels(slots, overall["level"]), list(SLOT))
     return later.selectExpr(*SITE_DAY, "hour", "flow", predicted)
 
 

@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructType
 
 from tallyway.flows.hourly import DAYTIME
-from tallyway.operators.ranking import first_per_group
+from tallyway.operators.ranking import first_per_group, top_per_group
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import VEHICLE_COLUMNS, fields
 from tallyway.sources.constants import constant_rows
 
 FOLDS = 10
-# A category that fewer than one in this many points of a fold carry is taken for a misspelling and
-# not learned from that fold. This also bounds the models' size. Its points are still predicted.
-RAREST_CATEGORY = 200
 
 # Features are logarithms in thousandths. The ridge keeps a constant feature from breaking the fit.
 UNIT = 1000
@@ -34,13 +31,18 @@ _SCORE = StructType(fields(StringType(), "category") + fields(ArrayType(DoubleTy
 _MODELS = StructType(fields(LongType(), "fold") + fields(ArrayType(_SCORE), "model"))
 
 
-def predict_categories(counts: DataFrame) -> DataFrame:
-    """Per count point, its most frequent `road_category` and the `predicted_category`."""
+def predict_categories(
+    counts: DataFrame, points_per_category: int = 1000, points_per_fold: int = 10_000
+) -> DataFrame:
+    """Per count point, its most frequent `road_category` and the `predicted_category`.
+
+    Every point is predicted. The models learn from a random `points_per_category` of each category
+    in a fold, weighted up to its size, and from `points_per_fold` at most. The categories take
+    turns in filling that bound, so a rare one is never crowded out by a common one.
+    """
     spark = counts.sparkSession
-    points, found = Scratch.until_exit(spark).keep_measured(
-        _points(counts), labelled=F.count("road_category")
-    )
-    moments = _moments(points, least_points=found["labelled"] / FOLDS / RAREST_CATEGORY)
+    points = Scratch.until_exit(spark).keep(_points(counts))
+    moments = _moments(points, points_per_category, points_per_fold)
     models = [(fold, _discriminant(moments, fold)) for fold in range(FOLDS)]
     one_per_fold = constant_rows(spark, models, _MODELS)
 
@@ -71,21 +73,29 @@ def _points(counts: DataFrame) -> DataFrame:
     )
 
 
-def _moments(points: DataFrame, least_points: float) -> dict[tuple[int, str], np.ndarray]:
-    """Per fold and category, the sum of the outer products of its points' features."""
+def _moments(
+    points: DataFrame, per_category: int, per_fold: int
+) -> dict[tuple[int, str], np.ndarray]:
+    """Per fold and category, the sum of the outer products of its points' features, by a sample."""
+    stratum = ["fold", "road_category"]
+    labelled = points.dropna(subset="road_category")
+    lot = [F.xxhash64(F.lit("lot"), "count_point_id"), "count_point_id"]
+    queued = top_per_group(labelled, stratum, lot, per_category).withColumnRenamed("rank", "turn")
+
     size = len(VEHICLE_COLUMNS) + 1
     upper = np.triu_indices(size)
     products = ", ".join(f"sum(features[{i}] * features[{j}])" for i, j in zip(*upper))
     sums = (
-        points.dropna(subset="road_category")
-        .groupBy("fold", "road_category")
-        .agg(F.count("*").alias("points"), F.expr(f"array({products}) AS products"))
+        top_per_group(queued, ["fold"], ["turn", *lot], per_fold)
+        .groupBy(*stratum)
+        .agg(F.count("*").alias("drawn"), F.expr(f"array({products}) AS products"))
+        .join(labelled.groupBy(*stratum).agg(F.count("*").alias("points")), stratum)
     )
     moments = {}
-    for row in sums.where(F.col("points") >= least_points).collect():
+    for row in sums.collect():
         matrix = np.zeros((size, size))
         matrix[upper] = matrix.T[upper] = row.products
-        moments[row.fold, row.road_category] = matrix
+        moments[row.fold, row.road_category] = matrix * row.points / row.drawn
     return dict(sorted(moments.items()))
 
 
