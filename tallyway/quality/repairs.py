@@ -14,6 +14,10 @@ from tallyway.schemas import AUTHORITY, COUNT_COLUMNS, LENGTH_COLUMNS, SUMMANDS,
 UPPER_CASE_CODES = ("direction_of_travel", AUTHORITY, "road_category")
 ROAD_NAMES = ("road_name", "start_junction_road_name", "end_junction_road_name")
 
+# Roads are named by a class and a number, such as X3, or else all by one word.
+ROAD_NUMBER = r"^[A-Za-z]{1,2}[0-9]+\z"
+UNNUMBERED = "Unnumbered"
+
 
 def standardise(counts: DataFrame) -> DataFrame:
     """Every row in standard form. `repairs` lists what was done, comma-separated, or is null."""
@@ -33,7 +37,7 @@ def _repairs() -> dict[str, dict[str, Column]]:
     rolls_over = "count_date IS NOT NULL AND hour BETWEEN -24 AND 47"
     return {
         "codes": codes | {"road_type": F.initcap(_trimmed("road_type"))},
-        "names": {name: _trimmed(name) for name in ROAD_NAMES},
+        "names": {name: _road_name(name) for name in ROAD_NAMES},
         "time": {
             "count_date": F.expr(
                 f"CAST(if({rolls_over}, {day}, CAST(count_date AS DATE)) AS TIMESTAMP_NTZ)"
@@ -54,6 +58,13 @@ def _trimmed(name: str) -> Column:
     return F.nullif(F.trim(name), F.lit(""))
 
 
+def _road_name(name: str) -> Column:
+    """Road numbers in capitals. A junction in free text keeps its case, which no rule can tell."""
+    text = _trimmed(name)
+    numbered = F.when(text.rlike(ROAD_NUMBER), F.upper(text))
+    return numbered.when(F.lower(text) == UNNUMBERED.lower(), UNNUMBERED).otherwise(text)
+
+
 def _decimal_text(name: str) -> Column:
     """`1,5` becomes `1.5`, and what is still no number, such as `n/a`, becomes null."""
     text = F.translate(F.trim(name), ",", ".")

@@ -2,22 +2,25 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def overdue_points(
     counts: DataFrame, today: date | None = None, major_months: int = 12, minor_months: int = 36
 ) -> DataFrame:
-    """The count points whose next count was due before `today`, by default the last counted day.
+    """The count points whose next count was due before `today`.
 
     A point is due a number of months after its last day with a usable motor total; it is major if
     any such row says so. `mean_flow` is that day's mean hourly total, to set priorities by.
+
+    `today` defaults to the end of the last survey season: the last year with at least a tenth as
+    many rows as the fullest year, which rows with a stray date do not reach.
     """
     counted = counts.where("count_date IS NOT NULL AND all_motor_vehicles >= 0").withColumn(
         "day", F.col("count_date").cast("date")
     )
-    now = F.lit(today) if today else counted.agg(F.max("day")).scalar()
+    now = F.lit(today) if today else _end_of_last_season(counted)
     interval = F.when(F.col("major"), major_months).otherwise(minor_months)
     return (
         counted.groupBy("count_point_id", "day")
@@ -35,3 +38,10 @@ def overdue_points(
         .withColumn("days_overdue", F.datediff(now, "due"))
         .where("days_overdue > 0")
     )
+
+
+def _end_of_last_season(counted: DataFrame) -> Column:
+    rows_by_year = dict(counted.groupBy(F.year("day")).count().collect())
+    fullest = max(rows_by_year.values(), default=0)
+    seasons = [year for year, rows in rows_by_year.items() if 10 * rows >= fullest]
+    return F.make_date(F.lit(max(seasons, default=None)), F.lit(12), F.lit(31))

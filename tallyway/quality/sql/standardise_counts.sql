@@ -11,7 +11,12 @@ tidied AS (
             AS count_day,
         if(rolls_over, (hour % 24 + 24) % 24, hour) AS hour,
         nullif(upper(trim(local_authoirty_ons_code, ' ')), '') AS local_authoirty_ons_code,
-        nullif(trim(road_name, ' '), '') AS road_name,
+        CASE
+            WHEN regexp_full_match(road_name, ' *[A-Za-z]{1,2}[0-9]+ *')
+                THEN upper(trim(road_name, ' '))
+            WHEN lower(trim(road_name, ' ')) = 'unnumbered' THEN 'Unnumbered'
+            ELSE nullif(trim(road_name, ' '), '')
+        END AS road_name,
         nullif(upper(trim(road_category, ' ')), '') AS road_category,
         nullif(
             array_to_string(
@@ -19,7 +24,12 @@ tidied AS (
             ),
             ''
         ) AS road_type,
-        nullif(trim(COLUMNS('.*_junction_road_name'), ' '), '') AS "\0",
+        CASE
+            WHEN regexp_full_match(COLUMNS('.*_junction_road_name'), ' *[A-Za-z]{1,2}[0-9]+ *')
+                THEN upper(trim(COLUMNS('.*_junction_road_name'), ' '))
+            WHEN lower(trim(COLUMNS('.*_junction_road_name'), ' ')) = 'unnumbered' THEN 'Unnumbered'
+            ELSE nullif(trim(COLUMNS('.*_junction_road_name'), ' '), '')
+        END AS "\0",
         easting, northing, latitude, longitude,
         nullif(
             regexp_extract(

@@ -56,3 +56,31 @@ def test_major_roads_are_due_sooner(spark):
     rows += [count(count_date=datetime(2022, 6, 1), all_motor_vehicles=-1)]
     overdue = schedule.overdue_points(Delivery(spark, rows).counts(), today=date(2022, 6, 25))
     assert bag(overdue) == {(1, True, DAY.date(), 65.0, date(2022, 6, 15), 10): 1}
+
+
+def test_a_row_with_a_stray_date_does_not_move_today(spark):
+    rows = [count(count_point_id=point) for point in range(20)]
+    rows += [count(count_point_id=n, count_date=datetime(n, 12, 1)) for n in (2020, 2032)]
+    overdue = schedule.overdue_points(Delivery(spark, rows).counts())
+    assert bag(overdue, "count_point_id", "days_overdue") == {(2020, 30): 1}
+
+
+def test_road_numbers_get_their_capitals_back_and_free_text_keeps_its_case(spark):
+    names = [("x1 ", "p474", "old mill"), ("unnumbered", "UNNUMBERED", "p4 west")]
+    rows = [count(**dict(zip(repairs.ROAD_NAMES, row))) for row in names]
+    assert bag(repairs.standardise(Delivery(spark, rows).counts()), *repairs.ROAD_NAMES) == {
+        ("X1", "P474", "old mill"): 1,
+        ("Unnumbered", "Unnumbered", "p4 west"): 1,
+    }
+
+
+def test_each_year_has_its_share_of_the_audit_sample(spark):
+    surveys = {2018: 600, 2019: 1800, 2023: 3600}
+    rows = [
+        count(f"Z{point % 3}", count_point_id=point, count_date=datetime(year, 5, 5))
+        for year, points in surveys.items()
+        for point in [*range(points)] * (5 if year == 2018 else 1)
+    ]
+    drawn = bag(sampling.audit_sample(Delivery(spark, rows).counts()).selectExpr("year(count_day)"))
+    assert drawn.total() == 600
+    assert all(abs(drawn[year,] / 600 - size / 6000) < 0.08 for year, size in surveys.items())
