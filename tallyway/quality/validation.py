@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from tallyway.functions.measures import row_sum
 from tallyway.operators.joins import join_null_safe
 from tallyway.runtime.parallel import run_together
+from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import (
     AUTHORITY,
     COUNTS,
@@ -59,11 +60,12 @@ def with_broken_rules(counts: DataFrame, authorities: DataFrame) -> DataFrame:
 
 def validate(database: Database, counts: DataFrame, authorities: DataFrame) -> tuple[Table, Table]:
     """Append each count row to the clean table or to the quarantine, and return those two."""
-    checked = with_broken_rules(counts, authorities)
     clean, quarantined = database.table(CLEAN_COUNTS), database.table(COUNT_QUARANTINE)
-    run_together(
-        database.spark,
-        lambda: clean.append(checked.where("rules IS NULL")),
-        lambda: quarantined.append(checked.where("rules IS NOT NULL")),
-    )
+    with Scratch(database.spark) as scratch:
+        checked = scratch.keep(with_broken_rules(counts, authorities))
+        run_together(
+            database.spark,
+            lambda: clean.append(checked.where("rules IS NULL")),
+            lambda: quarantined.append(checked.where("rules IS NOT NULL")),
+        )
     return clean, quarantined
