@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +17,8 @@ from tallyway.plans.star import STAR_TABLES, Star
 from tallyway.queries import archive_queries
 from tallyway.runtime.session import session_builder
 from tallyway.sources.catalog import Database
-from tallyway.sources.input_folder import InputFolder
-from tallyway.sources.periods import Period
+from tallyway.sources.input_folder import CSV_KINDS, InputFolder
+from tallyway.sources.periods import DEFAULT_PERIOD, Period
 from tallyway.streaming.sink import await_all
 
 PREVIEW_ROWS = 40
@@ -43,25 +44,31 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    warehouse, delivery, output, periods = (ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, delivery, rules, output, periods = (ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--database", default="dw", help="catalog database (default: dw)")
     warehouse.add_argument("--location", help="the database's folder (default: Spark's choice)")
     warehouse.add_argument("--hive", action="store_true", help="use the Hive metastore")
     warehouse.add_argument(
         "--partition-by",
         choices=[period.value for period in Period],
-        default=Period.MONTH.value,
-        help="the length of a partition in a new database (default: month)",
+        default=DEFAULT_PERIOD.value,
+        help="the length of a partition in a new database (default: %(default)s)",
     )
     delivery.add_argument("folder", help="the folder with the delivered files")
-    delivery.add_argument("--multiline", action="store_true", help="CSV values hold line breaks")
     delivery.add_argument(
+        "--multiline",
+        action="append",
+        default=[],
+        choices=CSV_KINDS,
+        help="a kind of file whose values hold line breaks; may be repeated",
+    )
+    rules.add_argument(
         "--tolerance",
         type=int,
         default=FactRules.tolerance,
         help="a report must be less than this many seconds from its count (default: a day)",
     )
-    delivery.add_argument("--partial-roads", action="store_true", help="keep junctionless roads")
+    rules.add_argument("--partial-roads", action="store_true", help="keep junctionless roads")
     delivery.add_argument(
         "--keys",
         choices=[keys.value for keys in Keys],
@@ -72,21 +79,23 @@ def build_parser() -> ArgumentParser:
     periods.add_argument("--periods", type=int, nargs="+", help="such as 202307 (default: all)")
 
     parser = ArgumentParser(prog="tallyway", description=__doc__)
-    parser.set_defaults(hive=False, output=None)
+    parser.set_defaults(hive=False, output=None, **asdict(FactRules()))
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, purpose: str, *options: ArgumentParser) -> ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose, parents=options)
 
     command("create", "drop the star's six tables and create them empty", warehouse)
-    load = command("load", "rebuild the star, or append to some tables", warehouse, delivery)
+    load = command("load", "rebuild the star, or append to some tables", warehouse, delivery, rules)
     load.add_argument("--tables", nargs="+", default=(), choices=[t.name for t in STAR_TABLES])
-    command("resume", "finish a full load that was stopped", warehouse, delivery)
-    command("deliver", "add a further delivery of counts to the star", warehouse, delivery)
+    command("resume", "finish a full load that was stopped", warehouse, delivery, rules)
+    command("deliver", "add further counts and their weather", warehouse, delivery, rules)
+    command("add-counts", "add raw count files, quarantining bad lines", warehouse, delivery)
+    command("add-weather", "add late weather lines and match again", warehouse, delivery)
     command("revise", "apply revisions and list the changed facts", warehouse, delivery, output)
     command("ingest", "store the good lines of raw count files", warehouse, delivery)
     command("validate", "sort the counts into clean and quarantined ones", warehouse, delivery)
-    stream = command("stream", "keep a table current while files land", warehouse, delivery)
+    stream = command("stream", "keep a table current while files land", warehouse, delivery, rules)
     stream.add_argument("name", choices=jobs.STREAMS)
     stream.add_argument("--interval", help='such as "1 minute" (default: catch up, then end)')
     report = command("report", "report on the stored star", warehouse, output)
@@ -116,7 +125,7 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame | str | None:
         case "compact":
             star.rides.compact(args.periods)
         case "publish":
-            Publication(spark, args.target).publish(star.named_facts(), args.year)
+            Publication(spark, args.target).publish_stored(star, args.year)
         case "report":
             return jobs.report(star, args.name)
         case _:
@@ -134,8 +143,11 @@ def _run_on_folder(folder: jobs.FolderJobs, args: Namespace) -> DataFrame | str
             await_all(folder.stream(args.name, args.interval))
         case "resume":
             return f"loaded: {', '.join(folder.resume()) or 'nothing'}"
-        case "deliver":
-            return ", ".join(f"{name}: {n}" for name, n in folder.deliver()._asdict().items())
+        case "deliver" | "add-counts":
+            added = folder.deliver() if args.command == "deliver" else folder.deliver_raw()
+            return ", ".join(f"{name}: {number}" for name, number in added._asdict().items())
+        case "add-weather":
+            folder.add_weather()
         case "ingest":
             return f"the accepted rows are in {folder.ingest().name}"
         case "revise":

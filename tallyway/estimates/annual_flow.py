@@ -7,8 +7,9 @@
 3. The mean over a site's days in a year is its flow for that year.
 4. A year without a count takes the site's nearest counted year, carried over with the growth of
    that vehicle type in its region. Growth is measured on sites counted in two successive years.
-5. The directions of a point are added up. A point without any usable count of a vehicle type gets
-   the mean of the other points in its region, or failing that of all.
+5. The directions of a point are added up. One is carried over only to complete the opposite pair
+   that was counted nearest in time. A point without any usable count of a vehicle type gets the
+   mean of the other points in its region, or failing that of all.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -35,9 +36,15 @@ _TYPE = "vehicle_type"
 _REGION = "region_ons_code"
 
 
-def annual_daily_flows(counts: DataFrame, authorities: DataFrame) -> DataFrame:
-    """The `annual_daily_flow` of every point and vehicle type in each year that has any counts.
+def annual_daily_flows(
+    counts: DataFrame,
+    authorities: DataFrame,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
+    """The `annual_daily_flow` of every point and vehicle type in every year of a span.
 
+    The span runs by default from the first to the last year in which anything was counted.
     `days_counted` is the most days that one direction was counted that year. `method` is `counted`,
     `grown` if a direction had to be carried over from another year, or `typical` (step 5).
     """
@@ -50,7 +57,10 @@ def annual_daily_flows(counts: DataFrame, authorities: DataFrame) -> DataFrame:
             _full_days(scratch, counts), years=F.expr("collect_set(year(count_day))")
         ),
     )
-    years = F.lit(sorted(found["years"])).cast("array<int>")
+    first_year = min(found["years"], default=1) if first_year is None else first_year
+    last_year = max(found["years"], default=0) if last_year is None else last_year
+    # Growth is chained through the counted years outside the span as well.
+    years = F.lit(sorted({*found["years"], *range(first_year, last_year + 1)})).cast("array<int>")
     counted = scratch.keep(_site_years(days).join(points, "count_point_id"))
     wanted = points.withColumn("year", F.explode(years)).withColumn(
         _TYPE, F.explode(F.lit(list(VEHICLE_COLUMNS)))
@@ -63,7 +73,7 @@ def annual_daily_flows(counts: DataFrame, authorities: DataFrame) -> DataFrame:
     for name, keys in (("regional", regional), ("national", national)):
         means = flows.groupBy(*keys).agg(F.avg("flow").alias(name))
         result = join_null_safe(result, means, keys, "left")
-    return result.selectExpr(
+    return result.where(F.col("year").between(first_year, last_year)).selectExpr(
         "count_point_id",
         "year",
         _TYPE,
@@ -185,10 +195,17 @@ def _point_years(counted: DataFrame, index: DataFrame) -> DataFrame:
         F.collect_list(F.struct("year", "flow", "days_counted")).alias("one_per_year")
     )
     nearest = "array_min(transform(one_per_year, c -> struct(abs(c.year - year), c AS source)))"
+    by_age = Window.partitionBy("count_point_id", "year", _TYPE).orderBy(
+        F.expr("abs(source.year - year)"), "source.year", "direction_of_travel"
+    )
+    axis = F.translate("direction_of_travel", "SW", "NE")
+    in_nearest_pair = (F.row_number().over(by_age) <= 2) & (axis == F.first(axis).over(by_age))
     return (
         join_null_safe(histories, index, [_REGION, _TYPE])
         .selectExpr("*", "explode(index) AS (year, level)")
         .withColumn("source", F.expr(f"{nearest}.source"))
+        .withColumn("in_nearest_pair", in_nearest_pair)
+        .where("source.year = year OR in_nearest_pair")
         .groupBy("count_point_id", _REGION, "year", _TYPE)
         .agg(
             F.expr("sum(source.flow * level / index[source.year]) AS flow"),

@@ -9,6 +9,7 @@ from tallyway.estimates.clusters import cluster_profiles
 from tallyway.estimates.forecast import predict_flows
 from tallyway.estimates.full_day import expand_days
 from tallyway.estimates.imputation import complete_counts
+from tallyway.estimates.permanent import estimation_errors, measured_annual_flows
 from tallyway.estimates.road_category import predict_categories
 from tallyway.sources.archive import Archive
 
@@ -38,7 +39,21 @@ def impute_vehicle_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return complete_counts(Archive(spark, sf_dir).counts())
 
 
-def estimate_annual_daily_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
+def estimate_annual_daily_flow(
+    spark: SparkSession, sf_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """Annual average daily flow per count point, year and vehicle type, counted or not."""
     archive = Archive(spark, sf_dir)
-    return annual_daily_flows(archive.counts(), archive.authorities())
+    return annual_daily_flows(archive.counts(), archive.authorities(), first_year, last_year)
+
+
+def measure_annual_daily_flow(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Annual average daily flow at the permanent counters, despite their outages and slips."""
+    return measured_annual_flows(Archive(spark, sf_dir).permanent_counts())
+
+
+def check_annual_flow_estimates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the annual flows estimated from short counts are from the permanently counted."""
+    return estimation_errors(
+        estimate_annual_daily_flow(spark, sf_dir), measure_annual_daily_flow(spark, sf_dir)
+    )

@@ -13,9 +13,11 @@ from tallyway.plans.dimensions import Keys
 from tallyway.plans.facts import LOADED_COLUMNS, FactRules
 from tallyway.plans.incremental import Added, StarUpdate
 from tallyway.plans.load import StarLoad
+from tallyway.plans.sources import FactSources
 from tallyway.plans.star import STAR_TABLES, Star
 from tallyway.quality import count_files, validation
-from tallyway.reports import star_reports
+from tallyway.reports import star_reports, wear
+from tallyway.reports.fact_totals import StoredFacts
 from tallyway.runtime.scratch import Scratch
 from tallyway.sources.catalog import Table
 from tallyway.sources.file_lines import read_files
@@ -30,14 +32,14 @@ FACT_REPORTS = {
     "vehicle-types": star_reports.by_vehicle_type,
     "weather-cube": star_reports.weather_cube,
     "weekly-profile": star_reports.weekly_profile,
-    "pavement-wear": star_reports.pavement_wear,
 }
 REGIONAL_REPORTS = {
     "regional-rollup": star_reports.regional_rollup,
     "busiest-roads": star_reports.busiest_roads,
     "vehicle-mix": star_reports.vehicle_mix,
 }
-REPORTS = (*STAR_AUDITS, *FACT_REPORTS, *REGIONAL_REPORTS)
+COUNT_REPORTS = {"pavement-wear": wear.pavement_wear}
+REPORTS = (*STAR_AUDITS, *COUNT_REPORTS, *FACT_REPORTS, *REGIONAL_REPORTS)
 STREAMS = ("ingest", "facts", "sliding-totals", "matches", "latest-weather", "monthly-totals")
 
 
@@ -65,17 +67,26 @@ class FolderJobs:
         return self._full_load().resume()
 
     def deliver(self) -> Added:
-        """Add the folder's counts to the star, matched to the folder's weather."""
+        """Add the folder's weather and counts to the star, as if all had been loaded together."""
         with Scratch(self.star.spark) as scratch:
-            parsed = scratch.keep(self.inputs.counts().select(*LOADED_COLUMNS))
-            return self._update().add_delivery(parsed)
+            parsed = scratch.keep(self.inputs.counts().select("count_point_id", *LOADED_COLUMNS))
+            return self._with_weather().add_delivery(parsed)
 
-    def revise(self) -> DataFrame:
-        """Apply the folder's revisions to the facts of its counts, and return what changed."""
+    def deliver_raw(self) -> Added:
+        """Add the good lines of the folder's count files to the star, and quarantine the others."""
+        update = StarUpdate.open(self.star, self.keys)
+        self.inputs.require_counts()
         with Scratch(self.star.spark) as scratch:
-            parsed = scratch.keep(self.inputs.counts())
-            changes = self._update().apply_revisions(parsed, scratch.keep(self.inputs.revisions()))
-        return self.star.labelled(changes)
+            return update.add_count_lines(read_files(scratch, self.inputs.folder, COUNT_FILES))
+
+    def revise(self) -> DataFrame:
+        """Apply the folder's revisions to the counts of all deliveries, and return what changed."""
+        update = StarUpdate.open(self.star, self.keys)
+        return self.star.labelled(update.apply_revisions(self.inputs.revisions()))
+
+    def add_weather(self) -> None:
+        """Match the stored counts again wherever the folder's weather lines bear on them."""
+        StarUpdate.open(self.star, self.keys).add_weather(self.inputs.weather_lines())
 
     def ingest(self) -> Table:
         """Check the raw count files line by line, and return the table of the accepted rows."""
@@ -93,7 +104,7 @@ class FolderJobs:
     def stream(self, name: str, interval: str | None = None) -> list[StreamingQuery]:
         """Start one of `STREAMS` on the files that land in the folder; see `Sink` for `interval`.
 
-        `facts` matches against the folder's weather as it is at the start. `monthly-totals` takes
+        `facts` first takes in the folder's weather as it is at the start. `monthly-totals` takes
         the counts that the folder holds at its very first start, and follows the revisions.
         """
         sink = Sink(self.star.database, interval)
@@ -102,7 +113,7 @@ class FolderJobs:
             case "ingest":
                 return counts.ingest_distinct(sink, inbox.counts())
             case "facts":
-                return counts.maintain_facts(sink, inbox.counts(), self._update())
+                return counts.maintain_facts(sink, inbox.counts(), self._with_weather())
             case "sliding-totals":
                 return counts.maintain_sliding_totals(sink, inbox.counts())
             case "matches":
@@ -116,9 +127,9 @@ class FolderJobs:
         raise ValueError(f"unknown stream: {name}")
 
     def _full_load(self) -> StarLoad:
-        return StarLoad(self.star, self.inputs, self.rules, self.keys)
+        return StarLoad(self.star, self.inputs, self.rules, self.keys, updatable=True)
 
-    def _update(self) -> StarUpdate:
+    def _with_weather(self) -> StarUpdate:
         return StarUpdate.prepare(self.star, self.inputs.weather_lines(), self.rules, self.keys)
 
 
@@ -126,6 +137,8 @@ def report(star: Star, name: str) -> DataFrame:
     """One of `REPORTS`, from the stored tables."""
     if name in STAR_AUDITS:
         return STAR_AUDITS[name](star)
+    if name in COUNT_REPORTS:
+        return COUNT_REPORTS[name](FactSources(star.database).current_counts())
     if name in FACT_REPORTS:
-        return FACT_REPORTS[name](star.named_facts())
-    return REGIONAL_REPORTS[name](star.named_facts(), star.geography.read())
+        return FACT_REPORTS[name](StoredFacts(star))
+    return REGIONAL_REPORTS[name](StoredFacts(star), star.geography.read())

@@ -10,6 +10,7 @@ from tallyway.functions.clock import count_time, day_of_week, utc_date
 from tallyway.functions.keys import content_key, sequence_key
 from tallyway.operators.joins import absent_from
 from tallyway.plans.star import D_REGION_AUTHORITY, D_VEHICLE_TYPE
+from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import ROAD_COLUMNS, VEHICLE_COLUMNS
 from tallyway.sources.catalog import Table
 from tallyway.sources.constants import constant_rows
@@ -86,9 +87,20 @@ def extend(dimension: Table, members: DataFrame, keys: Keys = Keys.SEQUENCE) ->
 
 
 def extend_times(dimension: Table, counts: DataFrame) -> int:
-    """Append the counted hours that the time dimension lacks, and return their number."""
-    unseen = absent_from(times(counts), dimension.read_for_update(), ["d_time_id", "hour"])
-    return dimension.append(unseen, added=F.count("*"))["added"]
+    """Give the time dimension the rows that a full load has at the instants of `counts`.
+
+    `counts` must hold all rows ever delivered for those instants, as a later one may name an
+    instant in another way or with a smaller year. Returns by how many rows the dimension grew.
+    """
+    with Scratch(dimension.spark) as scratch:
+        wanted = scratch.keep(times(counts))
+        stored = dimension.read_for_update().join(wanted, "d_time_id", "left_semi")
+        both = wanted.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+        balances = both.groupBy(*dimension.columns).agg(F.sum("sign").alias("lacking"))
+        differing, growth = balances.selectExpr("count_if(lacking != 0)", "sum(lacking)").first()
+        if differing:
+            dimension.exchange(wanted.select("d_time_id"), wanted, [0])
+    return growth or 0
 
 
 def _content_keyed_additions(

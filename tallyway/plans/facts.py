@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tallyway.functions.clock import count_time
-from tallyway.operators.joins import join_null_safe
+from tallyway.operators.joins import join_null_safe, join_skewed
 from tallyway.operators.ranking import first_per_group
 from tallyway.operators.reshape import unpivot_measures
 from tallyway.plans import dimensions
-from tallyway.plans.star import LABELLED_FACT_COLUMNS
+from tallyway.plans.star import LABELLED_FACT_COLUMNS, vehicle_type_ids
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, SITE, VEHICLE_COLUMNS, fields
 from tallyway.sources.catalog import TableSpec
 from tallyway.weather.matching import TOLERANCE, nearest_report, standing_reports
-from tallyway.weather.parsing import REPORT_COLUMNS, distinct_descriptions, parse_reports
+from tallyway.weather.parsing import reports_and_descriptions
 
 # These facts use all reports, also those that the weather dimension lacks, so they hold the text.
 F_RIDES_PER_OBSERVATION = TableSpec(
@@ -69,20 +69,18 @@ def with_road_ids(rows: DataFrame, roads: DataFrame) -> DataFrame:
     return join_null_safe(rows, roads, ROAD_COLUMNS).drop(*ROAD_COLUMNS)
 
 
-def keyed_reports(lines: DataFrame, weather: DataFrame) -> DataFrame:
-    """The standing ones of the reports whose description is in the dimension, with its id."""
-    known = parse_reports(lines).join(weather, "description")
-    return standing_reports(known.select(*REPORT_COLUMNS, "d_weather_id"))
+def keyed_reports(reports: DataFrame, weather: DataFrame) -> DataFrame:
+    """Stored reports with the id of their description, which is null if the dimension lacks it.
 
+    A dozen descriptions hold nearly all reports, so those are kept out of the shuffle.
+    """
+    return join_skewed(reports, weather, ["description"], "left")
 
-def loadable_reports(lines: DataFrame) -> DataFrame:
-    """The reports that `keyed_reports` would keep, for use without a stored dimension.
 
-    The descriptions are stored first. Knowing their size, Spark need not shuffle all reports on a
-    column in which a dozen values hold nearly all rows.
-    """
-    descriptions = Scratch.until_exit(lines.sparkSession).keep(distinct_descriptions(lines))
-    return standing_reports(parse_reports(lines).join(descriptions, "description", "left_semi"))
+def loadable_reports(lines: DataFrame) -> DataFrame:
+    """The standing reports that a load would use, found without a stored dimension."""
+    reports, descriptions = reports_and_descriptions(Scratch.until_exit(lines.sparkSession), lines)
+    return standing_reports(join_skewed(reports, descriptions, ["description"], "left_semi"))
 
 
 def best_per_road_hour(
@@ -101,14 +99,13 @@ def road_hours(
     reports: DataFrame,
     rules: FactRules = FactRules(),
     road: Sequence[str] = ROAD_COLUMNS,
-    tie_break: Sequence[str] = COUNT_VALUES,
 ) -> DataFrame:
     """One wide row per `d_time_id` and road, from the eligible counts that find weather.
 
-    `reports` are standing ones, as `keyed_reports` and `loadable_reports` give them.
+    `reports` are standing ones, as `loadable_reports` gives them.
     """
     matched = nearest_report(rules.tolerance, standing=True).join(eligible, reports, "inner")
-    best = best_per_road_hour(matched, road, tie_break)
+    best = best_per_road_hour(matched, road, COUNT_VALUES)
     return best.drop("weather_time").withColumnRenamed("count_time", "d_time_id")
 
 
@@ -116,19 +113,15 @@ def keyed_road_hours(
     counts: DataFrame, reports: DataFrame, roads: DataFrame, rules: FactRules = FactRules()
 ) -> DataFrame:
     """The road hours of counts and `keyed_reports` with ids only, as the fact table has them."""
-    chosen = road_hours(eligible_counts(counts, rules), reports, rules)
+    standing = standing_reports(reports.where("d_weather_id IS NOT NULL"))
+    chosen = road_hours(eligible_counts(counts, rules), standing, rules)
     return with_road_ids(chosen.drop("description"), roads)
 
 
 def per_vehicle_type(wide: DataFrame, vehicle_types: DataFrame) -> DataFrame:
     """Eleven rows per wide row, each with a `vehicle_type`, its id and its `vehicle_count`."""
     ids = [name for name in wide.columns if name not in VEHICLE_COLUMNS]
-    at_most_eleven = (
-        vehicle_types.where(f"name IN {VEHICLE_COLUMNS}")
-        .groupBy(F.col("name").alias("vehicle_type"))
-        .agg(F.min("d_vehicle_type_id").alias("d_vehicle_type_id"))
-    )
-    return unpivot_measures(wide, ids).join(F.broadcast(at_most_eleven), "vehicle_type")
+    return unpivot_measures(wide, ids).join(vehicle_type_ids(vehicle_types), "vehicle_type")
 
 
 def labelled_road_hours(

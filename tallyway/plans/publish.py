@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tallyway.functions.clock import utc_date
+from tallyway.plans.star import Star
+from tallyway.runtime.files import ClusterPath
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, fields
-from tallyway.sources.catalog import ORC_OPTIONS
+from tallyway.sources.catalog import ORC_OPTIONS, PERIOD_BUCKETS
 
 PUBLISHED_FACTS = StructType(
     fields(StringType(), "direction_of_travel", AUTHORITY)
@@ -33,14 +35,21 @@ class Publication:
         rows = named_facts.withColumn("year", F.year(utc_date("d_time_id")))
         if year is not None:
             rows = rows.where(F.col("year") == year)
-        writer = rows.select(*PUBLISHED_FACTS.names).write.partitionBy("year").mode("overwrite")
+        rows = rows.withColumn("quarter", F.quarter(utc_date("d_time_id")))
+        gathered = rows.hint("rebalance", PERIOD_BUCKETS, "year", "quarter")
+        writer = gathered.select(*PUBLISHED_FACTS.names).write.partitionBy("year").mode("overwrite")
         writer.options(partitionOverwriteMode="dynamic", **ORC_OPTIONS).orc(self.folder)
 
+    def publish_stored(self, star: Star, year: int | None = None) -> None:
+        """Publish a loaded star. For one `year`, only that year's periods are read."""
+        periods = None if year is None else star.database.period.numbers_in(year)
+        self.publish(star.named_facts(periods))
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(PUBLISHED_FACTS).orc(self.folder)
 
     def latest_year(self) -> int | None:
-        return self.read().agg(F.max("year")).first()[0]
+        return max(ClusterPath(self.spark, self.folder).partitions("year"), default=None)
 
     def monthly_summary(self) -> DataFrame:
         """Per year and month, the facts, roads, descriptions and vehicles in the folder."""

@@ -15,7 +15,7 @@ from tallyway.operators.reshape import unpivot_measures
 from tallyway.plans import audit, daily, dimensions, facts, history, revisions
 from tallyway.plans.facts import FactRules
 from tallyway.plans.incremental import Added, StarUpdate
-from tallyway.plans.load import FACT_DIMENSIONS, TABLE_BY_TABLE, StarLoad
+from tallyway.plans.load import TABLE_BY_TABLE, StarLoad
 from tallyway.plans.publish import Publication
 from tallyway.plans.star import (
     D_REGION_AUTHORITY,
@@ -23,6 +23,7 @@ from tallyway.plans.star import (
     D_TIME,
     D_WEATHER,
     F_RIDES,
+    FACT_DIMENSIONS,
     LABELLED_FACT_COLUMNS,
     LOAD_LOG,
     STAR_TABLES,
@@ -31,7 +32,7 @@ from tallyway.plans.star import (
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import OBSERVATION, ROAD_COLUMNS, VEHICLE_COLUMNS, fields
 from tallyway.sources.archive import Archive
-from tallyway.sources.catalog import TableSpec
+from tallyway.sources.catalog import Database, TableSpec
 from tallyway.sources.constants import constant_rows
 
 
@@ -150,7 +151,7 @@ def stable_road_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
 def upsert_count_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the counts, merge the corrections, additions and withdrawals in, and return them."""
     archive = Archive(spark, sf_dir)
-    table = archive.temporary_database().table(revisions.STORED_COUNTS)
+    table = Database.temporary(spark).table(revisions.STORED_COUNTS)
     revisions.store_counts(table, archive.counts())
     revisions.merge_revisions(table, archive.revisions())
     return table.read()
@@ -173,9 +174,18 @@ def extend_road_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_facts_after_revisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load the facts, bring them up to date with the revisions, and list the facts that changed."""
     archive, star = _empty_star(spark, sf_dir)
-    update = StarUpdate.prepare(star, archive.weather_lines())
-    update.add_delivery(archive.counts())
-    return star.labelled(update.apply_revisions(archive.counts(), archive.revisions()))
+    StarLoad(star, archive, updatable=True).run(D_TIME, *FACT_DIMENSIONS, F_RIDES)
+    return star.labelled(StarUpdate.open(star).apply_revisions(archive.revisions()))
+
+
+def keep_warehouse_current(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the star, then keep it equal to a rebuild through raw counts, revisions and weather."""
+    archive, star = Archive(spark, sf_dir, check_columns=True), Star(Database.temporary(spark))
+    StarLoad(star, archive, updatable=True).run_all()
+    StarUpdate.open(star).add_count_lines(archive.count_file_lines())
+    StarUpdate.open(star).apply_revisions(archive.revisions())
+    StarUpdate.open(star).add_weather(archive.late_weather_lines())
+    return star.labelled()
 
 
 def revision_impact_by_authority(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -209,7 +219,7 @@ def publish_facts_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _empty_star(spark: SparkSession, sf_dir: str) -> tuple[Archive, Star]:
     archive = Archive(spark, sf_dir)
-    return archive, Star(archive.temporary_database())
+    return archive, Star(Database.temporary(spark))
 
 
 def _load_from_files(

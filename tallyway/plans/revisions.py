@@ -4,15 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tallyway.operators.joins import absent_from, join_null_safe, present_in
+from tallyway.operators.joins import join_null_safe, join_skewed, present_in
 from tallyway.operators.ranking import first_per_group
-from tallyway.schemas import AUTHORITY, COUNT_COLUMNS, COUNTS, OBSERVATION, fields
+from tallyway.runtime.scratch import Scratch
+from tallyway.schemas import AUTHORITY, COUNTS, OBSERVATION, REVISION_HEADER, fields
 from tallyway.sources.catalog import DELETE, Table, TableSpec
 
 STORED_COUNTS = TableSpec(
     "counts",
     StructType(COUNTS.fields + fields(LongType(), "revision_id")),
     time_column="count_date",
+    hot_keys=True,
+)
+
+# Every revision that was merged into the stored counts, withdrawals included, without its values.
+MERGED_REVISIONS = TableSpec(
+    "merged_revisions",
+    StructType(REVISION_HEADER + [COUNTS[name] for name in OBSERVATION]),
+    time_column="count_date",
 )
 
 
@@ -22,9 +31,9 @@ def winning_revisions(revisions: DataFrame) -> DataFrame:
 
 
 def revised_counts(counts: DataFrame, winners: DataFrame) -> DataFrame:
-    """The counts with all rows of an observation replaced or withdrawn by its winning revision."""
-    untouched = absent_from(counts.select(*COUNT_COLUMNS), winners, OBSERVATION)
-    return untouched.unionByName(winners.where("NOT withdrawn").select(*COUNT_COLUMNS))
+    """Stored counts with the rows of each observation replaced or withdrawn by its winner."""
+    untouched = join_skewed(counts, winners.select(*OBSERVATION), OBSERVATION, "left_anti")
+    return untouched.unionByName(winners.where("NOT withdrawn").select(*counts.columns))
 
 
 def store_counts(table: Table, counts: DataFrame) -> None:
@@ -35,9 +44,18 @@ def store_counts(table: Table, counts: DataFrame) -> None:
 def merge_revisions(table: Table, revisions: DataFrame) -> None:
     """Apply `revised_counts` to a stored table, rewriting only the periods that lose rows.
 
-    The given revisions override whatever is stored, so give all of an observation's together.
+    A revision that one of an earlier merge beats changes nothing, so they may come in any order.
+    They are recorded first, so a merge that is stopped finds its own winners again when rerun.
     """
-    table.merge(winning_revisions(revisions).withColumnRenamed("withdrawn", DELETE), OBSERVATION)
+    merged = table.database.table(MERGED_REVISIONS)
+    with Scratch(table.spark) as scratch:
+        latest, found = scratch.keep_measured(
+            winning_revisions(revisions), periods=F.collect_set(merged.period())
+        )
+        merged.append_unseen(latest)
+        standing = winning_revisions(merged.read(found["periods"]))
+        winners = present_in(latest, standing, merged.columns)
+        table.merge(winners.withColumnRenamed("withdrawn", DELETE), OBSERVATION)
 
 
 def revision_impact(counts: DataFrame, revisions: DataFrame) -> DataFrame:
@@ -48,14 +66,9 @@ def revision_impact(counts: DataFrame, revisions: DataFrame) -> DataFrame:
     count to the day on which its winning revision was received.
     """
     vehicles = "greatest(all_motor_vehicles, 0)"
-    winners = winning_revisions(revisions)
-    replaced = (
-        present_in(counts, winners, OBSERVATION)
-        .groupBy(*OBSERVATION)
-        .agg(F.expr(f"sum({vehicles}) AS replaced"))
-    )
+    replaced = counts.groupBy(*OBSERVATION).agg(F.expr(f"sum({vehicles}) AS replaced"))
     return (
-        join_null_safe(winners, replaced, OBSERVATION, "left")
+        join_null_safe(winning_revisions(revisions), replaced, OBSERVATION, "left")
         .groupBy(AUTHORITY, F.year("count_date").alias("year"))
         .agg(
             F.expr("count_if(NOT withdrawn AND replaced IS NOT NULL) AS corrected"),

@@ -1,13 +1,24 @@
-"""The six tables of the star schema."""
+"""The six tables of the star schema, and those that let it be updated."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructType
 
-from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, fields
+from tallyway.operators.joins import join_skewed
+from tallyway.schemas import (
+    AUTHORITY,
+    COUNTS,
+    OBSERVATION,
+    REVISION_HEADER,
+    ROAD_COLUMNS,
+    VEHICLE_COLUMNS,
+    fields,
+)
 from tallyway.sources.catalog import Database, Table, TableSpec
+from tallyway.weather.parsing import REPORT_FIELDS
 
 D_REGION_AUTHORITY = TableSpec(
     "d_region_authority",
@@ -50,6 +61,29 @@ F_RIDES = TableSpec(
 DIMENSIONS = (D_REGION_AUTHORITY, D_TIME, D_ROAD, D_VEHICLE_TYPE, D_WEATHER)
 STAR_TABLES = (*DIMENSIONS, F_RIDES)
 
+# The dimensions from which the facts take ids.
+FACT_DIMENSIONS = (D_ROAD, D_VEHICLE_TYPE, D_WEATHER)
+
+_COUNT_FIELDS = fields(LongType(), "count_time") + [
+    COUNTS[name] for name in (*OBSERVATION, "year", AUTHORITY, *ROAD_COLUMNS, *VEHICLE_COLUMNS)
+]
+
+# What the facts were made from and by which rules, so that an update can rank the counts again.
+# A report waits until some line brings its description into the weather dimension.
+DELIVERED_COUNTS = TableSpec("delivered_counts", StructType(_COUNT_FIELDS), "count_time")
+RECEIVED_REVISIONS = TableSpec(
+    "received_revisions", StructType(REVISION_HEADER + _COUNT_FIELDS), "count_time"
+)
+USABLE_REPORTS = TableSpec(
+    "usable_reports", StructType(REPORT_FIELDS + fields(LongType(), "d_weather_id")), "weather_time"
+)
+WAITING_REPORTS = TableSpec("waiting_reports", StructType(REPORT_FIELDS))
+FACT_RULES = TableSpec(
+    "fact_rules",
+    StructType(fields(LongType(), "tolerance") + fields(BooleanType(), "partial_roads")),
+)
+FACT_SOURCES = (FACT_RULES, DELIVERED_COUNTS, RECEIVED_REVISIONS, USABLE_REPORTS, WAITING_REPORTS)
+
 # The tables that the current full load has finished, and in which of its runs.
 LOAD_LOG = TableSpec(
     "load_log",
@@ -103,8 +137,13 @@ class Star:
         return self.database.table(F_RIDES)
 
     def drop(self) -> None:
-        """Drop those of the six tables that exist, after the record of their load."""
-        for spec in (LOAD_LOG, *STAR_TABLES):
+        """Drop those of the six tables that exist, after the records of their load and sources."""
+        for spec in (LOAD_LOG, *FACT_SOURCES, *STAR_TABLES):
+            Table(self.database, spec).drop()
+
+    def drop_sources(self) -> None:
+        """Drop the stored counts and reports of facts that are about to be loaded anew."""
+        for spec in FACT_SOURCES:
             Table(self.database, spec).drop()
 
     def rebuild(self) -> None:
@@ -113,18 +152,33 @@ class Star:
         for spec in STAR_TABLES:
             self.database.table(spec)
 
+    def require_dimensions(self) -> None:
+        """Fail unless the dimensions from which the facts take ids have been loaded."""
+        tables = map(self.database.table, FACT_DIMENSIONS)
+        if missing := [table.name for table in tables if table.is_blank()]:
+            raise RuntimeError(f"the facts need {', '.join(missing)} to be loaded first")
+
     def labelled(self, facts: DataFrame | None = None) -> DataFrame:
         """The stored facts, or the given ones, with road and weather ids replaced by their text."""
         facts = self.rides.read() if facts is None else facts
         further = [name for name in facts.columns if name not in F_RIDES.schema.names]
         return (
-            facts.join(self.roads.read(), "d_road_id")
-            .join(self.weather.read(), "d_weather_id")
+            join_skewed(facts, self.weather.read(), ["d_weather_id"])
+            .join(self.roads.read(), "d_road_id")
             .select(*LABELLED_FACT_COLUMNS, *further)
         )
 
-    def named_facts(self) -> DataFrame:
-        """The labelled facts with their `vehicle_type` by name, as the reports take them."""
-        types = self.vehicle_types.read().groupBy("d_vehicle_type_id")
-        names = types.agg(F.min("name").alias("vehicle_type"))
-        return self.labelled(self.rides.read().join(names, "d_vehicle_type_id"))
+    def named_facts(self, periods: Collection[int] | None = None) -> DataFrame:
+        """The labelled facts of some periods, or of all, with their `vehicle_type` by name."""
+        names = vehicle_type_ids(self.vehicle_types.read())
+        named = self.labelled(self.rides.read(periods)).join(names, "d_vehicle_type_id")
+        return named.select(*LABELLED_FACT_COLUMNS, "vehicle_type")
+
+
+def vehicle_type_ids(dimension: DataFrame) -> DataFrame:
+    """The id of each `vehicle_type` that facts can have: at most eleven rows, to be broadcast."""
+    return F.broadcast(
+        dimension.where(f"name IN {VEHICLE_COLUMNS}")
+        .groupBy(F.col("name").alias("vehicle_type"))
+        .agg(F.min("d_vehicle_type_id").alias("d_vehicle_type_id"))
+    )

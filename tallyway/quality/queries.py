@@ -1,5 +1,7 @@
 """The quality jobs, run on an archive folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.quality import (
@@ -15,6 +17,7 @@ from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import OBSERVATION
 from tallyway.sources import file_lines
 from tallyway.sources.archive import Archive
+from tallyway.sources.catalog import Database
 from tallyway.sources.input_folder import COUNT_FILES
 
 
@@ -25,31 +28,31 @@ def ingest_count_files(spark: SparkSession, sf_dir: str) -> DataFrame:
         folder = scratch.path("delivery")
         file_lines.write_files(archive.count_file_lines(), folder)
         lines = file_lines.read_files(scratch, folder, COUNT_FILES)
-        return count_files.ingest(archive.temporary_database(), lines).read()
+        return count_files.ingest(Database.temporary(spark), lines).read()
 
 
 def quarantine_count_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store every line of the raw count files that cannot be loaded, with its place and reason."""
-    archive = Archive(spark, sf_dir).on_all_cores()
-    return count_files.quarantine(archive.temporary_database(), archive.count_file_lines()).read()
+    archive = Archive(spark, sf_dir)
+    return count_files.quarantine(Database.temporary(spark), archive.count_file_lines()).read()
 
 
 def infer_count_file_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The type that each column has in each raw count file, and whether it has drifted."""
-    return count_files.infer_types(Archive(spark, sf_dir).on_all_cores().count_file_lines())
+    return count_files.infer_types(Archive(spark, sf_dir).count_file_lines())
 
 
 def validate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sort the counts into a clean table and a quarantine, and list every broken rule."""
     archive = Archive(spark, sf_dir)
-    database = archive.temporary_database()
+    database = Database.temporary(spark)
     _, quarantined = validation.validate(database, archive.counts(), archive.authorities())
     return quarantined.read().selectExpr(*OBSERVATION, "explode(rules) AS rule")
 
 
 def standardise_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All count rows with tidy codes, times, lengths and totals, and the repairs that each took."""
-    return repairs.standardise(Archive(spark, sf_dir).on_all_cores().counts())
+    return repairs.standardise(Archive(spark, sf_dir).counts())
 
 
 def deduplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def deduplicate_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_count_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nulls, distinct values, the heaviest value and the range of each count column."""
-    return profiling.profile_columns(Archive(spark, sf_dir).on_all_cores().counts())
+    return profiling.profile_columns(Archive(spark, sf_dir).counts())
 
 
 def sample_surveys_for_audit(spark: SparkSession, sf_dir: str, seed: int = 42) -> DataFrame:
@@ -67,6 +70,6 @@ def sample_surveys_for_audit(spark: SparkSession, sf_dir: str, seed: int = 42) -
     return sampling.audit_sample(Archive(spark, sf_dir).counts(), seed=seed)
 
 
-def overdue_count_points(spark: SparkSession, sf_dir: str) -> DataFrame:
+def overdue_count_points(spark: SparkSession, sf_dir: str, today: date | None = None) -> DataFrame:
     """The count points that are due for a new count, for planning the next survey season."""
-    return schedule.overdue_points(Archive(spark, sf_dir).counts())
+    return schedule.overdue_points(Archive(spark, sf_dir).counts(), today)

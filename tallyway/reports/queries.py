@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyway.plans.dimensions import region_authorities
-from tallyway.plans.facts import labelled_road_hours, named_facts
-from tallyway.reports import count_reports, coverage, star_reports
+from tallyway.plans.facts import labelled_road_hours
+from tallyway.reports import count_reports, coverage, star_reports, wear
+from tallyway.reports.fact_totals import WideFacts
 from tallyway.sources.archive import Archive
+from tallyway.sources.catalog import Database
 
 
 def pivot_facts_by_vehicle(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def vehicle_mix_by_region(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def pavement_wear_by_road(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The load that buses and lorries put on each road segment, for planning resurfacing."""
-    return star_reports.pavement_wear(_facts(spark, sf_dir))
+    return wear.pavement_wear(Archive(spark, sf_dir).counts())
 
 
 def vehicle_km_by_authority(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -71,14 +73,14 @@ def approx_heaviest_roads(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_survey_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store sketches of the counts, and estimate count points and survey days from them."""
     archive = Archive(spark, sf_dir)
-    sketches = archive.temporary_database().table(coverage.COVERAGE_SKETCHES)
+    sketches = Database.temporary(spark).table(coverage.COVERAGE_SKETCHES)
     sketches.append(coverage.sketch_delivery(archive.counts()))
     return coverage.estimate_coverage(sketches.read())
 
 
-def _facts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def _facts(spark: SparkSession, sf_dir: str) -> WideFacts:
     archive = Archive(spark, sf_dir)
-    return named_facts(labelled_road_hours(archive.counts(), archive.weather_lines()))
+    return WideFacts(labelled_road_hours(archive.counts(), archive.weather_lines()))
 
 
 def _geography(spark: SparkSession, sf_dir: str) -> DataFrame:

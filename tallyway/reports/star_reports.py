@@ -1,52 +1,35 @@
-"""Reports over the facts.
+"""Reports over the facts, be they stored or computed from the inputs.
 
-They take facts with their labels, as `Star.named_facts` reads them from a loaded star and
-`plans.facts.named_facts` computes them from the inputs. Null and negative counts are left out.
-Calendar fields come from `d_time_id` itself and each authority has one region, because joining
-the dimensions would count a fact twice wherever they repeat a key.
+Null and negative counts are left out. Calendar fields come from `d_time_id` itself and each
+authority has one region, because joining the dimensions would count a fact twice wherever they
+repeat a key.
 
 Each report first sums the facts to its finest grain; subtotals, shares and ranks work on that.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyway.functions.clock import day_of_week, utc_date, utc_hour
-from tallyway.functions.measures import usable
 from tallyway.operators.ranking import top_per_group
+from tallyway.reports.fact_totals import Facts
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, VEHICLE_COLUMNS
 
 TOTALS = ("fact_rows", "vehicle_total")
 
-# Typical wear of one vehicle in standard axles of 80 kN. Lighter vehicles cause next to none.
-WEAR_FACTORS = {
-    "buses_and_coaches": 2.6,
-    "hgvs_2_rigid_axle": 0.4,
-    "hgvs_3_rigid_axle": 2.3,
-    "hgvs_4_or_more_rigid_axle": 3.0,
-    "hgvs_3_or_4_articulated_axle": 1.7,
-    "hgvs_5_articulated_axle": 2.9,
-    "hgvs_6_articulated_axle": 3.7,
-}
-
 
-def by_vehicle_type(facts: DataFrame) -> DataFrame:
+def by_vehicle_type(facts: Facts) -> DataFrame:
     """Per authority and year, the road hours and one column of traffic per vehicle type."""
-    per_type = facts.groupBy(AUTHORITY, _year(), "vehicle_type").agg(
-        F.count("*").alias("road_hours"), F.sum(usable("vehicle_count")).alias("total")
-    )
     return (
-        per_type.groupBy(AUTHORITY, "year", "road_hours")
+        facts.totals(AUTHORITY, "year", "vehicle_type")
+        .groupBy(AUTHORITY, "year", F.col("all_facts").alias("road_hours"))
         .pivot("vehicle_type", list(VEHICLE_COLUMNS))
-        .sum("total")
+        .sum("vehicle_total")
     )
 
 
-def regional_rollup(facts: DataFrame, geography: DataFrame) -> DataFrame:
+def regional_rollup(facts: Facts, geography: DataFrame) -> DataFrame:
     """Traffic by year, region and authority (level 0), up to the grand total (level 3)."""
-    finest = _with_region(_totals(facts, _year(), AUTHORITY), geography)
+    finest = _with_region(_totals(facts, "year", AUTHORITY), geography)
     return (
         finest.rollup("year", "region_name", AUTHORITY)
         .agg(F.bit_count(F.grouping_id()).alias("level"), *_summed_totals())
@@ -54,7 +37,7 @@ def regional_rollup(facts: DataFrame, geography: DataFrame) -> DataFrame:
     )
 
 
-def weather_cube(facts: DataFrame) -> DataFrame:
+def weather_cube(facts: Facts) -> DataFrame:
     """Traffic by every subset of weather, road category and vehicle type.
 
     `level` has a bit for each of the three that is summed over: 4, 2 and 1 in that order.
@@ -68,11 +51,10 @@ def weather_cube(facts: DataFrame) -> DataFrame:
     )
 
 
-def weekly_profile(facts: DataFrame) -> DataFrame:
+def weekly_profile(facts: Facts) -> DataFrame:
     """Mean traffic by day of week and hour, also relative to its road category and vehicle type."""
     series = ("road_category", "vehicle_type")
-    weekday = day_of_week(utc_date("d_time_id")).alias("dayofweek")
-    cells = _totals(facts, *series, weekday, utc_hour("d_time_id").alias("hour"))
+    cells = _totals(facts, *series, "dayofweek", "hour")
     week = Window.partitionBy(*series)
     mean = F.col("vehicle_total") / F.col("fact_rows")
     weekly_mean = F.sum("vehicle_total").over(week) / F.sum("fact_rows").over(week)
@@ -81,10 +63,11 @@ def weekly_profile(facts: DataFrame) -> DataFrame:
     ).drop("vehicle_total")
 
 
-def busiest_roads(facts: DataFrame, geography: DataFrame, limit: int = 10) -> DataFrame:
+def busiest_roads(facts: Facts, geography: DataFrame, limit: int = 10) -> DataFrame:
     """Per region and year, the `limit` road segments with the most vehicles per counted hour."""
-    road_hours = _with_region(_totals(facts, "d_time_id", *ROAD_COLUMNS, AUTHORITY), geography)
-    segments = road_hours.groupBy("region_name", _year(), *ROAD_COLUMNS).agg(
+    grain = ("year", "d_time_id", *ROAD_COLUMNS, AUTHORITY)
+    road_hours = _with_region(_totals(facts, *grain), geography)
+    segments = road_hours.groupBy("region_name", "year", *ROAD_COLUMNS).agg(
         F.expr("count(*) AS hours_counted"),
         F.expr("sum(vehicle_total) AS vehicle_total"),
         F.expr("sum(vehicle_total) / count(*) AS vehicles_per_hour"),
@@ -94,10 +77,10 @@ def busiest_roads(facts: DataFrame, geography: DataFrame, limit: int = 10) -> Da
     return ranked.select(*group, "rank", *segments.columns[len(group) :])
 
 
-def vehicle_mix(facts: DataFrame, geography: DataFrame) -> DataFrame:
+def vehicle_mix(facts: Facts, geography: DataFrame) -> DataFrame:
     """Each vehicle type's share of a region's traffic in a year, and in the year before."""
     totals = (
-        _with_region(_totals(facts, AUTHORITY, _year(), "vehicle_type"), geography)
+        _with_region(_totals(facts, AUTHORITY, "year", "vehicle_type"), geography)
         .groupBy("region_name", "year", "vehicle_type")
         .agg(F.sum("vehicle_total").alias("vehicle_total"))
     )
@@ -108,37 +91,8 @@ def vehicle_mix(facts: DataFrame, geography: DataFrame) -> DataFrame:
     )
 
 
-def pavement_wear(facts: DataFrame, factors: Mapping[str, float] = WEAR_FACTORS) -> DataFrame:
-    """Per road segment and year, the heavy vehicles and their standard axles in a mean hour.
-
-    Each vehicle type is averaged over the hours in which it has a count, so a missing count does
-    not pass for zero. `hours_counted` is the most that any type has.
-    """
-    factor = F.coalesce(
-        *(F.when(F.col("vehicle_type") == name, wear) for name, wear in factors.items())
-    )
-    heavy = facts.where(F.col("vehicle_type").isin(list(factors)))
-    per_hour = F.col("vehicle_total") / F.col("fact_rows")
-    return (
-        _totals(heavy, *ROAD_COLUMNS, _year(), "vehicle_type")
-        .groupBy(*ROAD_COLUMNS, "year")
-        .agg(
-            F.max("fact_rows").alias("hours_counted"),
-            F.sum(per_hour).alias("heavy_vehicles_per_hour"),
-            F.sum(per_hour * factor).alias("standard_axles_per_hour"),
-        )
-    )
-
-
-def _year() -> Column:
-    return F.year(utc_date("d_time_id")).alias("year")
-
-
-def _totals(facts: DataFrame, *grain: Column | str) -> DataFrame:
-    counted = facts.where("vehicle_count >= 0").groupBy(*grain)
-    return counted.agg(
-        F.count("*").alias("fact_rows"), F.sum("vehicle_count").alias("vehicle_total")
-    )
+def _totals(facts: Facts, *grain: str) -> DataFrame:
+    return facts.totals(*grain).where("fact_rows > 0").drop("all_facts")
 
 
 def _summed_totals() -> list[Column]:

@@ -24,13 +24,13 @@ class ClusterPath:
     def parent(self) -> ClusterPath:
         return ClusterPath(self._spark, self.uri.rpartition("/")[0])
 
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def size(self) -> int:
-        """Bytes in this file or below this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def glob(self, pattern: str) -> list[ClusterPath]:
         """The entries of this folder that match the pattern, in name order."""
         found = self._fs.globStatus((self / pattern)._path) or []
@@ -41,6 +41,10 @@ class ClusterPath:
         """Whether any entry of this folder matches the pattern."""
         return bool(self._fs.globStatus((self / pattern)._path))
 
+    def partitions(self, column: str) -> list[int]:
+        """The values of an integer partition column, from the names of this folder's entries."""
+        return sorted(int(entry.name.partition("=")[2]) for entry in self.glob(f"{column}=*"))
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 

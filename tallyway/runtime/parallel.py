@@ -9,12 +9,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+ACTIONS_AT_ONCE = 16
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Submit the actions at once and return their results in order.
+    """Run the actions side by side and return their results in order.
 
     All actions end before the first failure is raised, so none is left writing.
     """
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -76,11 +76,18 @@ COUNTS = StructType(
 )
 COUNT_COLUMNS = tuple(COUNTS.names)
 
-REVISIONS = StructType(
+REVISION_HEADER = (
     fields(LongType(), "revision_id")
     + fields(TimestampNTZType(), "received_at")
     + fields(BooleanType(), "withdrawn")
-    + COUNTS.fields
+)
+REVISIONS = StructType(REVISION_HEADER + COUNTS.fields)
+
+# Daily totals over all directions, from the few count points that have a permanent counter.
+PERMANENT_COUNTS = StructType(
+    fields(LongType(), "count_point_id")
+    + fields(TimestampNTZType(), "count_date")
+    + fields(IntegerType(), "hours_recorded", *VEHICLE_COLUMNS)
 )
 
 AUTHORITIES = StructType(

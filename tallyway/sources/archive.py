@@ -6,13 +6,9 @@ from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyway import schemas
-from tallyway.runtime.files import ClusterPath
-from tallyway.sources.catalog import Database
 from tallyway.sources.input_folder import INPUT_KINDS, InputFolder, write_input_folder
-from tallyway.sources.periods import Period
 
 ARCHIVE_TABLES = {
     "traffic_counts": schemas.COUNTS,
@@ -22,11 +18,9 @@ ARCHIVE_TABLES = {
     "count_file_lines": schemas.FILE_LINES,
     "count_revisions": schemas.REVISIONS,
     "late_weather_lines": schemas.WEATHER_LINES,
+    "permanent_counts": schemas.PERMANENT_COUNTS,
 }
 
-# Below this size a Parquet file is a row group or two, and keeps only as many cores busy.
-SMALL_TABLE_BYTES = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class Archive:
@@ -34,11 +28,10 @@ class Archive:
 
     spark: SparkSession
     folder: str
-    spread_small_tables: bool = False
     check_columns: bool = False
 
     def counts(self) -> DataFrame:
-        return self._read("traffic_counts", self.spread_small_tables)
+        return self._read("traffic_counts")
 
     def weather_lines(self) -> DataFrame:
         return self._read("weather_lines")
@@ -50,7 +43,7 @@ class Archive:
         return self._read("traffic_regions")
 
     def count_file_lines(self) -> DataFrame:
-        return self._read("count_file_lines", self.spread_small_tables)
+        return self._read("count_file_lines")
 
     def revisions(self) -> DataFrame:
         return self._read("count_revisions")
@@ -58,37 +51,19 @@ class Archive:
     def late_weather_lines(self) -> DataFrame:
         return self._read("late_weather_lines")
 
-    def on_all_cores(self) -> Archive:
-        """This archive for jobs that work on whole count rows: small tables are dealt out first.
-
-        Larger tables have splits enough and are not shuffled.
-        """
-        return replace(self, spread_small_tables=True)
+    def permanent_counts(self) -> DataFrame:
+        return self._read("permanent_counts")
 
     def lay_out(self, folder: str, kinds: Collection[str] = tuple(INPUT_KINDS)) -> InputFolder:
         """Write the named inputs as the files of a delivery.
 
         A table that lacks a column fails, since the files would pass that off as all null.
         """
-        source = replace(self.on_all_cores(), check_columns=True)
+        source = replace(self, check_columns=True)
         return write_input_folder(self.spark, source, folder, kinds)
 
-    def temporary_database(self) -> Database:
-        """An empty database for results from this archive, partitioned to suit its size."""
-        counts = self._path("traffic_counts")
-        size = counts.size() if counts.exists() else 0
-        return Database.temporary(self.spark, Period.suited_to(size))
-
-    def _path(self, table: str) -> ClusterPath:
-        return ClusterPath(self.spark, f"{self.folder}/{table}.parquet")
-
-    def _read(self, table: str, spread: bool = False) -> DataFrame:
-        path, schema = self._path(table), ARCHIVE_TABLES[table]
+    def _read(self, table: str) -> DataFrame:
+        path, schema = f"{self.folder}/{table}.parquet", ARCHIVE_TABLES[table]
         if self.check_columns:
-            schemas.require_columns(schema, self.spark.read.parquet(path.uri).columns, path.uri)
-        rows = self.spark.read.schema(schema).parquet(path.uri)
-        if spread and path.size() < SMALL_TABLE_BYTES:
-            # Stretches of neighbouring rows are even whatever the keys, and the same in any retry.
-            stretch = F.expr("_metadata.row_index DIV 128")
-            return rows.repartition(self.spark.sparkContext.defaultParallelism, stretch)
-        return rows
+            schemas.require_columns(schema, self.spark.read.parquet(path).columns, path)
+        return self.spark.read.schema(schema).parquet(path)

@@ -8,6 +8,7 @@ import logging
 import uuid
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tallyway.functions.clock import utc_date
-from tallyway.operators.joins import absent_from, present_in
+from tallyway.operators.joins import join_null_safe, join_skewed, present_in
 from tallyway.runtime.files import ClusterPath, OwnFolder
 from tallyway.runtime.metrics import measure_while
+from tallyway.runtime.parallel import run_together
 from tallyway.runtime.scratch import Scratch
 from tallyway.sources.constants import constant_rows
-from tallyway.sources.periods import PERIOD, Period
+from tallyway.sources.periods import DEFAULT_PERIOD, PERIOD, Period
 
 logger = logging.getLogger(__name__)
 
@@ -33,7 +35,9 @@ PERIOD_BUCKETS = 1021
 # ORC builds its dictionaries a fifth faster with a hash table than with its default tree.
 ORC_OPTIONS = {"orc.dictionary.implementation": "hash"}
 
+# The note of a rewrite, named after how far that has come.
 _PENDING = "pending.json"
+_EMPTIED = "emptied.json"
 _APPLIED = "applied.json"
 
 
@@ -42,12 +46,14 @@ class TableSpec:
     """A table's name and columns.
 
     With a `time_column` (a date, a timestamp or epoch seconds), the table is partitioned by the
-    period in which that column falls.
+    period in which that column falls. `hot_keys` says that any number of rows may share the keys
+    of a merge.
     """
 
     name: str
     schema: StructType
     time_column: str | None = None
+    hot_keys: bool = False
 
 
 class Database:
@@ -62,7 +68,7 @@ class Database:
         spark: SparkSession,
         name: str = "dw",
         location: str | None = None,
-        period: Period = Period.MONTH,
+        period: Period = DEFAULT_PERIOD,
     ):
         if not name.isidentifier():
             raise ValueError(f"not a database name: {name!r}")
@@ -81,7 +87,7 @@ class Database:
         self.period = Period(stored_period.read_text())
 
     @classmethod
-    def temporary(cls, spark: SparkSession, period: Period = Period.YEAR) -> Database:
+    def temporary(cls, spark: SparkSession, period: Period = DEFAULT_PERIOD) -> Database:
         """An empty database that lasts as long as the application."""
         name = f"scratch_{uuid.uuid4().hex}"
         location = Scratch.until_exit(spark).folder.uri
@@ -105,6 +111,7 @@ class Table:
     """One table of a `Database`. Any number of jobs may read it, but only one may write."""
 
     def __init__(self, database: Database, spec: TableSpec):
+        self.database = database
         self.spark = database.spark
         self.spec = spec
         self.name = f"{database.name}.{spec.name}"
@@ -143,7 +150,9 @@ class Table:
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some periods."""
         rows = self.spark.table(self.name)
-        if periods is not None and self.spec.time_column:
+        if isinstance(periods, range) and self.spec.time_column:
+            rows = rows.where(F.col(PERIOD).between(periods.start, periods.stop - 1))
+        elif periods is not None and self.spec.time_column:
             rows = rows.where(F.expr(f"{PERIOD} IN ({', '.join(map(str, periods)) or 'NULL'})"))
         return rows.drop(PERIOD)
 
@@ -191,8 +200,7 @@ class Table:
         Stored rows are sifted by a hash first, so only those that may be repeats are compared.
         """
         self._recover()
-        typed = (f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.spec.schema)
-        rows = rows.selectExpr(*typed)
+        rows = self._typed(rows)
         if self.is_blank():
             self.append(rows.distinct())
             return
@@ -212,10 +220,19 @@ class Table:
         return not self._folder.holds("[^_.]*")
 
     def clear(self) -> None:
-        """Leave the table without rows."""
+        """Leave the table blank."""
         self._recover()
-        if not self.is_blank():
-            self._overwrite(self._in_table_order(self._no_rows()), "static")
+        if self.is_blank():
+            return
+        if self.spec.time_column:
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static')"
+                " SELECT * FROM {rows}",
+                rows=self._in_table_order(self._no_rows()),
+            )
+        else:
+            self._empty(self._folder)
+            self.spark.catalog.refreshTable(self.name)
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share `keys` with a change by the changes themselves.
@@ -248,13 +265,16 @@ class Table:
         periods is rewritten whole.
         """
         self._recover()
-        keys = outgoing.columns
+        keys, outgoing = outgoing.columns, outgoing.distinct()
         losing = set() if self.is_blank() else set(periods)
         if losing and self.spec.time_column:
-            losing = self.periods_of(present_in(self.read(periods), outgoing, keys))
+            stored = self.read(periods).select(*keys)
+            stored = stored.distinct() if self.spec.hot_keys else stored
+            losing = self.periods_of(present_in(stored, outgoing, keys))
         incoming, in_losing = incoming.selectExpr(*self.columns), self.period().isin(list(losing))
         if losing:
-            survivors = absent_from(self.read(losing), outgoing, keys)
+            join = join_skewed if self.spec.hot_keys else join_null_safe
+            survivors = join(self.read(losing), outgoing, keys, "left_anti")
             self.rewrite(survivors.unionByName(incoming.where(in_losing)), losing)
         if set(periods) - losing:
             self.append(incoming.where(~in_losing), arranged)
@@ -262,22 +282,19 @@ class Table:
     def rewrite(self, rows: DataFrame, periods: Collection[int]) -> None:
         """Make `rows`, which may be computed from the table, the whole content of `periods`.
 
-        Spark's overwrite can be cut off between removing old files and moving new ones in. So the
-        rows are staged first, and a note beside them lets a later run repeat the overwrite. The
-        note lists the periods that end up without rows, as an overwrite would pass those by.
+        An overwrite can be cut off between removing old files and moving new ones in. So the new
+        files are first written beside the table, once. A note then tracks the emptying of the
+        periods and the moving in of the files, and lets a later run complete either.
         """
         self._recover()
         logger.info("rewriting %d periods of %s", len(periods), self.name)
         staging = OwnFolder(self.spark, self._journal.uri, "rewrite")
-        found = measure_while(
-            lambda staged: staged.write.parquet((staging / "rows").uri),
-            rows.selectExpr(*self.columns),
-            {"periods": F.collect_set(self.period())},
-        )
-        if strays := set(found["periods"]) - set(periods):
+        staged = self.arrange(self._typed(rows)).withColumn(PERIOD, self.period())
+        staged.write.options(**ORC_OPTIONS).partitionBy(PERIOD).orc((staging / "rows").uri)
+        if strays := set((staging / "rows").partitions(PERIOD)) - set(periods):
             staging.remove()
             raise ValueError(f"rows for {self.name} lie in other periods: {sorted(strays)}")
-        (staging / _PENDING).write_text(json.dumps(sorted(set(periods) - set(found["periods"]))))
+        (staging / _PENDING).write_text(json.dumps(sorted(periods)))
         self._apply(staging)
         staging.remove()
 
@@ -287,25 +304,39 @@ class Table:
         self.rewrite(rows, self.periods_of(rows))
 
     def _recover(self) -> None:
-        for note in self._journal.glob(f"rewrite-*/{_PENDING}"):
+        for note in self._journal.glob(f"rewrite-*/{{{_PENDING},{_EMPTIED}}}"):
             logger.warning("completing a rewrite of %s that was cut off", self.name)
             self._apply(note.parent)
 
     def _apply(self, staging: ClusterPath) -> None:
-        rows = self.spark.read.schema(self.spec.schema).parquet((staging / "rows").uri)
-        self._overwrite(self._in_table_order(self.arrange(rows)), "dynamic")
-        note = staging / _PENDING
-        if self.spec.time_column:
-            for emptied in json.loads(note.read_text()):
-                self._overwrite(self._no_rows(), "static", f"PARTITION ({PERIOD} = {emptied})")
-        note.move_to(staging / _APPLIED)
+        if (note := staging / _PENDING).exists():
+            folders = filter(ClusterPath.exists, map(self._folder_of, json.loads(note.read_text())))
+            run_together(self.spark, *(partial(self._empty, folder) for folder in folders))
+            note.move_to(staging / _EMPTIED)
+
+        filled = (staging / "rows").partitions(PERIOD)
+        for period in filled:
+            target = self._folder_of(period)
+            target.make_folder()
+            for file in staging.glob(f"rows/{PERIOD}={period}/part-*"):
+                file.move_to(target / file.name)
+        if filled and self.spec.time_column:
+            partitions = " ".join(f"PARTITION ({PERIOD} = {period})" for period in filled)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.spark.catalog.refreshTable(self.name)
+        (staging / _EMPTIED).move_to(staging / _APPLIED)
 
-    def _overwrite(self, rows: DataFrame, mode: str, partition: str = "") -> None:
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = '{mode}') {partition}"
-            " SELECT * FROM {rows}",
-            rows=rows,
-        )
+    def _empty(self, folder: ClusterPath) -> None:
+        """Overwrite a folder of the table with no rows. Being partitioned, they make no file."""
+        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value LIMIT 0").write.partitionBy("part")
+        nothing.mode("overwrite").option("partitionOverwriteMode", "static").orc(folder.uri)
+
+    def _folder_of(self, period: int) -> ClusterPath:
+        return self._folder / f"{PERIOD}={period}" if self.spec.time_column else self._folder
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        schema = self.spec.schema
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in schema))
 
     def _date(self, time: str | None = None) -> Column:
         column = self.spec.schema[self.spec.time_column]

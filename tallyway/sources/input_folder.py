@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property, partial
+from itertools import compress
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,16 @@ INPUT_KINDS = {
     "regions": REGION_FILES,
 }
 
+CSV_KINDS = {
+    "counts": COUNT_FILES,
+    "authorities": AUTHORITY_FILES,
+    "regions": REGION_FILES,
+    "revisions": REVISION_FILES,
+}
+
+# Written CSV files hold no more rows than this, as one with a line break is read by one task.
+ROWS_PER_FILE = 1_000_000
+
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -60,13 +71,13 @@ class InputFolder:
 
     CSV columns are found by their header names, so their order is free and further columns are
     ignored, but all files of a kind must agree. A missing column fails the read; a value that
-    does not fit its type becomes null. Set `multiline` only if quoted values hold line breaks,
-    since such files cannot be split between tasks.
+    does not fit its type becomes null. `multiline` names the kinds of file, such as "counts",
+    whose quoted values hold line breaks; those cannot be split between tasks.
     """
 
     spark: SparkSession
     folder: str
-    multiline: bool = False
+    multiline: Collection[str] = ()
 
     def counts(self) -> DataFrame:
         return self._counts
@@ -75,22 +86,26 @@ class InputFolder:
         return self.spark.read.text(f"{self.folder}/{WEATHER_FILE}")
 
     def authorities(self) -> DataFrame:
-        return self._read_csv(AUTHORITY_FILES, schemas.AUTHORITIES)
+        return self._read_csv("authorities", schemas.AUTHORITIES)
 
     def regions(self) -> DataFrame:
-        return self._read_csv(REGION_FILES, schemas.REGIONS)
+        return self._read_csv("regions", schemas.REGIONS)
 
     def revisions(self) -> DataFrame:
-        return self._read_csv(REVISION_FILES, schemas.REVISIONS)
+        return self._read_csv("revisions", schemas.REVISIONS)
+
+    def require_counts(self) -> None:
+        """Fail unless the folder holds count files with all columns."""
+        self.counts()
 
     @cached_property
     def _counts(self) -> DataFrame:
         """Listed once, so that the facts see the same files as the dimensions before them."""
-        return self._read_csv(COUNT_FILES, schemas.COUNTS)
+        return self._read_csv("counts", schemas.COUNTS)
 
-    def _read_csv(self, pattern: str, schema: StructType) -> DataFrame:
-        path = f"{self.folder}/{pattern}"
-        options = csv_read_options(self.multiline)
+    def _read_csv(self, kind: str, schema: StructType) -> DataFrame:
+        path = f"{self.folder}/{CSV_KINDS[kind]}"
+        options = csv_read_options(kind in self.multiline)
         header = self.spark.read.options(**options).csv(path).columns
         found = {name.lower(): name for name in header}
         schemas.require_columns(schema, found, path)
@@ -112,7 +127,7 @@ def csv_read_options(multiline: bool = False) -> dict[str, object]:
     }
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> bool:
+def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> bool:
     """Write CSV that reads back unchanged, and tell whether that takes the multiline reader."""
     text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     text = f"concat_ws('', {', '.join(text_columns)})"
@@ -142,4 +157,4 @@ def write_input_folder(
     if unknown := set(kinds) - set(INPUT_KINDS):
         raise ValueError(f"unknown inputs: {sorted(unknown)}")
     line_breaks = run_together(spark, *(partial(write, kind) for kind in kinds))
-    return InputFolder(spark, folder, multiline=any(line_breaks))
+    return InputFolder(spark, folder, multiline=tuple(compress(kinds, line_breaks)))

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 PERIOD = "period"
 
-_GIB = 2**30
-
 
 class Period(Enum):
     """Partitions are numbered 2023, 202307 or 20230715; rows without a date go to 0."""
@@ -19,13 +17,6 @@ class Period(Enum):
     MONTH = "month"
     DAY = "day"
 
-    @classmethod
-    def suited_to(cls, input_bytes: int) -> Period:
-        """A length that keeps partitions of several years' data worth a file, yet cheap to redo."""
-        if input_bytes < 4 * _GIB:
-            return cls.YEAR
-        return cls.MONTH if input_bytes < 512 * _GIB else cls.DAY
-
     def number(self, date: Column) -> Column:
         """The number of the period in which `date` falls."""
         number = F.year(date).cast("long")
@@ -34,3 +25,11 @@ class Period(Enum):
         if self is Period.DAY:
             number = number * 100 + F.dayofmonth(date)
         return F.coalesce(number, F.lit(0))
+
+    def numbers_in(self, year: int) -> range:
+        """A range that holds the numbers of a year's periods, and of no others."""
+        width = {Period.YEAR: 1, Period.MONTH: 100, Period.DAY: 10_000}[self]
+        return range(year * width, (year + 1) * width)
+
+
+DEFAULT_PERIOD = Period.MONTH

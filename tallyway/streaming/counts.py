@@ -11,10 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StringType, StructType
 
 from tallyway.functions.clock import count_time
-from tallyway.plans.facts import LOADED_COLUMNS
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.star import F_RIDES
-from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import AUTHORITY, COUNTS, fields
 from tallyway.sources.catalog import TableSpec
 from tallyway.streaming.sink import Sink
@@ -40,12 +38,7 @@ def ingest_distinct(sink: Sink, counts: DataFrame) -> list[StreamingQuery]:
 
 def maintain_facts(sink: Sink, counts: DataFrame, update: StarUpdate) -> list[StreamingQuery]:
     """Keep the star as a full load of all counts so far would leave it."""
-
-    def merge(batch: DataFrame, _: int) -> None:
-        with Scratch(sink.database.spark) as scratch:
-            update.merge_counts(scratch.keep(batch.select(*LOADED_COLUMNS)))
-
-    return [sink.for_each_batch(counts, F_RIDES.name, merge)]
+    return [sink.for_each_batch(counts, F_RIDES.name, lambda rows, _: update.add_delivery(rows))]
 
 
 def maintain_sliding_totals(

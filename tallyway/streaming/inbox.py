@@ -1,5 +1,6 @@
 """Streams of the files that land in a folder."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tallyway.schemas import COUNTS, REVISIONS
-from tallyway.sources.input_folder import COUNT_FILES, REVISION_FILES, csv_read_options
+from tallyway.sources.input_folder import CSV_KINDS, csv_read_options
 
 WEATHER_FILES = "weather*.txt"
 
@@ -16,19 +17,20 @@ WEATHER_FILES = "weather*.txt"
 class Inbox:
     """A folder into which whole files are moved. CSV columns must be in their declared order.
 
-    `bytes_per_batch` spreads a backlog over several batches; nothing is skipped.
+    `bytes_per_batch` spreads a backlog over several batches; nothing is skipped. `multiline` is as
+    in an `InputFolder`.
     """
 
     spark: SparkSession
     folder: str
-    multiline: bool = False
+    multiline: Collection[str] = ()
     bytes_per_batch: int = 64 * 2**30
 
     def counts(self) -> DataFrame:
-        return self._csv(COUNT_FILES, COUNTS)
+        return self._csv("counts", COUNTS)
 
     def revisions(self) -> DataFrame:
-        return self._csv(REVISION_FILES, REVISIONS)
+        return self._csv("revisions", REVISIONS)
 
     def weather_lines(self) -> DataFrame:
         return self._reader(WEATHER_FILES).text(self.folder)
@@ -36,9 +38,9 @@ class Inbox:
     def parquet(self, schema: StructType) -> DataFrame:
         return self._reader("*.parquet").schema(schema).parquet(self.folder)
 
-    def _csv(self, pattern: str, schema: StructType) -> DataFrame:
-        options = csv_read_options(self.multiline)
-        return self._reader(pattern).options(**options).schema(schema).csv(self.folder)
+    def _csv(self, kind: str, schema: StructType) -> DataFrame:
+        options = csv_read_options(kind in self.multiline)
+        return self._reader(CSV_KINDS[kind]).options(**options).schema(schema).csv(self.folder)
 
     def _reader(self, pattern: str) -> DataStreamReader:
         return self.spark.readStream.options(

@@ -12,6 +12,7 @@ from tallyway.plans.star import Star
 from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import AUTHORITY
 from tallyway.sources.archive import Archive
+from tallyway.sources.catalog import Database
 from tallyway.streaming import counts, weather
 from tallyway.streaming.replay import Feed, replay
 from tallyway.streaming.revisions import MonthlyTotals
@@ -35,7 +36,7 @@ def stream_rides_facts(spark: SparkSession, sf_dir: str) -> DataFrame:
     archive, sink = _archive_and_sink(spark, sf_dir)
     update = StarUpdate.prepare(Star(sink.database), archive.weather_lines())
     with Scratch(spark) as scratch:
-        feed = Feed.as_parquet(scratch, archive.counts().select(*LOADED_COLUMNS))
+        feed = Feed.as_parquet(scratch, archive.counts().select("count_point_id", *LOADED_COLUMNS))
         replay(lambda: counts.maintain_facts(sink, feed.stream, update), feed)
     return update.star.labelled()
 
@@ -82,4 +83,4 @@ def stream_revised_monthly_totals(spark: SparkSession, sf_dir: str) -> DataFrame
 
 def _archive_and_sink(spark: SparkSession, sf_dir: str) -> tuple[Archive, Sink]:
     archive = Archive(spark, sf_dir)
-    return archive, Sink(archive.temporary_database())
+    return archive, Sink(Database.temporary(spark))

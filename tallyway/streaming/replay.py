@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyway.runtime.files import ClusterPath
 from tallyway.runtime.scratch import Scratch
-from tallyway.sources.input_folder import COUNT_FILES, write_csv
+from tallyway.sources.input_folder import COUNT_FILES, ROWS_PER_FILE, write_csv
 from tallyway.streaming.inbox import Inbox
 from tallyway.streaming.sink import await_all
 
@@ -38,7 +38,7 @@ class Feed:
     def as_count_files(cls, scratch: Scratch, counts: DataFrame) -> Feed:
         held, inbox = _folders(scratch)
         multiline = write_csv(counts, held.uri, _rows_per_file(counts))
-        stream = Inbox(scratch.spark, inbox.uri, multiline).counts()
+        stream = Inbox(scratch.spark, inbox.uri, ["counts"] if multiline else []).counts()
         return cls(stream, held.glob("part-*"), inbox, COUNT_FILES)
 
     def land(self, instalment: int) -> None:
@@ -64,4 +64,4 @@ def _folders(scratch: Scratch) -> tuple[ClusterPath, ClusterPath]:
 
 def _rows_per_file(rows: DataFrame) -> int:
     """Few enough for every instalment to get files."""
-    return math.ceil(rows.count() / (2 * INSTALMENTS))
+    return min(math.ceil(rows.count() / (2 * INSTALMENTS)), ROWS_PER_FILE)

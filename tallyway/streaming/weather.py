@@ -3,29 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
 from tallyway.runtime.scratch import Scratch
-from tallyway.schemas import fields
+from tallyway.schemas import AUTHORITY, fields
 from tallyway.sources.catalog import Table, TableSpec
 from tallyway.streaming.sink import Sink
 from tallyway.weather.matching import (
     COUNTED_HOUR,
-    TOLERANCE,
     WEATHER_MATCHES,
     counted_hours,
     nearest_report,
+    read_near,
 )
-from tallyway.weather.parsing import REPORT_COLUMNS, parse_reports, read_lines
+from tallyway.weather.parsing import REPORT_COLUMNS, REPORT_FIELDS, parse_reports, read_lines
 
-_REPORT_FIELDS = (
-    fields(StringType(), "ons")
-    + fields(LongType(), "weather_time")
-    + fields(StringType(), "description")
-)
-DISTINCT_REPORTS = TableSpec("distinct_reports", StructType(_REPORT_FIELDS), "weather_time")
+DISTINCT_REPORTS = TableSpec("distinct_reports", StructType(REPORT_FIELDS), "weather_time")
 LATEST_WEATHER = TableSpec(
-    "latest_weather", StructType(_REPORT_FIELDS + fields(LongType(), "reports"))
+    "latest_weather", StructType(REPORT_FIELDS + fields(LongType(), "reports"))
 )
 STREAM_QUARANTINE = "weather_stream_quarantine"
 
@@ -72,26 +67,21 @@ def maintain_matches(sink: Sink, counts: DataFrame, lines: DataFrame) -> list[St
 def _revise(matches: Table, reports: Table, batch: DataFrame) -> None:
     """Store the batch's reports, then match its hours and the stored hours near it again.
 
-    Hours within the tolerance of the batch may change, and their reports lie within twice that.
+    Only the hours of the batch's own authorities and neighbouring days are looked at.
     """
-    time = "coalesce(count_time, weather_time)"
-    around = {
-        f"at{step}": F.collect_set(matches.period(f"({time} + {step * TOLERANCE})"))
-        for step in range(-2, 3)
-    }
     with Scratch(matches.spark) as scratch:
-        batch, periods = scratch.keep_measured(batch, **around)
-        near = {*periods["at-1"], *periods["at0"], *periods["at1"]}
+        batch = scratch.keep(batch)
         reports.append_unseen(batch.where("weather_time IS NOT NULL").select(*REPORT_COLUMNS))
 
+        news = batch.select(F.coalesce(AUTHORITY, "ons"), F.coalesce("count_time", "weather_time"))
         values = "struct(count_rows, weather_time, description)"
-        stored = matches.read_for_update(near).selectExpr(*COUNTED_HOUR, f"{values} AS stored")
-        hours = (
+        stored = read_near(scratch, matches, news).selectExpr(*COUNTED_HOUR, f"{values} AS stored")
+        hours = scratch.keep(
             batch.where("count_time IS NOT NULL")
             .select(*COUNTED_HOUR, "count_rows")
             .join(stored, list(COUNTED_HOUR), "full")
             .withColumn("count_rows", F.coalesce("count_rows", "stored.count_rows"))
         )
-        in_reach = reports.read(set().union(*periods.values()))
+        in_reach = read_near(scratch, reports, hours.select(*COUNTED_HOUR))
         revised = nearest_report().match(hours, in_reach).where(f"NOT stored <=> {values}")
         matches.merge(revised.drop("stored"), COUNTED_HOUR)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tallyway.functions.clock import DAY, HOUR, count_time
+from tallyway.functions.clock import DAY, HOUR, count_time, day_number
 from tallyway.operators.nearest_time import NearestInTime
 from tallyway.operators.ranking import first_per_group
 from tallyway.runtime.scratch import Scratch
@@ -79,6 +79,27 @@ def tolerance_coverage(
     )
 
 
+def read_near(
+    scratch: Scratch, table: Table, moments: DataFrame, reach: int = TOLERANCE
+) -> DataFrame:
+    """The stored rows of the moments' authorities, on the days within `reach` seconds of them.
+
+    `moments` has two columns, an authority and epoch seconds. Only the periods of those days are
+    read. The table holds reports or counts, with epoch seconds as its time column.
+    """
+    if table.is_blank():
+        return table.read_for_update()
+    first, last = (day_number(f"(_at {sign} {reach})") for sign in "-+")
+    days = moments.toDF("_code", "_at").select("_code", F.explode(F.sequence(first, last)))
+    days, found = scratch.keep_measured(
+        days.toDF("_code", "_day").distinct(),
+        periods=F.collect_set(table.period(f"(_day * {DAY})")),
+    )
+    code = AUTHORITY if AUTHORITY in table.columns else "ons"
+    near = (F.col(code) == F.col("_code")) & (day_number(table.spec.time_column) == F.col("_day"))
+    return table.read_for_update(found["periods"]).join(days, near, "left_semi")
+
+
 def store_matches(matches: Table, counts: DataFrame, reports: DataFrame) -> None:
     """Fill an empty `WEATHER_MATCHES` table with the nearest report of every counted hour."""
     matches.append(nearest_report().match(counted_hours(counts), reports))

@@ -12,6 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tallyway.functions.clock import DAY
 from tallyway.functions.text import day_first_date, seconds_of_day, trim_controls
 from tallyway.operators.reshape import with_columns_once
+from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import fields
 from tallyway.sources.catalog import TableSpec
 
@@ -22,7 +23,12 @@ DATE_TOKEN = 6
 TIME_TOKEN = 8
 DESCRIPTION_FIELD = 2
 
-REPORT_COLUMNS = ("ons", "weather_time", "description")
+REPORT_FIELDS = (
+    fields(StringType(), "ons")
+    + fields(LongType(), "weather_time")
+    + fields(StringType(), "description")
+)
+REPORT_COLUMNS = tuple(field.name for field in REPORT_FIELDS)
 
 WEATHER_QUARANTINE = TableSpec(
     "weather_quarantine",
@@ -86,6 +92,15 @@ def distinct_descriptions(lines: DataFrame) -> DataFrame:
     return lines.select(dimension_description().alias("description")).distinct()
 
 
+def reports_and_descriptions(scratch: Scratch, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`parse_reports` and `distinct_descriptions` from one stored pass over the lines."""
+    read = scratch.keep(
+        read_lines(lines).select(*REPORT_COLUMNS, "reason", dimension_description().alias("listed"))
+    )
+    reports = read.where("reason IS NULL").select(*REPORT_COLUMNS)
+    return reports, read.selectExpr("listed AS description").distinct()
+
+
 def description_conflicts(lines: DataFrame) -> DataFrame:
     """The descriptions that the fact load and the dimension load read differently.
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyway.sources.archive import Archive
-from tallyway.weather import borrowing, effects, matching, parsing, timeline
+from tallyway.sources.catalog import Database
+from tallyway.weather import borrowing, conditions, effects, matching, parsing, timeline
 
 
 def parse_weather_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -15,7 +16,7 @@ def parse_weather_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quarantine_weather_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the weather lines that hold no report, with the reason, so that no load has to fail."""
     archive = Archive(spark, sf_dir)
-    quarantine = archive.temporary_database().table(parsing.WEATHER_QUARANTINE)
+    quarantine = Database.temporary(spark).table(parsing.WEATHER_QUARANTINE)
     quarantine.append(parsing.rejected_lines(archive.weather_lines()))
     return quarantine.read()
 
@@ -25,6 +26,11 @@ def weather_description_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame
     return parsing.description_conflicts(Archive(spark, sf_dir).weather_lines())
 
 
+def conform_weather_descriptions(spark: SparkSession, sf_dir: str, percent: float = 1) -> DataFrame:
+    """Map every spelling and embellishment in the weather dimension to a common condition."""
+    return conditions.conform_descriptions(Archive(spark, sf_dir).weather_lines(), percent)
+
+
 def nearest_weather_per_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every count row with its authority's nearest report within a day, and the gap to it."""
     matched = matching.weather_per_count(*_counts_and_reports(spark, sf_dir))
@@ -70,7 +76,7 @@ def weather_effect_on_traffic(spark: SparkSession, sf_dir: str) -> DataFrame:
 def rematch_late_weather(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each counted hour's weather, merge the late reports in, and list the hours changed."""
     archive = Archive(spark, sf_dir)
-    matches = archive.temporary_database().table(matching.WEATHER_MATCHES)
+    matches = Database.temporary(spark).table(matching.WEATHER_MATCHES)
     matching.store_matches(matches, *_counts_and_reports(spark, sf_dir))
     return matching.rematch(matches, parsing.parse_reports(archive.late_weather_lines()))
 

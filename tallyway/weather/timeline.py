@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyway.functions.clock import DAY, count_time, day_number
-from tallyway.operators.joins import look_up
+from tallyway.operators.joins import join_spread
 from tallyway.operators.runs import find_runs
 from tallyway.schemas import AUTHORITY
 from tallyway.weather.matching import counted_hours, standing_reports
@@ -38,7 +38,8 @@ def outages(counts: DataFrame, reports: DataFrame) -> DataFrame:
     timed = (
         counts.select("count_point_id", F.col(AUTHORITY).alias("ons"), count_time().alias("time"))
         .dropna(subset=["ons", "time"])
-        .withColumn("day", day_number("time"))
+        .groupBy("count_point_id", "ons", "time", day_number("time").alias("day"))
+        .agg(F.count("*").alias("count_rows"))
     )
     days = (
         reports.select("ons", day_number("weather_time").alias("day"), "weather_time")
@@ -54,11 +55,11 @@ def outages(counts: DataFrame, reports: DataFrame) -> DataFrame:
         }
     ).where("earliest IS NULL")
     return (
-        look_up(timed, silent_days, ["ons", "day"])
+        join_spread(timed.hint("merge"), silent_days, ["ons", "day"], ["count_point_id"])
         .where(f"time - last_before >= {DAY} AND first_after - time >= {DAY}")
         .groupBy("ons", "last_before", "first_after")
         .agg(
-            F.count("*").alias("stranded_rows"),
+            F.sum("count_rows").alias("stranded_rows"),
             F.count_distinct("count_point_id").alias("count_points"),
         )
     )

@@ -7,7 +7,7 @@ from tallyway.plans.star import Star
 from tallyway.runtime.scratch import SHARED_FOLDER_SETTING, Scratch
 from tallyway.runtime.session import session_builder
 from tallyway.sources.catalog import Database
-from tallyway.sources.periods import Period
+from tallyway.sources.periods import DEFAULT_PERIOD, Period
 
 
 @pytest.fixture(scope="session")
@@ -41,8 +41,14 @@ def scratch(spark):
 
 
 @pytest.fixture
-def database(spark) -> Database:
-    return Database.temporary(spark, Period.MONTH)
+def period() -> Period:
+    """The length of the database's partitions. A test may override it with a parameter."""
+    return DEFAULT_PERIOD
+
+
+@pytest.fixture
+def database(spark, period) -> Database:
+    return Database.temporary(spark, period)
 
 
 @pytest.fixture

@@ -105,6 +105,7 @@ def write_odd_archive(folder: Path, seed: int = 1) -> None:
         "traffic_regions": REGIONS,
         "count_revisions": _revisions(draw, counts),
         "count_file_lines": _file_lines(draw, counts),
+        "permanent_counts": _permanent_counts(draw),
     }
     write_archive(folder, tables)
 
@@ -143,6 +144,17 @@ def _counts(draw: random.Random) -> list[dict]:
     return rows
 
 
+def _permanent_counts(draw: random.Random) -> list[dict]:
+    rows = [
+        {"count_point_id": point, "count_date": datetime(2021, 1, 1) + timedelta(days=day)}
+        | {"hours_recorded": draw.choice([24] * 9 + [None, 7])}
+        | _traffic(draw)
+        for point in (0, 1, 50)
+        for day in range(400)
+    ]
+    return [_spoilt(draw, row, 0.02) for row in rows + draw.choices(rows, k=100)]
+
+
 def _traffic(draw: random.Random) -> dict[str, int]:
     values = dict.fromkeys(VEHICLE_COLUMNS, 0) | {
         "pedal_cycles": draw.randrange(2),

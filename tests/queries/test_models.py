@@ -126,8 +126,17 @@ def test_every_point_has_an_annual_flow_for_every_year_and_vehicle_type(outcome)
         "SELECT count_point_id, year, vehicle_type FROM result",
         """SELECT count_point_id, CAST(year AS INT) AS year, vehicle_type
         FROM (SELECT DISTINCT count_point_id FROM traffic_counts),
-            (SELECT DISTINCT year(count_day) AS year FROM {{hourly_flows}}),
+            (
+                SELECT unnest(range(min(year(count_day)), max(year(count_day)) + 1)) AS year
+                FROM {{hourly_flows}}
+            ),
             {{vehicle_types}}""",
     )
     outcome.assert_all("isfinite(annual_daily_flow) AND annual_daily_flow >= 0")
     outcome.assert_all("days_counted > 0 OR method != 'counted'")
+
+
+@runs("check_annual_flow_estimates", on=("sample",))
+def test_annual_car_flows_come_close_to_the_permanent_counters(outcome):
+    cars = outcome.rows("SELECT absolute_error FROM result WHERE vehicle_type = 'cars_and_taxis'")
+    assert cars and max(cars) < (0.2,)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql.types import DateType, IntegerType, StringType, StructType
 
+from tallyway.runtime.files import ClusterPath
 from tallyway.schemas import fields
 from tallyway.sources.catalog import DELETE, Database, TableSpec
 from tallyway.sources.periods import Period
@@ -80,10 +81,10 @@ def test_a_merge_cut_off_in_its_overwrite_loses_nothing(
     def crash(*_):
         if old_files_gone:
             for file in files(tmp_path, 202301):
-                file.unlink()
+                file.unlink(missing_ok=True)
         raise Crash
 
-    monkeypatch.setattr(notes, "_overwrite", crash)
+    monkeypatch.setattr(notes, "_empty", crash)
     with pytest.raises(Crash):
         notes.merge(changes, KEYS)
 
@@ -92,6 +93,43 @@ def test_a_merge_cut_off_in_its_overwrite_loses_nothing(
     assert bag(reopened.read()) == MERGED
 
 
+def test_a_merge_cut_off_between_moving_its_files_is_completed_by_the_next_writer(
+    notes, changes, open_notes, monkeypatch
+):
+    move = ClusterPath.move_to
+
+    def crash_at_january(file, target):
+        if "notes/period=202301" in target.uri:
+            raise Crash
+        move(file, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(ClusterPath, "move_to", crash_at_january)
+        notes.merge(changes, KEYS)
+    assert bag(open_notes().read_for_update()) == MERGED - Counter([(APR, "b", 8)])
+
+
+@pytest.mark.parametrize("period", Period)
+def test_merges_do_not_depend_on_the_length_of_a_period(spark, open_notes, changes, period):
+    table = open_notes(period)
+    table.append(frame(spark, STORED, SCHEMA))
+    table.merge(changes, KEYS)
+    assert bag(table.read()) == MERGED
+    assert bag(table.read(period.numbers_in(2023))) == MERGED - Counter([(None, "a", 9)])
+
+
+def test_staged_files_become_the_table_without_being_written_again(notes, tmp_path, monkeypatch):
+    staged, apply = set(), notes._apply
+
+    def watch(staging):
+        staged.update(file.name for file in tmp_path.glob("_journal/**/*.orc"))
+        apply(staging)
+
+    monkeypatch.setattr(notes, "_apply", watch)
+    notes.compact()
+    assert staged == {file.rpartition("/")[2] for file in notes.read().inputFiles()}
+
+
 def test_merge_keys_must_fix_the_period(notes, changes):
     with pytest.raises(ValueError, match="must include day"):
         notes.merge(changes, ["k"])

@@ -1,6 +1,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyway import cli, jobs
 from tallyway.queries import archive_queries
@@ -63,6 +64,51 @@ def test_a_warehouse_from_its_first_load_to_publication(spark, run, name, folder
         assert rows, header
 
 
+def test_a_faulty_folder_leaves_a_loaded_warehouse_untouched(spark, run, name, folder, tmp_path):
+    run("load", folder)
+    files = set(tmp_path.glob("dw/**/*.orc"))
+    for command in ("load", "deliver", "add-counts", "add-weather", "revise"):
+        with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+            run(command, tmp_path / "mistyped")
+    for later_file in ("mainData2.csv", "regions2.csv"):
+        (folder / later_file).write_text("hour,region_id\n8,2\n")
+        with pytest.raises(Exception, match="lacks the columns|CSV header"):
+            run("load", folder)
+        (folder / later_file).unlink()
+    assert set(tmp_path.glob("dw/**/*.orc")) == files
+    assert spark.table(f"{name}.f_rides").count() == 11
+
+
+def test_withdrawing_one_folders_count_gives_the_hour_back_to_anothers(spark, run, name, folder):
+    rival, other = {"count_point_id": 2, "direction_of_travel": "E"}, folder.parent / "other"
+    other.mkdir()
+    (other / "mainData.csv").write_text(csv_text([count(**rival)]) + "cut,off\n")
+    (other / "weather.txt").write_text(f"{report(description='Fog')}\n")
+    (other / "revisions.csv").write_text(csv_text([revision(1, withdrawn=True, **rival)]))
+
+    def stored():
+        rides, weather = (spark.table(f"{name}.{table}") for table in ("f_rides", "d_weather"))
+        return bag(rides.join(weather, "d_weather_id"), "direction_of_travel", "description")
+
+    run("load", folder)
+    run("add-counts", other)
+    assert stored() == {("E", "Rain"): 11}
+    assert bag(spark.table(f"{name}.count_line_quarantine"), "raw_line") == {("cut,off",): 1}
+    run("add-weather", other)
+    run("revise", other)
+    assert stored() == {("N", "Fog"): 11}
+
+
+def test_the_hive_flag_reaches_the_session_options(monkeypatch):
+    def show_options(builder):
+        raise SystemExit(builder._options.get("spark.sql.catalogImplementation", "default"))
+
+    monkeypatch.setattr(SparkSession.Builder, "getOrCreate", show_options)
+    for flags, catalog in ((["--hive"], "hive"), ([], "default")):
+        with pytest.raises(SystemExit, match=catalog):
+            cli.main(["create", *flags])
+
+
 def test_named_tables_are_loaded_alone(spark, run, name, folder):
     run("create")
     tables = ("f_rides", "d_road", "d_weather", "d_vehicle_type")

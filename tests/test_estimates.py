@@ -9,11 +9,12 @@ from tallyway.estimates.annual_flow import annual_daily_flows
 from tallyway.estimates.forecast import predict_flows
 from tallyway.estimates.full_day import expand_days
 from tallyway.estimates.imputation import complete_counts
+from tallyway.estimates.permanent import estimation_errors, measured_annual_flows
 from tallyway.estimates.road_category import predict_categories
 from tallyway.quality.duplicates import one_row_per_observation
-from tallyway.schemas import OBSERVATION, TOTAL_COLUMNS, VEHICLE_COLUMNS
+from tallyway.schemas import OBSERVATION, PERMANENT_COUNTS, TOTAL_COLUMNS, VEHICLE_COLUMNS
 from tallyway.sources.archive import Archive
-from tests.rows import Delivery, bag, count
+from tests.rows import Delivery, bag, count, frame
 
 
 @pytest.fixture
@@ -55,6 +56,18 @@ def test_a_points_own_category_does_not_move_its_prediction(sample):
     assert (judged.road_category, judged.predicted_category) == ("ZZ", point.road_category)
 
 
+@pytest.mark.parametrize("points_per_fold", [10_000, 20])
+def test_a_rare_category_is_learned_however_tight_the_sample(spark, points_per_fold):
+    points = spark.range(20_000).withColumns({name: F.lit(v) for name, v in count().items()})
+    traffic = {
+        "count_point_id": F.col("id"),
+        "road_category": F.expr("if(id < 50, 'TM', 'MU')"),
+        "cars_and_taxis": F.expr("int(if(id < 50, 5000, 20) + id % 7)"),
+    }
+    predicted = predict_categories(points.withColumns(traffic), points_per_fold=points_per_fold)
+    assert bag(predicted.drop("count_point_id")) == {("TM", "TM"): 50, ("MU", "MU"): 19_950}
+
+
 def test_the_only_point_with_a_category_gets_no_prediction(spark):
     counts = Delivery(spark, [count(), count(count_point_id=2, road_category=None)]).counts()
     assert bag(predict_categories(counts)) == {(1, "TM", None): 1, (2, None, "TM"): 1}
@@ -112,6 +125,38 @@ def test_annual_flows_expand_part_days_and_grow_into_uncounted_years(spark):
     assert found == pytest.approx(truth, rel=0.01)
 
 
+def test_annual_flows_fill_the_span_and_never_add_up_two_pairs_of_directions(spark):
+    days = {datetime(2019, 5, 7): "NS", datetime(2021, 5, 4): "EW"}
+    rows = [
+        count(count_date=day, direction_of_travel=direction, hour=hour, cars_and_taxis=100)
+        for day, directions in days.items()
+        for direction in directions
+        for hour in range(24)
+    ]
+    delivery = Delivery(spark, rows)
+    flows = annual_daily_flows(delivery.counts(), delivery.authorities(), last_year=2022)
+    cars = flows.where("vehicle_type = 'cars_and_taxis'").select("year", "annual_daily_flow")
+    assert dict(cars.collect()) == pytest.approx(dict.fromkeys(range(2019, 2023), 4800))
+
+
+def test_a_counters_year_weighs_its_months_alike_and_judges_the_estimates(spark):
+    def monday(month, day, cars, hours=24):
+        nothing = dict.fromkeys(VEHICLE_COLUMNS, 0)
+        return count(count_date=datetime(2021, month, day), hours_recorded=hours, **nothing) | {
+            "cars_and_taxis": cars
+        }
+
+    days = [monday(3, 1, 90), monday(3, 8, 110), monday(3, 8, 120), monday(3, 15, 1000)]
+    days += [monday(3, 22, 0), monday(3, 29, 40, hours=9), monday(7, 5, 200)]
+    measured = measured_annual_flows(frame(spark, days, PERMANENT_COUNTS))
+    cars = measured.where("vehicle_type = 'cars_and_taxis'")
+    assert bag(cars) == {(1, 2021, "cars_and_taxis", 150.0, 3, 2 / 84): 1}
+
+    estimated = cars.withColumns({"annual_daily_flow": F.lit(120.0), "method": F.lit("grown")})
+    errors = estimation_errors(estimated, measured, least_coverage=0.02)
+    assert bag(errors) == {("cars_and_taxis", "grown", 1, -0.2, 0.2): 1}
+
+
 def test_annual_flows_of_held_out_years_come_close_to_the_counted_ones(sample):
     def cars(counts, method):
         flows = annual_daily_flows(counts, sample.authorities())

@@ -11,7 +11,7 @@ from tallyway.sources import file_lines
 from tallyway.sources.archive import Archive
 from tallyway.sources.input_folder import COUNT_FILES, InputFolder, write_input_folder
 from tests.odd_archive import BROKEN_LINES, TEXTS, TEXTS_WITH_BREAKS
-from tests.rows import DAY, Delivery, bag, count, csv_line, csv_text, frame
+from tests.rows import DAY, Delivery, bag, count, counting_reads, csv_line, csv_text, frame
 
 
 @pytest.mark.parametrize("line_breaks", [False, True])
@@ -23,7 +23,7 @@ def test_laid_out_files_read_back_unchanged(spark, tmp_path, line_breaks):
 
     folder = write_input_folder(spark, delivery, str(tmp_path))
 
-    assert folder.multiline == line_breaks
+    assert folder.multiline == (("counts",) if line_breaks else ())
     for kind in ("counts", "weather_lines", "authorities", "regions"):
         read, written = (getattr(side, kind)().toArrow().to_pylist() for side in (folder, delivery))
         assert sorted(read, key=repr) == sorted(written, key=repr)
@@ -73,15 +73,17 @@ def test_numbered_lines_survive_being_laid_out(spark, scratch, configure):
     assert bag(file_lines.read_files(scratch, folder, "*")) == Counter(rows)
 
 
-def test_every_data_line_with_text_is_either_ingested_or_quarantined(spark, database):
+def test_every_data_line_with_text_is_parsed_once_and_ingested_or_quarantined(spark, database):
     # Deliberately corrupted lines, made up for this test.
     sound = csv_line(count().values())
     header, unclosed = csv_line(COUNT_COLUMNS), sound.replace("X1", '"X1')
     lines = [header, unclosed, sound, "", header, csv_line(count(lgvs=2**31).values()), sound]
     numbered = [("mainData.csv", *line) for line in enumerate(lines, 1)]
+    watched, reads = counting_reads(frame(spark, numbered, FILE_LINES))
 
-    accepted = count_files.ingest(database, frame(spark, numbered, FILE_LINES))
+    accepted = count_files.ingest(database, watched)
 
+    assert reads.value == len(lines)
     assert bag(accepted.read()) == {("mainData.csv", *count().values()): 2}
     quarantine = database.table(count_files.COUNT_LINE_QUARANTINE).read()
     assert sorted(bag(quarantine, "line_no", "reason", "bad_column").elements()) == [

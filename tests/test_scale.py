@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyway.jobs import report as report_on
+from tallyway.operators.joins import join_spread
 from tallyway.plans import facts
+from tallyway.plans.revisions import revised_counts
 from tallyway.queries import archive_queries
 from tallyway.sources.archive import Archive
 from tallyway.weather.matching import weather_per_count
@@ -59,6 +62,45 @@ def test_a_hot_hour_is_matched_to_its_weather_in_many_tasks(spark, configure, ho
     assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 10
 
 
+def assert_evenly_dealt(rows: DataFrame, expected: int) -> None:
+    tasks = rows.select(F.spark_partition_id().alias("task")).toArrow()["task"]
+    assert len(tasks) == expected
+    assert max(tasks.value_counts().field("counts").to_pylist()) < ROWS / 10
+
+
+def test_hot_keys_are_split_without_any_help_from_spark(spark, configure, star, hot_counts):
+    configure(AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"})
+    rows = hot_counts.selectExpr(
+        "*", "string(hour) AS description", "1 AS vehicle_count", "1L AS d_vehicle_type_id"
+    )
+    weather = spark.range(ROWS).selectExpr("id AS d_weather_id", "string(id) AS description")
+    assert_evenly_dealt(facts.keyed_reports(rows, weather).where("d_weather_id = hour"), ROWS)
+    assert_evenly_dealt(join_spread(rows, weather, ["description"], ["id"]), ROWS)
+
+    star.weather.append(weather)
+    star.roads.append(rows.withColumn("d_road_id", F.col("id")))
+    rides = rows.selectExpr("*", "hour AS d_weather_id", "id AS d_road_id", "0 AS d_time_id")
+    assert_evenly_dealt(star.labelled(rides.select(*star.rides.columns)), ROWS)
+
+    repeats = hot_counts.drop("id").withColumn("count_point_id", F.lit(1))
+    withdrawal = repeats.where("hour = 1").withColumn("withdrawn", F.lit(True))
+    assert_evenly_dealt(revised_counts(repeats, withdrawal), ROWS - 1)
+
+
+def test_a_stored_report_joins_only_the_dimensions_that_it_uses(star, plan_of):
+    def joined(name):
+        plan = plan_of(report_on(star, name))
+        return set(re.findall(r"\.(d_road|d_weather|d_vehicle_type)\b", plan))
+
+    assert joined("regional-rollup") == set()
+    assert joined("weekly-profile") == {"d_road", "d_vehicle_type"}
+
+
+def test_the_forecast_forces_no_hash_table(spark, data_dir, plan_of):
+    plan = plan_of(archive_queries()["predict_hourly_flow"](spark, str(data_dir / "sf0.001")))
+    assert "ShuffledHashJoin" not in plan
+
+
 def test_rivals_for_a_road_hour_are_pruned_before_their_shuffle(spark, data_dir, plan_of):
     archive = Archive(spark, str(data_dir / "sf0.001"))
     plan = plan_of(facts.labelled_road_hours(archive.counts(), archive.weather_lines()))

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tallyway.plans import audit, dimensions, facts
 from tallyway.plans.dimensions import Keys
 from tallyway.plans.facts import FactRules
-from tallyway.plans.load import FACT_DIMENSIONS, TABLE_BY_TABLE, StarLoad
-from tallyway.plans.star import D_TIME, F_RIDES, LABELLED_FACT_COLUMNS
+from tallyway.plans.load import TABLE_BY_TABLE, StarLoad
+from tallyway.plans.star import D_TIME, F_RIDES, FACT_DIMENSIONS, LABELLED_FACT_COLUMNS
 from tallyway.schemas import AUTHORITY
 from tests.rows import EIGHT, Delivery, bag, count, epoch, report
 
@@ -100,6 +100,15 @@ def test_resuming_never_clears_rows_that_no_full_load_wrote(spark, star):
     assert star.times.read().count() == 1
 
 
+def test_facts_are_refused_until_their_dimensions_are_loaded(spark, star):
+    load = StarLoad(star, Delivery(spark))
+    load.run(*FACT_DIMENSIONS)
+    star.rebuild()
+    load.run(*FACT_DIMENSIONS[:2])
+    with pytest.raises(RuntimeError, match=r"need \w+\.d_weather to be loaded first"):
+        load.run(F_RIDES)
+
+
 def test_pairs_that_name_the_same_instant_each_keep_their_time_row(spark, star):
     counts = [count(hour=25), count(hour=25, year=1999), count(hour=1, count_date=EIGHT + DAY)]
     StarLoad(star, Delivery(spark, [*counts, count(hour=None)])).run(D_TIME)

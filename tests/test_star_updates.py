@@ -1,13 +1,21 @@
-from datetime import date, datetime
+import shutil
+import uuid
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
-from tallyway.plans import facts
+from tallyway.plans import dimensions, facts, revisions
 from tallyway.plans.daily import refresh_daily_rides
+from tallyway.plans.facts import FactRules
 from tallyway.plans.incremental import Added, StarUpdate
+from tallyway.plans.load import StarLoad
 from tallyway.plans.publish import Publication
+from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS, Star
 from tallyway.schemas import REVISIONS
-from tests.rows import Delivery, bag, count, frame, report, revision
+from tallyway.sources.catalog import Database
+from tallyway.sources.periods import Period
+from tests.rows import EIGHT, Delivery, bag, count, frame, report, revision
 
 LATER = datetime(2022, 2, 1)
 LINES = [report(), report(LATER, "Snow")]
@@ -18,17 +26,45 @@ def counts(spark, rows):
     return Delivery(spark, rows).counts()
 
 
-def rebuilt(spark, all_counts):
+def weather(spark, lines):
+    return Delivery(spark, lines=lines).weather_lines()
+
+
+def rebuilt(spark, all_counts, lines=LINES, rules=FactRules()):
     """The facts that a full load of the counts would give."""
-    lines = Delivery(spark, lines=LINES).weather_lines()
-    return bag(facts.named_facts(facts.labelled_road_hours(all_counts, lines)))
+    hours = facts.labelled_road_hours(all_counts, weather(spark, lines), rules)
+    return bag(facts.named_facts(hours))
 
 
-@pytest.fixture
-def update(spark, star):
-    loaded = StarUpdate.prepare(star, Delivery(spark, lines=LINES).weather_lines())
+def star_in(spark, folder):
+    return Star(Database(spark, f"dw_{uuid.uuid4().hex}", str(folder)))
+
+
+@pytest.fixture(scope="module")
+def loaded_folder(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("loaded")
+    loaded = StarUpdate.prepare(star_in(spark, folder), weather(spark, LINES))
     assert loaded.add_delivery(counts(spark, COUNTS)) == Added(3, 2, 1, 22, 132)
-    return loaded
+    return folder
+
+
+@pytest.fixture
+def star(spark, loaded_folder, tmp_path_factory):
+    """A copy of the loaded star, opened as a later application would."""
+    return star_in(spark, shutil.copytree(loaded_folder, tmp_path_factory.mktemp("copy") / "dw"))
+
+
+@pytest.fixture
+def update(star):
+    return StarUpdate.open(star)
+
+
+def spoil_period(database, period):
+    """Make all files of a period unreadable, so that a job fails if it reads one."""
+    files = list(Path(database.folder.uri.removeprefix("file:")).glob(f"*/period={period}/*.orc"))
+    assert files
+    for file in files:
+        file.write_bytes(bytes(file.stat().st_size))
 
 
 def test_a_delivery_adds_only_what_is_unseen(spark, star, update):
@@ -44,11 +80,11 @@ def test_a_delivery_adds_only_what_is_unseen(spark, star, update):
 
 def test_merged_counts_replace_only_those_that_they_outrank(spark, star, update):
     newcomers = [count(direction_of_travel="E", lgvs=None), count(count_date=LATER, lgvs=6)]
-    update.merge_counts(counts(spark, newcomers))
+    update.add_delivery(counts(spark, newcomers))
     assert bag(star.named_facts()) == rebuilt(spark, counts(spark, COUNTS + newcomers))
 
     files = set(star.rides.read().inputFiles())
-    update.merge_counts(counts(spark, newcomers))
+    update.add_delivery(counts(spark, newcomers))
     assert set(star.rides.read().inputFiles()) == files
 
 
@@ -56,15 +92,79 @@ def test_revisions_leave_the_facts_of_a_full_rebuild(spark, star, update):
     withdrawal = revision(1, received_day=2, withdrawn=True)
     superseded = revision(2, received_day=1, lgvs=0)
     moved = revision(3, count_date=LATER, road_name="X9")
-    original = counts(spark, COUNTS)
     revised = frame(spark, [withdrawal, superseded, moved], REVISIONS)
 
-    changes = update.apply_revisions(original, revised)
+    changes = update.apply_revisions(revised)
 
     assert bag(changes, "change") == {("updated",): 11, ("deleted",): 11, ("inserted",): 11}
     remaining = [COUNTS[1], count(count_date=LATER, road_name="X9")]
     assert bag(star.named_facts()) == rebuilt(spark, counts(spark, remaining))
-    assert update.apply_revisions(original, revised).isEmpty()
+    assert update.apply_revisions(revised).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("period", "order"),
+    [(Period.DAY, "revisions weather counts"), (Period.YEAR, "counts weather weather revisions")],
+)
+def test_updates_in_any_order_equal_a_rebuild_under_the_rules_of_the_load(spark, database, order):
+    star = Star(database)
+    eve, rules = datetime(2021, 12, 31, 23), FactRules(tolerance=2 * 86400, partial_roads=True)
+    stranded = [
+        count("Z2", count_point_id=2, road_name=None),
+        count("Z3", count_point_id=3, count_date=eve),
+    ]
+    lines = [*LINES, report(EIGHT, "Fog: thick", "Z2")]
+    late = [report(eve + timedelta(hours=26), "Fog", "Z3"), report(EIGHT, "Dry")]
+    void = {"count_point_id": 4, "direction_of_travel": "E"}
+    delivered = [count(**void), count(count_point_id=5, count_date=LATER, lgvs=0)]
+    revised = [revision(1, withdrawn=True, **void), revision(2, withdrawn=True)]
+    StarLoad(star, Delivery(spark, COUNTS + stranded, lines), rules, updatable=True).run_all()
+
+    steps = {
+        "counts": lambda update: update.add_delivery(counts(spark, delivered)),
+        "revisions": lambda update: update.apply_revisions(frame(spark, revised, REVISIONS)),
+        "weather": lambda update: update.add_weather(weather(spark, late)),
+    }
+    for step in order.split():
+        steps[step](StarUpdate.open(star))
+
+    remaining = counts(spark, [*COUNTS[1:], *stranded, delivered[1]])
+    assert bag(star.named_facts()) == rebuilt(spark, remaining, lines + late, rules)
+    assert bag(star.labelled(), "description") == {("Fog",): 22, ("Dry",): 11, ("Snow",): 11}
+
+
+def test_updates_need_the_dimensions_and_the_sources_of_the_facts(spark, database):
+    star = Star(database)
+    with pytest.raises(RuntimeError, match="to be loaded first"):
+        StarUpdate.open(star)
+    StarLoad(star, Delivery(spark)).run(*FACT_DIMENSIONS, F_RIDES)
+    with pytest.raises(RuntimeError, match="without keeping its sources"):
+        StarUpdate.prepare(star, weather(spark, LINES))
+
+
+def test_the_time_dimension_does_not_depend_on_the_batches(spark, star, update):
+    later = [count(count_date=EIGHT), count(count_date=LATER, year=1999)]
+    assert update.add_delivery(counts(spark, later)).new_times == 1
+    assert bag(star.times.read()) == bag(dimensions.times(counts(spark, COUNTS + later)))
+
+
+def test_a_revision_and_a_years_publication_read_only_their_periods(spark, star, update, tmp_path):
+    spoil_period(star.database, 202202)
+    changes = update.apply_revisions(frame(spark, [revision(1, lgvs=4)], REVISIONS))
+    assert bag(changes, "vehicle_count", "change") == {(4, "updated"): 1}
+
+    publication = Publication(spark, str(tmp_path))
+    publication.publish_stored(star, 2021)
+    assert bag(publication.read(), "year") == {(2021,): 11}
+
+
+def test_an_older_revision_merged_later_changes_nothing(spark, database):
+    table = database.table(revisions.STORED_COUNTS)
+    revisions.store_counts(table, counts(spark, [count(), count(hour=9)]))
+    newer = [revision(1, 5, withdrawn=True), revision(2, 5, hour=9, lgvs=1)]
+    for batch in (newer, [revision(3, 4), revision(4, 4, hour=9, lgvs=2), revision(5, hour=10)]):
+        revisions.merge_revisions(table, frame(spark, batch, REVISIONS))
+    assert bag(table.read(), "hour", "lgvs", "revision_id") == {(9, 1, 2): 1, (10, 5, 5): 1}
 
 
 def test_daily_totals_are_refreshed_only_in_the_named_periods(spark, star, update):

@@ -7,12 +7,13 @@ import pytest
 
 from tallyway.plans.incremental import StarUpdate
 from tallyway.schemas import AUTHORITY
+from tallyway.sources.periods import Period
 from tallyway.streaming import counts, weather
 from tallyway.streaming.inbox import Inbox
 from tallyway.streaming.revisions import MonthlyTotals
 from tallyway.streaming.sink import Sink, await_all
-from tallyway.weather.matching import WEATHER_MATCHES
-from tests.rows import EIGHT, Delivery, bag, count, csv_text, epoch, report, revision
+from tallyway.weather.matching import WEATHER_MATCHES, read_near
+from tests.rows import EIGHT, Delivery, bag, count, csv_text, epoch, frame, report, revision
 
 HOUR = timedelta(hours=1)
 
@@ -57,6 +58,7 @@ def test_resent_rows_are_stored_once(spark, sink, inbox, feed):
     assert bag(stored) == bag(Delivery(spark, rows).counts())
 
 
+@pytest.mark.parametrize("period", [Period.DAY])
 def test_a_later_count_that_ranks_higher_replaces_all_eleven_facts(spark, star, sink, inbox, feed):
     update = StarUpdate.prepare(star, Delivery(spark).weather_lines())
     feed(
@@ -76,6 +78,7 @@ def test_a_later_count_that_ranks_higher_replaces_all_eleven_facts(spark, star,
     assert (star.roads.read().count(), star.times.read().count()) == (1, 2)
 
 
+@pytest.mark.parametrize("period", [Period.YEAR, Period.DAY])
 def test_sliding_totals_take_late_rows(sink, inbox, feed):
     feed(
         lambda: counts.maintain_sliding_totals(sink, inbox.counts()),
@@ -90,14 +93,15 @@ def test_sliding_totals_take_late_rows(sink, inbox, feed):
     }
 
 
+@pytest.mark.parametrize("period", Period)
 def test_a_nearer_report_revises_a_match_across_a_partition_border(sink, inbox, feed):
-    midnight = EIGHT.replace(month=7, day=1, hour=0)
-    last_of_june = count(count_date=midnight, hour=-1)
+    midnight = EIGHT.replace(month=1, day=1, hour=0)
+    last_hour = count(count_date=midnight, hour=-1)
     feed(
         lambda: weather.maintain_matches(sink, inbox.counts(), inbox.weather_lines()),
         {
             "weather1.txt": [report(midnight - 5 * HOUR)],
-            "mainData1.csv": [last_of_june, last_of_june, count("Z2")],
+            "mainData1.csv": [last_hour, last_hour, count("Z2")],
             "weather2.txt": [report(midnight, "Fog")],
         },
     )
@@ -108,6 +112,15 @@ def test_a_nearer_report_revises_a_match_across_a_partition_border(sink, inbox,
     }
 
 
+def test_a_late_report_reaches_only_its_authoritys_neighbouring_days(spark, database, scratch):
+    times = {days: epoch(EIGHT + timedelta(days)) for days in (-40, -2, -1, 0, 1, 2)}
+    hours = [(code, time, 1, None, None) for code in ("Z1", "Z2") for time in times.values()]
+    matches = database.table(WEATHER_MATCHES)
+    matches.append(frame(spark, hours, WEATHER_MATCHES.schema))
+    near = read_near(scratch, matches, frame(spark, [("Z1", times[0])], "ons string, time long"))
+    assert bag(near, AUTHORITY, "count_time") == {("Z1", times[days]): 1 for days in (-1, 0, 1)}
+
+
 def test_an_older_report_is_counted_but_replaces_nothing(spark, sink, inbox, feed):
     feed(
         lambda: weather.maintain_latest(sink, inbox.weather_lines()),
