@@ -58,7 +58,8 @@ def mark_copies(
 
     Texts are equal if their whole bytes are, and null counts as empty. Fingerprints are
     `spare_bits` longer than the number of rows needs, so at most one unique text in two to that
-    power is compared in vain. The result does not depend on either parameter.
+    power is compared in vain. The result does not depend on either parameter. `docs` is read
+    several times, and each partition must give the same rows every time, in any order.
 
     Every row is returned. Exactly one row of each group is kept, even if it is repeated, and a
     null id ranks below all others. The columns named in `carry` pass through, by default all but
