@@ -1,13 +1,28 @@
 import os
+import sys
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tallyway.plans.star import Star
+from tallyway.queries import archive_queries
 from tallyway.runtime.scratch import SHARED_FOLDER_SETTING, Scratch
 from tallyway.runtime.session import session_builder
 from tallyway.sources.catalog import Database
 from tallyway.sources.periods import DEFAULT_PERIOD, Period
+from tests.odd_archive import write_archive, write_odd_archive
+
+# On small tables a query mostly waits for the planner, so several run at once.
+QUERIES_AT_ONCE = 5
+
+# Tiny jobs end before the optimising compiler pays off. Much of their time goes to the process that
+# Hadoop starts for every local file, which is also why the session writes no checksums or markers.
+JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-Djdk.lang.Process.launchMechanism=" + ("vfork" if sys.platform == "linux" else "posix_spawn"),
+)
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +34,10 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "8g",
-        # Tiny jobs end before the optimising compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
@@ -34,6 +51,36 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def archives(tmp_path_factory, data_dir):
+    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
+    write_odd_archive(odd)
+    write_archive(empty, {})
+    return {"odd": odd, "empty": empty, "sample": data_dir / "sf0.01"}
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request):
+    """The future result of every query and archive whose `outcome` a selected test asks for.
+
+    They start with the first test, in a session of their own, and run beside the tests before them.
+    """
+    asking = [item for item in request.session.items if "outcome" in item.fixturenames]
+    if not asking:
+        yield {}
+        return
+    session, folders = (request.getfixturevalue(name) for name in ("spark", "archives"))
+    session, queries = session.newSession(), archive_queries()
+
+    def run(name: str, archive: str):
+        return queries[name](session, str(folders[archive])).toArrow()
+
+    wanted = dict.fromkeys(item.callspec.params["outcome"] for item in asking)
+    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+        yield {case: pool.submit(run, *case) for case in wanted}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def scratch(spark):
     with Scratch(spark) as folder:

@@ -1,41 +1,11 @@
-"""Runs whole queries on archives and hands their results to the tests as DuckDB tables."""
-
-from concurrent.futures import ThreadPoolExecutor
+"""Hands the results of whole queries to the tests as DuckDB tables."""
 
 import duckdb
 import pytest
 
-from tallyway.queries import archive_queries
 from tallyway.sources.archive import ARCHIVE_TABLES
-from tests.odd_archive import write_archive, write_odd_archive
 from tests.queries.outcome import Outcome
 
-# On small tables a query mostly waits for the planner, so several run at once.
-QUERIES_AT_ONCE = 5
-
-
-@pytest.fixture(scope="package")
-def archives(tmp_path_factory, data_dir):
-    odd, empty = tmp_path_factory.mktemp("odd"), tmp_path_factory.mktemp("empty")
-    write_odd_archive(odd)
-    write_archive(empty, {})
-    return {"odd": odd, "empty": empty, "sample": data_dir / "sf0.01"}
-
-
-@pytest.fixture(scope="package")
-def running_queries(request, spark, archives):
-    """The future result of every query and archive that a selected test asks for."""
-    queries = archive_queries()
-
-    def run(name: str, archive: str):
-        return queries[name](spark, str(archives[archive])).toArrow()
-
-    asking = [item for item in request.session.items if "outcome" in item.fixturenames]
-    wanted = dict.fromkeys(item.callspec.params["outcome"] for item in asking)
-    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
-        yield {case: pool.submit(run, *case) for case in wanted}
-        pool.shutdown(cancel_futures=True)
-
 
 @pytest.fixture
 def outcome(request, archives, running_queries):
