@@ -39,7 +39,7 @@ class Linker:
     def __init__(self, scratch: Scratch, verify: Callable[[DataFrame], DataFrame]):
         self._scratch, self._verify = scratch, verify
         nothing = scratch.spark.range(0).select("id", "id").limit(0)
-        self._tried = self._links = nothing.toDF(*_PAIR)
+        self._tried = nothing.toDF(*_PAIR)
         self.groups = nothing.toDF("doc_id", "component_id")
 
     def try_hubs(self, postings: DataFrame) -> DataFrame:
@@ -70,12 +70,31 @@ class Linker:
     def _compare(self, pairs: DataFrame) -> None:
         pairs = self._scratch.keep(pairs.distinct().join(self._tried, _PAIR, "left_anti"))
         links, found = self._scratch.keep_measured(self._verify(pairs), links=F.count("*"))
-        self._tried, self._links = self._tried.union(pairs), self._links.union(links)
+        self._tried = self._tried.union(pairs)
         if found["links"]:
-            both_ways = "stack(2, left_id, right_id, right_id, left_id) AS (node, neighbour)"
-            components = connected_components(self._scratch, self._links.selectExpr(both_ways))
-            named = components.selectExpr("node AS doc_id", "component AS component_id")
-            self.groups = self._scratch.keep(named)
+            self._merge_groups(links)
+
+    def _merge_groups(self, links: DataFrame) -> None:
+        """Connect the groups that the links join. Many links between two groups are one edge."""
+        if not self.groups.isEmpty():
+            links = self._turned(self._turned(links))
+        both_ways = "stack(2, left_id, right_id, right_id, left_id) AS (node, neighbour)"
+        edges = self._scratch.keep(links.selectExpr(both_ways))
+        merged = connected_components(self._scratch, edges)
+        merged = self._scratch.keep(merged.selectExpr("node AS component_id", "component"))
+
+        members = self.groups.union(merged.select("component_id", "component_id")).distinct()
+        renamed = join_spread(members, merged, ["component_id"], ["doc_id"], "left")
+        self.groups = self._scratch.keep(
+            renamed.selectExpr("doc_id", "coalesce(component, component_id) AS component_id")
+        )
+
+    def _turned(self, links: DataFrame) -> DataFrame:
+        """The distinct links, turned around, with their former left end replaced by its group."""
+        groups = self.groups.withColumnRenamed("doc_id", "left_id")
+        ends = join_spread(links, groups, ["left_id"], ["right_id"], "left")
+        turned = ends.select("right_id", F.coalesce("component_id", "left_id")).toDF(*_PAIR)
+        return self._scratch.keep(turned.distinct())
 
     def _labelled(self, postings: DataFrame) -> DataFrame:
         grouped = postings.join(self.groups, "doc_id", "left")
@@ -108,7 +127,12 @@ def _pairs_across_groups(lists: DataFrame) -> DataFrame:
         "sketch AS other_sketch",
         "leeway AS other_leeway",
     )
-    groups = probers.groupBy("key", "size", "component_id").agg(F.max("reach").alias("farthest"))
+    groups = probers.groupBy("key", "size", "component_id").agg(
+        F.expr("max(reach) AS farthest"),
+        F.expr("max(leeway) AS most_leeway"),
+        F.expr("bit_and(sketch) AS bits_of_all"),
+        F.expr("bit_or(sketch) AS bits_of_any"),
+    )
     sizes = groups.groupBy("key", "size").agg(
         F.expr("max(farthest) AS farthest"),
         F.expr("if(count(*) = 1, max(component_id), NULL) AS only_group"),
@@ -118,8 +142,11 @@ def _pairs_across_groups(lists: DataFrame) -> DataFrame:
         .where("size <= least(other_size, other_reach) AND other_size <= farthest")
         .where("NOT other_group <=> only_group")
     )
-    at_groups = join_null_safe(at_sizes.drop("farthest"), groups, ["key", "size"]).where(
-        "component_id != other_group AND other_size <= farthest"
+    unlike_all = "bit_count(bits_of_all & ~other_sketch | ~bits_of_any & other_sketch)"
+    at_groups = (
+        join_null_safe(at_sizes.drop("farthest"), groups, ["key", "size"])
+        .where("component_id != other_group AND other_size <= farthest")
+        .where(f"{unlike_all} <= most_leeway + other_leeway")
     )
     return (
         join_null_safe(at_groups, probers, ["key", "size", "component_id"])
