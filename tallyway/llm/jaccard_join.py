@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.arrays import offsets_of, to_lists
 from tallyway.llm.frames import id_and_text, keep_result, parts_for, workspace
-from tallyway.llm.linking import Linker
+from tallyway.llm.linking import Linker, with_representatives
 from tallyway.llm.rarity_index import rarity_postings
 from tallyway.llm.segment_index import allocated_postings
 from tallyway.llm.shingles import ShingleRule, profiles, shared_counts
 from tallyway.llm.tasks import Columns, map_chunks, map_group_pairs
-from tallyway.operators.joins import join_spread, look_up
+from tallyway.operators.joins import look_up
 from tallyway.runtime.scratch import Scratch
 
 # The number of shingles that one task indexes at a time.
@@ -56,7 +56,7 @@ def jaccard_components(
     named = docs.where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession) as scratch:
         sets, found = scratch.keep_measured(profiles(docs, rule), shingles=F.sum("size"))
-        sets = scratch.keep(_with_representatives(sets))
+        sets = scratch.keep(with_representatives(sets))
         distinct = sets.where("doc_id = representative").select("doc_id", "size").distinct()
 
         # The second count leaves out exact copies and the documents that the first one cleared.
@@ -71,14 +71,8 @@ def jaccard_components(
         linker = Linker(scratch, blocks.verify)
         lists = linker.try_hubs(scratch.keep(allocated_postings(blocks.dealt(), rule, shingles)))
         linker.try_all(_split_crowds(scratch, linker, lists, blocks))
-        return keep_result(_label_copies(sets, linker.groups))
-
-
-def _with_representatives(sets: DataFrame) -> DataFrame:
-    """Let the smallest id stand for all documents with the same set."""
-    linkable = sets.where("size > 0")
-    smallest = linkable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
-    return join_spread(sets, smallest, ["digest"], ["doc_id"], "left").drop("digest")
+        labelled = linker.with_components(sets)
+        return keep_result(labelled.selectExpr("doc_id", "size AS n_shingles", "component_id"))
 
 
 def _suspects(sets: DataFrame, counts: DataFrame, rule: ShingleRule) -> DataFrame:
@@ -105,16 +99,6 @@ def _split_crowds(scratch: Scratch, linker: Linker, lists: DataFrame, blocks: _B
     return lists.where(~crowded).unionByName(linker.try_hubs(postings))
 
 
-def _label_copies(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    groups = groups.withColumnRenamed("doc_id", "representative")
-    component = F.coalesce("component_id", "representative", "doc_id")
-    return join_spread(sets, groups, ["representative"], ["doc_id"], "left").select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.when(F.col("doc_id").isNotNull(), component).alias("component_id"),
-    )
-
-
 @dataclass(frozen=True)
 class _Blocks:
     """The suspects, dealt by their ids into blocks that fit a task, whatever their content."""

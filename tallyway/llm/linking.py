@@ -30,6 +30,15 @@ HUBS_PER_DOCUMENT = 3
 _PAIR = ["left_id", "right_id"]
 
 
+def with_representatives(docs: DataFrame) -> DataFrame:
+    """Replace each set's `digest` by the smallest id that has it, unless its `size` is 0.
+
+    Only these representatives need to be indexed, so equal sets are never compared.
+    """
+    smallest = docs.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("representative"))
+    return join_spread(docs, smallest, ["digest"], ["doc_id"], "left").drop("digest")
+
+
 class Linker:
     """Gathers links. `verify` keeps those stored pairs of `left_id` and `right_id` that are one.
 
@@ -67,6 +76,13 @@ class Linker:
         if not open_lists.isEmpty():
             self._compare(_pairs_across_groups(open_lists))
 
+    def with_components(self, docs: DataFrame) -> DataFrame:
+        """Add `component_id` to the rows of `with_representatives`; null where the id is."""
+        groups = self.groups.withColumnRenamed("doc_id", "representative")
+        component = F.coalesce("component_id", "representative", "doc_id")
+        grouped = join_spread(docs, groups, ["representative"], ["doc_id"], "left")
+        return grouped.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), component))
+
     def _compare(self, pairs: DataFrame) -> None:
         pairs = self._scratch.keep(pairs.distinct().join(self._tried, _PAIR, "left_anti"))
         links, found = self._scratch.keep_measured(self._verify(pairs), links=F.count("*"))

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.frames import keep_result, workspace
-from tallyway.llm.linking import Linker
+from tallyway.llm.linking import Linker, with_representatives
 from tallyway.llm.rarity_index import rarity_postings
-from tallyway.operators.joins import join_spread
+from tallyway.operators.joins import join_spread, look_up
 
 # Articles and forms of "to be" in English, German, French and Spanish.
 ANCHORS = frozenset(
@@ -105,15 +105,21 @@ def match_signatures(signed: DataFrame, percent: int = 75) -> DataFrame:
     """
     if not 0 < percent <= 100:
         raise ValueError("the likeness must be 1 to 100 percent")
-    sets = signed.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "signatures")
+    sets = signed.selectExpr("bigint(doc_id) AS doc_id", "signatures AS members").dropna()
+    digests = sets.select(
+        "doc_id", F.size("members").alias("size"), fingerprint(F.col("members")).alias("digest")
+    )
     with workspace(signed.sparkSession) as scratch:
-        postings = rarity_postings(scratch, sets.toDF("doc_id", "members"), percent)
+        docs = scratch.keep(with_representatives(scratch.keep(digests)))
+        leaders = docs.selectExpr("representative AS doc_id").distinct()
+        sets = scratch.keep(look_up(sets, leaders, ["doc_id"]))
+        postings = rarity_postings(scratch, sets, percent)
         postings = scratch.keep(_in_length_partitions(postings, percent))
-        indexed = scratch.keep(sets.join(postings.select("doc_id").distinct(), "doc_id"))
+        indexed = scratch.keep(look_up(sets, postings.select("doc_id").distinct(), ["doc_id"]))
         linker = Linker(scratch, lambda pairs: _alike(pairs, indexed, percent))
         linker.try_all(linker.try_hubs(postings))
-        matched = sets.select("doc_id").distinct().join(linker.groups, "doc_id", "left")
-        return keep_result(matched.selectExpr("doc_id", "coalesce(component_id, doc_id) match_id"))
+        matched = linker.with_components(docs).groupBy("doc_id")
+        return keep_result(matched.agg(F.min("component_id").alias("match_id")))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
