@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -56,18 +55,6 @@ def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
     return ((int(values[start]), slice(start, end)) for start, end in zip(bounds, bounds[1:]))
 
 
-def to_lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """Ragged rows as an Arrow column."""
-    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
-
-
-def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """The lengths and flat values of an Arrow column of lists without nulls."""
-    if isinstance(lists, pa.ChunkedArray):
-        lists = lists.combine_chunks()
-    return lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
-
-
 class HashIndex:
     """Finds many hashes at once among distinct, evenly spread 64-bit keys.
 

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.arrays import HashIndex, hash_range, offsets_of, row_numbers, to_lists
+from tallyway.llm.arrays import HashIndex, hash_range, offsets_of, row_numbers
 from tallyway.llm.exchange import class_bigrams, exchange_classes
 from tallyway.llm.frames import id_and_text, keep_result
-from tallyway.llm.tasks import Columns, chunks, map_chunks
+from tallyway.llm.tasks import Columns, chunks, map_chunks, to_lists
 from tallyway.llm.words import Words
 
 # Endings are the last three bytes of a word, hashed into this many units.

@@ -25,8 +25,7 @@ from pyspark.sql.types import StructType
 
 from tallyway.llm import golomb
 from tallyway.llm.arrays import hash_range, runs
-from tallyway.llm.frames import keep_result, parts_for, stow, unstow
-from tallyway.llm.tasks import share_library
+from tallyway.llm.frames import keep_result, parts_for, share_library, stow, unstow
 
 OUTPUTS = ("keep_id", "group_size", "kept")
 
@@ -97,19 +96,20 @@ def _post(rows: Iterable[Row], bits: int, owners: int) -> Iterator[_Outbox]:
 
 
 def _exchange(outboxes: RDD, owners: int) -> RDD:
-    """One element per row: a partition's suspect fingerprints for its first row, else None."""
-    senders = outboxes.getNumPartitions()
+    """One element per row: a partition's suspect fingerprints for its first row, else None.
+
+    A partition also sends its outbox to itself, to read the bitmaps by.
+    """
 
     def send(sender: int, own: Iterable[_Outbox]) -> Iterator[_Message]:
         return ((owner, (sender, coded)) for box in own for owner, coded in box.messages.items())
 
-    def gather(sender: int, answers: Iterable[_Message]) -> list[dict[int, bytes]]:
-        return [dict(answer for _, answer in answers)] if sender < senders else []
+    def send_home(sender: int, own: Iterable[_Outbox]) -> Iterator[tuple]:
+        return ((sender, (None, box)) for box in own if box.rows)
 
     received = outboxes.mapPartitionsWithIndex(send).partitionBy(owners, int)
-    answers = received.mapPartitions(_answer).partitionBy(senders, int)
-    inboxes = answers.mapPartitionsWithIndex(gather)
-    return _zip(outboxes, inboxes).flatMap(lambda boxes: _read_answers(*boxes))
+    returning = received.mapPartitions(_answer).union(outboxes.mapPartitionsWithIndex(send_home))
+    return returning.partitionBy(outboxes.getNumPartitions(), int).mapPartitions(_read_answers)
 
 
 def _zip(senders: RDD, delivered: RDD) -> RDD:
@@ -119,7 +119,10 @@ def _zip(senders: RDD, delivered: RDD) -> RDD:
     return senders.zip(delivered)
 
 
-def _read_answers(outbox: _Outbox, bitmaps: dict[int, bytes]) -> Iterator[set | None]:
+def _read_answers(delivered: Iterable[tuple]) -> Iterable[set | None]:
+    bitmaps = dict(answer for _, answer in delivered)
+    if (outbox := bitmaps.pop(None, None)) is None:
+        return ()
     suspects = set(outbox.repeated.tolist())
     for owner, bitmap in bitmaps.items():
         sent = golomb.decode(outbox.messages[owner])

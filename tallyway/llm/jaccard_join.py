@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.arrays import offsets_of, to_lists
+from tallyway.llm.arrays import offsets_of
 from tallyway.llm.frames import id_and_text, keep_result, parts_for, workspace
 from tallyway.llm.linking import Linker, with_representatives
 from tallyway.llm.rarity_index import rarity_postings
 from tallyway.llm.segment_index import allocated_postings
 from tallyway.llm.shingles import ShingleRule, profiles, shared_counts
-from tallyway.llm.tasks import Columns, map_chunks, map_group_pairs
+from tallyway.llm.tasks import Columns, map_chunks, map_group_pairs, to_lists
 from tallyway.operators.joins import look_up
 from tallyway.runtime.scratch import Scratch
 

@@ -18,9 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyway.llm.arrays import from_lists, run_heads, to_lists
+from tallyway.llm.arrays import run_heads
 from tallyway.llm.frames import id_and_text, parts_for, workspace
-from tallyway.llm.tasks import Columns, map_chunks, map_groups, with_text_columns
+from tallyway.llm.tasks import (
+    Columns,
+    from_lists,
+    map_chunks,
+    map_groups,
+    to_lists,
+    with_text_columns,
+)
 from tallyway.llm.training import best_temperature, labelled_sample, log_softmax
 
 UNDETERMINED = "und"

@@ -18,19 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyway.llm.arrays import (
-    HashIndex,
-    from_lists,
-    hash_range,
-    mix,
-    offsets_of,
-    ranges,
-    row_numbers,
-    to_lists,
-)
+from tallyway.llm.arrays import HashIndex, hash_range, mix, offsets_of, ranges, row_numbers
 from tallyway.llm.frames import parts_for
 from tallyway.llm.shingles import FEWEST_RANGES, RANGE_HASHES, ShingleRule
-from tallyway.llm.tasks import Columns, map_group_pairs, map_groups
+from tallyway.llm.tasks import Columns, from_lists, map_group_pairs, map_groups, to_lists
 
 # Segments beyond the number that the largest set of a band needs. They save tiny sets from having
 # to probe for an empty subset, which most sets of the band have.

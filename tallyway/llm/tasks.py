@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyway.llm.arrays import offsets_of
+from tallyway.llm.frames import share_library
 
 # The arrays made from this much text stay in the processor's cache.
 CHUNK_BYTES = 2**19
@@ -21,18 +21,6 @@ CHUNK_BYTES = 2**19
 Columns = Iterable[object]
 
 
-def share_library(spark: SparkSession) -> None:
-    """Let Python workers import the library from where this process found it.
-
-    That is enough on one machine or a shared mount; elsewhere pass it with `--py-files`.
-    """
-    environment = spark.sparkContext.environment
-    known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    root = str(Path(__file__).resolve().parents[2])
-    if root not in known:
-        environment["PYTHONPATH"] = os.pathsep.join([*known, root])
-
-
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive stretches of whole texts with at most `size` bytes, or of one longer text."""
     offsets = offsets_of(pc.fill_null(pc.binary_length(texts), 0).to_numpy() + 1)
@@ -112,6 +100,18 @@ def with_text_columns(
     )
 
 
+def to_lists(lengths: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """Ragged rows as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), pa.array(values))
+
+
+def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The lengths and flat values of an Arrow column of lists without nulls."""
+    if isinstance(lists, pa.ChunkedArray):
+        lists = lists.combine_chunks()
+    return lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+
+
 def _layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
