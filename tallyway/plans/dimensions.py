@@ -97,9 +97,11 @@ def extend_times(dimension: Table, counts: DataFrame) -> int:
         stored = dimension.read_for_update().join(wanted, "d_time_id", "left_semi")
         both = wanted.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
         balances = both.groupBy(*dimension.columns).agg(F.sum("sign").alias("lacking"))
-        differing, growth = balances.selectExpr("count_if(lacking != 0)", "sum(lacking)").first()
-        if differing:
+        outdated, growth = balances.selectExpr("count_if(lacking < 0)", "sum(lacking)").first()
+        if outdated:
             dimension.exchange(wanted.select("d_time_id"), wanted, [0])
+        elif growth:
+            dimension.append(wanted.exceptAll(stored))
     return growth or 0
 
 

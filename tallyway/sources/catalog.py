@@ -21,7 +21,6 @@ from tallyway.runtime.files import ClusterPath, OwnFolder
 from tallyway.runtime.metrics import measure_while
 from tallyway.runtime.parallel import run_together
 from tallyway.runtime.scratch import Scratch
-from tallyway.sources.constants import constant_rows
 from tallyway.sources.periods import DEFAULT_PERIOD, PERIOD, Period
 
 logger = logging.getLogger(__name__)
@@ -35,6 +34,18 @@ PERIOD_BUCKETS = 1021
 # ORC builds its dictionaries a fifth faster with a hash table than with its default tree.
 ORC_OPTIONS = {"orc.dictionary.implementation": "hash"}
 
+# Periods are emptied side by side, so none may read or clear the work folder that they share.
+_EMPTYING_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.algorithm.version": "2",
+    "mapreduce.fileoutputcommitter.cleanup.skipped": "true",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
+# The two names of the note that tells a cleared table from one that was given no rows.
+_CLEARED = "cleared"
+_REFILLED = "refilled"
+
 # The note of a rewrite, named after how far that has come.
 _PENDING = "pending.json"
 _EMPTIED = "emptied.json"
@@ -131,10 +142,9 @@ class Table:
             mark.write_text("")
         self._folder.make_folder()
         partitioning = f"PARTITIONED BY ({PERIOD} BIGINT)" if self.spec.time_column else ""
-        options = ", ".join(f"'{key}' = '{value}'" for key, value in ORC_OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()})"
-            f" USING ORC OPTIONS ({options}) {partitioning} LOCATION :location",
+            f" USING ORC OPTIONS ({_as_sql(ORC_OPTIONS)}) {partitioning} LOCATION :location",
             {"location": self._folder.uri},
         )
         if adopted and partitioning:
@@ -190,6 +200,7 @@ class Table:
         """
         self._recover()
         rows = self._in_table_order(rows if arranged else self.arrange(rows))
+        self._mark_refilled()
         measured = measure_while(lambda added: added.write.insertInto(self.name), rows, metrics)
         self.spark.catalog.refreshTable(self.name)
         return measured
@@ -216,23 +227,19 @@ class Table:
             self.append(copies.agg(F.expr("every(_hash IS NOT NULL) AS _unseen")).where("_unseen"))
 
     def is_blank(self) -> bool:
-        """Whether the table has no files. One that has files may still be without rows."""
-        return not self._folder.holds("[^_.]*")
+        """Whether nothing, not even zero rows, was written since the table was made or cleared."""
+        return (self._journal / _CLEARED).exists() or not self._folder.holds("[^_.]*")
 
     def clear(self) -> None:
         """Leave the table blank."""
         self._recover()
         if self.is_blank():
             return
-        if self.spec.time_column:
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} WITH (partitionOverwriteMode = 'static')"
-                " SELECT * FROM {rows}",
-                rows=self._in_table_order(self._no_rows()),
-            )
+        self._empty()
+        if (refilled := self._journal / _REFILLED).exists():
+            refilled.move_to(self._journal / _CLEARED)
         else:
-            self._empty(self._folder)
-            self.spark.catalog.refreshTable(self.name)
+            (self._journal / _CLEARED).write_text("")
 
     def merge(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Replace all stored rows that share `keys` with a change by the changes themselves.
@@ -310,10 +317,11 @@ class Table:
 
     def _apply(self, staging: ClusterPath) -> None:
         if (note := staging / _PENDING).exists():
-            folders = filter(ClusterPath.exists, map(self._folder_of, json.loads(note.read_text())))
-            run_together(self.spark, *(partial(self._empty, folder) for folder in folders))
+            periods = json.loads(note.read_text())
+            run_together(self.spark, *(partial(self._empty, period) for period in periods))
             note.move_to(staging / _EMPTIED)
 
+        self._mark_refilled()
         filled = (staging / "rows").partitions(PERIOD)
         for period in filled:
             target = self._folder_of(period)
@@ -326,10 +334,21 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
         (staging / _EMPTIED).move_to(staging / _APPLIED)
 
-    def _empty(self, folder: ClusterPath) -> None:
-        """Overwrite a folder of the table with no rows. Being partitioned, they make no file."""
-        nothing = self.spark.sql("SELECT 0 AS part, 0 AS value LIMIT 0").write.partitionBy("part")
-        nothing.mode("overwrite").option("partitionOverwriteMode", "static").orc(folder.uri)
+    def _empty(self, period: int | None = None) -> None:
+        """Overwrite the table, or one period of it, with no rows."""
+        values, partition = ["NULL"] * len(self.columns), ""
+        if self.spec.time_column and period is None:
+            values.append("0")
+        elif self.spec.time_column:
+            partition = f"PARTITION ({PERIOD} = {period})"
+        self.spark.sql(
+            f"INSERT OVERWRITE {self.name} WITH ({_as_sql(_EMPTYING_OPTIONS)}) {partition}"
+            f" SELECT {', '.join(values)} LIMIT 0"
+        )
+
+    def _mark_refilled(self) -> None:
+        if (cleared := self._journal / _CLEARED).exists():
+            cleared.move_to(self._journal / _REFILLED)
 
     def _folder_of(self, period: int) -> ClusterPath:
         return self._folder / f"{PERIOD}={period}" if self.spec.time_column else self._folder
@@ -347,5 +366,6 @@ class Table:
         ordered = rows.selectExpr(*self.columns)
         return ordered.withColumn(PERIOD, self.period()) if self.spec.time_column else ordered
 
-    def _no_rows(self) -> DataFrame:
-        return constant_rows(self.spark, [], self.spec.schema)
+
+def _as_sql(options: dict[str, str]) -> str:
+    return ", ".join(f"'{key}' = '{value}'" for key, value in options.items())
