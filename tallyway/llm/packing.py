@@ -3,12 +3,14 @@
 The method of Karmarkar and Karp (1982) divides lengths over a given number of windows so that their
 loads are nearly equal. It starts with a partial partition for each piece and keeps merging the two
 most unbalanced ones, the fullest window of one with the emptiest of the other. The number of
-windows starts at its lower bound and rises while the fullest window exceeds the capacity.
+windows starts at its lower bound. A window that exceeds the capacity is differenced again with one
+of the emptiest, and whenever none of them relieves it, the number rises by one.
 """
 
 from __future__ import annotations
 
 import heapq
+from bisect import insort
 from functools import partial
 
 import numpy as np
@@ -23,6 +25,12 @@ from tallyway.runtime.scratch import Scratch
 
 OUTPUTS = ("sequence_id", "offset")
 
+# An overfull window is tried with this many of the emptiest before another window is opened.
+RELIEVERS = 256
+
+# A window's load, and the numbers of its pieces.
+_Window = tuple[int, list[int]]
+
 
 def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 2048) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, which is gapless from 0.
@@ -63,7 +71,7 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
     )
 
 
-def difference(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]:
+def difference(lengths: list[int], windows: int) -> list[_Window]:
     """The load and the pieces of each used window, after multiway differencing.
 
     A partial partition is a heap of its used windows, and the smaller one is merged into the
@@ -90,20 +98,31 @@ def difference(lengths: list[int], windows: int) -> list[tuple[int, list[int]]]:
 
 
 def fill_windows(lengths: list[int], capacity: int) -> list[list[int]]:
-    """The pieces of each window, for the fewest windows at which differencing fits the capacity.
+    """The pieces of each window, after differencing until none exceeds the capacity.
 
-    The count rises in doubling steps until the pieces fit, and the last step is then bisected.
+    Every step replaces the fullest window by lighter ones, so the steps come to an end.
     """
-    too_few = max(-(-sum(lengths) // capacity), sum(2 * size > capacity for size in lengths)) - 1
-    fitting, step = None, 1
-    while fitting is None or len(fitting) > too_few + 1:
-        count = too_few + step if fitting is None else (too_few + len(fitting)) // 2
-        windows = difference(lengths, count)
-        if any(load > capacity for load, _ in windows):
-            too_few, step = count, 2 * step
+    fewest = max(-(-sum(lengths) // capacity), sum(2 * size > capacity for size in lengths))
+    windows = sorted(difference(lengths, fewest))
+    while windows and windows[-1][0] > capacity:
+        load, members = windows.pop()
+        roomy = [pieces for other_load, pieces in windows[:RELIEVERS] if other_load < capacity]
+        for place, others in enumerate(roomy):
+            halves = _halves(lengths, members + others)
+            if max(halves)[0] < load:
+                del windows[place]
+                break
         else:
-            fitting = [members for _, members in windows]
-    return fitting
+            halves = _halves(lengths, members)
+        for half in halves:
+            insort(windows, half)
+    return [members for _, members in windows]
+
+
+def _halves(lengths: list[int], pieces: list[int]) -> list[_Window]:
+    """Some of the pieces, differenced into two windows."""
+    halves = difference([lengths[piece] for piece in pieces], 2)
+    return [(load, [pieces[place] for place in places]) for load, places in halves]
 
 
 def _pack_pool(pool: pa.Table, capacity: int) -> Columns:

@@ -32,6 +32,13 @@ def test_every_piece_lies_in_one_window_within_the_capacity(lengths):
     assert all(0 < sum(lengths[piece] for piece in window) <= 32 for window in windows)
 
 
+def test_few_long_pieces_to_a_window_still_leave_little_padding():
+    draw = random.Random(0)
+    lengths = [min(2048, 1 + int(draw.lognormvariate(6.4, 0.8))) for _ in range(2048)]
+    assert sum(lengths) > 0.98 * 2048 * len(packing.fill_windows(lengths, 2048))
+    assert len(packing.fill_windows([700] * 300, 2048)) == 150
+
+
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_sequences_give_back_the_ids_of_every_document(spark, name, by_word):
     draw, path = random.Random(0), f"{os.environ['TOKENIZER_DIR']}/{name}.json"

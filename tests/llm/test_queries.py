@@ -99,4 +99,4 @@ def test_pieces_fill_their_documents_and_sequences_without_gaps(run):
         so_far = f"sum(length) OVER (PARTITION BY {whole} ORDER BY {at})"
         outcome.assert_none(f"FROM result QUALIFY {at} + length != {so_far} OR {so_far} > {size}")
     mean_load = outcome.value("SELECT sum(length) / count(DISTINCT sequence_id) FROM result")
-    assert mean_load > 0.95 * 2048
+    assert mean_load > 0.98 * 2048
