@@ -39,17 +39,14 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_pool: int = 2048) -
     job. They are hashed into pools of about `pieces_per_pool`, which are packed independently.
     Sequence ids are unique but not consecutive, and the same pieces always give the same ones.
 
-    Equal lengths are ordered by id and start, null last. Repeated rows each get a place. Other
-    columns pass through, except `sequence_id` and `offset`.
+    Equal lengths are ordered by id and start, null last. Repeated rows each get a place; where
+    they swell a pool to over twice its size, its pieces are dealt out again by their position in
+    the input. Other columns pass through, except `sequence_id` and `offset`.
     """
-    keys = {name: F.col(name).cast("long") for name in ("doc_id", "start", "length")}
-    rows, found = Scratch.until_exit(pieces.sparkSession).keep_measured(
-        stow(pieces, OUTPUTS, **keys), pieces=F.count("*")
-    )
-    pool = F.pmod(F.xxhash64(*keys), F.lit(parts_for(found["pieces"], pieces_per_pool)))
+    rows = _pooled(pieces, pieces_per_pool)
     schema = f"{rows.select('own').schema.toDDL()}, sequence_id long, offset long"
     work = partial(_pack_pool, capacity=capacity)
-    return unstow(map_groups(rows.withColumn("pool", pool), "pool", work, schema), OUTPUTS)
+    return unstow(map_groups(rows, "pool", work, schema), OUTPUTS)
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
@@ -125,6 +122,20 @@ def _halves(lengths: list[int], pieces: list[int]) -> list[_Window]:
     return [(load, [pieces[place] for place in places]) for load, places in halves]
 
 
+def _pooled(pieces: DataFrame, size: int) -> DataFrame:
+    """The stowed pieces, each with a `pool` that fits a task however often a piece repeats."""
+    scratch = Scratch.until_exit(pieces.sparkSession)
+    keys = {name: F.col(name).cast("long") for name in ("doc_id", "start", "length")}
+    rows = stow(pieces, OUTPUTS, position=F.monotonically_increasing_id(), **keys)
+    rows, found = scratch.keep_measured(rows, pieces=F.count("*"))
+    pools = F.lit(parts_for(found["pieces"], size))
+    rows = rows.withColumn("pool", F.pmod(F.xxhash64(*keys), pools))
+    swollen = scratch.keep(rows.groupBy("pool").count().where(F.col("count") > 2 * size))
+    dealt_again = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("position"), pools))
+    pool = F.coalesce(dealt_again, F.col("pool")).alias("pool")
+    return rows.join(swollen, "pool", "left").select("own", *keys, pool)
+
+
 def _pack_pool(pool: pa.Table, capacity: int) -> Columns:
     pool = pool.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
     lengths = pool["length"].fill_null(0).to_numpy()

@@ -78,6 +78,14 @@ def test_tied_and_repeated_pieces_are_placed_alike_in_any_order(spark):
     assert Counter(row[1] for row in placed(rows)) == {0: 3, 4: 2}
 
 
+def test_a_piece_that_is_a_third_of_all_rows_is_spread_over_the_pools(spark):
+    rows = [(None, 0, 3)] * 1000 + [(number, 0, 5) for number in range(2000)]
+    packed = packing.pack_pieces(frame(spark, rows, PIECES), 8, pieces_per_pool=100).collect()
+    assert Counter(row[:3] for row in packed) == Counter(rows)
+    assert len({(row.sequence_id, row.offset) for row in packed}) == len(rows)
+    assert max(Counter(row.sequence_id >> 32 for row in packed).values()) <= 200
+
+
 @pytest.mark.parametrize("length", [None, 9])
 def test_a_piece_that_cannot_be_placed_fails_the_job(spark, length):
     with pytest.raises(Exception, match="1 to 8 ids long"):
