@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyway.llm import recipe
 from tallyway.llm.exact_dedup import mark_copies
-from tallyway.llm.frames import stow, unstow
+from tallyway.llm.frames import column_named, stow, unstow
 from tallyway.llm.jaccard_join import jaccard_components
 from tallyway.llm.mixing import repeat_documents
 from tallyway.llm.toxicity import score_toxicity
@@ -31,7 +31,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each text, that with the largest id. Null and empty texts are equal."""
-    return unstow(mark_copies(_stowed(docs), carry=["own"]).where("kept"), ())
+    rows = stow(docs, ["text"], doc_id=F.col("doc_id"), text=F.col("text"))
+    kept = unstow(mark_copies(rows).where("kept"), ["text"])
+    return kept.select(*map(column_named, docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

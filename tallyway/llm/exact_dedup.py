@@ -5,46 +5,34 @@
 2. Each owner answers with one bit per fingerprint: whether another partition sent it too.
 3. Only texts whose fingerprint repeats are shuffled, once per partition, and compared as bytes.
 
-So a text without a copy never leaves its partition, and a text with millions of copies travels once
-from each. The answers must return to the very partitions that hold the texts. DataFrames can only
-express that as a join, which would shuffle all texts, so the exchange works on an RDD.
+The rows are stored in a table that is bucketed by their partition, so the answers join them where
+they lie. A text without a copy is thus never shuffled, and a text with millions of copies travels
+to its comparison once from each partition.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
-from itertools import chain, islice, repeat
 
 import numpy as np
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallyway.llm import golomb
 from tallyway.llm.arrays import hash_range, runs
-from tallyway.llm.frames import keep_result, parts_for, share_library, stow, unstow
+from tallyway.llm.frames import keep_bucketed, keep_result, parts_for, stow, unstow
+from tallyway.llm.tasks import Columns, map_group_pairs, map_groups
+from tallyway.operators.joins import look_up
 
 OUTPUTS = ("keep_id", "group_size", "kept")
 
-# A partition remembers this much suspect text, to recognise further copies of it.
-REMEMBERED_BYTES = 32 * 2**20
+# A partition of more rows than this acts as several senders.
+SENDER_ROWS = 2**17
 
-_LABELS = "doc_id long, row long, variant long, content binary"
-
-# The partition that gets it, with the partition that sent it and the content.
-_Message = tuple[int, tuple[int, bytes]]
-
-
-@dataclass(frozen=True)
-class _Outbox:
-    """What a partition knows: its size, its message to each owner, and its own repeats."""
-
-    rows: int
-    messages: dict[int, bytes]
-    repeated: np.ndarray
+# Senders fall into buckets at random, so a core needs several for its load to even out.
+_BUCKETS_PER_CORE = 4
 
 
 def mark_copies(
@@ -57,129 +45,102 @@ def mark_copies(
 
     Texts are equal if their whole bytes are, and null counts as empty. Fingerprints are
     `spare_bits` longer than the number of rows needs, so at most one unique text in two to that
-    power is compared in vain. The result does not depend on either parameter. `docs` is read
-    several times, and each partition must give the same rows every time, in any order.
+    power is compared in vain. The result does not depend on either parameter.
 
     Every row is returned. Exactly one row of each group is kept, even if it is repeated, and a
     null id ranks below all others. The columns named in `carry` pass through, by default all but
     those named like the three.
     """
-    spark = docs.sparkSession
-    share_library(spark)
-    count = docs.count()
+    count, cores = docs.count(), docs.sparkSession.sparkContext.defaultParallelism
     bits = min(max(count.bit_length() + spare_bits, 1), 63)
-    owners = parts_for(count, fingerprints_per_owner, spark.sparkContext.defaultParallelism)
-    content = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    fingerprint = F.shiftrightunsigned(F.xxhash64(content), 64 - bits)
     left_out = [*OUTPUTS, *(name for name in docs.columns if carry and name not in carry)]
-    doc_id = F.col("doc_id").cast("long")
-    frame = stow(docs, left_out, doc_id=doc_id, fingerprint=fingerprint, content=content)
-
-    rows = frame.rdd
-    outboxes = rows.mapPartitions(partial(_post, bits=bits, owners=owners))
-    outboxes.persist(StorageLevel.DISK_ONLY)
-    try:
-        labelled = _zip(rows, _exchange(outboxes, owners)).mapPartitionsWithIndex(_label_suspects)
-        schema = StructType([frame.schema["own"], *StructType.fromDDL(_LABELS)])
-        labelled = keep_result(spark.createDataFrame(labelled, schema, verifySchema=False))
-    finally:
-        outboxes.unpersist()
-    return unstow(_verify(labelled), OUTPUTS)
-
-
-def _post(rows: Iterable[Row], bits: int, owners: int) -> Iterator[_Outbox]:
-    fingerprints = np.fromiter((row.fingerprint for row in rows), np.uint64)
-    distinct, counts = np.unique(fingerprints, return_counts=True)
-    by_owner = runs(hash_range(distinct << (64 - bits), owners))
-    messages = {owner: golomb.encode(distinct[part]) for owner, part in by_owner}
-    yield _Outbox(len(fingerprints), messages, distinct[counts > 1])
-
-
-def _exchange(outboxes: RDD, owners: int) -> RDD:
-    """One element per row: a partition's suspect fingerprints for its first row, else None.
+    text_apart = "text" in map(str.lower, left_out)
+    rows = stow(
+        docs,
+        left_out,
+        doc_id=F.col("doc_id").cast("long"),
+        fingerprint=F.shiftrightunsigned(F.xxhash64(_content("text")), 64 - bits),
+        row=F.monotonically_increasing_id(),
+        **({"text": F.col("text").cast("string")} if text_apart else {}),
+    ).withColumn("sender", F.expr(f"row DIV {SENDER_ROWS}"))
+    rows = keep_bucketed(rows, "sender", parts_for(count, SENDER_ROWS, _BUCKETS_PER_CORE * cores))
+
+    owners = parts_for(count, fingerprints_per_owner, cores)
+    answered = look_up(rows, keep_result(_exchange(rows, bits, owners)), ["sender"])
+    is_suspect = F.expr(f"getbit(suspects[int(row % {SENDER_ROWS} DIV 64)], int(row % 64)) = 1")
+    suspects = answered.where(is_suspect)
+    variants = _variants(suspects, _content("text" if text_apart else "own.text"))
+    judged = look_up(suspects.select("own", "row"), _verify(variants), ["row"]).drop("row")
+    unique = answered.where(~is_suspect).selectExpr(
+        "own", "doc_id AS keep_id", "1L AS group_size", "true AS kept"
+    )
+    return unstow(unique.unionByName(judged), OUTPUTS)
 
-    A partition also sends its outbox to itself, to read the bitmaps by.
-    """
 
-    def send(sender: int, own: Iterable[_Outbox]) -> Iterator[_Message]:
-        return ((owner, (sender, coded)) for box in own for owner, coded in box.messages.items())
+def _content(text: str) -> Column:
+    return F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")
 
-    def send_home(sender: int, own: Iterable[_Outbox]) -> Iterator[tuple]:
-        return ((sender, (None, box)) for box in own if box.rows)
 
-    received = outboxes.mapPartitionsWithIndex(send).partitionBy(owners, int)
-    returning = received.mapPartitions(_answer).union(outboxes.mapPartitionsWithIndex(send_home))
-    return returning.partitionBy(outboxes.getNumPartitions(), int).mapPartitions(_read_answers)
+def _exchange(rows: DataFrame, bits: int, owners: int) -> DataFrame:
+    """For each `sender`, a bitmap of its rows whose fingerprint repeats, as `suspects`."""
+    prints = rows.select("sender", "row", "fingerprint")
+    post, read = (partial(step, bits=bits, owners=owners) for step in (_post, _read_answers))
+    messages = map_groups(prints, "sender", post, "sender long, owner int, coded binary")
+    answers = map_groups(messages, "owner", _answer, "sender long, owner int, bitmap binary")
+    return map_group_pairs(prints, answers, "sender", read, "sender long, suspects array<long>")
 
 
-def _zip(senders: RDD, delivered: RDD) -> RDD:
-    """Pair the senders' elements with what a shuffle delivered, which may have spare partitions."""
-    if spare := delivered.getNumPartitions() - senders.getNumPartitions():
-        senders = senders.union(senders.context.parallelize([], spare))
-    return senders.zip(delivered)
+def _by_owner(distinct: np.ndarray, bits: int, owners: int) -> dict[int, slice]:
+    """The stretch of the sorted fingerprints that each owner gets."""
+    return dict(runs(hash_range(distinct << (64 - bits), owners)))
 
 
-def _read_answers(delivered: Iterable[tuple]) -> Iterable[set | None]:
-    bitmaps = dict(answer for _, answer in delivered)
-    if (outbox := bitmaps.pop(None, None)) is None:
-        return ()
-    suspects = set(outbox.repeated.tolist())
-    for owner, bitmap in bitmaps.items():
-        sent = golomb.decode(outbox.messages[owner])
-        flags = np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(sent))
-        suspects.update(sent[flags.view(bool)].tolist())
-    return islice(chain([suspects], repeat(None)), outbox.rows)
+def _post(rows: pa.Table, bits: int, owners: int) -> Columns:
+    distinct = np.unique(rows["fingerprint"].to_numpy().view(np.uint64))
+    parts = _by_owner(distinct, bits, owners)
+    coded = [golomb.encode(distinct[part]) for part in parts.values()]
+    return rows["sender"][: len(parts)], list(parts), coded
 
 
-def _answer(messages: Iterable[_Message]) -> Iterator[_Message]:
+def _answer(messages: pa.Table) -> Columns:
     """A bitmap for every sender of which some fingerprint came from elsewhere too."""
-    received = [(owner, sender, golomb.decode(coded)) for owner, (sender, coded) in messages]
-    if not received:
-        return
-    merged = np.sort(np.concatenate([sent for _, _, sent in received]))
-    for owner, sender, sent in received:
+    received = [golomb.decode(coded) for coded in messages["coded"].to_pylist()]
+    merged = np.sort(np.concatenate(received))
+    bitmaps = {}
+    for number, sent in enumerate(received):
         repeats = merged.searchsorted(sent, "right") - merged.searchsorted(sent) > 1
         if repeats.any():
-            yield sender, (owner, np.packbits(repeats).tobytes())
-
+            bitmaps[number] = np.packbits(repeats).tobytes()
+    answered = messages.select(["sender", "owner"]).take(np.fromiter(bitmaps, np.int64))
+    return *answered.columns, list(bitmaps.values())
+
+
+def _read_answers(rows: pa.Table, answers: pa.Table, bits: int, owners: int) -> Columns:
+    fingerprints = rows.sort_by("row")["fingerprint"].to_numpy().view(np.uint64)
+    distinct, places, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
+    repeated, parts = counts > 1, _by_owner(distinct, bits, owners)
+    for owner, bitmap in zip(answers["owner"].to_pylist(), answers["bitmap"].to_pylist()):
+        sent = repeated[parts[owner]]
+        sent |= np.unpackbits(np.frombuffer(bitmap, np.uint8), count=len(sent)).view(bool)
+    flags = np.pad(repeated[places], (0, -len(places) % 64))
+    return rows["sender"][:1], [np.packbits(flags, bitorder="little").view("<i8")]
+
+
+def _variants(suspects: DataFrame, content: Column) -> DataFrame:
+    """Each sender's distinct suspect texts with their rows, which are at most `SENDER_ROWS`."""
+    return suspects.groupBy("sender", content.alias("content")).agg(
+        F.max(F.struct("doc_id", "row")).alias("best"), F.collect_list("row").alias("rows")
+    )
 
-def _label_suspects(partition: int, rows: Iterable[tuple[Row, set | None]]) -> Iterator[tuple]:
-    """Number the rows. A suspect's `variant` is the first row here that has the same bytes.
 
-    Only that first row carries the bytes on.
-    """
-    suspects, variants, remembered = set(), {}, 0
-    for number, (row, news) in enumerate(rows, partition << 36):
-        suspects = news or suspects
-        if row.fingerprint not in suspects:
-            yield row.own, row.doc_id, number, None, None
-        elif (content := bytes(row.content)) in variants:
-            yield row.own, row.doc_id, number, variants[content], None
-        else:
-            if (remembered := remembered + len(content)) > REMEMBERED_BYTES:
-                variants, remembered = {}, len(content)
-            variants[content] = number
-            yield row.own, row.doc_id, number, number, content
-
-
-def _verify(labelled: DataFrame) -> DataFrame:
-    """Compare the variants' bytes. Rows meet their verdict by variant, which splits hot groups."""
-    suspects = labelled.where("variant IS NOT NULL")
-    variants = suspects.groupBy("variant").agg(
-        F.max(F.struct("doc_id", "row")).alias("best"),
-        F.count("*").alias("copies"),
-        F.max("content").alias("content"),
-    )
+def _verify(variants: DataFrame) -> DataFrame:
+    """Compare the variants' bytes, and give the verdict on each `row`."""
     same_bytes = Window.partitionBy("content")
-    verdicts = variants.select(
-        "variant",
+    groups = variants.select(
+        "rows",
         F.max("best").over(same_bytes).alias("best"),
-        F.sum("copies").over(same_bytes).alias("group_size"),
+        F.sum(F.size("rows")).over(same_bytes).alias("group_size"),
     )
-    judged = suspects.join(verdicts, "variant").selectExpr(
-        "own", "best.doc_id AS keep_id", "group_size", "row = best.row AS kept"
-    )
-    unique = labelled.where("variant IS NULL").selectExpr(
-        "own", "doc_id AS keep_id", "1L AS group_size", "true AS kept"
+    return groups.withColumn("row", F.explode("rows")).selectExpr(
+        "row", "best.doc_id AS keep_id", "group_size", "row = best.row AS kept"
     )
-    return unique.unionByName(judged)

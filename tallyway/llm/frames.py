@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyway.runtime.scratch import Scratch
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def share_library(spark: SparkSession) -> None:
@@ -63,6 +65,20 @@ def keep_result(rows: DataFrame) -> DataFrame:
     return Scratch.until_exit(rows.sparkSession).keep(rows)
 
 
+def keep_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Like `keep_result`, but joining or grouping the copy by `key` does not shuffle it.
+
+    Only a catalog table can be bucketed. This one is external, so its files outlast its name.
+    """
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(min(buckets, int(spark.conf.get(_MOST_BUCKETS))), key)
+    writer.saveAsTable(name, "parquet", path=Scratch.until_exit(spark).path("rows"))
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
     """Scratch space for a job of many stored steps.

@@ -37,12 +37,30 @@ def test_groups_equal_those_of_the_whole_texts_however_fingerprints_collide(spar
 
 
 def test_only_suspects_travel_and_a_hot_text_once_per_partition(spark, monkeypatch):
-    travelling = []
-    monkeypatch.setattr(exact_dedup, "unstow", lambda rows, _: rows)
-    monkeypatch.setattr(exact_dedup, "_verify", lambda rows: travelling.extend(rows.collect()))
+    travelling, verify = [], exact_dedup._verify
+
+    def watched(variants):
+        travelling.extend(variants.collect())
+        return verify(variants)
+
+    monkeypatch.setattr(exact_dedup, "_verify", watched)
     texts = [f"unique {number}" for number in range(200)] + ["hot"] * 100
     mark_copies(documents(spark, enumerate(texts)), spare_bits=30)
-    assert [row.content for row in travelling if row.content] == [b"hot"] * 3
+    assert [row.content for row in travelling] == [b"hot"] * 3
+
+
+def test_the_answers_are_shuffled_to_the_texts_and_not_the_texts_to_them(spark, capsys):
+    mark_copies(documents(spark, enumerate("abcabd"))).explain()
+    lines = capsys.readouterr().out.splitlines()
+    sent = [lines[n + 2] for n, line in enumerate(lines) if "hashpartitioning(sender" in line]
+    assert sent and all("FileScan" in scan and "suspects" in scan for scan in sent)
+
+
+def test_a_large_partition_acts_as_several_senders(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "SENDER_ROWS", 128)
+    docs = documents(spark, [(number, str(number % 400)) for number in range(500)]).coalesce(1)
+    kept = mark_copies(docs).where("kept")
+    assert bag(kept, "doc_id", "group_size") == Counter((n, 1 + n // 400) for n in range(100, 500))
 
 
 def test_odd_rows_leave_exactly_one_of_each_text(spark):
