@@ -13,16 +13,30 @@ from pyspark.sql import functions as F
 
 from tallyway.runtime.scratch import Scratch
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
+
+# Workers outlive their tasks, so Arrow and NumPy share one allocator that gives freed memory back.
+_WORKER_ALLOCATOR = {
+    "ARROW_DEFAULT_MEMORY_POOL": "system",
+    "NUMPY_MADVISE_HUGEPAGE": "0",
+    "MALLOC_MMAP_THRESHOLD_": str(2 * 2**20),
+    "MALLOC_TRIM_THRESHOLD_": str(16 * 2**20),
+}
+
 _MOST_BUCKETS = "spark.sql.sources.bucketing.maxBuckets"
 
 
 def share_library(spark: SparkSession) -> None:
     """Let Python workers import the library from where this process found it.
 
-    That is enough on one machine or a shared mount; elsewhere pass it with `--py-files`.
+    That is enough on one machine or a shared mount; elsewhere pass it with `--py-files`. The
+    workers also get the library's allocator settings, unless the session has its own.
     """
     environment = spark.sparkContext.environment
+    environment.update(_WORKER_ALLOCATOR | environment)
     known = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     root = str(Path(__file__).resolve().parents[2])
     if root not in known:
@@ -80,16 +94,24 @@ def keep_bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Scratch space for a job of many stored steps.
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run stored steps in little disk space and memory.
 
-    Meanwhile Spark frees a step's shuffle files once it is stored, instead of at some later garbage
-    collection, so the job needs the disk space of its largest step and not that of all together.
+    Spark frees a step's shuffle files once it is stored, instead of at some later garbage
+    collection. It also hands rows to Python in small batches, which both sides buffer off the heap.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    for key, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
-        with Scratch(spark) as scratch:
-            yield scratch
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Scratch]:
+    """Scratch space for a job of many stored steps, which run `frugally`."""
+    with frugally(spark), Scratch(spark) as scratch:
+        yield scratch

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.arrays import offsets_of
-from tallyway.llm.frames import parts_for, stow, unstow
+from tallyway.llm.frames import frugally, parts_for, stow, unstow
 from tallyway.llm.tasks import Columns, map_groups
 from tallyway.runtime.scratch import Scratch
 
@@ -127,7 +127,8 @@ def _pooled(pieces: DataFrame, size: int) -> DataFrame:
     scratch = Scratch.until_exit(pieces.sparkSession)
     keys = {name: F.col(name).cast("long") for name in ("doc_id", "start", "length")}
     rows = stow(pieces, OUTPUTS, position=F.monotonically_increasing_id(), **keys)
-    rows, found = scratch.keep_measured(rows, pieces=F.count("*"))
+    with frugally(pieces.sparkSession):
+        rows, found = scratch.keep_measured(rows, pieces=F.count("*"))
     pools = F.lit(parts_for(found["pieces"], size))
     rows = rows.withColumn("pool", F.pmod(F.xxhash64(*keys), pools))
     swollen = scratch.keep(rows.groupBy("pool").count().where(F.col("count") > 2 * size))
