@@ -2,10 +2,10 @@
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Exchange clustering moves units between the classes. A unit is one of the commonest words, or all
-other words with the same ending, which is also what gives unseen words a class. So the bigram table
-has a fixed size although it counts the whole corpus, and the word counts, which grow with the
-corpus, stay in a Spark table.
+Exchange clustering gives every training word a class by its own bigrams. The counts of words and
+bigrams, which grow with the corpus, stay in Spark tables. The exchange starts from a rough
+clustering of units, which are the commonest words and the endings of all others. In the finished
+model only unseen words go by their ending: they share in the classes of the words that have it.
 
 Tokens are the words between white space, with A to Z lower-cased, and then one end. They are told
 apart by 64-bit hashes.
@@ -13,24 +13,26 @@ apart by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyway.llm.arrays import HashIndex, hash_range, offsets_of, row_numbers
-from tallyway.llm.exchange import class_bigrams, exchange_classes
-from tallyway.llm.frames import id_and_text, keep_result
-from tallyway.llm.tasks import Columns, chunks, map_chunks, to_lists
+from tallyway.llm.exchange import exchange_classes
+from tallyway.llm.frames import frugally, id_and_text, keep_result
+from tallyway.llm.tasks import Columns, chunks, from_lists, map_chunks, to_lists
+from tallyway.llm.word_exchange import exchange_words
 from tallyway.llm.words import Words
 
 # Endings are the last three bytes of a word, hashed into this many units.
 ENDINGS = 256
 
-# What each rarer word gives up of its count, for the unseen words with its ending.
+# What each word gives up of its count, for the unseen words with its ending.
 DISCOUNT = 0.75
 
 # What the unigram baseline adds to every count.
@@ -42,46 +44,44 @@ _COUNTED_TOGETHER = 8 * 2**20
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words, most frequent first, with their counts.
-
-    The end comes before them and is unit 0. The first `own_units` entries are a unit each, and the
-    endings follow.
-    """
+    """The end and the commonest words, with their counts and classes."""
 
     index: HashIndex
     counts: np.ndarray
-    own_units: int
+    labels: np.ndarray
 
     def look_up(self, tokens: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's unit, and its count if it is listed here or else 0."""
+        """Each token's state and count; one that is not listed here is taken as unseen."""
         entries = self.index.find(tokens)
-        alone = (entries >= 0) & (entries < self.own_units)
         counts = np.where(entries >= 0, self.counts[entries], 0)
-        return np.where(alone, entries, self.own_units + endings), counts
+        return np.where(entries >= 0, ENDINGS + self.labels[entries], endings), counts
 
 
 @dataclass(frozen=True)
 class ClassTables:
-    """The part of the model that has a fixed size."""
+    """The part of the model that has a fixed size.
+
+    A token's state is its ending if it is unseen, and else `ENDINGS` plus its class. `steps` has
+    the probability of each state after each, per count of the token.
+    """
 
     lexicon: Lexicon
-    classes: np.ndarray
-    transitions: np.ndarray
-    class_mass: np.ndarray
+    steps: np.ndarray
     unseen_mass: np.ndarray
 
-    def log_probabilities(self, units: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def log_probabilities(self, states: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The log10 probability of each token of whole texts, given the one before it."""
-        grouped = units >= self.lexicon.own_units
-        mass = np.where(counts > 0, counts - DISCOUNT * grouped, self.unseen_mass[units])
-        classes = self.classes[units]
-        steps = self.transitions[np.roll(classes, 1), classes]
-        return np.log10(steps * mass / self.class_mass[classes])
+        return np.log10(self.steps[np.roll(states, 1), states] * self.mass(states, counts))
+
+    def mass(self, states: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The discounted count of each token."""
+        discounted = counts - DISCOUNT * (states > ENDINGS)
+        return np.where(counts > 0, discounted, self.unseen_mass[states])
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The tables, and the `count` and `ending` of every `token`, `tokens` in all."""
+    """The tables, and the `count`, `ending` and class `label` of every `token`, `tokens` in all."""
 
     tables: ClassTables
     counts: DataFrame
@@ -98,32 +98,31 @@ def fit_class_model(
 ) -> ClassModel:
     """Learn from the whole `text` of every row; a repeated row counts again, and null as empty.
 
-    The `own_units` commonest tokens are clustered one by one. The counts of at most `listed_words`
-    are broadcast and the others joined, which changes no score.
+    Every word is clustered; the `own_units` commonest tokens merely start from classes of their own
+    choice. At most `listed_words` are broadcast and the others joined, which changes no score.
     """
     if classes < 2 or not 1 <= own_units <= listed_words:
         raise ValueError("there must be two classes, and no more own units than listed words")
     texts = id_and_text(docs).select("text")
     schema = "token long, ending int, count long"
     counted = map_chunks(texts, _count_tokens, schema, _COUNTED_TOGETHER)
-    counts = keep_result(counted.groupBy("token", "ending").agg(F.sum("count").alias("count")))
-    words = counts.where(f"token != {_END}")
+    with frugally(docs.sparkSession):
+        counts = keep_result(counted.groupBy("token", "ending").agg(F.sum("count").alias("count")))
 
-    by_ending = words.groupBy("ending").agg(F.count("*").alias("words")).toArrow()
-    types = np.bincount(by_ending["ending"].to_numpy(), by_ending["words"].to_numpy(), ENDINGS)
-    commonest = _commonest(words, listed_words)
-    ends = counts.where(f"token = {_END}").agg(F.sum("count")).first()[0] or 0
+    rough = _with_first_labels(texts, counts, classes, own_units, sweeps)
+    counts, table = exchange_words(texts, lambda some: _tokens(some)[1], rough, classes, sweeps)
+    words, ends = counts.where(f"token != {_END}"), int(table[0].sum())
+
+    listed = _commonest(words, listed_words)
     lexicon = Lexicon(
-        HashIndex(np.append(_END, commonest["token"].to_numpy().view(np.uint64))),
-        np.append(ends, commonest["count"].to_numpy()),
-        min(own_units, 1 + len(commonest)),
+        _index_after_end(listed),
+        np.append(ends, listed["count"].to_numpy()),
+        np.append(0, listed["label"].to_numpy()),
     )
-    alone = np.bincount(commonest["ending"].to_numpy()[: lexicon.own_units - 1], minlength=ENDINGS)
-
-    bigrams = _unit_bigrams(texts, lexicon)
-    assigned = exchange_classes(bigrams, classes, sweeps)
-    tables = _smoothed_tables(lexicon, bigrams, assigned, classes, types - alone)
-    return ClassModel(tables, counts, int(bigrams.sum()), int(types.sum()) + (ends > 0))
+    kinds, types = words.groupBy("ending", "label").count().toArrow(), np.zeros((ENDINGS, classes))
+    types[kinds["ending"].to_numpy(), kinds["label"].to_numpy()] = kinds["count"].to_numpy()
+    tables = _smoothed_tables(lexicon, table, types)
+    return ClassModel(tables, counts, int(table.sum()), int(types.sum()) + (ends > 0))
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -136,22 +135,22 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     and other columns are not read. A model of no documents still gives finite scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.tables)
-    schema = "doc_id long, n_tokens long, n_known long, base double, score double, rare array<long>"
+    totals = "doc_id long, n_tokens long, n_known long, base double, score double"
+    schema = f"{totals}, rare array<long>, around array<int>"
     drafts = map_chunks(id_and_text(docs), lambda chunk: _draft(chunk, shared.value), schema)
-    drafts = keep_result(drafts.withColumn("row", F.monotonically_increasing_id()))
-    rows = drafts.join(_corrections(drafts, model), "row", "left")
-
-    def corrected(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
+    with frugally(docs.sparkSession):
+        drafts = keep_result(drafts.withColumn("row", F.monotonically_increasing_id()))
+        rows = drafts.drop("rare").join(_seen_after_all(drafts, model), "row", "left")
+        rows = keep_result(rows.mapInArrow(lambda some: _corrected(some, shared.value), totals))
 
     base_mass = float(np.log10(model.tokens + BASE_SMOOTHING * (model.distinct_tokens + 1)))
     return rows.select(
         "doc_id",
         "n_tokens",
-        corrected("n_known").alias("n_known"),
-        (corrected("base") - F.col("n_tokens") * base_mass).alias("base_score"),
-        corrected("score").alias("score"),
-        F.pow(F.lit(10.0), -corrected("score") / F.col("n_tokens")).alias("perplexity"),
+        "n_known",
+        (F.col("base") - F.col("n_tokens") * base_mass).alias("base_score"),
+        "score",
+        F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")).alias("perplexity"),
     )
 
 
@@ -184,12 +183,31 @@ def _commonest(words: DataFrame, limit: int) -> pa.Table:
     return words.where(level >= lowest).orderBy(F.desc("count"), "token").limit(limit).toArrow()
 
 
-def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
+def _index_after_end(words: pa.Table) -> HashIndex:
+    return HashIndex(np.append(_END, words["token"].to_numpy().view(np.uint64)))
+
+
+def _with_first_labels(
+    texts: DataFrame, counts: DataFrame, classes: int, own_units: int, sweeps: int
+) -> DataFrame:
+    """Add the `label` from which each token starts: the class of its unit, the end being unit 0."""
+    commonest = _commonest(counts.where(f"token != {_END}"), own_units - 1)
+    bigrams = _unit_bigrams(texts, _index_after_end(commonest))
+    assigned = exchange_classes(bigrams, classes, sweeps)
+    alone = {"token": np.append(0, commonest["token"].to_numpy()), "label": assigned[:-ENDINGS]}
+    alone = F.broadcast(texts.sparkSession.createDataFrame(pa.table(alone)))
+    by_ending = F.lit(assigned[-ENDINGS:].tolist())[F.col("ending")]
+    return counts.join(alone, "token", "left").withColumn("label", F.coalesce("label", by_ending))
+
+
+def _unit_bigrams(texts: DataFrame, alone: HashIndex) -> np.ndarray:
     """How often each unit follows each. A text's first word follows the end."""
-    shared, size = texts.sparkSession.sparkContext.broadcast(lexicon), lexicon.own_units + ENDINGS
+    shared, size = texts.sparkSession.sparkContext.broadcast(alone), len(alone) + ENDINGS
 
     def count_cells(chunk: pa.RecordBatch) -> Columns:
-        units, _ = shared.value.look_up(*_tokens(chunk["text"])[1:])
+        _, tokens, endings = _tokens(chunk["text"])
+        entries = shared.value.find(tokens)
+        units = np.where(entries >= 0, entries, size - ENDINGS + endings)
         return np.unique(np.roll(units, 1) * size + units, return_counts=True)
 
     counted = map_chunks(texts, count_cells, "cell long, count long", _COUNTED_TOGETHER)
@@ -200,58 +218,83 @@ def _unit_bigrams(texts: DataFrame, lexicon: Lexicon) -> np.ndarray:
     return bigrams.reshape(size, size)
 
 
-def _smoothed_tables(
-    lexicon: Lexicon, bigrams: np.ndarray, assigned: np.ndarray, classes: int, grouped: np.ndarray
-) -> ClassTables:
+def _smoothed_tables(lexicon: Lexicon, table: np.ndarray, types: np.ndarray) -> ClassTables:
     """Witten-Bell transitions, and emissions by absolute discounting.
 
-    Each ending has one further count for unseen words, and so has the end if it was never seen.
+    `types` counts the words of each ending and class. Each ending has one further count for unseen
+    words, spread over the classes of words, and so has the end if it was never seen.
     """
-    spare = np.concatenate([lexicon.counts[: lexicon.own_units] == 0, np.ones(ENDINGS)])
-    unseen_mass = spare + DISCOUNT * np.pad(grouped, (lexicon.own_units, 0))
-    class_mass = np.bincount(assigned, bigrams.sum(axis=0) + spare, classes)
+    classes, no_end = len(table), float(not table.any())
+    spare = np.append(0, np.full(classes - 1, 1 / (classes - 1)))
+    unseen = spare + DISCOUNT * types
+    unseen_mass = np.concatenate([unseen.sum(axis=1), [no_end], np.zeros(classes - 1)])
+    class_mass = table.sum(axis=0) + ENDINGS * spare + unseen_mass[ENDINGS:]
 
-    table = class_bigrams(bigrams, assigned, classes)
     variety = np.maximum(np.count_nonzero(table, axis=1, keepdims=True), 1)
     backed_off = table + variety * class_mass / class_mass.sum()
     transitions = backed_off / backed_off.sum(axis=1, keepdims=True)
-    return ClassTables(lexicon, assigned, transitions, class_mass, unseen_mass)
+    shares = np.vstack([unseen / unseen.sum(axis=1, keepdims=True), np.eye(classes)])
+    return ClassTables(lexicon, shares @ (transitions / class_mass) @ shares.T, unseen_mass)
 
 
 def _draft(chunk: pa.RecordBatch, tables: ClassTables) -> Columns:
-    """Score the texts as if their `rare` tokens, those outside the lexicon, were all unseen."""
+    """Score the texts as if their `rare` tokens, those outside the lexicon, were all unseen.
+
+    `around` has three states for each: the one before it, its own, and the next or -1 if rare too.
+    """
     lengths, tokens, endings = _tokens(chunk["text"])
-    units, counts = tables.lexicon.look_up(tokens, endings)
-    total = partial(np.bincount, row_numbers(lengths))
-    known = total(counts > 0).astype(np.int64)
+    states, counts = tables.lexicon.look_up(tokens, endings)
+    total, rare = partial(np.bincount, row_numbers(lengths)), np.flatnonzero(states < ENDINGS)
+    after = np.where(states[rare + 1] < ENDINGS, -1, states[rare + 1])
+    around = np.column_stack([states[rare - 1], states[rare], after]).astype(np.int32)
+    per_text = total(states < ENDINGS).astype(np.int64)
     return (
         chunk["doc_id"],
         lengths,
-        known,
+        total(counts > 0).astype(np.int64),
         total(np.log10(counts + BASE_SMOOTHING)),
-        total(tables.log_probabilities(units, counts)),
-        to_lists(lengths - known, tokens[counts == 0].view(np.int64)),
+        total(tables.log_probabilities(states, counts)),
+        to_lists(per_text, tokens[rare].view(np.int64)),
+        to_lists(3 * per_text, around.ravel()),
     )
 
 
-def _corrections(drafts: DataFrame, model: ClassModel) -> DataFrame:
-    """What each row gains from its rare tokens that were seen after all.
+def _seen_after_all(drafts: DataFrame, model: ClassModel) -> DataFrame:
+    """For each row the place, class and count of those rare tokens that were `seen` in training.
 
-    The frequent words never get here, so no token of the training texts is a hot key. The sums are
-    in fixed point, which makes them independent of their order.
+    The frequent words never get here, so no token of the training texts is a hot key.
     """
-    unseen_mass = F.lit(model.tables.unseen_mass[-ENDINGS:].tolist())[F.col("ending")]
-
-    def summed(gain: Column) -> Column:
-        return F.sum(F.rint(F.log10(gain) * 2.0**36).cast("long")) / 2.0**36
-
     return (
-        drafts.select("row", F.explode("rare").alias("token"))
+        drafts.select("row", F.posexplode("rare").alias("place", "token"))
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("more_n_known"),
-            summed(F.col("count") / BASE_SMOOTHING + 1).alias("more_base"),
-            summed((F.col("count") - DISCOUNT) / unseen_mass).alias("more_score"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("place", "label", "count"))).alias("seen"))
     )
+
+
+def _corrected(batches: Iterator[pa.RecordBatch], tables: ClassTables) -> Iterator[pa.RecordBatch]:
+    """The totals of the drafts, with the `seen` tokens in their own classes."""
+    for drafts in batches:
+        lengths, around = from_lists(drafts["around"])
+        before, drafted, after = around.reshape(-1, 3).T
+        places, labels, found = (part.to_numpy() for part in drafts["seen"].flatten().flatten())
+        owners = row_numbers(drafts["seen"].value_lengths().fill_null(0).to_numpy())
+        seen = offsets_of(lengths // 3)[owners] + places
+        states, counts = drafted.copy(), np.zeros(len(drafted), np.int64)
+        states[seen], counts[seen] = ENDINGS + labels, found
+
+        previous = np.where(before < ENDINGS, np.roll(states, 1), before)
+        factors = tables.mass(states, counts) / tables.unseen_mass[drafted]
+        factors *= tables.steps[previous, states] / tables.steps[before, drafted]
+        onward = tables.steps[states, after] / tables.steps[drafted, after]
+        gains = {
+            "n_known": counts > 0,
+            "base": np.log10(counts / BASE_SMOOTHING + 1),
+            "score": np.log10(factors * np.where(after < 0, 1, onward)),
+        }
+        totals, rows = drafts.select(["doc_id", "n_tokens"]), row_numbers(lengths // 3)
+        for name, gain in gains.items():
+            first = drafts[name].to_numpy()
+            more = np.bincount(rows, gain, len(drafts)).astype(first.dtype)
+            totals = totals.append_column(name, pa.array(first + more))
+        yield totals

@@ -39,6 +39,72 @@ def class_bigrams(bigrams: np.ndarray, assigned: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of the corpus's log-likelihood that depends on the classes."""
+    margins = np.append(table.sum(axis=0), table.sum(axis=1))
+    return float(_x_log_x(table).sum() - _x_log_x(margins).sum())
+
+
+def best_classes(
+    table: np.ndarray, own: np.ndarray, words: np.ndarray, slots: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The class in which each word makes the corpus likeliest if no other leaves its `own`.
+
+    The sorted `words` have `counts` of neighbours in `slots`: one for each following class, one
+    for each preceding class, and two for the word following and preceding itself. Every word has
+    as many neighbours before it as after it, and none enters or leaves class 0.
+    """
+    classes, rows = len(table), np.arange(len(own))
+    width, starts = 2 * classes + 2, words.searchsorted(rows)
+    met = np.zeros((len(own), width))
+    met[words, slots] = counts
+    following, preceding, repeats = met[:, :classes], met[:, classes:-2], met[:, -1]
+    cells, totals = np.vstack([table.T, table]), table.sum(axis=0)
+
+    # Most counts are small, so each distinct one is priced only once.
+    kinds, kind = np.unique(counts * width + slots, return_inverse=True)
+    prices, apart = np.zeros((len(kinds), classes)), kinds % width < 2 * classes
+    prices[apart] = _growth(cells[kinds[apart] % width], kinds[apart, None] // width)
+    frequencies = np.add.reduceat(counts, starts) // 2
+    levels, level = np.unique(frequencies, return_inverse=True)
+    gains = (-2 * _growth(totals, levels[:, None]))[level]
+    lengths = np.diff(starts, append=len(words))
+    for length in np.unique(lengths):
+        alike = np.flatnonzero(lengths == length)
+        gains[alike] += prices[kind[starts[alike] + np.arange(length)[:, None]]].sum(axis=0)
+
+    # The cells among the old and the new class change in more than one way.
+    word, new = np.nonzero((following + preceding > 0) | (repeats > 0)[:, None])
+    old, after, before = own[word], following[word, new], preceding[word, new]
+    gains[word, new] += (
+        _overlap(table[new, old], following[word, old], -before)
+        + _overlap(table[old, new], preceding[word, old], -after)
+        + _overlap(table[new, new], after, before)
+        + _growth(table[new, new] + after + before, repeats[word])
+    )
+
+    outside = (slots < 2 * classes) & (slots % classes != own[words])
+    lost = _growth(cells[slots[outside], own[words[outside]]], -counts[outside])
+    gains[rows, own] = (
+        2 * _growth(totals[own], -frequencies)
+        - np.bincount(words[outside], lost, len(own))
+        - _growth(table[own, own], -following[rows, own] - preceding[rows, own] - repeats)
+    )
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where((own > 0) & (gains[rows, best] > gains[rows, own] + 1e-6), best, own)
+
+
+def _growth(cells: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _x_log_x(cells + added) - _x_log_x(cells)
+
+
+def _overlap(cells: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """What two changes to the same cells gain beyond the sum of their single gains."""
+    extra, both = np.zeros(len(cells)), np.flatnonzero(one * other)
+    extra[both] = _growth(cells[both] + other[both], one[both]) - _growth(cells[both], one[both])
+    return extra
+
+
 def _add(
     table: np.ndarray, target: int, following: np.ndarray, preceding: np.ndarray, repeats: float
 ) -> None:

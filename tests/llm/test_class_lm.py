@@ -7,7 +7,7 @@ import pytest
 
 from tallyway.llm import class_lm
 from tallyway.llm.class_lm import fit_class_model, score_texts
-from tallyway.llm.exchange import class_bigrams, exchange_classes
+from tallyway.llm.exchange import best_classes, class_bigrams, exchange_classes, log_likelihood
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words_of
 
 ROLES = [[f"{role}{number}" for number in range(12)] for role in ("Det", "noun", "verb")]
@@ -49,6 +49,35 @@ def test_exchange_ends_where_no_single_move_raises_the_likelihood():
             assert likelihood(moved) <= likelihood(best) + 1e-5
 
 
+@pytest.mark.parametrize("seed", range(10))
+def test_each_word_chooses_the_class_that_trying_all_would_find(seed):
+    draw = np.random.default_rng(seed)
+    walk = np.append(np.arange(30), draw.zipf(1.4, 300) % 30)
+    bigrams, own = np.zeros((30, 30)), np.append(0, draw.integers(1, 5, 29))
+    np.add.at(bigrams, (walk, np.roll(walk, -1)), 1)
+    repeats, members = bigrams.diagonal(), np.eye(5)[own]
+    apart = bigrams - np.diag(repeats)
+    met = np.column_stack([apart @ members, apart.T @ members, repeats, repeats]).astype(int)
+
+    best = best_classes(class_bigrams(bigrams, own, 5), own, *met.nonzero(), met[met > 0])
+
+    assert best[0] == 0 and best[1:].min() > 0
+    for word in range(1, 30):
+        moved = [np.where(np.arange(30) == word, target, own) for target in range(5)]
+        tried = [log_likelihood(class_bigrams(bigrams, labels, 5)) for labels in moved]
+        assert tried[best[word]] == pytest.approx(max(tried[1:]))
+
+
+def test_thousands_of_words_with_one_ending_get_classes_by_their_own_neighbours(spark):
+    texts = [f"the thing{n}ing is" for n in range(1500)]
+    texts += [f"so we do{n}ing it too" for n in range(1500)]
+    model = fit_class_model(documents(spark, enumerate(texts * 2)))
+    swapped = [text.replace("the thing", "the do").replace("we do", "we thing") for text in texts]
+    scored = sorted(score_texts(documents(spark, enumerate(texts + swapped)), model).collect())
+    scores = [row.score for row in scored]
+    assert min(scores[:3000]) > max(scores[3000:]) + 2
+
+
 def test_word_order_makes_held_out_text_likelier(spark, model):
     draw = random.Random(1)
     text = sentences(draw, 50)
@@ -61,11 +90,10 @@ def test_word_order_makes_held_out_text_likelier(spark, model):
 
 def test_the_chances_of_all_next_tokens_add_up_to_one(model):
     tables, known = model.tables, model.counts.toArrow()
-    tokens, endings = known["token"].to_numpy().view(np.uint64), known["ending"].to_numpy()
-    unseen = tables.lexicon.own_units + np.arange(class_lm.ENDINGS)
-    units = np.append(tables.lexicon.look_up(tokens, endings)[0], unseen)
+    unseen = np.arange(class_lm.ENDINGS)
+    units = np.append(class_lm.ENDINGS + known["label"].to_numpy(), unseen)
     counts = np.append(known["count"].to_numpy(), np.zeros(len(unseen)))
-    for previous in (0, 5, unseen[-1]):
+    for previous in np.unique(units):
         pairs = np.column_stack([np.full(len(units), previous), units]).ravel()
         their_counts = np.column_stack([counts + 1, counts]).ravel()
         chances = 10 ** tables.log_probabilities(pairs, their_counts)
