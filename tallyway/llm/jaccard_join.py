@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tallyway.llm.arrays import offsets_of
 from tallyway.llm.frames import id_and_text, keep_result, parts_for, workspace
+from tallyway.llm.link_counts import link_counts
 from tallyway.llm.linking import Linker, with_representatives
 from tallyway.llm.rarity_index import rarity_postings
 from tallyway.llm.segment_index import allocated_postings
@@ -52,27 +53,49 @@ def jaccard_components(
     without an id, whose component is null. Rows that share an id are one document, linked through
     any of their texts, and each of them is returned. Other columns are not read.
     """
+    with workspace(docs.sparkSession) as scratch:
+        return keep_result(_components(scratch, id_and_text(docs), rule, block_shingles)[1])
+
+
+def jaccard_links(
+    docs: DataFrame, rule: ShingleRule = ShingleRule(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Like `jaccard_components`, with `n_links`: how many other documents are directly linked.
+
+    Exact copies count, and an id counts once however many rows it has. The work grows with the
+    square of the number of different sets in a component.
+    """
     docs = id_and_text(docs)
-    named = docs.where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession) as scratch:
-        sets, found = scratch.keep_measured(profiles(docs, rule), shingles=F.sum("size"))
-        sets = scratch.keep(with_representatives(sets))
-        distinct = sets.where("doc_id = representative").select("doc_id", "size").distinct()
-
-        # The second count leaves out exact copies and the documents that the first one cleared.
-        texts, shingles = named, found["shingles"]
-        for _ in range(2):
-            suspects = scratch.keep(_suspects(distinct, shared_counts(texts, rule, shingles), rule))
-            texts = look_up(texts.select("doc_id", "text"), suspects, ["doc_id"])
-            texts, found = scratch.keep_measured(texts, shingles=F.sum("size"))
-            shingles = found["shingles"]
-
-        blocks = _Blocks(texts, rule, parts_for(shingles, block_shingles, FEWEST_BLOCKS))
-        linker = Linker(scratch, blocks.verify)
-        lists = linker.try_hubs(scratch.keep(allocated_postings(blocks.dealt(), rule, shingles)))
-        linker.try_all(_split_crowds(scratch, linker, lists, blocks))
-        labelled = linker.with_components(sets)
-        return keep_result(labelled.selectExpr("doc_id", "size AS n_shingles", "component_id"))
+        sets, labelled = _components(scratch, docs, rule, block_shingles)
+        labelled = scratch.keep(labelled)
+        counts = link_counts(scratch, docs, sets, labelled, rule)
+        return keep_result(look_up(labelled, counts, ["doc_id"], "left").fillna(0, "n_links"))
+
+
+def _components(
+    scratch: Scratch, docs: DataFrame, rule: ShingleRule, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
+    """The stored `profiles` of the rows, and their components."""
+    named = docs.where("doc_id IS NOT NULL")
+    profiled, found = scratch.keep_measured(profiles(docs, rule), shingles=F.sum("size"))
+    sets = scratch.keep(with_representatives(profiled))
+    distinct = sets.where("doc_id = representative").select("doc_id", "size").distinct()
+
+    # The second count leaves out exact copies and the documents that the first one cleared.
+    texts, shingles = named, found["shingles"]
+    for _ in range(2):
+        suspects = scratch.keep(_suspects(distinct, shared_counts(texts, rule, shingles), rule))
+        texts = look_up(texts.select("doc_id", "text"), suspects, ["doc_id"])
+        texts, found = scratch.keep_measured(texts, shingles=F.sum("size"))
+        shingles = found["shingles"]
+
+    blocks = _Blocks(texts, rule, parts_for(shingles, block_shingles, FEWEST_BLOCKS))
+    linker = Linker(scratch, blocks.verify)
+    lists = linker.try_hubs(scratch.keep(allocated_postings(blocks.dealt(), rule, shingles)))
+    linker.try_all(_split_crowds(scratch, linker, lists, blocks))
+    labelled = linker.with_components(sets)
+    return profiled, labelled.selectExpr("doc_id", "size AS n_shingles", "component_id")
 
 
 def _suspects(sets: DataFrame, counts: DataFrame, rule: ShingleRule) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyway.llm import class_lm, language, pii, recipe, toxicity
 from tallyway.llm.exact_dedup import mark_copies
-from tallyway.llm.jaccard_join import jaccard_components
+from tallyway.llm.jaccard_join import jaccard_links
 from tallyway.llm.recipe import read_documents, read_labels
 from tallyway.llm.sharding import assign_shards
 
@@ -26,8 +26,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Group the documents whose five-word shingles are at least 75% alike."""
-    return jaccard_components(read_documents(spark, folder))
+    """Group the documents whose five-word shingles are at least 75% alike; count their links."""
+    return jaccard_links(read_documents(spark, folder))
 
 
 def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:

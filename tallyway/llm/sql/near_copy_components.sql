@@ -24,6 +24,8 @@ WITH RECURSIVE worded AS (
 SELECT
     doc_id,
     (SELECT count(*) FROM shingled WHERE shingled.doc_id = reached.doc_id) AS n_shingles,
-    min(partner) AS component_id
+    min(partner) AS component_id,
+    (SELECT count(*) FROM links
+        WHERE links.doc_id = reached.doc_id AND links.partner != links.doc_id) AS n_links
 FROM reached
 GROUP BY doc_id

@@ -1,13 +1,13 @@
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyway.llm import segment_index
-from tallyway.llm.jaccard_join import jaccard_components
+from tallyway.llm import link_counts, segment_index
+from tallyway.llm.jaccard_join import jaccard_components, jaccard_links
 from tallyway.llm.linking import Linker
 from tallyway.llm.shingles import ShingleRule
 from tests.llm.corpus import (
@@ -58,6 +58,30 @@ def test_components_equal_those_of_comparing_all_pairs(spark):
     assert len(set(expected.values())) < 0.8 * len(sets)
 
 
+def test_link_counts_equal_those_of_comparing_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(link_counts, "SIDE_DOCUMENTS", 25)
+    draw = random.Random(1)
+    texts, twins = families(draw), [prose(draw, 30), prose(draw, 30)]
+    rows = list(enumerate(texts + texts[::5] + twins + [None, "", ""]))
+    rows += [rows[0], (1, texts[2]), (2, None), (None, texts[0])]
+    rows += [*product([1000, 1001], twins), *((1002, f"{text} more") for text in twins)]
+    sets, expected = defaultdict(list), Counter()
+    for doc_id, text in rows:
+        sets[doc_id].append(shingles_of(text))
+    for pair in combinations(sets.keys() - {None}, 2):
+        if any(4 * len(a & b) >= 3 * len(a | b) > 0 for a, b in product(*map(sets.get, pair))):
+            expected.update(pair)
+
+    found = jaccard_links(documents(spark, rows)).select("doc_id", "n_links")
+
+    assert bag(found) == Counter((doc_id, expected[doc_id]) for doc_id, _ in rows)
+    assert max(expected.values()) > 25
+
+
+def test_an_empty_table_has_no_links(spark):
+    assert jaccard_links(documents(spark, [])).collect() == []
+
+
 def test_an_empty_table_stays_empty(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
 
