@@ -45,19 +45,24 @@ _WORD = r"[\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class SpotRule:
-    """Which words are anchors, which others are skipped, and how many words make a chain."""
+    """Which words are anchors, which others are skipped, and how many words make a chain.
+
+    From `long_stretch` words on, a stretch without an anchor gets chains of its own.
+    """
 
     anchors: frozenset[str] = ANCHORS
     function_words: frozenset[str] = FUNCTION_WORDS
     chain_length: int = 3
+    long_stretch: int = 32
 
 
 def signatures(text: Column, rule: SpotRule = SpotRule()) -> Column:
     """The sorted set of 64-bit signatures of a whole text.
 
     Words are runs of letters, marks and digits, in lower case. A chain near the end is shorter.
-    In a text without an anchor every word starts a chain, so that it still has a fingerprint. A
-    text that is null or has no word has the empty set.
+    In a stretch without an anchor that is long, or is at least half of the text, every word starts
+    a chain within the stretch, so that a stray anchor does not hide the words around it. A text
+    that is null or has no word has the empty set.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
     return F.sort_array(F.array_distinct(_once(words, lambda found: _chains(found, rule))))
@@ -143,9 +148,21 @@ def _chains(words: Column, rule: SpotRule) -> Column:
 
         return F.array_compact(F.transform(places, signature))
 
+    def from_stretch(stretch: Column) -> Column:
+        return F.transform(stretch, lambda _, place: F.xxhash64(*chain_from(stretch, place)))
+
+    def from_stretches(ends: Column) -> Column:
+        def up_to(end: Column, number: Column) -> Column:
+            start = F.coalesce(F.get(ends, number - 1) + 1, F.lit(0))
+            long = (end - start >= rule.long_stretch) | (2 * (end - start) >= F.size(words))
+            stretch = F.transform(F.sequence(start, end - 1), lambda place: words[place])
+            return F.when(long & (end > start), _once(stretch, from_stretch))
+
+        return F.flatten(F.array_compact(F.transform(ends, up_to)))
+
     anchored = _once(F.filter(words, lambda word: ~word.isin(skipped)), from_anchors)
-    everywhere = F.transform(words, lambda _, place: F.xxhash64(*chain_from(words, place)))
-    return _once(anchored, lambda found: F.when(F.size(found) > 0, found).otherwise(everywhere))
+    stops = F.array_compact(F.transform(words, lambda word, at: F.when(word.isin(anchors), at)))
+    return F.concat(anchored, _once(F.concat(stops, F.array(F.size(words))), from_stretches))
 
 
 def _in_length_partitions(postings: DataFrame, percent: int) -> DataFrame:

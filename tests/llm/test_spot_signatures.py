@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ def chains_of(text):
         for at, word in enumerate(words)
         if word in spots.ANCHORS
     }
-    return anchored or {tuple(words[at : at + 3]) for at in range(len(words))}
+    bare = [list(run) for anchor, run in groupby(words, spots.ANCHORS.__contains__) if not anchor]
+    long = [run for run in bare if len(run) >= min(32, len(words) / 2)]
+    return anchored | {tuple(run[at : at + 3]) for run in long for at in range(len(run))}
 
 
 def article(draw, words):
@@ -70,6 +73,19 @@ def test_matches_equal_those_of_comparing_all_pairs(signed, texts):
     assert 20 < len(set(expected.values())) < 0.8 * len(texts)
 
 
+def test_a_stray_anchor_does_not_hide_the_rest_of_a_text(spark):
+    """The notice is made up for the test."""
+    draw, notice = random.Random(1), "the sample licence applies"
+    table, other, short, page = prose(draw, 40), prose(draw, 40), prose(draw, 6), article(draw, 200)
+    texts = [table, short, *(f"{text} {notice}" for text in (table, short, other))]
+    texts.append(f"{page} the {table} {notice} {page}")
+    rows = sorted(spots.with_signatures(documents(spark, enumerate(texts))).collect())
+    sets = [set(row.signatures) for row in rows]
+    assert sets[0] < sets[2] and sets[1] < sets[3] and sets[0] < sets[5]
+    assert rows[2].fingerprint != rows[4].fingerprint
+    assert list(map(len, sets)) == [len(chains_of(text)) for text in texts]
+
+
 def test_an_empty_table_has_no_matches(spark):
     assert spots.match_signatures(spots.with_signatures(documents(spark, []))).collect() == []
 
