@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyway.runtime.files import ClusterPath
 from tallyway.runtime.scratch import Scratch
+from tallyway.runtime.sizing import small_tasks
 from tallyway.sources.input_folder import COUNT_FILES, ROWS_PER_FILE, write_csv
 from tallyway.streaming.inbox import Inbox
 from tallyway.streaming.sink import await_all
@@ -53,7 +54,8 @@ def replay(start: Callable[[], Sequence[StreamingQuery]], *feeds: Feed) -> None:
     for instalment in range(INSTALMENTS):
         for feed in feeds:
             feed.land(instalment)
-        await_all(start())
+        with small_tasks(feeds[0].stream.sparkSession):
+            await_all(start())
 
 
 def _folders(scratch: Scratch) -> tuple[ClusterPath, ClusterPath]:

@@ -9,6 +9,9 @@ from tallyway.operators.sieve import Sieve
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.load import StarLoad
 from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS
+from tallyway.runtime import sizing
+from tallyway.streaming.replay import Feed, replay
+from tallyway.streaming.sink import Sink
 from tests.rows import EIGHT, Delivery, bag, count, frame, report
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -57,3 +60,13 @@ def test_a_late_report_reopens_only_the_hours_that_it_is_nearest_to(spark, star,
     StarUpdate.open(star).add_weather(late.weather_lines())
     assert reopened == [2]
     assert bag(star.labelled(), "description") == {("Rain",): 110, ("Dry",): 22}
+
+
+def test_replayed_batches_are_read_in_small_tasks(spark, scratch, database):
+    feed, splits = Feed.as_parquet(scratch, spark.range(12)), []
+
+    def note(rows, _):
+        splits.extend(sizing.size_setting(session, SPLIT) for session in (spark, rows.sparkSession))
+
+    replay(lambda: [Sink(database).for_each_batch(feed.stream, "noted", note)], feed)
+    assert splits == [8 * 2**20] * 6
