@@ -3,9 +3,11 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyway.operators.joins import absent_from
 from tallyway.operators.sieve import Sieve
+from tallyway.plans.daily import refresh_daily_rides
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.load import StarLoad
 from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS
@@ -70,3 +72,28 @@ def test_replayed_batches_are_read_in_small_tasks(spark, scratch, database):
 
     replay(lambda: [Sink(database).for_each_batch(feed.stream, "noted", note)], feed)
     assert splits == [8 * 2**20] * 6
+
+
+@pytest.fixture
+def writes(spark, configure, monkeypatch):
+    """For each write under Spark's defaults, whether its tasks were small and did not sort."""
+    configure({OPEN_FILES: "0"})
+    frugal = []
+
+    def watched(write):
+        def noting(*args, **options):
+            small = sizing.size_setting(spark, SPLIT) <= 8 * 2**20
+            frugal.append(small and spark.conf.get(OPEN_FILES) != "0")
+            return write(*args, **options)
+
+        return noting
+
+    for name in ("insertInto", "orc", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    return frugal
+
+
+def test_facts_and_their_daily_totals_are_written_in_small_tasks(spark, star, writes):
+    StarLoad(star, Delivery(spark)).run(*FACT_DIMENSIONS, F_RIDES)
+    assert refresh_daily_rides(star).read().count() == 11
+    assert writes and all(writes)
