@@ -97,3 +97,13 @@ def test_facts_and_their_daily_totals_are_written_in_small_tasks(spark, star, wr
     StarLoad(star, Delivery(spark)).run(*FACT_DIMENSIONS, F_RIDES)
     assert refresh_daily_rides(star).read().count() == 11
     assert writes and all(writes)
+
+
+def test_jobs_side_by_side_keep_small_tasks_until_the_last_ends(spark):
+    session = spark.newSession()
+    before, first = session.conf.getAll, sizing.small_tasks(session)
+    first.__enter__()
+    with sizing.small_tasks(session):
+        first.__exit__(None, None, None)
+        assert sizing.size_setting(session, SPLIT) == 8 * 2**20
+    assert session.conf.getAll == before
