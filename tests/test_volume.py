@@ -107,3 +107,13 @@ def test_jobs_side_by_side_keep_small_tasks_until_the_last_ends(spark):
         first.__exit__(None, None, None)
         assert sizing.size_setting(session, SPLIT) == 8 * 2**20
     assert session.conf.getAll == before
+
+
+def test_a_stopped_load_gives_the_session_its_settings_back(spark, star, writes):
+    def stop(_):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        StarLoad(star, Delivery(spark)).resume([FACT_DIMENSIONS[:1]], stop)
+    assert writes and all(writes)
+    assert spark.conf.get(OPEN_FILES) == "0"
