@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyway.operators.joins import absent_from
 from tallyway.operators.sieve import Sieve
@@ -12,6 +13,7 @@ from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.load import StarLoad
 from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS
 from tallyway.runtime import sizing
+from tallyway.sources.catalog import Table
 from tallyway.streaming.replay import Feed, replay
 from tallyway.streaming.sink import Sink
 from tests.rows import EIGHT, Delivery, bag, count, frame, report
@@ -117,3 +119,15 @@ def test_a_stopped_load_gives_the_session_its_settings_back(spark, star, writes)
         StarLoad(star, Delivery(spark)).resume([FACT_DIMENSIONS[:1]], stop)
     assert writes and all(writes)
     assert spark.conf.get(OPEN_FILES) == "0"
+
+
+def test_facts_that_stay_are_shuffled_only_in_a_fragmented_period(spark, star, rows_given_to):
+    blank = frame(spark, [{"d_time_id": 0}], F_RIDES.schema)
+    rides = spark.range(500).crossJoin(blank).withColumn("d_road_id", F.col("id")).drop("id")
+    arranged = rows_given_to(Table, "arrange", 1)
+    for files in (1, 12):
+        star.rides.append(rides.repartition(files), arranged=True)
+        outgoing = frame(spark, [(0, 7)], "d_time_id int, d_road_id int")
+        star.rides.exchange(outgoing, rides.limit(0), [197001])
+    assert arranged == [0, 998]
+    assert bag(star.rides.read(), "d_road_id") == {(n,): 2 for n in range(500) if n != 7}
