@@ -131,3 +131,10 @@ def test_facts_that_stay_are_shuffled_only_in_a_fragmented_period(spark, star, r
         star.rides.exchange(outgoing, rides.limit(0), [197001])
     assert arranged == [0, 998]
     assert bag(star.rides.read(), "d_road_id") == {(n,): 2 for n in range(500) if n != 7}
+
+
+@pytest.mark.parametrize(("limit", "join"), [("-1", "ShuffledHash"), ("10MB", "BroadcastHash")])
+def test_facts_are_not_sorted_to_find_their_roads(star, configure, capsys, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": limit})
+    star.labelled().explain()
+    assert f"{join}Join [d_road_id" in capsys.readouterr().out
