@@ -30,6 +30,7 @@ from tallyway.plans.star import (
     Star,
 )
 from tallyway.runtime.scratch import Scratch
+from tallyway.runtime.sizing import small_tasks
 from tallyway.schemas import OBSERVATION, ROAD_COLUMNS, VEHICLE_COLUMNS, fields
 from tallyway.sources.archive import Archive
 from tallyway.sources.catalog import Database, TableSpec
@@ -209,8 +210,9 @@ def load_daily_rides(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_facts_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish the labelled facts by year, replace the latest year, and summarise the folder."""
     archive, scratch = Archive(spark, sf_dir), Scratch.until_exit(spark)
-    road_hours = scratch.keep(facts.labelled_road_hours(archive.counts(), archive.weather_lines()))
-    named_facts = facts.named_facts(road_hours)
+    with small_tasks(spark):
+        road_hours = facts.labelled_road_hours(archive.counts(), archive.weather_lines())
+        named_facts = facts.named_facts(scratch.keep(road_hours))
     publication = Publication(spark, scratch.path("published"))
     publication.publish(named_facts)
     publication.publish(named_facts, publication.latest_year())

@@ -11,6 +11,7 @@ from tallyway.operators.sieve import Sieve
 from tallyway.plans.daily import refresh_daily_rides
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.load import StarLoad
+from tallyway.plans.publish import PUBLISHED_FACTS, Publication
 from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS
 from tallyway.runtime import sizing
 from tallyway.sources.catalog import Table
@@ -138,3 +139,9 @@ def test_facts_are_not_sorted_to_find_their_roads(star, configure, capsys, limit
     configure({"spark.sql.autoBroadcastJoinThreshold": limit})
     star.labelled().explain()
     assert f"{join}Join [d_road_id" in capsys.readouterr().out
+
+
+def test_facts_are_published_in_small_tasks(spark, tmp_path, writes):
+    publication = Publication(spark, str(tmp_path / "facts"))
+    publication.publish(frame(spark, [{"d_time_id": 0}], PUBLISHED_FACTS))
+    assert writes == [True] and publication.latest_year() == 1970
