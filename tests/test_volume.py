@@ -145,3 +145,13 @@ def test_facts_are_published_in_small_tasks(spark, tmp_path, writes):
     publication = Publication(spark, str(tmp_path / "facts"))
     publication.publish(frame(spark, [{"d_time_id": 0}], PUBLISHED_FACTS))
     assert writes == [True] and publication.latest_year() == 1970
+
+
+def test_only_rows_that_may_be_resent_are_compared(spark, star, rows_given_to):
+    rows = spark.range(600).selectExpr("id AS d_weather_id", "string(id) AS description")
+    star.weather.append(rows.where("d_weather_id < 300"))
+    batch = rows.where("d_weather_id >= 298").union(rows.where("d_weather_id = 599"))
+    grouped = rows_given_to(type(rows), "groupBy", 0)
+    star.weather.append_unseen(batch)
+    assert grouped[-1] == 6
+    assert bag(star.weather.read()) == bag(rows)
