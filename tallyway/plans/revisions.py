@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType, StructType
 from tallyway.operators.joins import join_null_safe, join_skewed, present_in
 from tallyway.operators.ranking import first_per_group
 from tallyway.runtime.scratch import Scratch
+from tallyway.runtime.sizing import small_tasks
 from tallyway.schemas import AUTHORITY, COUNTS, OBSERVATION, REVISION_HEADER, fields
 from tallyway.sources.catalog import DELETE, Table, TableSpec
 
@@ -48,7 +49,7 @@ def merge_revisions(table: Table, revisions: DataFrame) -> None:
     They are recorded first, so a merge that is stopped finds its own winners again when rerun.
     """
     merged = table.database.table(MERGED_REVISIONS)
-    with Scratch(table.spark) as scratch:
+    with small_tasks(table.spark), Scratch(table.spark) as scratch:
         latest, found = scratch.keep_measured(
             winning_revisions(revisions), periods=F.collect_set(merged.period())
         )

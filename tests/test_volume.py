@@ -12,12 +12,14 @@ from tallyway.plans.daily import refresh_daily_rides
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.load import StarLoad
 from tallyway.plans.publish import PUBLISHED_FACTS, Publication
+from tallyway.plans.revisions import STORED_COUNTS, merge_revisions, store_counts
 from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS
 from tallyway.runtime import sizing
+from tallyway.schemas import REVISIONS
 from tallyway.sources.catalog import Table
 from tallyway.streaming.replay import Feed, replay
 from tallyway.streaming.sink import Sink
-from tests.rows import EIGHT, Delivery, bag, count, frame, report
+from tests.rows import EIGHT, Delivery, bag, count, frame, report, revision
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -155,3 +157,12 @@ def test_only_rows_that_may_be_resent_are_compared(spark, star, rows_given_to):
     star.weather.append_unseen(batch)
     assert grouped[-1] == 6
     assert bag(star.weather.read()) == bag(rows)
+
+
+def test_a_merge_shuffles_only_the_revised_counts(spark, database, rows_given_to, writes):
+    table = database.table(STORED_COUNTS)
+    store_counts(table, Delivery(spark, [count(count_point_id=n) for n in range(200)]).counts())
+    arranged = rows_given_to(table, "arrange", 0)
+    merge_revisions(table, frame(spark, [revision(1, lgvs=0)], REVISIONS))
+    assert arranged == [1] and all(writes)
+    assert bag(table.read(), "lgvs") == {(5,): 199, (0,): 1}
