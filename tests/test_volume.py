@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyway.operators.joins import absent_from
 from tallyway.operators.sieve import Sieve
+from tallyway.plans import facts
 from tallyway.plans.daily import refresh_daily_rides
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.load import StarLoad
@@ -19,6 +20,7 @@ from tallyway.schemas import REVISIONS
 from tallyway.sources.catalog import Table
 from tallyway.streaming.replay import Feed, replay
 from tallyway.streaming.sink import Sink
+from tallyway.weather.parsing import parse_reports
 from tests.rows import EIGHT, Delivery, bag, count, frame, report, revision
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -166,3 +168,12 @@ def test_a_merge_shuffles_only_the_revised_counts(spark, database, rows_given_to
     merge_revisions(table, frame(spark, [revision(1, lgvs=0)], REVISIONS))
     assert arranged == [1] and all(writes)
     assert bag(table.read(), "lgvs") == {(5,): 199, (0,): 1}
+
+
+def test_only_observations_with_a_rival_are_ranked(spark, rows_given_to):
+    delivery = Delivery(spark, [count(lgvs=0), *(count(count_point_id=n) for n in range(200))])
+    roads = delivery.counts().limit(1).selectExpr("1L AS d_road_id", *facts.ROAD_COLUMNS)
+    ranked, lines = rows_given_to(facts, "first_per_group", 0), delivery.weather_lines()
+    hours = facts.observation_hours(delivery.counts(), parse_reports(lines), roads)
+    assert ranked == [2]
+    assert bag(hours, "lgvs", "description") == {(5, "Rain"): 199, (0, "Rain"): 1}
