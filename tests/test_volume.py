@@ -177,3 +177,9 @@ def test_only_observations_with_a_rival_are_ranked(spark, rows_given_to):
     hours = facts.observation_hours(delivery.counts(), parse_reports(lines), roads)
     assert ranked == [2]
     assert bag(hours, "lgvs", "description") == {(5, "Rain"): 199, (0, "Rain"): 1}
+
+
+def test_any_append_of_facts_is_spared_the_sort_by_period(spark, star, writes):
+    star.rides.append(frame(spark, [{"d_time_id": 0}, {"d_time_id": 10**8}], F_RIDES.schema))
+    assert writes == [True]
+    assert star.rides.periods_of(star.rides.read()) == {197001, 197303}
