@@ -183,3 +183,10 @@ def test_any_append_of_facts_is_spared_the_sort_by_period(spark, star, writes):
     star.rides.append(frame(spark, [{"d_time_id": 0}, {"d_time_id": 10**8}], F_RIDES.schema))
     assert writes == [True]
     assert star.rides.periods_of(star.rides.read()) == {197001, 197303}
+
+
+def test_settings_that_are_finer_already_stay(spark, configure):
+    configure({SPLIT: "1m", "spark.sql.shuffle.partitions": "20000"})
+    with sizing.small_tasks(spark):
+        partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
+        assert (sizing.size_setting(spark, SPLIT), partitions) == (2**20, "20000")
