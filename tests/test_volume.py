@@ -1,5 +1,6 @@
 """Jobs shuffle and sort only the rows that they must. All rows are made up for the tests."""
 
+import re
 from datetime import timedelta
 
 import pytest
@@ -190,3 +191,10 @@ def test_settings_that_are_finer_already_stay(spark, configure):
     with sizing.small_tasks(spark):
         partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
         assert (sizing.size_setting(spark, SPLIT), partitions) == (2**20, "20000")
+
+
+def test_counts_are_ranked_by_the_ids_of_their_roads(spark, star, capsys):
+    delivery = Delivery(spark)
+    reports = parse_reports(delivery.weather_lines()).withColumn("d_weather_id", F.lit(1))
+    facts.keyed_road_hours(delivery.counts(), reports, star.roads.read()).explain()
+    assert re.search(r"hashpartitioning\(count_time\S+ d_road_id", capsys.readouterr().out)
