@@ -8,6 +8,9 @@ from tallyway.flows.hourly import SITE_DAY
 from tallyway.operators.runs import find_runs
 from tallyway.schemas import SITE
 
+# Any other hour is a run of its own, and need not be sorted to find the longer ones.
+_MAY_REPEAT = "hour IN (0, 23) OR flow IN (get(flows, hour - 1), get(flows, hour + 1))"
+
 
 def interpolate_hours(counts: DataFrame) -> DataFrame:
     """Every hour from a day's first flow to its last, with gaps filled along a straight line."""
@@ -45,7 +48,8 @@ def outliers(counts: DataFrame, spreads: float = 10, min_flows: int = 12) -> Dat
 
 def stuck_runs(counts: DataFrame, min_hours: int = 4) -> DataFrame:
     """The runs of at least `min_hours` consecutive hours in which a site reports one total."""
-    flows = hourly.hourly_flows(counts).withColumn("number", hourly.hour_number())
+    flows = hourly.hourly_flows(counts, _MAY_REPEAT if min_hours > 1 else "true")
+    flows = flows.withColumn("number", hourly.hour_number())
     return (
         find_runs(flows, SITE, "number", "flow", max_step=1)
         .where(f"run_points >= {min_hours}")

@@ -40,14 +40,15 @@ def counted_days(counts: DataFrame) -> DataFrame:
     )
 
 
-def hourly_flows(counts: DataFrame) -> DataFrame:
+def hourly_flows(counts: DataFrame, wanted: str = "true") -> DataFrame:
     """One row per site, `count_day` and `hour` with its `flow`.
 
     The days are gathered by site before they are expanded, so later windows and aggregates within
-    a site need no shuffle.
+    a site need no shuffle. The condition `wanted` may compare an hour with its day's `flows`.
     """
     days = counted_days(counts).repartition(*SITE)
-    return days.selectExpr(*SITE_DAY, "posexplode(flows) AS (hour, flow)").dropna(subset="flow")
+    hours = days.selectExpr("*", "posexplode(flows) AS (hour, flow)").dropna(subset="flow")
+    return hours.where(wanted).drop("flows")
 
 
 def flow_over(hours: Iterable[int]) -> Column:

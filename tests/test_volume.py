@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyway.flows import faults
 from tallyway.operators.joins import absent_from
 from tallyway.operators.sieve import Sieve
 from tallyway.plans import facts
@@ -198,3 +199,12 @@ def test_counts_are_ranked_by_the_ids_of_their_roads(spark, star, capsys):
     reports = parse_reports(delivery.weather_lines()).withColumn("d_weather_id", F.lit(1))
     facts.keyed_road_hours(delivery.counts(), reports, star.roads.read()).explain()
     assert re.search(r"hashpartitioning\(count_time\S+ d_road_id", capsys.readouterr().out)
+
+
+def test_hours_unlike_both_neighbours_are_not_searched_for_runs(spark, rows_given_to):
+    totals = [9, 1, 2, 3, 5, 5, 5, 5, *range(10, 26)]
+    rows = [count(hour=hour, all_motor_vehicles=total) for hour, total in enumerate(totals)]
+    counts, searched = Delivery(spark, rows).counts(), rows_given_to(faults, "find_runs", 0)
+    assert bag(faults.stuck_runs(counts), "start_hour", "hours") == {(4, 4): 1}
+    assert bag(faults.stuck_runs(counts, min_hours=1), "hours") == {(4,): 1, (1,): 20}
+    assert searched == [6, 24]
