@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyway.functions.measures import grid_metres, link_length_km, usable
 from tallyway.operators.percentiles import exact_percentiles
 from tallyway.operators.reshape import unpivot_measures, with_columns_once
+from tallyway.operators.sieve import distinct_rows
 from tallyway.schemas import AUTHORITY, VEHICLE_COLUMNS
 
 PLANNING_PERCENTILES = {"p50": 0.5, "p85": 0.85, "p99": 0.99}
@@ -18,7 +19,7 @@ def vehicle_km(counts: DataFrame) -> DataFrame:
 
     Exact repeats count once. Rows without a readable link length are counted apart.
     """
-    rows = counts.where(_DATED_WITH_TOTALS).distinct().withColumn("km", link_length_km())
+    rows = distinct_rows(counts.where(_DATED_WITH_TOTALS)).withColumn("km", link_length_km())
     return rows.groupBy(AUTHORITY, F.year("count_date").alias("year"), "road_category").agg(
         F.expr("count(km) AS measured_rows"),
         F.expr("count_if(km IS NULL) AS unmeasured_rows"),

@@ -17,6 +17,7 @@ from tallyway.plans.load import StarLoad
 from tallyway.plans.publish import PUBLISHED_FACTS, Publication
 from tallyway.plans.revisions import STORED_COUNTS, merge_revisions, store_counts
 from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS
+from tallyway.reports.count_reports import vehicle_km
 from tallyway.runtime import sizing
 from tallyway.schemas import REVISIONS
 from tallyway.sources.catalog import Table
@@ -208,3 +209,10 @@ def test_hours_unlike_both_neighbours_are_not_searched_for_runs(spark, rows_give
     assert bag(faults.stuck_runs(counts), "start_hour", "hours") == {(4, 4): 1}
     assert bag(faults.stuck_runs(counts, min_hours=1), "hours") == {(4,): 1, (1,): 20}
     assert searched == [6, 24]
+
+
+def test_distances_compare_only_the_counts_that_may_be_repeats(spark, rows_given_to):
+    counts = Delivery(spark, [count(count_point_id=n % 200) for n in range(203)]).counts()
+    compared = rows_given_to(type(counts), "distinct", 0)
+    assert bag(vehicle_km(counts), "measured_rows") == {(200,): 1}
+    assert compared == [6]
