@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from tallyway.flows.hourly import HAS_SITE_AND_HOUR, HOURS, SITE_DAY
 from tallyway.functions.measures import usable
-from tallyway.operators.joins import join_null_safe
+from tallyway.operators.joins import join_null_safe, look_up
 from tallyway.operators.ranking import first_per_group
 from tallyway.operators.reshape import unpivot_measures
+from tallyway.operators.sieve import Sieve
 from tallyway.runtime.parallel import run_together
 from tallyway.runtime.scratch import Scratch
+from tallyway.runtime.sizing import small_tasks
 from tallyway.schemas import AUTHORITY, SITE, VEHICLE_COLUMNS
 
 # How much evidence an estimate needs to count as much as the coarser one that it starts from.
@@ -50,23 +52,25 @@ def annual_daily_flows(
     """
     spark = counts.sparkSession
     scratch = Scratch.until_exit(spark)
-    points, (days, found) = run_together(
-        spark,
-        lambda: scratch.keep(_points(counts, authorities)),
-        lambda: scratch.keep_measured(
-            _full_days(scratch, counts), years=F.expr("collect_set(year(count_day))")
-        ),
-    )
+    with small_tasks(spark):
+        points, (days, found) = run_together(
+            spark,
+            lambda: scratch.keep(_points(counts, authorities)),
+            lambda: scratch.keep_measured(
+                _full_days(scratch, counts), years=F.expr("collect_set(year(count_day))")
+            ),
+        )
+        counted = scratch.keep(look_up(_site_years(days), points, ["count_point_id"]))
     first_year = min(found["years"], default=1) if first_year is None else first_year
     last_year = max(found["years"], default=0) if last_year is None else last_year
     # Growth is chained through the counted years outside the span as well.
     years = F.lit(sorted({*found["years"], *range(first_year, last_year + 1)})).cast("array<int>")
-    counted = scratch.keep(_site_years(days).join(points, "count_point_id"))
     wanted = points.withColumn("year", F.explode(years)).withColumn(
         _TYPE, F.explode(F.lit(list(VEHICLE_COLUMNS)))
     )
     index = _growth_index(counted, wanted.drop("count_point_id").distinct())
-    flows = scratch.keep(_point_years(counted, index))
+    with small_tasks(spark):
+        flows = scratch.keep(_point_years(counted, index))
 
     regional, national = [_REGION, "year", _TYPE], ["year", _TYPE]
     result = wanted.join(flows.drop(_REGION), ["count_point_id", *national], "left")
@@ -93,17 +97,26 @@ def _points(counts: DataFrame, authorities: DataFrame) -> DataFrame:
     return join_null_safe(chosen, regions, [AUTHORITY], "left").select("count_point_id", _REGION)
 
 
-def _full_days(scratch: Scratch, counts: DataFrame) -> DataFrame:
-    """Per site, day and vehicle type, the `flow` in 24 hours.
+def _mean_hours(counts: DataFrame) -> DataFrame:
+    """Per site, day and hour, the mean usable counts. Only possible recounts are shuffled.
 
     Directions are tidied first, as `n` beside `N` would pass for one more direction to add up.
     """
-    hours = scratch.keep(
+    keys = (*SITE_DAY, "hour")
+    rows = (
         counts.where(HAS_SITE_AND_HOUR)
         .withColumn("direction_of_travel", F.upper(F.trim("direction_of_travel")))
-        .groupBy(*SITE, F.col("count_date").cast("date").alias("count_day"), "hour")
-        .agg(*(F.avg(usable(name)).alias(name) for name in VEHICLE_COLUMNS))
+        .withColumn("count_day", F.col("count_date").cast("date"))
+        .select(*keys, *(usable(name).cast("double").alias(name) for name in VEHICLE_COLUMNS))
     )
+    sieve = Sieve.of_repeats(rows, keys)
+    means = (F.avg(name).alias(name) for name in VEHICLE_COLUMNS)
+    return sieve.rest(rows).unionByName(sieve.suspects(rows).groupBy(*keys).agg(*means))
+
+
+def _full_days(scratch: Scratch, counts: DataFrame) -> DataFrame:
+    """Per site, day and vehicle type, the `flow` in 24 hours."""
+    hours = scratch.keep(_mean_hours(counts))
     expanded = (
         F.expr(f"try_divide(sum({name}), sum(nvl2({name}, share_of.{name}, 0))) AS {name}")
         for name in VEHICLE_COLUMNS
@@ -118,12 +131,15 @@ def _hour_shares(hours: DataFrame) -> DataFrame:
     Where days counted around the clock are scarce, the plain hourly means stand in for them.
     """
     whole_days = hours.groupBy(*SITE_DAY).count().where(f"count = {len(HOURS)}")
+    suspects = Sieve.of(whole_days.select(*SITE_DAY)).suspects(hours)
+    around_the_clock = look_up(suspects, whole_days, SITE_DAY)
+    mean = "nvl(avg({0}) FILTER (WHERE count IS NULL), 0) + 1E-6 AS mean_{0}"
     sums = (
-        hours.join(whole_days, list(SITE_DAY), "left")
+        hours.unionByName(around_the_clock, allowMissingColumns=True)
         .groupBy("hour")
         .agg(
             *(F.expr(f"sum(nvl2(count, nvl({name}, 0), 0)) AS {name}") for name in VEHICLE_COLUMNS),
-            *(F.expr(f"nvl(avg({name}), 0) + 1E-6 AS mean_{name}") for name in VEHICLE_COLUMNS),
+            *(F.expr(mean.format(name)) for name in VEHICLE_COLUMNS),
         )
     )
     prior, day = PRIOR_VEHICLES_FOR_HOUR_SHARES, "OVER (PARTITION BY hour IS NULL)"

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyway.estimates import annual_flow
 from tallyway.flows import faults
 from tallyway.operators.joins import absent_from
 from tallyway.operators.sieve import Sieve
@@ -216,3 +217,11 @@ def test_distances_compare_only_the_counts_that_may_be_repeats(spark, rows_given
     compared = rows_given_to(type(counts), "distinct", 0)
     assert bag(vehicle_km(counts), "measured_rows") == {(200,): 1}
     assert compared == [6]
+
+
+def test_only_recounted_hours_are_gathered_for_their_mean(spark, rows_given_to):
+    recounts = [count(direction_of_travel="n ", lgvs=8), count(lgvs=-1)]
+    counts = Delivery(spark, [*recounts, *(count(hour=hour) for hour in range(24))]).counts()
+    grouped = rows_given_to(type(counts), "groupBy", 0)
+    assert bag(annual_flow._mean_hours(counts), "lgvs") == {(5.0,): 23, (6.5,): 1}
+    assert grouped[-1] == 3
