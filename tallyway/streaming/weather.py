@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from tallyway.runtime.scratch import Scratch
+from tallyway.runtime.sizing import small_tasks
 from tallyway.schemas import AUTHORITY, fields
 from tallyway.sources.catalog import Table, TableSpec
 from tallyway.streaming.sink import Sink
@@ -69,7 +70,7 @@ def _revise(matches: Table, reports: Table, batch: DataFrame) -> None:
 
     Only the hours of the batch's own authorities and neighbouring days are looked at.
     """
-    with Scratch(matches.spark) as scratch:
+    with small_tasks(matches.spark), Scratch(matches.spark) as scratch:
         batch = scratch.keep(batch)
         reports.append_unseen(batch.where("weather_time IS NOT NULL").select(*REPORT_COLUMNS))
 

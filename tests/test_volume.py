@@ -24,6 +24,8 @@ from tallyway.schemas import REVISIONS
 from tallyway.sources.catalog import Table
 from tallyway.streaming.replay import Feed, replay
 from tallyway.streaming.sink import Sink
+from tallyway.streaming.weather import DISTINCT_REPORTS, _revise
+from tallyway.weather.matching import WEATHER_MATCHES, counted_hours
 from tallyway.weather.parsing import parse_reports
 from tests.rows import EIGHT, Delivery, bag, count, frame, report, revision
 
@@ -225,3 +227,12 @@ def test_only_recounted_hours_are_gathered_for_their_mean(spark, rows_given_to):
     grouped = rows_given_to(type(counts), "groupBy", 0)
     assert bag(annual_flow._mean_hours(counts), "lgvs") == {(5.0,): 23, (6.5,): 1}
     assert grouped[-1] == 3
+
+
+def test_matches_are_revised_in_small_tasks(spark, database, writes):
+    delivery, matches = Delivery(spark), database.table(WEATHER_MATCHES)
+    reports = parse_reports(delivery.weather_lines())
+    batch = counted_hours(delivery.counts()).unionByName(reports, allowMissingColumns=True)
+    _revise(matches, database.table(DISTINCT_REPORTS), batch)
+    assert writes and all(writes)
+    assert bag(matches.read(), "count_rows", "description") == {(1, "Rain"): 1}
