@@ -155,7 +155,7 @@ def _site_years(days: DataFrame) -> DataFrame:
     """Per site, vehicle type and counted year, the mean `flow` of its days without the seasons."""
     series = Window.partitionBy(*SITE, _TYPE)
     numbers = {name: F.expr(number) for name, (_, number) in SEASONS.items()}
-    dated = days.withColumns(numbers)
+    dated = days.repartition("count_point_id").withColumns(numbers)
     evidence = (
         dated.withColumns({"usual": F.avg("flow").over(series), "n": F.count("*").over(series)})
         .where("n >= 2")
@@ -206,8 +206,13 @@ def _growth_index(counted: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _point_years(counted: DataFrame, index: DataFrame) -> DataFrame:
-    """Carry each site through all years of the index, and add up the directions of a point."""
-    histories = counted.groupBy(*SITE, _REGION, _TYPE).agg(
+    """Carry each site through all years of the index, and add up the directions of a point.
+
+    The counted years are gathered by point once, before they are carried over. The index has only
+    one row for each region and vehicle type.
+    """
+    by_point = counted.repartition("count_point_id")
+    histories = by_point.groupBy(*SITE, _REGION, _TYPE).agg(
         F.collect_list(F.struct("year", "flow", "days_counted")).alias("one_per_year")
     )
     nearest = "array_min(transform(one_per_year, c -> struct(abs(c.year - year), c AS source)))"
@@ -217,7 +222,7 @@ def _point_years(counted: DataFrame, index: DataFrame) -> DataFrame:
     axis = F.translate("direction_of_travel", "SW", "NE")
     in_nearest_pair = (F.row_number().over(by_age) <= 2) & (axis == F.first(axis).over(by_age))
     return (
-        join_null_safe(histories, index, [_REGION, _TYPE])
+        join_null_safe(histories, F.broadcast(index), [_REGION, _TYPE])
         .selectExpr("*", "explode(index) AS (year, level)")
         .withColumn("source", F.expr(f"{nearest}.source"))
         .withColumn("in_nearest_pair", in_nearest_pair)

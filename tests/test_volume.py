@@ -236,3 +236,16 @@ def test_matches_are_revised_in_small_tasks(spark, database, writes):
     _revise(matches, database.table(DISTINCT_REPORTS), batch)
     assert writes and all(writes)
     assert bag(matches.read(), "count_rows", "description") == {(1, "Rain"): 1}
+
+
+def test_sites_are_carried_through_the_years_in_one_shuffle(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    kind = "region_ons_code string, vehicle_type string"
+    site = "count_point_id long, direction_of_travel string"
+    years = [("R", "lgvs", 1, direction, 2020, 10.0, 1) for direction in "NS"]
+    counted = frame(spark, years, f"{kind}, {site}, year int, flow double, days_counted long")
+    index = frame(spark, [("R", "lgvs")], kind).selectExpr("*", "map(2020, 1D, 2021, 2D) AS index")
+    flows = annual_flow._point_years(counted, index)
+    flows.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert bag(flows, "year", "flow") == {(2020, 20.0): 1, (2021, 40.0): 1}
