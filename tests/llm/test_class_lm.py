@@ -1,11 +1,13 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tallyway.llm import class_lm
+from tallyway.llm import class_lm, word_exchange
 from tallyway.llm.class_lm import fit_class_model, score_texts
 from tallyway.llm.exchange import best_classes, class_bigrams, exchange_classes, log_likelihood
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes, words_of
@@ -123,3 +125,36 @@ def test_a_model_of_no_documents_gives_finite_scores(spark):
     assert score_texts(documents(spark, []), model).collect() == []
     [row] = score_texts(documents(spark, [(None, "a b")]), model).collect()
     assert row[:4] == (None, 3, 0, 0.0) and -20 < row.score < 0
+
+
+@pytest.mark.parametrize("factor", [1, 50, 2**33])
+def test_words_choose_right_however_wide_their_counts(factor):
+    draw = np.random.default_rng(0)
+    half, own = draw.integers(3, size=(20, 20)), np.append(0, draw.integers(1, 5, 19))
+    bigrams = (half + half.T) * factor
+    repeats, members = bigrams.diagonal(), np.eye(5, dtype=int)[own]
+    apart = (bigrams - np.diag(repeats)) @ members
+    met = np.column_stack([apart, apart, repeats, repeats])
+
+    best = best_classes(class_bigrams(bigrams, own, 5), own, *met.nonzero(), met[met > 0])
+
+    for word in range(1, 20):
+        moved = [np.where(np.arange(20) == word, target, own) for target in range(1, 5)]
+        tried = [log_likelihood(class_bigrams(bigrams, labels, 5)) for labels in moved]
+        assert best[word] == 1 + np.argmax(tried)
+
+
+def test_neighbours_are_summed_without_widening_them():
+    size, pack = 200_000, word_exchange._pack
+    columns = {"words": np.arange(size) % 500, "slots": np.full(size, 2)}
+    columns["counts"] = np.ones(size, int)
+    told = pa.table({name: [pack(values)] for name, values in columns.items()})
+    block = pa.table({"block": [0], "labels": [pack(np.ones(500, int))]})
+    tracemalloc.start()
+    try:
+        *_, [table] = word_exchange._add_up(told, block, classes=3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert table.tolist() == [0, 0, 0, 0, 0, size, 0, 0, 0]
+    assert peak < 16 * size
