@@ -11,6 +11,7 @@ from tallyway.operators.joins import look_up
 from tallyway.plans.facts import best_per_road_hour, loadable_reports
 from tallyway.plans.star import D_REGION_AUTHORITY, DIMENSIONS, F_RIDES, ROAD_HOUR, Star
 from tallyway.runtime.scratch import Scratch
+from tallyway.runtime.sizing import small_tasks
 from tallyway.schemas import AUTHORITY, ROAD_COLUMNS, fields
 from tallyway.sources.catalog import TableSpec
 from tallyway.sources.constants import constant_rows
@@ -24,6 +25,12 @@ def _key_of(dimension: TableSpec) -> str:
     return "local_authority_ons_code" if is_geography else f"{dimension.name}_id"
 
 
+def _taken_now(figures: DataFrame) -> DataFrame:
+    """Work the figures out in small tasks, as the caller's own would hold millions of keys each."""
+    with small_tasks(figures.sparkSession):
+        return Scratch.until_exit(figures.sparkSession).keep(figures)
+
+
 def table_summary(star: Star) -> DataFrame:
     """Per stored table, its rows and distinct keys, and for the facts the vehicles counted."""
 
@@ -40,7 +47,8 @@ def table_summary(star: Star) -> DataFrame:
         )
 
     facts = summary(F_RIDES, ", ".join(ROAD_HOUR), "coalesce(sum(vehicle_count), 0)")
-    return _stack([*(summary(spec, _key_of(spec), "NULL") for spec in DIMENSIONS), facts])
+    dimensions = [summary(spec, _key_of(spec), "NULL") for spec in DIMENSIONS]
+    return _taken_now(_stack([*dimensions, facts]))
 
 
 def key_usage(star: Star) -> DataFrame:

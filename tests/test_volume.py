@@ -11,7 +11,7 @@ from tallyway.estimates import annual_flow
 from tallyway.flows import faults
 from tallyway.operators.joins import absent_from
 from tallyway.operators.sieve import Sieve
-from tallyway.plans import facts
+from tallyway.plans import audit, facts
 from tallyway.plans.daily import refresh_daily_rides
 from tallyway.plans.incremental import StarUpdate
 from tallyway.plans.load import StarLoad
@@ -249,3 +249,11 @@ def test_sites_are_carried_through_the_years_in_one_shuffle(spark, configure, ca
     flows.explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
     assert bag(flows, "year", "flow") == {(2020, 20.0): 1, (2021, 40.0): 1}
+
+
+def test_the_keys_of_the_stored_tables_are_counted_in_small_tasks(spark, star, writes):
+    rides = [{"d_time_id": 0, "d_road_id": n % 2, "vehicle_count": n} for n in range(4)]
+    star.rides.append(frame(spark, rides, F_RIDES.schema))
+    summary = audit.table_summary(star)
+    assert writes == [True, True]
+    assert bag(summary.where("row_count > 0")) == {("f_rides", 4, 2, 6): 1}
