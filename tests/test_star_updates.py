@@ -186,3 +186,15 @@ def test_publishing_a_year_again_replaces_only_that_year(spark, update, tmp_path
 
     assert bag(publication.read(), "year") == {(2021,): 11, (2022,): 1}
     assert untouched and set(tmp_path.glob("year=2021/*.orc")) == untouched
+
+
+def test_changed_facts_are_listed_without_joining_old_and_new_ones(spark, update, capsys):
+    revised = [revision(1, lgvs=4, hgvs_2_rigid_axle=None), revision(2, 1, True, count_date=LATER)]
+    changes = update.apply_revisions(frame(spark, revised, REVISIONS))
+    changes.explain()
+    assert "FullOuter" not in capsys.readouterr().out
+    assert bag(changes, "d_vehicle_type_id", "vehicle_count", "change") == {
+        (5, 4, "updated"): 1,
+        (6, None, "updated"): 1,
+        **{(n, n, "deleted"): 1 for n in range(1, 12)},
+    }
