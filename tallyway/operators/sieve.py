@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # eighteen becomes a suspect. More keys make more suspects, but never a wrong result.
 WORDS = 2**20
 
+# Beyond this many keys a sieve fills up, and soon costs more than it saves.
+USEFUL_KEYS = 8 * WORDS
+
 _WORD = f"(_hash & {WORDS - 1})"
 _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {n}) & 63))" for n in (40, 46, 52, 58))
 

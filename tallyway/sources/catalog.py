@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructType
 
 from tallyway.functions.clock import utc_date
 from tallyway.operators.joins import join_null_safe, join_skewed, present_in
-from tallyway.operators.sieve import Sieve
+from tallyway.operators.sieve import USEFUL_KEYS, Sieve
 from tallyway.runtime.files import ClusterPath, OwnFolder
 from tallyway.runtime.metrics import measure_while
 from tallyway.runtime.parallel import run_together
@@ -225,11 +225,13 @@ class Table:
         self._recover()
         with small_tasks(self.spark), Scratch(self.spark) as scratch:
             rows, found = scratch.keep_measured(
-                self._typed(rows), periods=F.collect_set(self.period())
+                self._typed(rows), size=F.count("*"), periods=F.collect_set(self.period())
             )
             copies = rows.withColumn("_unseen", F.lit(True))
             if not self.is_blank():
-                stored = scratch.keep(Sieve.of(rows).suspects(self.read(found["periods"])))
+                stored = self.read(found["periods"])
+                if found["size"] <= USEFUL_KEYS:
+                    stored = scratch.keep(Sieve.of(rows).suspects(stored))
                 copies = copies.unionByName(stored.withColumn("_unseen", F.lit(False)))
             sieve = Sieve.of_repeats(copies, self.columns)
             repeats = sieve.suspects(copies).groupBy(*self.columns)

@@ -48,6 +48,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 # With Spark's default null marker a quoted empty text is read as null. A Unicode noncharacter
 # as the marker keeps it apart from a field with nothing in it.
 _NULL_MARKER = "\ufdd0"
@@ -127,7 +129,9 @@ def csv_read_options(multiline: bool = False) -> dict[str, object]:
     }
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> bool:
+def write_csv(
+    rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE, gzipped: bool = False
+) -> bool:
     """Write CSV that reads back unchanged, and tell whether that takes the multiline reader."""
     text_columns = [name for name, sql_type in rows.dtypes if sql_type == "string"]
     text = f"concat_ws('', {', '.join(text_columns)})"
@@ -135,7 +139,7 @@ def write_csv(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) ->
     # A cast keeps the microseconds, which the writer's own timestamp format cuts off.
     timestamps = [name for name, sql_type in rows.dtypes if sql_type == "timestamp_ntz"]
     rows = rows.withColumns({name: F.col(name).cast("string") for name in timestamps})
-    options = _CSV_DIALECT | {"maxRecordsPerFile": rows_per_file}
+    options = _CSV_DIALECT | {"maxRecordsPerFile": rows_per_file} | (_FAST_GZIP if gzipped else {})
     found = measure_while(
         lambda written: written.write.options(**options).csv(path), rows, {"broken": broken}
     )

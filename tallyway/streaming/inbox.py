@@ -18,13 +18,14 @@ class Inbox:
     """A folder into which whole files are moved. CSV columns must be in their declared order.
 
     `bytes_per_batch` spreads a backlog over several batches; nothing is skipped. `multiline` is as
-    in an `InputFolder`.
+    in an `InputFolder`. With `gzipped`, the CSV files arrive compressed, as `*.csv.gz`.
     """
 
     spark: SparkSession
     folder: str
     multiline: Collection[str] = ()
     bytes_per_batch: int = 64 * 2**30
+    gzipped: bool = False
 
     def counts(self) -> DataFrame:
         return self._csv("counts", COUNTS)
@@ -40,7 +41,8 @@ class Inbox:
 
     def _csv(self, kind: str, schema: StructType) -> DataFrame:
         options = csv_read_options(kind in self.multiline)
-        return self._reader(CSV_KINDS[kind]).options(**options).schema(schema).csv(self.folder)
+        pattern = CSV_KINDS[kind] + (".gz" if self.gzipped else "")
+        return self._reader(pattern).options(**options).schema(schema).csv(self.folder)
 
     def _reader(self, pattern: str) -> DataStreamReader:
         return self.spark.readStream.options(

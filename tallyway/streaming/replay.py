@@ -18,6 +18,9 @@ from tallyway.streaming.sink import await_all
 
 INSTALMENTS = 3
 
+# A gzipped file is read by one task.
+ROWS_PER_GZIPPED_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -38,9 +41,10 @@ class Feed:
     @classmethod
     def as_count_files(cls, scratch: Scratch, counts: DataFrame) -> Feed:
         held, inbox = _folders(scratch)
-        multiline = write_csv(counts, held.uri, _rows_per_file(counts))
-        stream = Inbox(scratch.spark, inbox.uri, ["counts"] if multiline else []).counts()
-        return cls(stream, held.glob("part-*"), inbox, COUNT_FILES)
+        rows_per_file = min(_rows_per_file(counts), ROWS_PER_GZIPPED_FILE)
+        multiline = write_csv(counts, held.uri, rows_per_file, gzipped=True)
+        files = Inbox(scratch.spark, inbox.uri, ["counts"] if multiline else [], gzipped=True)
+        return cls(files.counts(), held.glob("part-*"), inbox, f"{COUNT_FILES}.gz")
 
     def land(self, instalment: int) -> None:
         """Move the files of one instalment, counted from 0, into the inbox."""

@@ -20,8 +20,11 @@ from tallyway.plans.revisions import STORED_COUNTS, merge_revisions, store_count
 from tallyway.plans.star import F_RIDES, FACT_DIMENSIONS
 from tallyway.reports.count_reports import vehicle_km
 from tallyway.runtime import sizing
+from tallyway.runtime.scratch import Scratch
 from tallyway.schemas import REVISIONS
+from tallyway.sources import catalog
 from tallyway.sources.catalog import Table
+from tallyway.streaming.counts import DISTINCT_COUNTS, ingest_distinct
 from tallyway.streaming.replay import Feed, replay
 from tallyway.streaming.sink import Sink
 from tallyway.streaming.weather import DISTINCT_REPORTS, _revise
@@ -257,3 +260,24 @@ def test_the_keys_of_the_stored_tables_are_counted_in_small_tasks(spark, star, w
     summary = audit.table_summary(star)
     assert writes == [True, True]
     assert bag(summary.where("row_count > 0")) == {("f_rides", 4, 2, 6): 1}
+
+
+def test_replayed_count_files_are_compressed_and_read_back_unchanged(spark, scratch, database):
+    names = ["X1", "", None, 'two\n"lines"']
+    rows = [count(count_point_id=n, road_name=names[n % 4]) for n in range(2000)]
+    counts = Delivery(spark, rows).counts()
+    feed = Feed.as_count_files(scratch, counts)
+    assert sum(file.files_and_bytes()[1] for file in feed.waiting) < 20 * len(rows)
+    replay(lambda: ingest_distinct(Sink(database), feed.stream), feed)
+    assert bag(database.table(DISTINCT_COUNTS).read()) == bag(counts)
+
+
+def test_a_batch_too_large_to_sift_by_copies_no_stored_row(spark, star, rows_given_to, monkeypatch):
+    monkeypatch.setattr(catalog, "USEFUL_KEYS", 100)
+    rows = spark.range(600).selectExpr("id AS d_weather_id", "string(nullif(id, 250)) description")
+    star.weather.append(rows.where("d_weather_id < 300"))
+    batch = rows.where("d_weather_id >= 200").union(rows.where("d_weather_id = 599"))
+    copied = rows_given_to(Scratch, "keep_measured", 1)
+    star.weather.append_unseen(batch)
+    assert copied == [401]
+    assert bag(star.weather.read()) == bag(rows)
