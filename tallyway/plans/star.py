@@ -160,7 +160,7 @@ class Star:
 
     def labelled(self, facts: DataFrame | None = None) -> DataFrame:
         """The stored facts, or the given ones, with road and weather ids replaced by their text."""
-        facts = self.rides.read() if facts is None else facts
+        facts = self.rides.read_in_small_tasks() if facts is None else facts
         further = [name for name in facts.columns if name not in F_RIDES.schema.names]
         return (
             join_skewed(facts, self.weather.read(), ["d_weather_id"])
@@ -171,7 +171,8 @@ class Star:
     def named_facts(self, periods: Collection[int] | None = None) -> DataFrame:
         """The labelled facts of some periods, or of all, with their `vehicle_type` by name."""
         names = vehicle_type_ids(self.vehicle_types.read())
-        named = self.labelled(self.rides.read(periods)).join(names, "d_vehicle_type_id")
+        facts = self.rides.read_in_small_tasks(periods)
+        named = self.labelled(facts).join(names, "d_vehicle_type_id")
         return named.select(*LABELLED_FACT_COLUMNS, "vehicle_type")
 
 

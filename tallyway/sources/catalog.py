@@ -22,7 +22,7 @@ from tallyway.runtime.files import ClusterPath, OwnFolder
 from tallyway.runtime.metrics import measure_while
 from tallyway.runtime.parallel import run_together
 from tallyway.runtime.scratch import Scratch
-from tallyway.runtime.sizing import size_setting, small_tasks
+from tallyway.runtime.sizing import size_setting, small_task_session, small_tasks
 from tallyway.sources.periods import DEFAULT_PERIOD, PERIOD, Period
 
 logger = logging.getLogger(__name__)
@@ -164,12 +164,13 @@ class Table:
 
     def read(self, periods: Collection[int] | None = None) -> DataFrame:
         """The stored rows, or those of some periods."""
-        rows = self.spark.table(self.name)
-        if isinstance(periods, range) and self.spec.time_column:
-            rows = rows.where(F.col(PERIOD).between(periods.start, periods.stop - 1))
-        elif periods is not None and self.spec.time_column:
-            rows = rows.where(F.expr(f"{PERIOD} IN ({', '.join(map(str, periods)) or 'NULL'})"))
-        return rows.drop(PERIOD)
+        return self._within(self.spark.table(self.name), periods)
+
+    def read_in_small_tasks(self, periods: Collection[int] | None = None) -> DataFrame:
+        """Like `read`, for rows that are shuffled by an action outside any `small_tasks` block."""
+        rows = self._within(small_task_session(self.spark).table(self.name), periods)
+        # A union belongs to the session of its first part.
+        return self.read().limit(0).unionByName(rows)
 
     def read_for_update(self, periods: Collection[int] | None = None) -> DataFrame:
         """Like `read`, for the writing job: a merge that was cut short is completed first.
@@ -389,6 +390,13 @@ class Table:
         files, size = self._folder_of(period).files_and_bytes()
         return files > SPARE_FILES + size // 2**20
 
+    def _within(self, rows: DataFrame, periods: Collection[int] | None) -> DataFrame:
+        if isinstance(periods, range) and self.spec.time_column:
+            rows = rows.where(F.col(PERIOD).between(periods.start, periods.stop - 1))
+        elif periods is not None and self.spec.time_column:
+            rows = rows.where(F.expr(f"{PERIOD} IN ({', '.join(map(str, periods)) or 'NULL'})"))
+        return rows.drop(PERIOD)
+
     def _read_only(self, periods: Collection[int]) -> DataFrame:
         """Like `read`, but no periods are no rows even in a table without partitions."""
         return self.read(periods) if periods else self.read().limit(0)

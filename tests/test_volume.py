@@ -281,3 +281,16 @@ def test_a_batch_too_large_to_sift_by_copies_no_stored_row(spark, star, rows_giv
     star.weather.append_unseen(batch)
     assert copied == [401]
     assert bag(star.weather.read()) == bag(rows)
+
+
+def test_facts_are_labelled_in_small_tasks_whenever_they_are_read(
+    spark, star, configure, monkeypatch
+):
+    days = [EIGHT + timedelta(days=31 * n) for n in range(6)]
+    delivery = Delivery(spark, [count(count_date=day) for day in days], list(map(report, days)))
+    StarLoad(star, delivery).run(*FACT_DIMENSIONS, F_RIDES)
+    configure({"spark.sql.files.minPartitionNum": "1"})
+    monkeypatch.setitem(sizing._MOST_BYTES, SPLIT, 2**16)
+    labelled = star.labelled()
+    assert labelled.sparkSession is spark and sizing.size_setting(spark, SPLIT) == 128 * 2**20
+    assert list(bag(labelled.select(F.spark_partition_id())).values()) == [11] * 6
