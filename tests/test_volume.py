@@ -294,3 +294,23 @@ def test_facts_are_labelled_in_small_tasks_whenever_they_are_read(
     labelled = star.labelled()
     assert labelled.sparkSession is spark and sizing.size_setting(spark, SPLIT) == 128 * 2**20
     assert list(bag(labelled.select(F.spark_partition_id())).values()) == [11] * 6
+
+
+def test_only_counts_of_stored_periods_are_compared_with_stored_facts(spark, star, rows_given_to):
+    later = EIGHT + timedelta(days=40)
+    lines = Delivery(spark, lines=[report(), report(later)]).weather_lines()
+    update, compared = StarUpdate.prepare(star, lines), rows_given_to(StarUpdate, "_refresh", 2)
+    first = Delivery(spark, [count(), count(), count(lgvs=9), count(hour=None)]).counts()
+    second = Delivery(spark, [count(lgvs=1), count(hour=9), count(count_date=later)]).counts()
+    added = [update.add_delivery(counts) for counts in (first, second, second)]
+    assert added == [(4, 1, 1, 11, 66), (3, 2, 0, 22, 132), (3, 0, 0, 0, 0)]
+    assert compared == [2, 3]
+    vans = star.rides.read().where("d_vehicle_type_id = 5")
+    assert bag(vans, "vehicle_count") == {(1,): 1, (5,): 2}
+
+
+def test_a_period_that_holds_only_a_withdrawal_is_still_compared(spark, star):
+    delivery = Delivery(spark, [count(), count(hour=9)])
+    update = StarUpdate.prepare(star, delivery.weather_lines())
+    update.apply_revisions(frame(spark, [revision(1, withdrawn=True)], REVISIONS))
+    assert update.add_delivery(delivery.counts()).new_facts == 11
